@@ -1,0 +1,57 @@
+"""The outcomes of a build as DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.plans.build import Outcome
+from tillhouse.plans.relations import PROJECT, Project
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import run_together
+
+
+def row_counts(warehouse: Warehouse, names: Iterable[str]) -> dict[str, int | None]:
+    """How many rows can be read from each relation now; None if it has never been published."""
+    names = list(names)
+
+    def count(name: str) -> int | None:
+        return warehouse[name].count() if name in warehouse else None
+
+    return dict(zip(names, run_together(warehouse.spark, count, names), strict=True))
+
+
+def relation_report(
+    warehouse: Warehouse, outcomes: Mapping[str, Outcome], project: Project = PROJECT
+) -> DataFrame:
+    """One row per relation: where it is published, its rows as read back, and its tests."""
+    counts = row_counts(warehouse, outcomes)
+    rows = [
+        (
+            name,
+            project[name].layer,
+            project[name].materialization,
+            counts[name],
+            outcome.tests_run,
+            outcome.tests_failed,
+        )
+        for name, outcome in outcomes.items()
+    ]
+    return warehouse.spark.createDataFrame(
+        rows,
+        "relation string, layer string, materialization string, row_count bigint, "
+        "tests_run int, tests_failed int",
+    )
+
+
+def check_report(spark: SparkSession, outcomes: Mapping[str, Outcome]) -> DataFrame:
+    """One row per declared test, including those that a failure upstream kept from running."""
+    rows = [
+        (name, result.column_name, result.test, result.status, result.failures)
+        for name, outcome in outcomes.items()
+        for result in outcome.tests
+    ]
+    return spark.createDataFrame(
+        rows, "relation string, column_name string, test string, status string, failures bigint"
+    )
