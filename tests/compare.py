@@ -1,0 +1,62 @@
+"""Comparing Spark results with DuckDB's, and with rows written by hand."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.schemas import RAW_TABLES
+
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each raw table that the folder holds."""
+    connection = duckdb.connect()
+    for name in RAW_TABLES:
+        path = Path(data_dir, f"{name}.parquet")
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
+def run_sql(data_dir: str, sql: str) -> list[tuple]:
+    return connect(data_dir).sql(sql).fetchall()
+
+
+def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+    """The same rows, as often, in any order. Only floats may differ, in their last digits."""
+    found, wanted = _sorted(actual), _sorted(expected)
+    for one, other in zip(found, wanted, strict=False):
+        assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+
+
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+    """The same column names, types and rows as the SQL gives over the folder's tables."""
+    expected = connect(data_dir).sql(sql)
+    types = [str(kind).lower().replace(" ", "") for kind in expected.types]
+    declared = [(c, _SPARK_TYPES.get(t, t)) for c, t in zip(expected.columns, types, strict=True)]
+    assert actual.dtypes == declared, f"{actual.dtypes} != {declared}"
+    assert_rows(actual, expected.fetchall())
+
+
+def _same(one: object, other: object) -> bool:
+    if isinstance(one, float) and isinstance(other, float):
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+    return one == other
+
+
+def _sorted(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+    """Sorted by the exact values first, so that noise in floats cannot change the order."""
+
+    def order(row: tuple) -> tuple:
+        exact = [(v is not None, 0 if v is None or isinstance(v, float) else v) for v in row]
+        return exact, [value for value in row if isinstance(value, float)]
+
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)

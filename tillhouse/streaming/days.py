@@ -1,0 +1,18 @@
+"""The calendar days that a micro-batch touches, for skipping the rest of a stored table."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+
+
+def days_in(batch: DataFrame, day: str, margin: timedelta = timedelta(0)) -> list[date]:
+    """The days in a never-null date column, and all days up to ``margin`` away from one of them.
+
+    The list is bounded by the calendar. As a filter it reaches the Parquet reader, which skips row
+    groups by dates but not by zone-less timestamps.
+    """
+    reach = -(-margin // timedelta(days=1))
+    found = [row[0] for row in batch.select(day).distinct().collect()]
+    return sorted({one + timedelta(offset) for one in found for offset in range(-reach, reach + 1)})
