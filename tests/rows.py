@@ -1,0 +1,56 @@
+"""Writing small raw tables for tests. Rows are dicts; a column that is left out is null."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+from datetime import datetime
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.schemas import RAW_TABLES, ddl
+
+at = datetime.fromisoformat
+
+_OBJECT_FIELDS = ("object_domain", "database_name", "schema_name", "object_name")
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def raw(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
+    """A DataFrame with the columns of a raw table."""
+    values = [tuple(row.get(column) for column in RAW_TABLES[table]) for row in rows]
+    return spark.createDataFrame(values, ddl(RAW_TABLES[table]))
+
+
+def add_file(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
+    """Let one more Parquet file arrive in a raw table."""
+    target = Path(folder, f"{table}.parquet")
+    target.mkdir(parents=True, exist_ok=True)
+    schema = pa.schema([(name, _arrow_type(kind)) for name, kind in RAW_TABLES[table].items()])
+    file = target / f"part-{len(list(target.iterdir())):03d}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """A data folder with all raw tables; those that are not given are empty."""
+    for table in RAW_TABLES:
+        add_file(folder, table, tables.get(table, []))
+    return str(folder)
+
+
+def _arrow_type(kind: str) -> pa.DataType:
+    if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", kind):
+        return pa.decimal128(int(decimal[1]), int(decimal[2]))
+    if kind.startswith("array"):
+        return pa.list_(pa.struct([(name, pa.string()) for name in _OBJECT_FIELDS]))
+    return _ARROW_TYPES[kind]

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, first_moment
 from tillhouse.incremental.loads import resume_point, take_new, visible
 from tillhouse.monitoring.statements import once
 from tillhouse.monitoring.warehouses import history_from, state_changes
+from tillhouse.operators.frames import Tables
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.storage.store import Store
 
@@ -27,7 +27,7 @@ LOG_COLUMNS = (
 )
 
 
-def append_query_log(store: Store, query_history: DataFrame, until: datetime | None = None) -> None:
+def append_query_log(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Append to ``query_log`` the statements that it lacks, with the number of the run.
 
     A statement ``is_late`` if an earlier run already stored one that ended no sooner. A run that
@@ -36,7 +36,7 @@ def append_query_log(store: Store, query_history: DataFrame, until: datetime | N
     with store.run() as run:
         progress = run.progress
         since = resume_point(run, "query_history")
-        logged = take_new(run, "query_history", query_history, "logged_at", until)
+        logged = take_new(run, "query_history", tables["query_history"], "logged_at", until)
         if "runs" not in progress or resume_point(run, "query_history") != since:
             progress.update(runs=progress.get("runs", 0) + 1, late_up_to=progress.get("last_end"))
 
@@ -53,9 +53,7 @@ def append_query_log(store: Store, query_history: DataFrame, until: datetime | N
             progress["last_end"] = max(last_end.isoformat(), progress.get("last_end", ""))
 
 
-def refresh_warehouse_history(
-    store: Store, query_history: DataFrame, until: datetime | None = None
-) -> None:
+def refresh_warehouse_history(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Bring the type 2 table ``warehouse_history`` in line with the statements logged so far.
 
     A late statement can split or move any stored period. So the change points are recomputed for
@@ -63,7 +61,7 @@ def refresh_warehouse_history(
     together again from their stored change points.
     """
     hour = ["warehouse_id", "hour_start"]
-    log = query_history.withColumn("hour_start", first_moment("start_time", "HOUR"))
+    log = tables["query_history"].withColumn("hour_start", first_moment("start_time", "HOUR"))
     with store.run() as run:
         statements = take_new(run, "query_history", log, "logged_at", until)
         if "change_points" in run:

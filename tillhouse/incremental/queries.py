@@ -17,7 +17,7 @@ from tillhouse.incremental.loads import visible
 from tillhouse.operators.frames import Tables, stack
 from tillhouse.plans.live import live
 from tillhouse.sources.tables import Sources
-from tillhouse.storage.store import Store
+from tillhouse.storage.store import Snapshot, Store
 
 Cutoffs = Sequence[datetime]
 
@@ -27,43 +27,39 @@ MONTH_ENDS = (datetime(2025, 5, 1), datetime(2025, 6, 1))
 
 def orders_upsert(spark: SparkSession, data_dir: str, cuts: Cutoffs = HALF_YEAR_ENDS) -> DataFrame:
     """Merge new, re-sent and corrected orders run by run; return the current row of each order."""
-    return _replay(sales.upsert_orders, spark, data_dir, cuts)["orders"]
+    return _replay(sales.upsert_orders, spark, data_dir, cuts)[-1]["orders"]
 
 
 def fct_order_items_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = HALF_YEAR_ENDS
 ) -> DataFrame:
     """Maintain the item fact through late and corrected loads; return it, one row per item."""
-    return _replay(sales.refresh_item_fact, spark, data_dir, cuts)["fct_order_items"]
+    return _replay(sales.refresh_item_fact, spark, data_dir, cuts)[-1]["fct_order_items"]
 
 
 def fct_orders_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = HALF_YEAR_ENDS
 ) -> DataFrame:
     """Maintain the order fact for the orders that each run touches; return it, one row per order."""
-    return _replay(sales.refresh_order_fact, spark, data_dir, cuts)["fct_orders"]
+    return _replay(sales.refresh_order_fact, spark, data_dir, cuts)[-1]["fct_orders"]
 
 
 def query_log_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
 ) -> DataFrame:
     """Append to the stored query log run by run; return it, with the run that added each row."""
-    store, log = Store.scratch(spark, "query-log"), Sources(spark, data_dir)["query_history"]
-    for until in (*cuts, None):
-        logs.append_query_log(store, log, until)
-    return store["query_log"].drop("logged_on")
+    return _replay(logs.append_query_log, spark, data_dir, cuts)[-1]["query_log"].drop("logged_on")
 
 
 def warehouse_history_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
 ) -> DataFrame:
     """Maintain the warehouse history run by run; return it as it stood after each run."""
-    store, log = Store.scratch(spark, "warehouses"), Sources(spark, data_dir)["query_history"]
-    states = []
-    for run_no, until in enumerate((*cuts, None), start=1):
-        logs.refresh_warehouse_history(store, log, until)
-        states.append(store["warehouse_history"].select(F.lit(run_no).alias("run_no"), "*"))
-    return stack(states)
+    states = _replay(logs.refresh_warehouse_history, spark, data_dir, cuts)
+    return stack(
+        state["warehouse_history"].select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, state in enumerate(states, start=1)
+    )
 
 
 def content_fingerprint(
@@ -94,8 +90,11 @@ def _replay(
     spark: SparkSession,
     data_dir: str,
     cuts: Cutoffs,
-) -> Store:
-    store, mart = Store.scratch(spark, "sales"), live(spark, data_dir)
+) -> list[Snapshot]:
+    """The job's store as it stood after each run."""
+    store, tables = Store.scratch(spark, job.__name__), live(spark, data_dir)
+    states = []
     for until in (*cuts, None):
-        job(store, mart, until)
-    return store
+        job(store, tables, until)
+        states.append(store.current())
+    return states
