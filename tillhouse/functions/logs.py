@@ -1,10 +1,13 @@
-"""Expressions that read the nested fields of the platform's logs.
+"""Expressions that read the texts and nested fields of the platform's logs.
 
-They are SQL text because published views use them too.
+Those that published views use are SQL text.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The name under which the build tool signs its statements.
 TOOL_APP = "transformer"
 
@@ -27,8 +30,10 @@ def tool_tag_sql(tag: str) -> str:
     Members are read as variants in order to tell strings from numbers and nested values.
     """
     fields = ", ".join(f"{member}: variant" for member in TAG_MEMBERS.values())
+    # Only a tag that spells the tool's name, or could hide it behind an escape, is parsed at all.
+    is_candidate = f"contains({tag}, '{TOOL_APP}') OR contains({tag}, chr(92))"
     sealed = f"""from_json(
-        concat('[', {tag}, ',{{"seal":', hash({tag}), '}}]'),
+        if({is_candidate}, concat('[', {tag}, ',{{"seal":', hash({tag}), '}}]'), NULL),
         'array<struct<app: string, seal: string, {fields}>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
     signed = f"""size(parsed) = 2 AND get(parsed, 1).seal = CAST(hash({tag}) AS string)
@@ -42,11 +47,25 @@ def tool_tag_sql(tag: str) -> str:
         parsed -> named_struct({strings}))"""
 
 
+def full_name_sql(entry: str) -> str:
+    """SQL for the dotted name of an accessed object; null if a part of it is missing."""
+    return f"concat({entry}.database_name, '.', {entry}.schema_name, '.', {entry}.object_name)"
+
+
 def table_names_sql(objects: str) -> str:
     """SQL for the distinct full names of the tables in a list of accessed objects; never null.
 
     Views, stages and functions are left out, as are entries with a part of their name missing.
     """
-    name = "concat(entry.database_name, '.', entry.schema_name, '.', entry.object_name)"
+    name = full_name_sql("entry")
     tables = f"transform({objects}, entry -> if(entry.object_domain = 'Table', {name}, NULL))"
     return f"coalesce(array_distinct(array_compact({tables})), array())"
+
+
+def statement_pattern(text: Column) -> Column:
+    """A SQL text in lower case, without comments, with ``?`` for each value or list of values."""
+    # Strings and comments are found in one pass, because each can hide the start of the other.
+    bare = F.regexp_replace(text, r"(?s)(')[^']*+(?:''[^']*+)*+'|/\*.*?(?:\*/|\z)|--[^\n]*", " $1 ")
+    marked = F.regexp_replace(bare, r"'|(?<![\w.])[0-9]++(?:\.[0-9]++)?+", " ? ")
+    unlisted = F.regexp_replace(marked, r"\?(?:\s*+,\s*+\?)++", "?")
+    return F.lower(F.trim(F.regexp_replace(unlisted, r"\s++", " ")))

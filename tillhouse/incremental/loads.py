@@ -1,4 +1,8 @@
-"""Telling the rows that a run still has to process from those that earlier runs have."""
+"""Telling the rows that a run still has to process from those that earlier runs have.
+
+Spark can't skip Parquet data by a zone-less timestamp. Where a raw table is partitioned by its day
+of arrival, the filters here name that day too, so that a run opens only the folders that it needs.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment
+from tillhouse.operators.frames import Tables
+from tillhouse.sources.schemas import ARRIVALS, RAW_TABLES
 from tillhouse.storage.store import Draft
 
 
-def visible(rows: DataFrame, arrival: str, until: datetime | None) -> DataFrame:
-    """The rows that had arrived before ``until``; all of them if there is no such limit."""
-    return rows if until is None else rows.where(F.col(arrival) < moment(until))
+def arrived(
+    tables: Tables, source: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """The rows of a raw table that arrived from ``since`` on and before ``until``."""
+    rows, (time, day) = tables[source], ARRIVALS[source]
+    is_partitioned = day in rows.columns
+    if since:
+        rows = rows.where(F.col(time) >= moment(since))
+        rows = rows.where(F.col(day) >= since.date()) if is_partitioned else rows
+    if until:
+        rows = rows.where(F.col(time) < moment(until))
+        rows = rows.where(F.col(day) <= until.date()) if is_partitioned else rows
+    return rows.select(*RAW_TABLES[source])
 
 
 def resume_point(run: Draft, source: str) -> datetime | None:
@@ -22,20 +38,16 @@ def resume_point(run: Draft, source: str) -> datetime | None:
     return datetime.fromisoformat(mark) if mark else None
 
 
-def take_new(
-    run: Draft, source: str, rows: DataFrame, arrival: str, until: datetime | None
-) -> DataFrame:
-    """The visible rows from the source's resume point on; moves that point for the next run.
+def take_new(run: Draft, tables: Tables, source: str, until: datetime | None) -> DataFrame:
+    """The rows from the source's resume point up to ``until``; moves that point for the next run.
 
     Progress goes by when rows arrived, not by when they happened, so late rows are never missed.
     Without ``until`` the point stops on the last arrival time instead of after it, because that
     load may still be incomplete. The next run then reads it again, which jobs have to allow for.
     """
     since = resume_point(run, source)
-    new = visible(rows, arrival, until)
-    if since:
-        new = new.where(F.col(arrival) >= moment(since))
-    reached = until or new.agg(F.max(arrival)).first()[0]
+    new = arrived(tables, source, since, until)
+    reached = until or new.agg(F.max(ARRIVALS[source].time)).first()[0]
     if reached and (since is None or reached > since):
         run.progress[source] = reached.isoformat()
     return new

@@ -10,11 +10,11 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, first_moment
-from tillhouse.incremental.loads import resume_point, take_new, visible
+from tillhouse.incremental.loads import resume_point, take_new
 from tillhouse.monitoring.statements import once
-from tillhouse.monitoring.warehouses import history_from, state_changes
+from tillhouse.monitoring.warehouses import history_from, observations, state_changes
+from tillhouse.operators.calendars import days_in
 from tillhouse.operators.frames import Tables
-from tillhouse.operators.joins import lookup, measured
 from tillhouse.storage.store import Store
 
 LOG_COLUMNS = (
@@ -36,7 +36,7 @@ def append_query_log(store: Store, tables: Tables, until: datetime | None = None
     with store.run() as run:
         progress = run.progress
         since = resume_point(run, "query_history")
-        logged = take_new(run, "query_history", tables["query_history"], "logged_at", until)
+        logged = take_new(run, tables, "query_history", until)
         if "runs" not in progress or resume_point(run, "query_history") != since:
             progress.update(runs=progress.get("runs", 0) + 1, late_up_to=progress.get("last_end"))
 
@@ -56,18 +56,21 @@ def append_query_log(store: Store, tables: Tables, until: datetime | None = None
 def refresh_warehouse_history(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Bring the type 2 table ``warehouse_history`` in line with the statements logged so far.
 
-    A late statement can split or move any stored period. So the change points are recomputed for
-    just the hours in which new statements started, and the periods of those warehouses are put
-    together again from their stored change points.
+    A late statement can split or move any stored period. So the change points are recomputed from
+    the stored observations of just the hours in which new statements started, and the periods of
+    those warehouses are put together again from their change points.
     """
     hour = ["warehouse_id", "hour_start"]
-    log = tables["query_history"].withColumn("hour_start", first_moment("start_time", "HOUR"))
+    start = {"hour_start": first_moment("start_time", "HOUR"), "started_on": day_of("start_time")}
     with store.run() as run:
-        statements = take_new(run, "query_history", log, "logged_at", until)
+        logged = take_new(run, tables, "query_history", until)
+        observed = run.append("observations", observations(logged).withColumns(start))
+        hours = observed.select(*hour).distinct()
         if "change_points" in run:
-            touched = measured(statements.select(*hour).distinct())
-            statements = lookup(visible(log, "logged_at", until), touched, hour, "left_semi")
-        redone = run.upsert("change_points", state_changes(statements), hour)
-        warehouses = redone.select("warehouse_id").distinct()
-        points = lookup(run["change_points"], warehouses, "warehouse_id", "left_semi")
-        run.upsert("warehouse_history", history_from(points), ["warehouse_id"])
+            on_those_days = F.col("started_on").isin(days_in(observed, "started_on"))
+            observed = run.matching("observations", hours).where(on_those_days)
+        redone = state_changes(observed)
+        outdated = run.counterparts("change_points", hours, hour).select(*hour)
+        warehouses = run.update("change_points", redone, outdated).select("warehouse_id").distinct()
+        periods = history_from(run.matching("change_points", warehouses))
+        run.update("warehouse_history", periods, remove=warehouses)

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import compare
 from tillhouse.operators.versions import latest
-from tillhouse.session import cached
+from tillhouse.session import run_together
 from tillhouse.sources.delivery import DATASETS, parse_lines, rejected_lines, typed_rows
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.store import Store
 
 
-def parse_products(csv_lines: DataFrame) -> DataFrame:
-    """The parsed lines of the delivery's product files."""
-    return parse_lines(csv_lines.where(F.col("dataset") == "products"))
-
-
 def delivered_products(parsed: DataFrame) -> DataFrame:
     """One row per delivered sku: the last line of the last file that names it."""
     named = typed_rows(parsed, "products").where(F.col("sku").isNotNull())
@@ -29,13 +25,17 @@ def merge_delivery(store: Store, csv_lines: DataFrame) -> DataFrame:
     Only inserted and updated products are written. Unreadable lines go to ``rejected`` and rows
     without a sku to ``without_sku``, each in place of those of the delivery before.
     """
-    with cached(parse_products(csv_lines)) as parsed, store.run() as run:
+    parsed = materialize(parse_lines(csv_lines, ["products"]))
+    set_aside = {
+        "rejected": rejected_lines(parsed),
+        "without_sku": typed_rows(parsed, "products").where(F.col("sku").isNull()),
+    }
+    with store.run() as run:
         before = run["products"]
         changes = compare(before, delivered_products(parsed), "sku")
         rows = changes.where(F.col("change").isin("added", "changed")).select("sku", "new.*")
-        written = run.upsert("products", rows, ["sku"])
-        run.replace("rejected", rejected_lines(parsed))
-        run.replace("without_sku", typed_rows(parsed, "products").where(F.col("sku").isNull()))
+        written = run.upsert("products", rows, ["sku"]).added
+        run_together(run.spark, lambda name: run.replace(name, set_aside[name]), set_aside)
 
     change = F.col("change")
     action = F.when(change == "added", "inserted").when(change == "changed", "updated")
@@ -48,7 +48,7 @@ def merge_delivery(store: Store, csv_lines: DataFrame) -> DataFrame:
 
 def reload_diff(products: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """The skus that replacing the product table with the delivery would add, remove or change."""
-    changes = compare(products, delivered_products(parse_products(csv_lines)), "sku")
+    changes = compare(products, delivered_products(parse_lines(csv_lines, ["products"])), "sku")
     changed_columns = F.when(F.col("change") == "changed", F.array_join("differing", ","))
     return changes.where(F.col("change") != "same").select(
         "sku",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental import logs, products, sales
 from tillhouse.incremental.fingerprints import changed_days
-from tillhouse.incremental.loads import visible
+from tillhouse.incremental.loads import arrived
 from tillhouse.operators.frames import Tables, stack
 from tillhouse.plans.live import live
 from tillhouse.sources.tables import Sources
@@ -66,9 +66,9 @@ def content_fingerprint(
     spark: SparkSession, data_dir: str, cut: datetime = HALF_YEAR_ENDS[-1]
 ) -> DataFrame:
     """Fingerprint each day's orders as of the cut-off and as of now, and show which days differ."""
-    store, orders = Store.scratch(spark, "fingerprints"), Sources(spark, data_dir)["raw_orders"]
-    changed_days(store, sales.current_orders(visible(orders, "loaded_at", cut)))
-    return changed_days(store, sales.current_orders(orders))
+    store, sources = Store.scratch(spark, "fingerprints"), Sources(spark, data_dir)
+    changed_days(store, sales.current_orders(arrived(sources, "raw_orders", until=cut)))
+    return changed_days(store, sales.current_orders(sources["raw_orders"]))
 
 
 def products_csv_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def _replay(
     cuts: Cutoffs,
 ) -> list[Snapshot]:
     """The job's store as it stood after each run."""
-    store, tables = Store.scratch(spark, job.__name__), live(spark, data_dir)
+    store, tables = Store.scratch(spark, job.__name__), live(spark, data_dir, ["dim_products"])
     states = []
     for until in (*cuts, None):
         job(store, tables, until)

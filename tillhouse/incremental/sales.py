@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.money import dollars
 from tillhouse.incremental.loads import take_new
-from tillhouse.marts.facts import item_fact, order_fact
+from tillhouse.marts.facts import item_fact, order_fact_without_repeats
 from tillhouse.marts.staging import ORDER_AMOUNTS
 from tillhouse.operators.frames import Tables, stack
-from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.versions import latest
 from tillhouse.session import run_together
-from tillhouse.storage.store import Draft, Store
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.store import Change, Draft, Store
 
 # Which delivered state of an order or item holds: the last one loaded, then the greatest values.
 ORDER_RANKING = (
@@ -39,9 +39,9 @@ ORDER_RANKING = (
 ITEM_RANKING = ("loaded_at", "order_id", "product_id")
 
 
-def current_orders(raw_orders: DataFrame) -> DataFrame:
-    """The one state that holds for each order id, in dollars. Rows without an id are left out."""
-    states = raw_orders.where(F.col("id").isNotNull()).select(
+def order_states(raw_orders: DataFrame) -> DataFrame:
+    """Every delivered state of every order, in dollars. Rows without an id are left out."""
+    return raw_orders.where(F.col("id").isNotNull()).select(
         F.col("id").alias("order_id"),
         F.col("store_id").alias("location_id"),
         F.col("customer").alias("customer_id"),
@@ -49,13 +49,20 @@ def current_orders(raw_orders: DataFrame) -> DataFrame:
         "ordered_at",
         "loaded_at",
     )
-    return latest(states, ["order_id"], ORDER_RANKING)
+
+
+def current_orders(raw_orders: DataFrame) -> DataFrame:
+    """The one of the ``order_states`` that holds for each order."""
+    return latest(order_states(raw_orders), ["order_id"], ORDER_RANKING)
 
 
 def current_items(raw_items: DataFrame) -> DataFrame:
     """The one state that holds for each item id. Rows without an id are left out."""
     states = raw_items.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("order_item_id"), "order_id", F.col("sku").alias("product_id"), "loaded_at"
+        F.col("id").alias("order_item_id"),
+        "order_id",
+        F.col("sku").alias("product_id"),
+        "loaded_at",
     )
     return latest(states, ["order_item_id"], ITEM_RANKING)
 
@@ -63,9 +70,10 @@ def current_items(raw_items: DataFrame) -> DataFrame:
 def upsert_orders(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Merge new loads into ``orders``, and set their rows without an id aside in ``without_id``."""
     with store.run() as run:
-        loaded = take_new(run, "raw_orders", tables["raw_orders"], "loaded_at", until)
+        loaded = take_new(run, tables, "raw_orders", until)
         run.upsert("orders", current_orders(loaded), ["order_id"])
-        run.upsert("without_id", loaded.where(F.col("id").isNull()), ["loaded_at"])
+        nameless = loaded.where(F.col("id").isNull())
+        run.update("without_id", nameless, remove=nameless.select("loaded_at"))
 
 
 def refresh_item_fact(store: Store, tables: Tables, until: datetime | None = None) -> None:
@@ -73,53 +81,53 @@ def refresh_item_fact(store: Store, tables: Tables, until: datetime | None = Non
 
     An item whose order is still missing waits in ``items`` and is priced when the order comes.
     """
+    before = store.current()
     with store.run() as run:
-        is_first = "fct_order_items" not in run
         new_orders, new_items = _merge_loads(run, tables, until)
-        touched = new_items
-        if not is_first:
-            of_new_orders = run["items"].join(new_orders, "order_id", "left_semi")
-            touched = measured(stack([new_items, of_new_orders]).distinct())
-        rows = _priced(touched, _staged(run["orders"]), tables)
-        run.upsert("fct_order_items", rows, ["order_item_id"], remove=new_items)
+        orders, items, outdated = new_orders.added, new_items.added, new_items.removed
+        if "items" in before:
+            of_new_orders = before.matching("items", orders.select("order_id"))
+            kept = materialize(of_new_orders.join(outdated, "order_item_id", "left_anti"))
+            items, outdated = stack([items, kept]), stack([outdated, kept])
+            orders = run.matching("orders", items.select("order_id").distinct())
+        rows = item_fact(items, _staged(orders), *_dimensions(tables))
+        run.update("fct_order_items", rows, remove=outdated.select("order_item_id"))
 
 
 def refresh_order_fact(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Recompute ``fct_orders`` for the orders that were loaded, gained an item or lost one."""
     with store.run() as run:
-        earlier_items = run["items"] if "items" in run else None
         new_orders, new_items = _merge_loads(run, tables, until)
-        orders, items, touched = new_orders, new_items, None
-        if earlier_items is not None:
-            left = earlier_items.join(new_items, "order_item_id", "left_semi")
-            ids = stack(rows.select("order_id") for rows in (new_orders, new_items, left))
-            touched = measured(ids.distinct())
-            orders = lookup(run["orders"], touched, "order_id", "left_semi")
-            items = lookup(run["items"], touched, "order_id", "left_semi")
-        staged = _staged(orders)
-        rows = order_fact(_priced(items, staged, tables), staged)
-        run.upsert("fct_orders", rows, ["order_id"], remove=touched)
-
-
-def _merge_loads(run: Draft, tables: Tables, until: datetime | None) -> list[DataFrame]:
-    """Merge new loads into ``orders`` and ``items``, and return the new states of each.
-
-    A later load always beats an earlier one, so stored states need not be consulted.
+        orders, items, outdated = new_orders.added, new_items.added, new_orders.removed
+        if "fct_orders" in run:
+            ids = stack(rows.select("order_id") for rows in (orders, items, new_items.removed))
+            touched = materialize(ids.distinct())
+            orders, items = run.matching("orders", touched), run.matching("items", touched)
+            outdated = run.matching("fct_orders", touched)
+        rows = order_fact_without_repeats(items, _staged(orders), *_dimensions(tables))
+        run.update("fct_orders", rows, remove=outdated.select("order_id"))
+
+
+def _merge_loads(run: Draft, tables: Tables, until: datetime | None) -> list[Change]:
+    """Merge new loads into ``orders`` and ``items``, and return what changed in each.
+
+    A later load always beats an earlier one, so the stored states need not be ranked again.
     """
-    jobs = {"orders": (current_orders, "order_id"), "items": (current_items, "order_item_id")}
 
-    def merge(name: str) -> DataFrame:
-        current, key = jobs[name]
-        loaded = take_new(run, f"raw_{name}", tables[f"raw_{name}"], "loaded_at", until)
-        return run.upsert(name, current(loaded), [key])
+    def merge_orders() -> Change:
+        loaded = current_orders(take_new(run, tables, "raw_orders", until))
+        return run.upsert("orders", loaded, ["order_id"])
+
+    def merge_items() -> Change:
+        loaded = current_items(take_new(run, tables, "raw_items", until))
+        return run.upsert("items", loaded, ["order_item_id"], noting=["order_id"])
 
-    return run_together(run.spark, merge, jobs)
+    return run_together(run.spark, lambda merge: merge(), [merge_orders, merge_items])
 
 
 def _staged(orders: DataFrame) -> DataFrame:
     return orders.withColumn("ordered_at", day_of("ordered_at"))
 
 
-def _priced(items: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
-    dimensions = [tables[name] for name in ("dim_customers", "dim_locations", "dim_products")]
-    return item_fact(items, orders, *dimensions)
+def _dimensions(tables: Tables) -> list[DataFrame]:
+    return [tables[name] for name in ("dim_customers", "dim_locations", "dim_products")]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lineage import tables
 from tillhouse.monitoring.costs import statement_costs
+from tillhouse.plans.live import live
 from tillhouse.sources.tables import Sources
 
 
@@ -34,7 +35,7 @@ def build_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_build_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compute cost of each table, with and without everything upstream of it."""
-    logs = Sources(spark, data_dir)
+    logs = live(spark, data_dir)
     log = logs["access_history"]
-    costs = statement_costs(logs["query_history"], logs["usage_metering"], logs["rate_sheet"])
+    costs = statement_costs(logs["query_history"], logs["usage_metering"], logs["daily_rates"])
     return tables.build_costs(tables.lineage_graph(log), log, costs)

@@ -7,14 +7,24 @@ facts from one current row per order and item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import MONEY_TOTAL, margin_percent
-from tillhouse.operators.joins import lookup
+from tillhouse.marts.staging import ORDER_AMOUNTS
+from tillhouse.operators.joins import fits_broadcast, lookup
 
-_ORDER_HEADER = ("customer_sk", "location_sk", "order_id", "customer_id", "location_id", "order_date")
+_ORDER_HEADER = (
+    "customer_sk",
+    "location_sk",
+    "order_id",
+    "customer_id",
+    "location_id",
+    "order_date",
+)
 
 # Order fact column -> the item fact column that it adds up.
 _ITEM_TOTALS = {
@@ -30,16 +40,23 @@ def item_fact(
     customers: DataFrame,
     locations: DataFrame,
     products: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per staged item and staged row of its order, priced from the product dimension.
 
     Items of unknown orders or products drop out; an unknown customer or store leaves its key null.
     Those keys are looked up per order rather than per item, and all figures come from the one join
-    with the product dimension, where they were worked out once per product.
+    with the product dimension. ``keep`` names further columns of the orders to pass on.
     """
-    headers = orders.select("order_id", "customer_id", "location_id", "ordered_at")
-    headers = _with_key(_with_key(headers, locations, "location"), customers, "customer")
-    return lookup(items.join(headers, "order_id"), products, "product_id", "inner").select(
+    headers = orders.select("order_id", "customer_id", "location_id", "ordered_at", *keep)
+    headers = _with_key(_with_key(headers, customers, "customer"), locations, "location")
+    # The last shuffle is by order either way, so grouping the fact by order needs no other. A
+    # broadcast needs none, and comes afterwards to keep the shuffled items narrow.
+    if fits_broadcast(products):
+        sold = lookup(items.join(headers, "order_id"), products, "product_id", "inner")
+    else:
+        sold = lookup(items, products, "product_id", "inner").join(headers, "order_id")
+    return sold.select(
         "customer_sk",
         "location_sk",
         "product_sk",
@@ -57,25 +74,38 @@ def item_fact(
         F.col("supply_cost").alias("cost_per_item"),
         F.col("profit_per_unit").alias("profit_per_item"),
         "profit_margin_percent",
+        *keep,
     )
 
 
 def order_fact(item_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's own amounts beside the count, revenue, cost and margins of its items.
 
-    An item row counts once for every staged row of its order. Both sides are aggregated before
-    they meet and the sums are multiplied by the number of copies, so the pairs are never formed.
+    An item row counts once for every staged row of its order. Copies of an order are counted before
+    the join and multiply the sums after it, so they never multiply rows. The join is the only
+    shuffle of the items, unless Spark splits a hot order.
     """
-    baskets = item_rows.groupBy(*_ORDER_HEADER).agg(
-        F.count_distinct("order_item_id").alias("item_count"),
-        *[F.sum(column).alias(total) for total, column in _ITEM_TOTALS.items()],
-        F.avg("profit_margin_percent").alias("item_margin"),
-    )
-    amounts = orders.groupBy("order_id", "order_total", "subtotal", "tax_paid").agg(
-        F.count("*").alias("copies")
-    )
+    amounts = orders.groupBy("order_id", *ORDER_AMOUNTS).agg(F.count("*").alias("copies"))
+    return _per_order(item_rows.join(amounts, "order_id"), F.count_distinct("order_item_id"))
+
+
+def order_fact_without_repeats(
+    items: DataFrame, orders: DataFrame, *dimensions: DataFrame
+) -> DataFrame:
+    """The order fact from the inputs of ``item_fact``, where no item or order id occurs twice."""
+    item_rows = item_fact(items, orders, *dimensions, keep=ORDER_AMOUNTS)
+    return _per_order(item_rows.withColumn("copies", F.lit(1)), F.count("order_item_id"))
+
+
+def _per_order(item_rows: DataFrame, item_count: Column) -> DataFrame:
+    """Add up item fact rows that carry their order's amounts and its number of ``copies``."""
     return (
-        baskets.join(amounts, "order_id")
+        item_rows.groupBy(*_ORDER_HEADER, *ORDER_AMOUNTS, "copies")
+        .agg(
+            item_count.alias("item_count"),
+            *[F.sum(column).alias(total) for total, column in _ITEM_TOTALS.items()],
+            F.avg("profit_margin_percent").alias("item_margin"),
+        )
         .withColumns({t: (F.col(t) * F.col("copies")).cast(MONEY_TOTAL) for t in _ITEM_TOTALS})
         .select(
             *_ORDER_HEADER,

@@ -33,7 +33,19 @@ def product_costs_of(condition: str) -> Select:
     )
 
 
-product_costs = product_costs_of("true")
+@Select
+def product_costs(raw_supplies: str) -> str:
+    """Per product, the total latest cost of all its supplies.
+
+    Only the cost of the latest version matters here, and that can be found without sorting.
+    """
+    return f"""
+        SELECT sku AS product_id, {dollars_sql("sum(cost)")} AS total_supply_cost
+        FROM (SELECT sku, max_by(cost, loaded_at) AS cost
+              FROM (SELECT id, sku, loaded_at, max(cost) AS cost
+                    FROM {raw_supplies} GROUP BY id, sku, loaded_at)
+              GROUP BY id, sku)
+        GROUP BY sku"""
 
 
 def cost_history(raw_supplies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import first_day
-from tillhouse.functions.logs import table_names_sql
+from tillhouse.functions.logs import full_name_sql, table_names_sql
 from tillhouse.functions.select import Select
 from tillhouse.functions.sketches import distinct_sketch
 
@@ -39,6 +39,26 @@ base_table_access = table_access("base_objects")
 direct_table_access = table_access("direct_objects")
 
 
+@Select
+def object_access(access_history: str) -> str:
+    """One row per statement and object of any kind, with how the statement used it.
+
+    Unlike the table accesses this covers views, stages and functions, so it shows who would be
+    affected if one of those changed. Entries with a part of their name missing are left out.
+    """
+    return f"""
+        SELECT query_id, query_start_time, user_name, entry.object_domain, full_object_name,
+               bool_or(list = 0) AS is_direct, bool_or(list = 1) AS is_base,
+               bool_or(list = 2) AS is_modified
+        FROM (SELECT *, {full_name_sql("entry")} AS full_object_name
+              FROM {access_history}
+              LATERAL VIEW posexplode(array(direct_objects, base_objects, modified_objects))
+                  AS list, entries
+              LATERAL VIEW explode(entries) AS entry)
+        WHERE full_object_name IS NOT NULL
+        GROUP BY ALL"""
+
+
 def table_usage(access_history: DataFrame, unused_after: timedelta = timedelta(30)) -> DataFrame:
     """Per table: how often and by how many users it is read, and when it was last read and written.
 

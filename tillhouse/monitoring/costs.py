@@ -1,83 +1,98 @@
-"""What each statement, and each node of the build tool, cost."""
+"""What each statement, each recurring statement and each node of the build tool cost."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, from_micros, month_of
-from tillhouse.functions.logs import tool_tag_sql
+from tillhouse.functions.logs import statement_pattern, tool_tag_sql
 from tillhouse.monitoring.access import tables_in
-from tillhouse.monitoring.spend import CLOUD_SERVICES, COMPUTE, daily_rates
+from tillhouse.monitoring.spend import CLOUD_SERVICES, COMPUTE
 from tillhouse.monitoring.statements import once
 from tillhouse.monitoring.warehouses import hourly_credits
 from tillhouse.operators.intervals import hour_slices
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.storage.scratch import materialize
 
+STATEMENT = ["query_id", "warehouse_id", "start_time"]
+WAREHOUSE_HOUR = ["warehouse_id", "hour"]
 
-def statement_costs(
-    query_history: DataFrame, metering: DataFrame, rate_sheet: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Each statement's ``compute_credits`` and ``compute_cost``, with the log columns in ``keep``.
 
-    A warehouse's credits for an hour are shared among its statements by the time that each ran in
-    that hour. Statements never meet each other: each hour gets a price per microsecond of work,
-    and each slice of a statement looks that price up.
+def worked_slices(query_history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each statement once per clock ``hour`` in which it ``ran`` for some microseconds.
+
+    A statement without length has one row, in which both are null.
     """
-    timing = ("warehouse_id", "start_time", "end_time")
+    statements = once(query_history, "warehouse_id", "start_time", "end_time", *keep)
+    ran = (F.col("slice_end") - F.col("slice_start")).cast("double")
+    sliced = hour_slices(statements, "start_time", "end_time")
+    return sliced.select(*STATEMENT, *keep, "hour", ran.alias("ran"))
 
-    def slices(*columns: str) -> DataFrame:
-        sliced = hour_slices(once(query_history, *columns), "start_time", "end_time")
-        return sliced.withColumn("ran", (F.col("slice_end") - F.col("slice_start")).cast("double"))
 
-    worked = slices(*timing).groupBy("warehouse_id", "hour").agg(F.sum("ran").alias("worked"))
+def billed_hours(metering: DataFrame, rates: DataFrame) -> DataFrame:
+    """The compute ``credits`` of each warehouse and hour, and their ``usage_rate`` that day."""
     metered = hourly_credits(metering).withColumn("date", from_micros(F.col("hour")).cast("date"))
-    prices = (
-        lookup(metered, _rates_of(COMPUTE, metering, rate_sheet), "date")
-        .join(worked, ["warehouse_id", "hour"])
-        .select(
-            "warehouse_id",
-            "hour",
-            (F.col("credits") / F.col("worked")).alias("credits_per_micro"),
-            F.col("usage_rate").cast("double"),
-        )
+    return lookup(metered, _rates_of(COMPUTE, rates), "date").drop("date")
+
+
+def with_shares(slices: DataFrame, billed: DataFrame, all_slices: DataFrame) -> DataFrame:
+    """Add to ``slices`` their share of their hour's bill, by the time that ``all_slices`` ran.
+
+    Statements never meet each other: each hour gets a price per microsecond of work, and each slice
+    looks that price up.
+    """
+    worked = all_slices.groupBy(*WAREHOUSE_HOUR).agg(F.sum("ran").alias("worked"))
+    prices = billed.join(worked, WAREHOUSE_HOUR).select(
+        *WAREHOUSE_HOUR,
+        (F.col("credits") / F.col("worked")).alias("credits_per_micro"),
+        F.col("usage_rate").cast("double"),
     )
     share = F.col("ran") * F.col("credits_per_micro")
-    return (
-        lookup(slices(*timing, *keep), measured(prices), ["warehouse_id", "hour"])
-        .groupBy("query_id", *timing, *keep)
-        .agg(
-            F.sum(F.zeroifnull(share)).alias("compute_credits"),
-            F.sum(F.zeroifnull(share * F.col("usage_rate"))).alias("compute_cost"),
-        )
-        .drop("end_time")
+    return lookup(slices, measured(prices), WAREHOUSE_HOUR).select(
+        *slices.columns,
+        F.zeroifnull(share).alias("compute_credits"),
+        F.zeroifnull(share * F.col("usage_rate")).alias("compute_cost"),
     )
 
 
+def per_statement(shares: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add up the shares of each statement's slices."""
+    totals = [F.sum(column).alias(column) for column in ("compute_credits", "compute_cost")]
+    return shares.groupBy(*STATEMENT, *keep).agg(*totals)
+
+
+def statement_costs(
+    query_history: DataFrame, metering: DataFrame, rates: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each statement's ``compute_credits`` and ``compute_cost``, with the log columns in ``keep``.
+
+    A warehouse's credits for an hour are shared among its statements by the time that each ran in
+    that hour, and priced at the ``daily_rates``.
+    """
+    slices, billed = worked_slices(query_history, keep), billed_hours(metering, rates)
+    return per_statement(with_shares(slices, billed, worked_slices(query_history)), keep)
+
+
 def enriched_log(
-    query_history: DataFrame, access_history: DataFrame, metering: DataFrame, rate_sheet: DataFrame
+    query_history: DataFrame, access_history: DataFrame, metering: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """Each statement with its node, its compute and cloud services cost, and the tables it read."""
-    own = ["user_name", "warehouse_name"]
-    node = ["is_tool_query", "project_name", "node_name"]
-    costed = statement_costs(
-        _with_node(query_history), metering, rate_sheet, [*own, *node, "credits_used_cloud_services"]
-    )
-    rated = lookup(
-        costed.withColumn("date", day_of("start_time")),
-        _rates_of(CLOUD_SERVICES, metering, rate_sheet),
-        "date",
+    labels = ["user_name", "warehouse_name", "is_tool_query", "project_name", "node_name"]
+    keep = [*labels, "credits_used_cloud_services"]
+    rated = (
+        statement_costs(_with_node(query_history), metering, rates, keep)
+        .withColumn("date", day_of("start_time"))
+        .transform(lookup, _rates_of(CLOUD_SERVICES, rates), "date")
     )
     reads = once(access_history, F.size(tables_in("base_objects")).alias("tables_read"))
     cloud_cost = F.zeroifnull(F.col("credits_used_cloud_services") * F.col("usage_rate"))
     return rated.join(reads, "query_id", "left").select(
         "query_id",
         "start_time",
-        *own,
-        *node,
+        *labels,
         "compute_cost",
         cloud_cost.cast("double").alias("cloud_services_cost"),
         (F.col("compute_cost") + cloud_cost).alias("query_cost"),
@@ -85,22 +100,45 @@ def enriched_log(
     )
 
 
-def node_costs(query_history: DataFrame, metering: DataFrame, rate_sheet: DataFrame) -> DataFrame:
+def node_costs(query_history: DataFrame, metering: DataFrame, rates: DataFrame) -> DataFrame:
     """Per month, what each node cost to build, and its share of its project's cost."""
     keep = ["is_tool_query", "project_name", "node_name", "total_elapsed_time"]
     nodes = materialize(
-        statement_costs(_with_node(query_history), metering, rate_sheet, keep)
+        statement_costs(_with_node(query_history), metering, rates, keep)
         .where("is_tool_query")
         .groupBy(month_of("start_time").alias("month"), "project_name", "node_name")
+        .agg(*_workload())
+    )
+    projects = nodes.groupBy("month", "project_name").agg(F.sum("compute_cost").alias("whole"))
+    return lookup(nodes, projects, ["month", "project_name"], match_nulls=True).select(
+        *nodes.columns, F.try_divide("compute_cost", "whole").alias("project_share")
+    )
+
+
+def pattern_costs(query_history: DataFrame, metering: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each recurring statement costs in all, whatever values it is run with.
+
+    Cheap statements that run all day often cost more than any single slow one. Only the hash of a
+    text is shuffled; ``example_query_id`` leads back to one of the texts in the log.
+    """
+    signed = query_history.withColumn("signature", F.md5(statement_pattern(F.col("query_text"))))
+    return (
+        statement_costs(signed, metering, rates, ["signature", "total_elapsed_time"])
+        .groupBy("signature")
         .agg(
-            F.count("*").alias("statements"),
-            F.sum("total_elapsed_time").alias("elapsed_ms"),
-            F.sum("compute_cost").alias("compute_cost"),
+            *_workload(),
+            F.max("start_time").alias("last_run_at"),
+            F.min("query_id").alias("example_query_id"),
         )
     )
-    projects = nodes.groupBy("month", "project_name").agg(F.sum("compute_cost").alias("whole"))
-    shared = lookup(nodes, projects, ["month", "project_name"], match_nulls=True)
-    return shared.select(*nodes.columns, F.try_divide("compute_cost", "whole").alias("project_share"))
+
+
+def _workload() -> list[Column]:
+    return [
+        F.count("*").alias("statements"),
+        F.sum("total_elapsed_time").alias("elapsed_ms"),
+        F.sum("compute_cost").alias("compute_cost"),
+    ]
 
 
 def _with_node(query_history: DataFrame) -> DataFrame:
@@ -108,6 +146,5 @@ def _with_node(query_history: DataFrame) -> DataFrame:
     return tagged.select(*query_history.columns, "tag.*", F.isnotnull("tag").alias("is_tool_query"))
 
 
-def _rates_of(service: str, metering: DataFrame, rate_sheet: DataFrame) -> DataFrame:
-    rates = daily_rates(metering, rate_sheet)
+def _rates_of(service: str, rates: DataFrame) -> DataFrame:
     return rates.where(F.col("service") == service).select("date", "usage_rate")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.monitoring import access, costs, spend, statements, warehouses
 from tillhouse.plans.build import preview
+from tillhouse.plans.live import live
 from tillhouse.sources.tables import Sources
-from tillhouse.storage.store import Store
 
 # The logs don't say how much was paid in advance, so callers should pass their own amount.
 DEFAULT_PREPAID = 250_000.0
@@ -45,45 +45,46 @@ def monitoring_warehouse_history(spark: SparkSession, data_dir: str) -> DataFram
 
 def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the price of each service on every day, with the rate sheet's gaps filled."""
-    logs = Sources(spark, data_dir)
-    return _stored("daily_rates", spend.daily_rates(logs["usage_metering"], logs["rate_sheet"]))
+    return preview(spark, data_dir, "daily_rates")
 
 
 def hourly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each service's usage and spend for every hour."""
-    logs = Sources(spark, data_dir)
-    return _stored("hourly_spend", spend.hourly_spend(logs["usage_metering"], logs["rate_sheet"]))
+    return preview(spark, data_dir, "hourly_spend")
 
 
 def remaining_balance_daily(
     spark: SparkSession, data_dir: str, prepaid: float = DEFAULT_PREPAID
 ) -> DataFrame:
     """What is left of the prepaid amount after each day, and how many days it will still last."""
-    logs = Sources(spark, data_dir)
-    daily = spend.daily_spend(logs["usage_metering"], logs["rate_sheet"])
-    return spend.remaining_balance(daily, prepaid)
+    return spend.remaining_balance(live(spark, data_dir)["monitoring_daily_spend"], prepaid)
 
 
 def cost_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each statement's share of its warehouse's metered credits, and their price."""
-    logs = Sources(spark, data_dir)
-    rows = costs.statement_costs(logs["query_history"], logs["usage_metering"], logs["rate_sheet"])
-    return _stored("cost_per_query", rows)
+    return preview(spark, data_dir, "cost_per_query")
 
 
 def query_history_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the query log with each statement's node, cost and number of tables read."""
-    logs = Sources(spark, data_dir)
-    rows = costs.enriched_log(
-        logs["query_history"], logs["access_history"], logs["usage_metering"], logs["rate_sheet"]
-    )
-    return _stored("query_history_enriched", rows)
+    return preview(spark, data_dir, "query_history_enriched")
 
 
 def node_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly build cost of each node, and its share within its project."""
-    logs = Sources(spark, data_dir)
-    return costs.node_costs(logs["query_history"], logs["usage_metering"], logs["rate_sheet"])
+    logs = live(spark, data_dir)
+    return costs.node_costs(logs["query_history"], logs["usage_metering"], logs["daily_rates"])
+
+
+def query_pattern_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs, time and cost of each statement that recurs with only its values changed."""
+    logs = live(spark, data_dir)
+    return costs.pattern_costs(logs["query_history"], logs["usage_metering"], logs["daily_rates"])
+
+
+def query_object_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every table, view, stage and function that each statement named, read or wrote."""
+    return preview(spark, data_dir, "query_object_access")
 
 
 def build_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +127,3 @@ def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated accesses and users per table and week."""
     return access.weekly_access_estimates(Sources(spark, data_dir)["access_history"])
-
-
-def _stored(name: str, rows: DataFrame) -> DataFrame:
-    with Store.scratch(rows.sparkSession, "monitoring").run() as run:
-        return run.replace(name, rows)

@@ -61,8 +61,8 @@ def daily_spend(metering: DataFrame, rate_sheet: DataFrame) -> DataFrame:
     return priced.select(*usage.columns, *_spend(), "currency", "usage_unit", "usage_rate")
 
 
-def hourly_spend(metering: DataFrame, rate_sheet: DataFrame) -> DataFrame:
-    """Usage and spend per service and hour, with zeros for the hours without a reading."""
+def hourly_spend(metering: DataFrame, rates: DataFrame) -> DataFrame:
+    """Usage and spend per service and hour at the ``daily_rates``; quiet hours have zeros."""
     readings = metering.withColumn("hour_start", first_moment("start_time", "HOUR"))
     ends = readings.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
     hours = ends.select(F.sequence(to_micros("first"), to_micros("last"), F.lit(HOUR))).scalar()
@@ -75,7 +75,7 @@ def hourly_spend(metering: DataFrame, rate_sheet: DataFrame) -> DataFrame:
     )
     usage = usage_by(stack([readings, empty_readings]), ["hour_start", "service"])
     dated = usage.withColumn("date", day_of("hour_start"))
-    priced = lookup(dated, daily_rates(metering, rate_sheet), ["date", "service"])
+    priced = lookup(dated, rates, ["date", "service"])
     return priced.select(*usage.columns, *_spend())
 
 

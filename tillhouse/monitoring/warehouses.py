@@ -31,13 +31,16 @@ credits_map = projection(
 )
 
 
-def state_changes(query_history: DataFrame) -> DataFrame:
-    """The hourly change points of each warehouse's name and size, as its statements saw them."""
-    seen = query_history.select("warehouse_id", "start_time", "query_id", *_STATE).where(
-        F.col("warehouse_id").isNotNull() & F.col("warehouse_size").isNotNull()
-    )
-    observations = latest(seen, ["warehouse_id", "start_time"], ["query_id"])
-    return change_points(observations, ["warehouse_id"], "start_time", _STATE)
+def observations(query_history: DataFrame) -> DataFrame:
+    """The name and size that each statement saw its warehouse have when it started."""
+    seen = query_history.select("warehouse_id", "start_time", "query_id", *_STATE)
+    return seen.where(F.col("warehouse_id").isNotNull() & F.col("warehouse_size").isNotNull())
+
+
+def state_changes(observed: DataFrame) -> DataFrame:
+    """The hourly change points in ``observations``. Of simultaneous ones, one counts."""
+    counted = latest(observed, ["warehouse_id", "start_time"], ["query_id"])
+    return change_points(counted, ["warehouse_id"], "start_time", _STATE)
 
 
 def history_from(changes: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def history_from(changes: DataFrame) -> DataFrame:
 
 def history(query_history: DataFrame) -> DataFrame:
     """Type 2 history of each warehouse's name and size."""
-    return history_from(state_changes(query_history))
+    return history_from(state_changes(observations(query_history)))
 
 
 def current_states(warehouse_history: DataFrame) -> DataFrame:

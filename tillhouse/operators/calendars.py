@@ -1,8 +1,9 @@
-"""Daily series without gaps."""
+"""Calendar days: series without gaps, and the days that some rows touch."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,3 +28,14 @@ def fill_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
         .withColumns(zeroed)
         .select(*daily.columns)
     )
+
+
+def days_in(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> list[date]:
+    """The days in a never-null date or time column, and all days up to ``margin`` away from one.
+
+    The list is bounded by the calendar. As a filter it reaches the Parquet reader, which skips row
+    groups by dates but not by zone-less timestamps.
+    """
+    reach = -(-margin // timedelta(days=1))
+    found = [row[0] for row in rows.select(F.col(column).cast("date")).distinct().collect()]
+    return sorted({day + timedelta(offset) for day in found for offset in range(-reach, reach + 1)})

@@ -12,7 +12,7 @@ A basket of n items holds n*n/2 pairs, so pairs are only listed where they can s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
@@ -49,24 +49,21 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = BLOCK
 
 
 def _listed_pairs(entries: DataFrame, block_size: int) -> DataFrame:
-    """Count pairs tile by tile. A tile pairs two blocks of a basket; a small basket is one tile."""
+    """Count pairs tile by tile. A tile is two blocks of a basket; a small basket is one tile."""
     blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     block, other = F.col("block"), F.col("other")
-
-    def items_of(side: str) -> Column:
-        return F.collect_list(F.when(block == F.col(side), F.col("item")))
-
-    first, second = F.col("first"), F.col("second")
-    return (
+    tiled = (
         entries.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-        .groupBy("basket", "low", "high")
-        .agg(items_of("low").alias("firsts"), items_of("high").alias("seconds"))
-        .withColumn("first", F.explode("firsts"))
-        .withColumn("second", F.explode("seconds"))
-        .where((F.col("low") != F.col("high")) | (first < second))
-        .groupBy(F.least(first, second).alias("item_a"), F.greatest(first, second).alias("item_b"))
+        .withColumn("tile", F.least(block, other) * blocks + F.greatest(block, other))
+        .select("basket", "tile", "item", F.signum(block - other).cast("byte").alias("side"))
+    )
+    one = tiled.toDF("basket", "tile", "item_a", "side_a")
+    two = tiled.toDF("basket", "tile", "item_b", "side_b")
+    return (
+        one.join(two, ["basket", "tile"])
+        .where((F.col("item_a") < F.col("item_b")) & (F.col("side_a") == -F.col("side_b")))
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("baskets"))
     )
 

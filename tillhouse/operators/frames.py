@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Tables(Protocol):
@@ -29,3 +31,10 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
 def computed_once(expression: Column) -> Column:
     """Keep the optimizer from copying a costly expression into every filter that uses it."""
     return F.explode(F.array(expression))
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Handed over as Arrow, they need no Python workers to be read."""
+    columns = StructType.fromDDL(schema)
+    values = {name: [row[at] for row in rows] for at, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values), columns)

@@ -5,19 +5,20 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, timedelta
 from graphlib import TopologicalSorter
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.select import Select
 from tillhouse.plans.live import LiveRelations
 from tillhouse.plans.manifest import changed_since, definition_hash, manifest_of, with_dependents
-from tillhouse.plans.relations import PROJECT, VIEW, Project, Relation
+from tillhouse.plans.relations import DAILY, RELATIONS, VIEW, Project, Relation
 from tillhouse.plans.warehouse import PRD, Warehouse
 from tillhouse.quality.checks import summarize
-from tillhouse.session import run_together
 from tillhouse.sources.schemas import require_columns
 from tillhouse.sources.tables import Sources
 
@@ -77,7 +78,7 @@ class BuildFailed(RuntimeError):
 def build(
     sources: Sources,
     warehouse: Warehouse,
-    project: Project = PROJECT,
+    project: Project = DAILY,
     select: Collection[str] | None = None,
     defer_to: Warehouse | None = None,
     now: datetime | None = None,
@@ -108,12 +109,12 @@ def build(
     if not succeeded:
         raise BuildFailed(outcomes)
     if warehouse.target == PRD and selected == project.keys():
-        warehouse.manifests.append(manifest_of(project))
+        warehouse.manifests.append(warehouse.manifests.latest() | manifest_of(project))
     return outcomes
 
 
 def build_changes(
-    sources: Sources, development: Warehouse, production: Warehouse, project: Project = PROJECT
+    sources: Sources, development: Warehouse, production: Warehouse, project: Project = DAILY
 ) -> dict[str, Outcome]:
     """Build only what differs from production's manifest, and its dependents, in development."""
     if development.target == PRD:
@@ -127,7 +128,7 @@ def preview(
 ) -> DataFrame:
     """Publish and test one relation in a sandbox warehouse, and read it back."""
     warehouse = Warehouse.sandbox(spark)
-    build(Sources(spark, data_dir), warehouse, select={name, *along_with})
+    build(Sources(spark, data_dir), warehouse, RELATIONS, select={name, *along_with})
     return warehouse[name]
 
 
@@ -148,8 +149,8 @@ class _Run:
         self._warehouse = warehouse
         self._project = project
         self._selected = selected
-        self._outcomes = {name: Outcome(DEFERRED) for name in project if name not in selected}
-        unselected = {name: project[name] for name in self._outcomes}
+        self._outcomes: dict[str, Future[Outcome]] = {}
+        unselected = {name: project[name] for name in project.keys() - selected}
         self._unselected = defer_to or LiveRelations(self, unselected)
         self._frames: dict[str, DataFrame] = {}
 
@@ -164,14 +165,16 @@ class _Run:
         return self._frames[name]
 
     def execute(self) -> dict[str, Outcome]:
-        """Handle the relations wave by wave, those of one wave side by side."""
+        """Handle the relations side by side, each as soon as those that it needs are done."""
         order = TopologicalSorter({name: self._waits_for(name) for name in self._selected})
-        order.prepare()
-        while wave := order.get_ready():
-            outcomes = run_together(self._warehouse.spark, self._handle, wave)
-            self._outcomes.update(zip(wave, outcomes, strict=True))
-            order.done(*wave)
-        return {name: self._outcomes[name] for name in self._project}
+        with ThreadPoolExecutor(max_workers=len(self._project)) as pool:
+            for name in order.static_order():
+                handle = inheritable_thread_target(self._warehouse.spark)(self._handle)
+                self._outcomes[name] = pool.submit(handle, name)
+        return {
+            name: self._outcomes[name].result() if name in self._selected else Outcome(DEFERRED)
+            for name in self._project
+        }
 
     def _waits_for(self, name: str) -> set[str]:
         """The selected relations that this one needs, directly or through unselected ones."""
@@ -181,7 +184,7 @@ class _Run:
     def _handle(self, name: str) -> Outcome:
         relation = self._project[name]
         untested = [CheckResult(c.column, c.test, SKIPPED, None) for c in relation.checks]
-        if not all(self._outcomes[upstream].is_sound for upstream in self._waits_for(name)):
+        if not all(self._outcomes[other].result().is_sound for other in self._waits_for(name)):
             return Outcome(SKIPPED, untested)
         try:
             return Outcome(self._publish(relation), self._test(relation))
@@ -200,6 +203,8 @@ class _Run:
             return REUSED
         rows = relation.define(*[self[name] for name in relation.inputs])
         require_columns(relation.name, rows, relation.columns)
+        if relation.sorted_by:
+            rows = rows.sortWithinPartitions(*relation.sorted_by)
         record = {"basis": basis, "built_at": self.started_at.isoformat(), "id": uuid.uuid4().hex}
         self._warehouse.publish(relation, self._view_text(relation) or rows, record)
         return BUILT
@@ -223,7 +228,8 @@ class _Run:
         last = self._warehouse.record(relation.name)
         if last.get("basis") != basis:
             return False
-        return timedelta(0) <= self.started_at - datetime.fromisoformat(last["built_at"]) <= REUSE_FOR
+        age = self.started_at - datetime.fromisoformat(last["built_at"])
+        return timedelta(0) <= age <= REUSE_FOR
 
     def _test(self, relation: Relation) -> list[CheckResult]:
         if not relation.checks:

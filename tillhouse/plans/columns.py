@@ -29,6 +29,13 @@ _ITEM = {"order_item_id": "string", "order_id": "string", "product_id": "string"
 
 _ORDER_HEADER = {"customer_id": "string", "location_id": "string", "order_date": "date"}
 
+_USAGE_AND_SPEND = {
+    "usage": USAGE_TOTAL,
+    "usage_net_cloud_services": USAGE_TOTAL,
+    "spend": "double",
+    "spend_net_cloud_services": "double",
+}
+
 _TABLE_ACCESS = {
     "query_start_time": "timestamp_ntz",
     "user_name": "string",
@@ -108,10 +115,7 @@ COLUMNS: dict[str, Columns] = {
         "storage_type": "string",
         "warehouse_name": "string",
         "database_name": "string",
-        "usage": USAGE_TOTAL,
-        "usage_net_cloud_services": USAGE_TOTAL,
-        "spend": "double",
-        "spend_net_cloud_services": "double",
+        **_USAGE_AND_SPEND,
         "currency": "string",
         "usage_unit": "string",
         "usage_rate": "decimal(12,6)",
@@ -147,4 +151,43 @@ COLUMNS: dict[str, Columns] = {
         "valid_to": "timestamp_ntz",
         "is_current": "boolean",
     },
+    "daily_rates": {
+        "date": "date",
+        "service": "string",
+        "usage_rate": "decimal(12,6)",
+        "usage_unit": "string",
+        "currency": "string",
+        "is_carried": "boolean",
+    },
+    "hourly_spend": {"hour_start": "timestamp_ntz", "service": "string", **_USAGE_AND_SPEND},
+    "cost_per_query": {
+        "query_id": "string",
+        "warehouse_id": "string",
+        "start_time": "timestamp_ntz",
+        "compute_credits": "double",
+        "compute_cost": "double",
+    },
+    "query_history_enriched": {
+        "query_id": "string",
+        "start_time": "timestamp_ntz",
+        "user_name": "string",
+        "warehouse_name": "string",
+        "is_tool_query": "boolean",
+        "project_name": "string",
+        "node_name": "string",
+        "compute_cost": "double",
+        "cloud_services_cost": "double",
+        "query_cost": "double",
+        "tables_read": "bigint",
+    },
+    "query_object_access": {
+        "query_id": "string",
+        "query_start_time": "timestamp_ntz",
+        "user_name": "string",
+        "object_domain": "string",
+        "full_object_name": "string",
+        "is_direct": "boolean",
+        "is_base": "boolean",
+        "is_modified": "boolean",
+    },
 }

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import Tables
-from tillhouse.plans.relations import PROJECT, Project
+from tillhouse.plans.relations import RELATIONS, Project
 from tillhouse.sources.tables import Sources
+from tillhouse.storage.scratch import materialize
 
 
 class LiveRelations:
-    """Gives any relation or raw table by name without storing anything.
+    """Gives any relation or raw table by name without publishing anything.
 
     A report over these becomes one plan, so Spark reads only the columns and tables that it needs.
+    The relations in ``reused`` are computed only once, for jobs that read them again and again.
     Where many reports share the facts, hand them a built ``Warehouse`` instead.
     """
 
-    def __init__(self, sources: Tables, project: Project = PROJECT):
+    def __init__(self, sources: Tables, project: Project = RELATIONS, reused: Collection[str] = ()):
         self._sources = sources
         self._project = project
+        self._reused = reused
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -30,9 +35,10 @@ class LiveRelations:
         if name not in self._project:
             return self._sources[name]
         relation = self._project[name]
-        return relation.define(*[self[upstream] for upstream in relation.inputs])
+        rows = relation.define(*[self[upstream] for upstream in relation.inputs])
+        return materialize(rows) if name in self._reused else rows
 
 
-def live(spark: SparkSession, data_dir: str) -> LiveRelations:
+def live(spark: SparkSession, data_dir: str, reused: Collection[str] = ()) -> LiveRelations:
     """The relations over the raw tables in a folder."""
-    return LiveRelations(Sources(spark, data_dir))
+    return LiveRelations(Sources(spark, data_dir), reused=reused)

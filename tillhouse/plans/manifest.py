@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import inspect
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from graphlib import TopologicalSorter
 from types import CodeType
 
@@ -45,8 +46,7 @@ def with_dependents(names: Iterable[str], project: Project) -> set[str]:
 
 def definition_hash(relation: Relation) -> str:
     """A hash of the relation's declaration and code, including the helpers that the code uses."""
-    declared = (relation.layer, relation.materialization, relation.inputs, relation.checks)
-    parts = [repr(declared), repr(dict(relation.columns)), *_code_of(relation.define, set())]
+    parts = [repr(replace(relation, define=None)), *_code_of(relation.define, set())]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
 

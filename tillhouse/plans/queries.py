@@ -1,58 +1,37 @@
-"""Whole builds of a data folder, rehearsed in sandbox warehouses."""
+"""Whole builds of a data folder, each in a sandbox warehouse."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY_TOTAL, money_total
 from tillhouse.marts.supplies import product_costs_of
-from tillhouse.plans.build import BUILT, BuildFailed, build, build_changes
-from tillhouse.plans.relations import SALES, Relation
-from tillhouse.plans.reports import relation_report, row_counts
+from tillhouse.plans.build import build, build_changes
+from tillhouse.plans.drills import recovery_drill
+from tillhouse.plans.relations import DAILY, SALES
+from tillhouse.plans.reports import cost_comparison, relation_report
 from tillhouse.plans.warehouse import DEV, PRD, Warehouse
-from tillhouse.session import run_together
 from tillhouse.sources.tables import Sources
 
-# Relation -> the column through which supply costs reach it.
-_COST_COLUMNS = {
-    "int_product_supply_costs": "total_supply_cost",
-    "dim_products": "supply_cost",
-    "fct_order_items": "cost_per_item",
-    "fct_orders": "total_supply_cost",
-}
-
 
 def full_build(spark: SparkSession, data_dir: str, target: str = DEV) -> DataFrame:
     """Run the daily build of all three layers; return each relation's row count and tests."""
     warehouse = Warehouse.sandbox(spark, target)
-    return relation_report(warehouse, build(Sources(spark, data_dir), warehouse))
+    outcomes = build(Sources(spark, data_dir), warehouse, DAILY)
+    return relation_report(warehouse, outcomes, DAILY).drop("action")
 
 
-def build_restart(spark: SparkSession, data_dir: str, stop_at: str = "fct_order_items") -> DataFrame:
+def build_restart(
+    spark: SparkSession, data_dir: str, stop_at: str = "fct_order_items"
+) -> DataFrame:
     """Rehearse the recovery of the sales mart from a production build that dies in a write.
 
     The first attempt is cut off while it writes ``stop_at``, the second retries an hour later, and
     the third is the next day's build. Returns what each did with each relation.
     """
-    sources = Sources(spark, data_dir)
-    warehouse = _UnreliableWarehouse.sandbox(spark, PRD)
-    warehouse.stop_at = stop_at
-    start = datetime.now(UTC)
-    rows = []
-    for attempt, hours_later in enumerate((0, 1, 24), start=1):
-        try:
-            outcomes = build(sources, warehouse, SALES, now=start + timedelta(hours=hours_later))
-        except BuildFailed as failure:
-            outcomes = failure.outcomes
-        counts = row_counts(warehouse, SALES)
-        rows += [(attempt, n, o.action, counts[n], o.tests_run) for n, o in outcomes.items()]
-    return spark.createDataFrame(
-        rows, "attempt int, relation string, action string, row_count bigint, tests_run int"
-    )
+    attempts = recovery_drill(Sources(spark, data_dir), SALES, stop_at)
+    return attempts.select("attempt", "relation", "action", "row_count", "tests_run")
 
 
 def changed_models_build(
@@ -66,31 +45,6 @@ def changed_models_build(
     sources = Sources(spark, data_dir)
     production, development = Warehouse.sandbox(spark, PRD), Warehouse.sandbox(spark, DEV)
     build(sources, production, SALES)
-    proposal = replace(SALES["int_product_supply_costs"], define=product_costs_of(supplies_to_count))
-    outcomes = build_changes(sources, development, production, {**SALES, proposal.name: proposal})
-
-    def compare(name: str) -> tuple:
-        action = outcomes[name].action
-        if action != BUILT:
-            return name, action, production[name].count(), None, None
-        cost = money_total(_COST_COLUMNS[name])
-        row_count, proposed = development[name].agg(F.count("*"), cost).first()
-        return name, action, row_count, production[name].agg(cost).first()[0], proposed
-
-    return spark.createDataFrame(
-        run_together(spark, compare, outcomes),
-        "relation string, action string, row_count bigint, "
-        f"production_cost {MONEY_TOTAL}, proposed_cost {MONEY_TOTAL}",
-    )
-
-
-class _UnreliableWarehouse(Warehouse):
-    """A warehouse in which the next write of the table ``stop_at`` dies in its tasks."""
-
-    stop_at: str | None = None
-
-    def publish(self, relation: Relation, content: DataFrame | str, record: dict) -> None:
-        if relation.name == self.stop_at:
-            self.stop_at = None
-            content = content.withColumn("stop", F.raise_error("the write was stopped").cast("int"))
-        super().publish(relation, content, record)
+    changed = replace(SALES["int_product_supply_costs"], define=product_costs_of(supplies_to_count))
+    outcomes = build_changes(sources, development, production, {**SALES, changed.name: changed})
+    return cost_comparison(development, production, outcomes)

@@ -1,4 +1,4 @@
-"""The project: every published relation with its layer, definition, inputs and tests."""
+"""Every published relation with its layer, definition, inputs and tests, grouped in projects."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.marts import dimensions, facts, staging, supplies
-from tillhouse.monitoring import access, spend, statements, warehouses
+from tillhouse.monitoring import access, costs, spend, statements, warehouses
 from tillhouse.plans.columns import COLUMNS
 from tillhouse.quality.checks import Check, NotNull, Relationships, Unique
 from tillhouse.sources.schemas import Columns
 
-BRONZE, SILVER, GOLD = "BRONZE", "SILVER", "GOLD"
+BRONZE, SILVER, GOLD, PLATFORM = "BRONZE", "SILVER", "GOLD", "PLATFORM"
 VIEW, TABLE = "view", "table"
 
 Definition = Callable[..., DataFrame]
@@ -21,7 +21,10 @@ Definition = Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class Relation:
-    """A published view or table: ``define`` applied to the raw tables or relations in ``inputs``."""
+    """A published view or table: ``define`` applied to its ``inputs``, raw tables or relations.
+
+    Each file of a table is ``sorted_by`` some columns, so that filters on those skip most of it.
+    """
 
     name: str
     layer: str
@@ -30,6 +33,7 @@ class Relation:
     inputs: tuple[str, ...]
     columns: Columns
     checks: tuple[Check, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def needs(self) -> set[str]:
@@ -52,7 +56,11 @@ def _dimension(entity: str, define: Definition, *inputs: str) -> Relation:
 def _fact(name: str, define: Definition, *inputs: str) -> Relation:
     keys = [column for column in COLUMNS[name] if column.endswith("_sk")]
     checks = tuple(Relationships(key, f"dim_{key.removesuffix('_sk')}s") for key in keys)
-    return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], checks)
+    return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], checks, ("order_date",))
+
+
+def _cost_table(name: str, define: Definition, *inputs: str) -> Relation:
+    return Relation(name, PLATFORM, TABLE, define, inputs, COLUMNS[name])
 
 
 def _project(*relations: Relation) -> Project:
@@ -91,4 +99,23 @@ MONITORING = _project(
     _view("monitoring_warehouse_history", GOLD, warehouses.history, "query_history"),
 )
 
-PROJECT: Project = {**SALES, **MONITORING}
+_PRICED_USAGE = ("usage_metering", "daily_rates")
+
+COSTS = _project(
+    _cost_table("daily_rates", spend.daily_rates, "usage_metering", "rate_sheet"),
+    _cost_table("hourly_spend", spend.hourly_spend, *_PRICED_USAGE),
+    _cost_table("cost_per_query", costs.statement_costs, "query_history", *_PRICED_USAGE),
+    _cost_table(
+        "query_history_enriched",
+        costs.enriched_log,
+        "query_history",
+        "access_history",
+        *_PRICED_USAGE,
+    ),
+    _view("query_object_access", PLATFORM, access.object_access, "access_history"),
+)
+
+# The daily build publishes the three layers. The detailed costs can run on their own schedule.
+DAILY: Project = {**SALES, **MONITORING}
+RELATIONS: Project = {**DAILY, **COSTS}
+PROJECTS = {"daily": DAILY, "sales": SALES, "costs": COSTS, "all": RELATIONS}

@@ -2,46 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.plans.build import Outcome
-from tillhouse.plans.relations import PROJECT, Project
+from tillhouse.functions.money import MONEY_TOTAL, money_total
+from tillhouse.operators.frames import small_table
+from tillhouse.plans.build import BUILT, Outcome
+from tillhouse.plans.relations import Project
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_together
 
+# Relation -> the column through which supply costs reach it.
+_COST_COLUMNS = {
+    "int_product_supply_costs": "total_supply_cost",
+    "dim_products": "supply_cost",
+    "fct_order_items": "cost_per_item",
+    "fct_orders": "total_supply_cost",
+}
 
-def row_counts(warehouse: Warehouse, names: Iterable[str]) -> dict[str, int | None]:
-    """How many rows can be read from each relation now; None if it has never been published."""
-    names = list(names)
 
-    def count(name: str) -> int | None:
-        return warehouse[name].count() if name in warehouse else None
+def relation_report(
+    warehouse: Warehouse, outcomes: Mapping[str, Outcome], project: Project
+) -> DataFrame:
+    """One row per relation: where it belongs, what the build did with it, and its tests.
 
-    return dict(zip(names, run_together(warehouse.spark, count, names), strict=True))
+    ``row_count`` is what can be read back now, and null if the relation was never published.
+    """
 
+    def describe(name: str) -> tuple:
+        relation, outcome = project[name], outcomes[name]
+        row_count = warehouse[name].count() if name in warehouse else None
+        place = (name, relation.layer, relation.materialization)
+        return *place, outcome.action, row_count, outcome.tests_run, outcome.tests_failed
 
-def relation_report(
-    warehouse: Warehouse, outcomes: Mapping[str, Outcome], project: Project = PROJECT
-) -> DataFrame:
-    """One row per relation: where it is published, its rows as read back, and its tests."""
-    counts = row_counts(warehouse, outcomes)
-    rows = [
-        (
-            name,
-            project[name].layer,
-            project[name].materialization,
-            counts[name],
-            outcome.tests_run,
-            outcome.tests_failed,
-        )
-        for name, outcome in outcomes.items()
-    ]
-    return warehouse.spark.createDataFrame(
-        rows,
-        "relation string, layer string, materialization string, row_count bigint, "
-        "tests_run int, tests_failed int",
+    return small_table(
+        warehouse.spark,
+        run_together(warehouse.spark, describe, outcomes),
+        "relation string, layer string, materialization string, action string, "
+        "row_count bigint, tests_run int, tests_failed int",
     )
 
 
@@ -52,6 +52,30 @@ def check_report(spark: SparkSession, outcomes: Mapping[str, Outcome]) -> DataFr
         for name, outcome in outcomes.items()
         for result in outcome.tests
     ]
-    return spark.createDataFrame(
-        rows, "relation string, column_name string, test string, status string, failures bigint"
+    schema = "relation string, column_name string, test string, status string, failures bigint"
+    return small_table(spark, rows, schema)
+
+
+def cost_comparison(
+    development: Warehouse, production: Warehouse, outcomes: Mapping[str, Outcome]
+) -> DataFrame:
+    """One row per relation of a build of proposed changes, with the rows of the version it used.
+
+    Where a rebuilt relation carries supply costs, their totals in both targets stand beside it.
+    """
+
+    def compare(name: str) -> tuple:
+        action = outcomes[name].action
+        used = (development if action == BUILT else production)[name]
+        if action != BUILT or name not in _COST_COLUMNS:
+            return name, action, used.count(), None, None
+        cost = money_total(_COST_COLUMNS[name])
+        row_count, proposed = used.agg(F.count("*"), cost).first()
+        return name, action, row_count, production[name].agg(cost).first()[0], proposed
+
+    return small_table(
+        development.spark,
+        run_together(development.spark, compare, outcomes),
+        "relation string, action string, row_count bigint, "
+        f"production_cost {MONEY_TOTAL}, proposed_cost {MONEY_TOTAL}",
     )

@@ -7,15 +7,16 @@ expressions. Only the headers are joined; the lines of a file never have to meet
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.session import cached, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.schemas import RAW_TABLES, Columns
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.store import Store
 
 # A dataset has the columns of its raw table, without the load time.
@@ -36,43 +37,45 @@ _FORMATS = {
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status``, ``reason`` and ``values`` to each line.
+def parse_lines(lines: DataFrame, datasets: Sequence[str] = ()) -> DataFrame:
+    """Give each line a ``status``, and a typed column for each column of any dataset.
 
-    The status is 'accepted', 'rejected', or 'ignored' for headers and empty lines. A rejected line
-    has a reason. An accepted one has its fields, as text, in the order of its dataset's columns.
+    The status is 'accepted', 'rejected', or 'ignored' for headers and empty lines. Only a rejected
+    line has a ``reason`` and keeps its text. With ``datasets``, the others' lines are not read.
     """
-    split = lookup(lines, measured(_headers(lines)), "file_name").withColumn(
-        "fields", computed_once(_split(F.col("line_text")))
-    )
-    values = F.transform("positions", lambda at: F.nullif(F.get("fields", at), F.lit("")))
-    is_record = (F.col("line_no") != 1) & (F.col("line_text") != "")
+    if datasets:
+        lines = lines.where(F.col("dataset").isin(*datasets))
+    layouts = {dataset: DATASETS[dataset] for dataset in datasets or DATASETS}
+    kinds = {name: kind for columns in layouts.values() for name, kind in columns.items()}
+    written = {name: F.expr(f"nullif(get(fields, `{name}_at`), '')") for name in kinds}
+
     reason = (
         F.when(F.col("fields").isNull(), "bad_quotes")
         .when(~F.col("header_of").eqNullSafe(F.col("dataset")), "bad_header")
-        .when(F.size("fields") != F.size("positions"), "wrong_field_count")
-        .otherwise(_first_bad_value())
-    )
-    status = (
-        F.when(~is_record, "ignored")
-        .when(F.col("reason").isNull(), "accepted")
-        .otherwise("rejected")
+        .when(F.size("fields") != F.col("width"), "wrong_field_count")
     )
+    for name, kind in kinds.items():
+        if kind in _FORMATS:
+            is_sound = written[name].rlike(rf"\A{_FORMATS[kind]}\z") & F.col(name).isNotNull()
+            reason = reason.when(written[name].isNotNull() & ~is_sound, f"bad_{name}")
+
+    is_record = (F.col("line_no") != 1) & (F.col("line_text") != "")
+    is_rejected = F.col("reason").isNotNull()
+    status = F.when(is_rejected, "rejected").when(is_record, "accepted").otherwise("ignored")
     return (
-        split.withColumn("values", computed_once(values))
-        .withColumn("reason", F.when(is_record, reason))
-        .select(*lines.columns, status.alias("status"), "reason", "values")
+        lookup(lines, measured(_headers(lines, layouts)), "file_name")
+        .withColumn("fields", computed_once(_split(F.col("line_text"))))
+        .withColumns({name: written[name].try_cast(kind) for name, kind in kinds.items()})
+        .withColumn("reason", computed_once(F.when(is_record, reason)))
+        .withColumns({"status": status, "line_text": F.when(is_rejected, F.col("line_text"))})
+        .select(*lines.columns, "status", "reason", *kinds)
     )
 
 
 def typed_rows(parsed: DataFrame, dataset: str) -> DataFrame:
-    """The accepted lines of one dataset with its declared types, and where each came from."""
-    columns = [
-        F.get("values", at).try_cast(kind).alias(name)
-        for at, (name, kind) in enumerate(DATASETS[dataset].items())
-    ]
+    """The accepted lines of one dataset with its declared columns, and where each came from."""
     accepted = (F.col("dataset") == dataset) & (F.col("status") == "accepted")
-    return parsed.where(accepted).select("file_name", "line_no", *columns)
+    return parsed.where(accepted).select("file_name", "line_no", *DATASETS[dataset])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -87,16 +90,15 @@ def file_summary(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name", "dataset").agg(*counts)
 
 
-def load_delivery(lines: DataFrame, store: Store, datasets: Sequence[str] | None = None) -> None:
+def load_delivery(lines: DataFrame, store: Store, datasets: Sequence[str] = ()) -> None:
     """Replace one typed table per dataset, and the tables ``rejected`` and ``files``, all at once.
 
-    With ``datasets``, the lines of all others are not read and their tables stay as they are.
+    Every line is parsed once. With ``datasets``, the tables of all others stay as they are.
     """
-    if datasets:
-        lines = lines.where(F.col("dataset").isin(*datasets))
-    with cached(parse_lines(lines)) as parsed, store.run() as run:
-        tables = {dataset: typed_rows(parsed, dataset) for dataset in datasets or DATASETS}
-        tables |= {"rejected": rejected_lines(parsed), "files": file_summary(parsed)}
+    parsed = materialize(parse_lines(lines, datasets))
+    tables = {dataset: typed_rows(parsed, dataset) for dataset in datasets or DATASETS}
+    tables |= {"rejected": rejected_lines(parsed), "files": file_summary(parsed)}
+    with store.run() as run:
         run_together(store.spark, lambda name: run.replace(name, tables[name]), tables)
 
 
@@ -113,32 +115,23 @@ def _split(line: Column) -> Column:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file with a sound header: the dataset it is ``header_of``, and its columns' places."""
-    layouts = [
-        F.when(
-            F.sort_array("names") == F.lit(sorted(columns)),
-            F.struct(F.lit(dataset).alias("dataset"), F.lit(list(columns)).alias("columns")),
-        )
-        for dataset, columns in DATASETS.items()
+def _headers(lines: DataFrame, layouts: Mapping[str, Columns]) -> DataFrame:
+    """Per file: the dataset that line 1 is a ``header_of``, its ``width``, and each column's place.
+
+    A column that the header lacks is at -1, where no line has a field.
+    """
+    fitting = [
+        F.when(F.sort_array("names") == F.lit(sorted(columns)), dataset)
+        for dataset, columns in layouts.items()
     ]
-    positions = F.transform("layout.columns", lambda c: F.array_position("names", c).cast("int") - 1)
+    places = {
+        f"{name}_at": F.expr(f"CAST(array_position(names, '{name}') - 1 AS int)")
+        for columns in layouts.values()
+        for name in columns
+    }
     return (
         lines.where(F.col("line_no") == 1)
         .select("file_name", computed_once(_split(F.col("line_text"))).alias("names"))
-        .withColumn("layout", F.coalesce(*layouts))
-        .select("file_name", F.col("layout.dataset").alias("header_of"), positions.alias("positions"))
+        .withColumns({"header_of": F.coalesce(*fitting), "width": F.size("names"), **places})
+        .drop("names")
     )
-
-
-def _first_bad_value() -> Column:
-    """``bad_<column>`` for the first value that is not of its column's type, else null."""
-    faults = []
-    for dataset, columns in DATASETS.items():
-        for at, (name, kind) in enumerate(columns.items()):
-            if kind in _FORMATS:
-                value = F.get("values", at)
-                sound = value.rlike(rf"\A{_FORMATS[kind]}\z") & value.try_cast(kind).isNotNull()
-                is_bad = (F.col("dataset") == dataset) & value.isNotNull() & ~sound
-                faults.append(F.when(is_bad, f"bad_{name}"))
-    return F.coalesce(*faults)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -110,6 +111,20 @@ RAW_TABLES: dict[str, Columns] = {
 }
 
 
+class Arrival(NamedTuple):
+    """The column with the ``time`` at which a row arrived, and the optional partition ``day``."""
+
+    time: str
+    day: str
+
+
+ARRIVALS = {
+    "raw_orders": Arrival("loaded_at", "loaded_on"),
+    "raw_items": Arrival("loaded_at", "loaded_on"),
+    "query_history": Arrival("logged_at", "logged_on"),
+}
+
+
 class SchemaError(ValueError):
     """A table does not have the columns or types declared for it."""
 

@@ -1,33 +1,39 @@
 """Parquet tables that a job changes all at once or not at all.
 
-Plain Parquet has neither MERGE nor an atomic overwrite. So a run only ever writes new folders
-("segments"), and ends by adding one journal entry that lists the segments of each table together
-with the job's progress. A run that stops earlier leaves nothing visible, and nothing is deleted.
+Plain Parquet has neither MERGE nor an atomic overwrite. So a run only ever writes new folders, and
+ends by adding one journal entry that lists the folders of each table together with the job's
+progress. A run that stops earlier leaves nothing visible, and nothing is deleted.
 
-An upsert writes just the changed rows; readers drop the rows that these replace with one anti
-join. Once a table has many segments, the newer ones are folded together.
+Each change to a table is a segment: a folder of added rows, and perhaps one with the keys of the
+earlier rows that it removes. Few rows are ever corrected, so readers can usually drop those with a
+broadcast anti join. Once a table has many segments, the newer ones are folded together.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import lookup
+from tillhouse.session import run_together
+from tillhouse.sources.schemas import ddl, require_columns
 from tillhouse.storage.files import Journal, Location
 from tillhouse.storage.scratch import new_folder
 
 MAX_SEGMENTS = 8
 
-# Marks the rows of an upsert that only say "this key is gone". Null in all other rows.
-_REMOVED = "_removed"
+
+class Change(NamedTuple):
+    """The rows that an upsert ``added``, and the keys of the stored ones that it ``removed``."""
+
+    added: DataFrame
+    removed: DataFrame
 
 
 class Snapshot:
@@ -39,45 +45,67 @@ class Snapshot:
         self._root = root
         self._tables: dict = entry.get("tables", {})
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, first=0)
+        return self._in_force(name, self._tables[name]["segments"])
 
     def get(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if no run has written it yet."""
         return self[name] if name in self else like.limit(0)
 
-    def folders(self, name: str) -> list[str]:
-        """The table's Parquet folders, oldest first. A table that is only replaced has one."""
-        return [f"{self._root}/{segment['folder']}" for segment in self._tables[name]["segments"]]
+    def matching(self, name: str, values: DataFrame, match_nulls: bool = False) -> DataFrame:
+        """The rows that agree with a row of ``values`` in all its columns.
 
-    def _read(self, name: str, first: int) -> DataFrame:
-        """The rows in force among the segments from ``first`` on.
-
-        Removal marks are kept when earlier segments are left out, because they still apply there.
+        They are picked before anything else is done, so for few values the table is only scanned.
         """
+
+        def pick(rows: DataFrame) -> DataFrame:
+            return lookup(rows, values, values.columns, "left_semi", match_nulls)
+
+        return self._in_force(name, self._tables[name]["segments"], pick)
+
+    def counterparts(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows, if any, that share a ``key`` with some new ``rows`` for the table."""
+        if name not in self:
+            return rows.limit(0)
+        return self.matching(name, rows.select(*key).distinct(), match_nulls=True)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders of the table's rows, oldest first. A table that is only replaced has one."""
+        return [f"{self._root}/{segment['added']}" for segment in self._tables[name]["segments"]]
+
+    def _in_force(
+        self,
+        name: str,
+        segments: Sequence[dict],
+        pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of the segments that no later one among them has removed."""
         table = self._tables[name]
-        schema, key = StructType.fromJson(json.loads(table["schema"])), table["key"]
-        folders = self.folders(name)[first:]
-        if not key or len(table["segments"]) == 1:
-            return self.spark.read.schema(schema).parquet(*folders)
-
-        schema.add(_REMOVED, "boolean")
-        segments = [
-            self.spark.read.schema(schema).parquet(folder).withColumn("_segment", F.lit(position))
-            for position, folder in enumerate(folders)
-        ]
-        newer = stack(segments[1:]).groupBy(*key).agg(F.max("_segment").alias("_segment"))
-        replaced = reduce(
-            lambda same, column: same & F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")),
-            key,
-            F.col("old._segment") < F.col("new._segment"),
-        )
-        kept = stack(segments[:-1]).alias("old").join(newer.alias("new"), replaced, "left_anti")
-        rows = kept.unionByName(segments[-1]).drop("_segment")
-        return rows if first else rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+        if not any("removed" in segment for segment in segments[1:]):
+            rows = self._read(name, *[segment["added"] for segment in segments])
+            return pick(rows).select(*table["columns"])
+
+        def numbered(part: str) -> DataFrame:
+            return stack(
+                self._read(name, segment[part]).withColumn("_segment", F.lit(number))
+                for number, segment in enumerate(segments)
+                if part in segment
+            )
+
+        rows, removals = pick(numbered("added")).alias("row"), numbered("removed").alias("removal")
+        same_key = [F.col(f"row.{c}").eqNullSafe(F.col(f"removal.{c}")) for c in table["key"]]
+        is_later = F.col("removal._segment") > F.col("row._segment")
+        return rows.join(removals, [*same_key, is_later], "left_anti").select(*table["columns"])
+
+    def _read(self, name: str, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self._tables[name]["columns"]))
+        return reader.parquet(*[f"{self._root}/{folder}" for folder in folders])
 
 
 class Draft(Snapshot):
@@ -88,59 +116,84 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table."""
-        segment = self._write(name, rows)
-        self._tables[name] = {"schema": rows.schema.json(), "key": [], "segments": [segment]}
+        segment = {"added": self._write(name, rows)}
+        self._tables[name] = {"columns": dict(rows.dtypes), "key": [], "segments": [segment]}
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table."""
-        return self._extend(name, rows) if name in self else self.replace(name, rows)
+        if name not in self:
+            return self.replace(name, rows)
+        self._check(name, rows, self._tables[name]["key"])
+        return self._add(name, added=self._write(name, rows))
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
-    ) -> DataFrame:
-        """Drop the stored rows whose key occurs in ``rows`` or in ``remove``, then add ``rows``.
+    def update(self, name: str, rows: DataFrame, remove: DataFrame) -> DataFrame:
+        """Drop the stored rows whose key is in ``remove``, then add ``rows``.
 
-        Several rows may share a key, and null is a key value like any other.
+        The columns of ``remove`` are the key. Several rows may share one, and null equals null.
         """
         if name not in self:
             return self.replace(name, rows)
-        if self._tables[name]["key"] not in ([], list(key)):
-            raise ValueError(f"{name} is keyed by {self._tables[name]['key']}, not by {list(key)}")
-        self._tables[name]["key"] = list(key)
-        return self._extend(name, rows, None if remove is None else remove.select(*key))
+        self._check(name, rows, remove.columns)
+        parts = [rows, remove.distinct()]
+        added, removed = run_together(self.spark, lambda part: self._write(name, part), parts)
+        return self._add(name, added=added, removed=removed)
 
-    def entry(self) -> dict:
-        return {"progress": self.progress, "tables": self._tables}
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], noting: Sequence[str] = ()
+    ) -> Change:
+        """Add ``rows``, one per non-null ``key``, in place of any stored rows with those keys.
 
-    def _extend(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._tables[name]["schema"]))
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-            raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.dtypes}")
-        if removed is not None:
-            marks = removed.withColumn(_REMOVED, F.lit(True))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        self._tables[name]["segments"].append(self._write(name, rows))
-        reader = self.spark.read.schema(schema.add(_REMOVED, "boolean"))
-        written = reader.parquet(self.folders(name)[-1])
-        self._compact(name)
-        return written.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
-
-    def _compact(self, name: str) -> None:
-        """Fold the newest segments into one, sparing old ones that outweigh all that follows."""
+        ``noting`` names further columns of the replaced rows that the caller wants to know.
+        """
+        if name not in self:
+            written = self.replace(name, rows)
+            return Change(written, written.select(*key, *noting).limit(0))
+        self._check(name, rows, key)
+        added = self._write(name, rows)
+        replaced = self.matching(name, self._read(name, added).select(*key))
+        removed = self._write(name, replaced.select(*key, *noting))
+        written = self._add(name, added=added, removed=removed)
+        return Change(written, self._read(name, removed).select(*key, *noting))
+
+    def compact(self, name: str, first: int = 0) -> None:
+        """Fold the table's segments from ``first`` on into one. Its content stays the same."""
         segments = self._tables[name]["segments"]
-        if len(segments) <= MAX_SEGMENTS:
+        folding = segments[first:]
+        if len(folding) < 2:
             return
-        sizes = [segment["bytes"] for segment in segments]
-        first = 0
-        while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
-            first += 1
-        segments[first:] = [self._write(name, self._read(name, first))]
+        folded = {"added": self._write(name, self._in_force(name, folding))}
+        removals = [segment["removed"] for segment in folding if "removed" in segment]
+        if first and removals:
+            keys = self._read(name, *removals).select(*self._tables[name]["key"])
+            folded["removed"] = self._write(name, keys.distinct())
+        segments[first:] = [folded]
 
-    def _write(self, name: str, rows: DataFrame) -> dict:
+    def entry(self) -> dict:
+        return {"progress": self.progress, "tables": self._tables}
+
+    def _check(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        table = self._tables[name]
+        require_columns(name, rows, table["columns"])
+        if table["key"] not in ([], list(key)):
+            raise ValueError(f"{name} is keyed by {table['key']}, not by {list(key)}")
+        table["key"] = list(key)
+
+    def _add(self, name: str, **segment: str) -> DataFrame:
+        """Enter a segment. Folding spares the old ones that outweigh all that follows them."""
+        self._tables[name]["segments"].append(segment)
+        if len(self.folders(name)) > MAX_SEGMENTS:
+            sizes = [Location(self.spark, folder).size() for folder in self.folders(name)]
+            first = 0
+            while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+                first += 1
+            self.compact(name, first)
+        return self._read(name, segment["added"])
+
+    def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root}/{folder}")
-        return {"folder": folder, "bytes": Location(self.spark, f"{self._root}/{folder}").size()}
+        return folder
 
 
 class Store:

@@ -48,7 +48,10 @@ STREAM_JOBS = {
     "order_validation": StreamJob(("raw_orders",), orders.validate_orders, looks_up=True),
     "daily_sales": StreamJob(("raw_orders",), orders.update_daily_sales),
     "order_items": StreamJob(
-        ("raw_items", "raw_orders"), orders.match_items, looks_up=True, combine=orders.items_and_orders
+        ("raw_items", "raw_orders"),
+        orders.match_items,
+        looks_up=True,
+        combine=orders.items_and_orders,
     ),
     "warehouse_load": StreamJob(("query_history",), statements.update_warehouse_load),
     "user_sessions": StreamJob(("query_history",), statements.update_user_sessions),

@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.money import money_total
-from tillhouse.incremental.sales import ORDER_RANKING, current_orders
+from tillhouse.incremental.sales import ORDER_RANKING, order_states
 from tillhouse.marts import staging
+from tillhouse.operators.calendars import days_in
 from tillhouse.operators.frames import Tables, labelled, stack
-from tillhouse.operators.joins import lookup
-from tillhouse.session import cached
+from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.versions import latest
+from tillhouse.session import cached, run_together
 from tillhouse.storage.store import Draft
-from tillhouse.streaming.days import days_in
 
 MATCH_WINDOW = timedelta(days=7)
 
 # Daily sales column -> the order amount that it adds up.
 _SALES = {"total_sales": "subtotal", "total_tax": "tax_paid", "total_revenue": "order_total"}
+_STORE_DAY = ("location_id", "order_date")
+
+# What is kept of each side of the match, beside its order id and load time.
+_SIDES = {
+    "items": ("order_item_id", "product_id"),
+    "orders": ("customer_id", "location_id", "order_date"),
+}
 
 
 def validate_orders(run: Draft, batch: DataFrame, tables: Tables) -> None:
@@ -28,24 +36,26 @@ def validate_orders(run: Draft, batch: DataFrame, tables: Tables) -> None:
 
     ``outcome_counts`` gets the batch's number of rows per load day and outcome.
     """
-    stores = tables["raw_stores"].select(F.col("id").alias("store_id"), F.lit(1).alias("store"))
-    customers = tables["raw_customers"].select(F.col("id").alias("customer"), F.lit(1).alias("buyer"))
+    stores = tables["raw_stores"].select("id", F.lit(True)).toDF("store_id", "has_store")
+    customers = tables["raw_customers"].select("id", F.lit(True)).toDF("customer", "has_customer")
     imbalance = F.col("order_total") - F.col("tax_paid") - F.col("subtotal")
     outcome = (
         F.when(F.col("id").isNull(), "null_id")
         .when(imbalance.isNull(), "null_amount")
         .when(imbalance != 0, "total_mismatch")
-        .when(F.col("store_id").isNotNull() & F.col("store").isNull(), "unknown_store")
-        .when(F.col("customer").isNotNull() & F.col("buyer").isNull(), "unknown_customer")
+        .when(F.col("store_id").isNotNull() & F.col("has_store").isNull(), "unknown_store")
+        .when(F.col("customer").isNotNull() & F.col("has_customer").isNull(), "unknown_customer")
         .otherwise("valid")
     )
     matched = lookup(lookup(batch, stores, "store_id"), customers, "customer")
     with cached(matched.select(*batch.columns, outcome.alias("outcome"))) as judged:
-        is_valid = F.col("outcome") == "valid"
-        run.append("valid_orders", staging.orders(judged.where(is_valid)))
-        run.append("quarantine", judged.where(~is_valid))
-        counts = judged.groupBy(day_of("loaded_at").alias("load_date"), "outcome").count()
-        run.append("outcome_counts", counts)
+        is_valid, load_date = F.col("outcome") == "valid", day_of("loaded_at").alias("load_date")
+        outputs = {
+            "valid_orders": staging.orders(judged.where(is_valid)),
+            "quarantine": judged.where(~is_valid),
+            "outcome_counts": judged.groupBy(load_date, "outcome").count(),
+        }
+        run_together(run.spark, lambda name: run.append(name, outputs[name]), outputs)
 
 
 def validation_summary(outcome_counts: DataFrame) -> DataFrame:
@@ -56,25 +66,27 @@ def validation_summary(outcome_counts: DataFrame) -> DataFrame:
 def update_daily_sales(run: Draft, batch: DataFrame) -> None:
     """Keep ``daily_sales`` equal to the totals of the current ``orders``, in any order of arrival.
 
-    A state that beats the stored one is added to its store and day, and the beaten one is taken
-    out of its own. Only the days that this changes are written.
+    Each order in the batch is taken out of the store and day that it had, and added to those that
+    it has now. Only the days that this touches are written.
     """
-    arrived = current_orders(batch)
-    with cached(_winners(arrived, run.get("orders", like=arrived))) as winners:
-        run.upsert("orders", winners.select("order_id", "new.*"), ["order_id"])
-        beaten = winners.where(F.col("old").isNotNull())
-        changes = _totals(stack([_as_sales(winners, "new", 1), _as_sales(beaten, "old", -1)]))
+    arrived = order_states(batch)
+    before = measured(run.counterparts("orders", arrived, ["order_id"]))
+    winners = latest(stack([arrived, before]), ["order_id"], ORDER_RANKING)
+    after = run.update("orders", winners, remove=before.select("order_id"))
 
-        day = ["location_id", "order_date"]
-        stored = lookup(run.get("daily_sales", like=changes), changes, day, "left_semi", True)
-        totals = _totals(stack([stored, changes]))
-        run.upsert("daily_sales", totals.where(F.col("orders") > 0), day, remove=changes)
+    changes = _totals(stack([_as_sales(after, 1), _as_sales(before, -1)]))
+    stored = run.counterparts("daily_sales", changes, _STORE_DAY)
+    totals = _totals(stack([stored, changes])).where(F.col("orders") > 0)
+    run.update("daily_sales", totals, remove=stored.select(*_STORE_DAY))
 
 
 def items_and_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The streams of raw items and raw orders as one, in the form that ``match_items`` takes."""
     of_items = items.select(
-        "order_id", "loaded_at", F.col("id").alias("order_item_id"), F.col("sku").alias("product_id")
+        "order_id",
+        "loaded_at",
+        F.col("id").alias("order_item_id"),
+        F.col("sku").alias("product_id"),
     )
     of_orders = orders.select(
         F.col("id").alias("order_id"),
@@ -93,17 +105,19 @@ def match_items(run: Draft, batch: DataFrame, tables: Tables) -> None:
     The two must be loaded within ``MATCH_WINDOW`` of each other, whichever comes first. Earlier
     rows are read only for the load days within that reach of the batch.
     """
-    reach = F.col("loaded_on").isin(days_in(batch, "loaded_on", MATCH_WINDOW) if "items" in run else [])
+    days_in_reach = days_in(batch, "loaded_on", MATCH_WINDOW) if "items" in run else []
 
-    def earlier_and_new(side: str, *columns: str) -> list[DataFrame]:
-        new = batch.where(F.col("side") == side).select("order_id", *columns, "loaded_at", "loaded_on")
-        both = [run.get(side, like=new).where(reach), run.append(side, new)]
-        return [rows.withColumnRenamed("loaded_at", f"{side}_at").drop("loaded_on") for rows in both]
+    def earlier_and_new(side: str) -> tuple[DataFrame, DataFrame]:
+        new = batch.where(F.col("side") == side).select(
+            "order_id", *_SIDES[side], F.col("loaded_at").alias(f"{side}_at"), "loaded_on"
+        )
+        earlier = run.get(side, like=new).where(F.col("loaded_on").isin(days_in_reach))
+        return earlier.drop("loaded_on"), run.append(side, new).drop("loaded_on")
 
-    old_items, new_items = earlier_and_new("items", "order_item_id", "product_id")
-    old_orders, new_orders = earlier_and_new("orders", "customer_id", "location_id", "order_date")
+    items, orders = run_together(run.spark, earlier_and_new, _SIDES)
+    (old_items, new_items), (_, new_orders) = items, orders
     pairs = stack(
-        [new_items.join(stack([old_orders, new_orders]), "order_id"), old_items.join(new_orders, "order_id")]
+        [new_items.join(stack(orders), "order_id"), old_items.join(new_orders, "order_id")]
     )
     in_time = pairs.where(F.abs(F.col("items_at") - F.col("orders_at")) <= F.lit(MATCH_WINDOW))
     priced = lookup(in_time, tables["dim_products"], "product_id", "inner").select(
@@ -120,17 +134,8 @@ def match_items(run: Draft, batch: DataFrame, tables: Tables) -> None:
     run.append("order_items", priced)
 
 
-def _winners(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``new`` states that beat the ``old`` one of their order, or that have none to beat."""
-    new = arrived.select("order_id", F.struct(*ORDER_RANKING).alias("new"))
-    old = stored.select("order_id", F.struct(*ORDER_RANKING).alias("old"))
-    rivals = lookup(old, arrived.select("order_id"), "order_id", "left_semi")
-    compared = new.join(rivals, "order_id", "left")
-    return compared.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-
-
-def _as_sales(winners: DataFrame, state: str, sign: int) -> DataFrame:
-    return winners.select(f"{state}.*").select(
+def _as_sales(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.select(
         "location_id",
         day_of("ordered_at").alias("order_date"),
         F.lit(sign).alias("orders"),
@@ -139,6 +144,6 @@ def _as_sales(winners: DataFrame, state: str, sign: int) -> DataFrame:
 
 
 def _totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("location_id", "order_date").agg(
+    return sales.groupBy(*_STORE_DAY).agg(
         F.sum("orders").alias("orders"), *[money_total(total).alias(total) for total in _SALES]
     )

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, first_moment
 from tillhouse.monitoring.statements import FAILED, once
+from tillhouse.operators.calendars import days_in
 from tillhouse.operators.frames import stack
 from tillhouse.operators.intervals import merge_spans
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.store import Draft
-from tillhouse.streaming.days import days_in
 
 SESSION_GAP = timedelta(minutes=30)
 
 
 def update_warehouse_load(run: Draft, batch: DataFrame) -> None:
     """Add the batch's new statements to ``warehouse_load``, each in the hour in which it started."""
-    columns = ("start_time", "warehouse_id", "execution_status", "total_elapsed_time", "bytes_scanned")
-    added = _unseen(run, batch, *columns).select(
+    added = _unseen(run, batch, "warehouse_id", "execution_status", "bytes_scanned").select(
         first_moment("start_time", "HOUR").alias("hour_start"),
         "warehouse_id",
         F.lit(1).alias("statements"),
@@ -31,14 +30,14 @@ def update_warehouse_load(run: Draft, batch: DataFrame) -> None:
         F.zeroifnull("bytes_scanned").alias("bytes_scanned"),
     )
     hour = ["hour_start", "warehouse_id"]
-    touched = added.select(*hour).distinct()
-    stored = lookup(run.get("warehouse_load", like=added), touched, hour, "left_semi", match_nulls=True)
+    stored = run.counterparts("warehouse_load", added, hour)
     combined = [
         (F.max if column == "max_elapsed_ms" else F.sum)(column).alias(column)
         for column in added.columns
         if column not in hour
     ]
-    run.upsert("warehouse_load", stack([stored, added]).groupBy(*hour).agg(*combined), hour)
+    totals = stack([stored, added]).groupBy(*hour).agg(*combined)
+    run.update("warehouse_load", totals, remove=stored.select(*hour))
 
 
 def update_user_sessions(run: Draft, batch: DataFrame) -> None:
@@ -48,7 +47,7 @@ def update_user_sessions(run: Draft, batch: DataFrame) -> None:
     gap of a user's new statements are read and replaced.
     """
     named = batch.where(F.col("user_name").isNotNull())
-    added = _unseen(run, named, "user_name", "start_time", "total_elapsed_time").select(
+    added = _unseen(run, named, "user_name").select(
         "user_name",
         F.col("start_time").alias("first_start"),
         F.col("start_time").alias("last_start"),
@@ -61,7 +60,8 @@ def update_user_sessions(run: Draft, batch: DataFrame) -> None:
     )
     nearby = (
         lookup(run.get("user_sessions", like=added), reach, "user_name", "inner")
-        .where((F.col("last_start") >= F.col("earliest")) & (F.col("first_start") <= F.col("latest")))
+        .where(F.col("last_start") >= F.col("earliest"))
+        .where(F.col("first_start") <= F.col("latest"))
         .select(*added.columns)
     )
     sessions = merge_spans(
@@ -72,7 +72,7 @@ def update_user_sessions(run: Draft, batch: DataFrame) -> None:
         SESSION_GAP,
         totals=["statements", "elapsed_ms"],
     )
-    run.upsert("user_sessions", sessions, ["user_name", "first_start"], remove=nearby)
+    run.update("user_sessions", sessions, remove=nearby.select("user_name", "first_start"))
 
 
 def _unseen(run: Draft, batch: DataFrame, *columns: str) -> DataFrame:
@@ -80,9 +80,9 @@ def _unseen(run: Draft, batch: DataFrame, *columns: str) -> DataFrame:
 
     Copies share their log time, so only the batch's own log days need to be searched.
     """
-    new = once(batch, *columns, day_of("logged_at").alias("logged_on"))
+    logged_on = day_of("logged_at").alias("logged_on")
+    new = once(batch, "start_time", "total_elapsed_time", *columns, logged_on)
     if "statements" in run:
-        days = days_in(batch.select(day_of("logged_at").alias("day")), "day")
-        seen = run["statements"].where(F.col("logged_on").isin(days))
+        seen = run["statements"].where(F.col("logged_on").isin(days_in(batch, "logged_at")))
         new = new.join(seen, "query_id", "left_anti")
     return run.append("statements", new)
