@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward
-from tests.rows import write_tables
+from tests.support import awkward
+from tests.support.rows import write_tables
 from tillhouse.session import get_spark
 from tillhouse.storage.store import Store
 
@@ -24,7 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # The tables are so small that the optimizing compiler would cost more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -65,13 +68,17 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """Sets session options for one test."""
-    earlier = {}
+    earlier = spark.conf.getAll
+    changed = set()
 
     def set_options(options: dict[str, str]) -> None:
         for name, value in options.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            changed.add(name)
             spark.conf.set(name, value)
 
     yield set_options
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    for name in changed:
+        if name in earlier:
+            spark.conf.set(name, earlier[name])
+        else:
+            spark.conf.unset(name)

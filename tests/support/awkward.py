@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.rows import at
+from tests.support.rows import at
 
 SKUS = ["p1", "p2", "p3", "p4", "p5", "p6", "ü", "\U0001f950", "～"]
 
@@ -27,6 +27,7 @@ TAGS = [
     '{"app":"transformer"} and more',
     '{"app":"transformer"}]',
     "{'app':'transformer'}",
+    '{"app":"transfor\\u006der","node_name":"escaped"}',
     ' { "app" : "transformer", "node_name": 5, "project_name": null } ',
 ]
 

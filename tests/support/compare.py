@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows have been collected, as it was finally run."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)

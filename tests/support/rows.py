@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import small_table
 from tillhouse.sources.schemas import RAW_TABLES, ddl
 
 at = datetime.fromisoformat
@@ -28,8 +29,12 @@ _ARROW_TYPES = {
 
 def raw(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
     """A DataFrame with the columns of a raw table."""
-    values = [tuple(row.get(column) for column in RAW_TABLES[table]) for row in rows]
-    return spark.createDataFrame(values, ddl(RAW_TABLES[table]))
+    return frame(spark, ddl(RAW_TABLES[table]), [map(row.get, RAW_TABLES[table]) for row in rows])
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Iterable]) -> DataFrame:
+    """A DataFrame of the rows, each given as its values."""
+    return small_table(spark, [tuple(row) for row in rows], schema)
 
 
 def add_file(folder: Path | str, table: str, rows: Iterable[dict]) -> None:

@@ -1,0 +1,34 @@
+"""Cost reports that have to agree with each other, and with a reading of the log in Python."""
+
+from __future__ import annotations
+
+import re
+from collections import defaultdict
+
+from tests.support.compare import assert_rows, run_sql
+from tillhouse.expected import complete
+from tillhouse.monitoring import queries
+
+
+def test_hourly_spend_adds_up_to_daily_spend(spark, small_dir):
+    def per_day(spend, time: str):
+        used = spend.where("usage != 0")
+        return used.groupBy(used[time].cast("date"), "service").sum("usage", "spend")
+
+    hourly = per_day(queries.hourly_spend(spark, small_dir), "hour_start")
+    assert_rows(hourly, per_day(queries.monitoring_daily_spend(spark, small_dir), "date"))
+
+
+def test_statements_that_differ_only_in_their_numbers_share_a_pattern(spark, medium_dir):
+    costed = """
+        SELECT query_text, total_elapsed_time, compute_cost, start_time, query_id
+        FROM distinct_statements JOIN cost_per_query USING (query_id, start_time)"""
+    patterns = defaultdict(list)
+    for text, *facts in run_sql(medium_dir, complete(costed)):
+        patterns[text and re.sub(r"\b\d+(, \d+)*", "?", text)].append(facts)
+
+    expected = []
+    for statements in patterns.values():
+        elapsed, cost, started, ids = zip(*statements, strict=True)
+        expected.append((len(ids), sum(elapsed), sum(cost), max(started), min(ids)))
+    assert_rows(queries.query_pattern_costs(spark, medium_dir).drop("signature"), expected)

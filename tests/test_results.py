@@ -1,22 +1,47 @@
-"""Every query whose result can be stated in SQL, against that SQL."""
+"""Every query against the SQL that states its result, on sample, awkward and empty tables."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
-from tests.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql
 from tillhouse.directory import all_queries
 from tillhouse.expected import expected_sql, stated_results
 
 STATED = [name for name in all_queries() if name in stated_results()]
 OPEN_ENDED = [name for name in all_queries() if name not in stated_results()]
 
+NEVER_IN_A_PLAN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases side by side, since each alone would leave most cores idle."""
+
+    def compare(folder: str, name: str) -> None:
+        result = all_queries()[name](spark, folder)
+        assert_matches_sql(result, folder, expected_sql(name))
+        assert not NEVER_IN_A_PLAN.search(result._jdf.queryExecution().executedPlan().toString())
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool, running = ThreadPoolExecutor(max_workers=6), {}
+    for test in selected:
+        data, name = test.callspec.params["data"], test.callspec.params["name"]
+        job = inheritable_thread_target(spark)(compare)
+        running[data, name] = pool.submit(job, request.getfixturevalue(data), name)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, data, name):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(all_queries()[name](spark, folder), folder, expected_sql(name))
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, data, name):
+    comparisons[data, name].result()
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)

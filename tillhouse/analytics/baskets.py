@@ -50,7 +50,8 @@ def product_pairs(item_fact: DataFrame, min_baskets: int = 3) -> DataFrame:
 
     ``lift`` is how many times more often they do than if they were bought independently.
     """
-    entries = materialize(item_fact.select("order_id", "product_id").distinct().toDF("basket", "item"))
+    bought = item_fact.select("order_id", "product_id").distinct()
+    entries = materialize(bought.toDF("basket", "item"))
     all_baskets = entries.agg(F.count_distinct("basket")).scalar()
     support = entries.groupBy("item").count()
     pairs = frequent_pairs(entries, min_baskets).toDF("product_a", "product_b", "baskets_both")

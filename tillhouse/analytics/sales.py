@@ -53,7 +53,7 @@ def sales_trend(order_fact: DataFrame) -> DataFrame:
 
 
 def cohorts(order_fact: DataFrame) -> DataFrame:
-    """For the customers who first ordered in a month: how many came back later, and their profit."""
+    """For the customers who first ordered in a month: how many came back, and their profit."""
     active_months = (
         order_fact.where(F.col("customer_sk").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("customer_sk", month_of("order_date").alias("month"))

@@ -42,6 +42,7 @@ def cost_at_order_time(item_fact: DataFrame, cost_history: DataFrame) -> DataFra
     )
     changes = cost_history.select("product_id", F.inline(steps)).where(F.col("day").isNotNull())
     unit_cost = F.sum("step").over(Window.partitionBy("product_id").orderBy("day"))
+    drift = F.col("latest_cost") - F.col("historical_cost")
     return (
         stack([sales, changes])
         .groupBy("product_id", "day")
@@ -60,7 +61,7 @@ def cost_at_order_time(item_fact: DataFrame, cost_history: DataFrame) -> DataFra
             money_total("latest_cost").alias("latest_cost"),
             money_total(F.col("units") * F.col("unit_cost")).alias("historical_cost"),
         )
-        .withColumn("cost_drift", (F.col("latest_cost") - F.col("historical_cost")).cast(MONEY_TOTAL))
+        .withColumn("cost_drift", drift.cast(MONEY_TOTAL))
     )
 
 

@@ -11,34 +11,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.directory import all_queries
-from tillhouse.incremental import logs, sales
+from tillhouse.incremental.fingerprints import changed_days
+from tillhouse.incremental.jobs import REFRESH_JOBS
+from tillhouse.incremental.products import merge_delivery
+from tillhouse.incremental.sales import current_orders
 from tillhouse.metrics.answer import answer
 from tillhouse.metrics.request import Condition, MetricRequest, RequestError
 from tillhouse.plans.build import BuildFailed, Outcome, build, build_changes
 from tillhouse.plans.live import LiveRelations
 from tillhouse.plans.manifest import with_dependents
-from tillhouse.plans.relations import PROJECT
+from tillhouse.plans.relations import PROJECTS, RELATIONS
 from tillhouse.plans.warehouse import DEV, PRD, Warehouse
 from tillhouse.session import get_spark
 from tillhouse.sources.delivery import load_delivery
+from tillhouse.sources.schemas import SchemaError
 from tillhouse.sources.seeds import load_seeds
 from tillhouse.sources.tables import Sources
-from tillhouse.storage.store import Store
+from tillhouse.storage.store import MissingTable, Store
 from tillhouse.streaming.jobs import STREAM_JOBS
 
-REFRESH_JOBS = {
-    "orders": sales.upsert_orders,
-    "item_fact": sales.refresh_item_fact,
-    "order_fact": sales.refresh_order_fact,
-    "query_log": logs.append_query_log,
-    "warehouse_history": logs.refresh_warehouse_history,
-}
-
 _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder of the raw tables"},
     "--warehouse": {"required": True, "help": "folder that holds the targets"},
     "--store": {"required": True, "help": "folder for this job's tables and progress"},
     "--target": {"choices": (DEV, PRD), "default": DEV},
+    "--project": {"choices": PROJECTS, "default": "daily", "help": "which relations to build"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -48,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (BuildFailed, RequestError) as error:
+    except (BuildFailed, MissingTable, RequestError, SchemaError) as error:
         if isinstance(error, BuildFailed):
             _print_outcomes(error.outcomes)
         print(f"error: {error}", file=sys.stderr)
@@ -67,27 +64,32 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **_SHARED_OPTIONS[option])
         return sub
 
-    sub = add("build", _build, "--data", "--warehouse", "--target")
+    sub = add("build", _build, "--data", "--warehouse", "--target", "--project")
     sub.add_argument("--seeds", help="folder of raw_<dataset>.csv files to load first")
     sub.add_argument(
         "--select",
         nargs="+",
-        choices=PROJECT,
+        choices=RELATIONS,
         metavar="RELATION",
         help="build only these relations and their dependents",
     )
-    add("check-changes", _check_changes, "--data", "--warehouse")
+    add("check-changes", _check_changes, "--data", "--warehouse", "--project")
     add("load-csv", _load_csv, "--data", "--store")
+    add("merge-products", _merge_products, "--data", "--store")
+    add("changed-days", _changed_days, "--data", "--store", "--output")
 
     sub = add("refresh", _refresh, "--data", "--store")
     sub.add_argument("job", choices=REFRESH_JOBS)
-    sub.add_argument("--until", type=datetime.fromisoformat, help="ignore what arrived from then on")
+    sub.add_argument("--until", type=datetime.fromisoformat, help="skip arrivals from then on")
 
     sub = add("stream", _stream, "--data", "--store")
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     sub.add_argument("--files-per-batch", type=int)
 
+    add("show", _show, "--store", "--output").add_argument("table")
+    add("compact", _compact, "--store")
+
     sub = add("metrics", _metrics, "--warehouse", "--target", "--output")
     sub.add_argument("relation")
     sub.add_argument("metrics", nargs="+")
@@ -109,15 +111,16 @@ def _build(args: argparse.Namespace) -> None:
     spark = get_spark()
     warehouse = Warehouse(spark, args.warehouse, args.target)
     seeds = args.seeds and load_seeds(args.seeds, Store(spark, f"{warehouse.folder}/seeds"))
-    select = args.select and with_dependents(args.select, PROJECT)
-    _print_outcomes(build(Sources(spark, args.data, seeds), warehouse, select=select))
+    project = PROJECTS[args.project]
+    select = args.select and with_dependents(args.select, project)
+    _print_outcomes(build(Sources(spark, args.data, seeds), warehouse, project, select))
 
 
 def _check_changes(args: argparse.Namespace) -> None:
     """Build in dev what differs from production, reading the rest from production."""
     spark = get_spark()
     targets = [Warehouse(spark, args.warehouse, target) for target in (DEV, PRD)]
-    _print_outcomes(build_changes(Sources(spark, args.data), *targets))
+    _print_outcomes(build_changes(Sources(spark, args.data), *targets, PROJECTS[args.project]))
 
 
 def _load_csv(args: argparse.Namespace) -> None:
@@ -128,6 +131,20 @@ def _load_csv(args: argparse.Namespace) -> None:
     store["files"].groupBy("dataset").sum("accepted", "rejected").show(truncate=False)
 
 
+def _merge_products(args: argparse.Namespace) -> None:
+    """Merge the delivered products into the stored ones."""
+    spark = get_spark()
+    merged = merge_delivery(Store(spark, args.store), Sources(spark, args.data))
+    merged.groupBy("action").count().show()
+
+
+def _changed_days(args: argparse.Namespace) -> None:
+    """List the days whose orders have changed since this was last run."""
+    spark = get_spark()
+    orders = current_orders(Sources(spark, args.data)["raw_orders"])
+    _deliver(changed_days(Store(spark, args.store), orders).where("changed"), args.output)
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Run an incremental job once."""
     spark = get_spark()
@@ -142,6 +159,20 @@ def _stream(args: argparse.Namespace) -> None:
     STREAM_JOBS[args.job].run(sources, store, args.files_per_batch, args.every)
 
 
+def _show(args: argparse.Namespace) -> None:
+    """Read a table of a job's store."""
+    _deliver(Store(get_spark(), args.store)[args.table], args.output)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite each table of a store as one plain Parquet folder, and say which."""
+    with Store(get_spark(), args.store).run() as run:
+        for name in run:
+            run.compact(name)
+    for name in run:
+        print(f"{name:34}{run.folders(name)[0]}")
+
+
 def _metrics(args: argparse.Namespace) -> None:
     """Answer a request for declared metrics from a built warehouse."""
     request = MetricRequest(
@@ -153,7 +184,7 @@ def _metrics(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement over the published layers."""
     warehouse = Warehouse(get_spark(), args.warehouse, args.target)
-    for name, relation in PROJECT.items():
+    for name, relation in RELATIONS.items():
         if name in warehouse:
             warehouse.attach(relation)
     _deliver(warehouse.spark.sql(args.statement), args.output)

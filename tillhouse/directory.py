@@ -26,7 +26,7 @@ PACKAGES = (
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of a package's ``queries`` module; each takes a session and a folder."""
+    """The public functions of the ``queries`` modules; each takes a session and a data folder."""
     modules = [import_module(f"tillhouse.{package}.queries") for package in PACKAGES]
     return {
         name: function

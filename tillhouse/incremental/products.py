@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import compare
+from tillhouse.operators.frames import Tables
 from tillhouse.operators.versions import latest
 from tillhouse.session import run_together
 from tillhouse.sources.delivery import DATASETS, parse_lines, rejected_lines, typed_rows
@@ -19,18 +20,21 @@ def delivered_products(parsed: DataFrame) -> DataFrame:
     return latest(named, ["sku"], ["file_name", "line_no"]).select(*DATASETS["products"])
 
 
-def merge_delivery(store: Store, csv_lines: DataFrame) -> DataFrame:
+def merge_delivery(store: Store, sources: Tables) -> DataFrame:
     """Merge a delivery into the store's ``products``; return each product with its ``action``.
 
-    Only inserted and updated products are written. Unreadable lines go to ``rejected`` and rows
-    without a sku to ``without_sku``, each in place of those of the delivery before.
+    The table starts as a copy of the raw products; after that only inserted and updated ones are
+    written. Unreadable lines go to ``rejected`` and rows without a sku to ``without_sku``, each in
+    place of those of the delivery before.
     """
-    parsed = materialize(parse_lines(csv_lines, ["products"]))
+    parsed = materialize(parse_lines(sources["csv_lines"], ["products"]))
     set_aside = {
         "rejected": rejected_lines(parsed),
         "without_sku": typed_rows(parsed, "products").where(F.col("sku").isNull()),
     }
     with store.run() as run:
+        if "products" not in run:
+            run.replace("products", sources["raw_products"])
         before = run["products"]
         changes = compare(before, delivered_products(parsed), "sku")
         rows = changes.where(F.col("change").isin("added", "changed")).select("sku", "new.*")

@@ -5,19 +5,20 @@ Each run sees the rows that had arrived before its cut-off, and the last one see
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.incremental import logs, products, sales
+from tillhouse.incremental import products, sales
 from tillhouse.incremental.fingerprints import changed_days
+from tillhouse.incremental.jobs import REFRESH_JOBS
 from tillhouse.incremental.loads import arrived
-from tillhouse.operators.frames import Tables, stack
+from tillhouse.operators.frames import stack
 from tillhouse.plans.live import live
 from tillhouse.sources.tables import Sources
-from tillhouse.storage.store import Snapshot, Store
+from tillhouse.storage.store import Store
 
 Cutoffs = Sequence[datetime]
 
@@ -27,41 +28,48 @@ MONTH_ENDS = (datetime(2025, 5, 1), datetime(2025, 6, 1))
 
 def orders_upsert(spark: SparkSession, data_dir: str, cuts: Cutoffs = HALF_YEAR_ENDS) -> DataFrame:
     """Merge new, re-sent and corrected orders run by run; return the current row of each order."""
-    return _replay(sales.upsert_orders, spark, data_dir, cuts)[-1]["orders"]
+    return _backfill("orders", spark, data_dir, cuts)[-1]
 
 
 def fct_order_items_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = HALF_YEAR_ENDS
 ) -> DataFrame:
     """Maintain the item fact through late and corrected loads; return it, one row per item."""
-    return _replay(sales.refresh_item_fact, spark, data_dir, cuts)[-1]["fct_order_items"]
+    return _backfill("fct_order_items", spark, data_dir, cuts)[-1]
 
 
 def fct_orders_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = HALF_YEAR_ENDS
 ) -> DataFrame:
-    """Maintain the order fact for the orders that each run touches; return it, one row per order."""
-    return _replay(sales.refresh_order_fact, spark, data_dir, cuts)[-1]["fct_orders"]
+    """Maintain the order fact for the orders that each run touches; return one row per order."""
+    return _backfill("fct_orders", spark, data_dir, cuts)[-1]
 
 
 def query_log_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
 ) -> DataFrame:
     """Append to the stored query log run by run; return it, with the run that added each row."""
-    return _replay(logs.append_query_log, spark, data_dir, cuts)[-1]["query_log"].drop("logged_on")
+    return _backfill("query_log", spark, data_dir, cuts)[-1].drop("logged_on")
 
 
 def warehouse_history_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
 ) -> DataFrame:
     """Maintain the warehouse history run by run; return it as it stood after each run."""
-    states = _replay(logs.refresh_warehouse_history, spark, data_dir, cuts)
+    states = _backfill("warehouse_history", spark, data_dir, cuts)
     return stack(
-        state["warehouse_history"].select(F.lit(run_no).alias("run_no"), "*")
-        for run_no, state in enumerate(states, start=1)
+        history.select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, history in enumerate(states, start=1)
     )
 
 
+def cost_per_query_incremental(
+    spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
+) -> DataFrame:
+    """Maintain each statement's cost, sharing out only the hours that a run changes; return it."""
+    return _backfill("cost_per_query", spark, data_dir, cuts)[-1]
+
+
 def content_fingerprint(
     spark: SparkSession, data_dir: str, cut: datetime = HALF_YEAR_ENDS[-1]
 ) -> DataFrame:
@@ -73,10 +81,7 @@ def content_fingerprint(
 
 def products_csv_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the CSV delivery into a stored copy of the products; return what became of each."""
-    store, sources = Store.scratch(spark, "products"), Sources(spark, data_dir)
-    with store.run() as run:
-        run.replace("products", sources["raw_products"])
-    return products.merge_delivery(store, sources["csv_lines"])
+    return products.merge_delivery(Store.scratch(spark, "products"), Sources(spark, data_dir))
 
 
 def products_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +90,11 @@ def products_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.reload_diff(sources["raw_products"], sources["csv_lines"])
 
 
-def _replay(
-    job: Callable[[Store, Tables, datetime | None], None],
-    spark: SparkSession,
-    data_dir: str,
-    cuts: Cutoffs,
-) -> list[Snapshot]:
-    """The job's store as it stood after each run."""
-    store, tables = Store.scratch(spark, job.__name__), live(spark, data_dir, ["dim_products"])
+def _backfill(table: str, spark: SparkSession, data_dir: str, cuts: Cutoffs) -> list[DataFrame]:
+    """The table as it stood after each run of its job."""
+    store, tables = Store.scratch(spark, table), live(spark, data_dir, reused=["dim_products"])
     states = []
     for until in (*cuts, None):
-        job(store, tables, until)
-        states.append(store.current())
+        REFRESH_JOBS[table](store, tables, until)
+        states.append(store[table])
     return states

@@ -1,8 +1,8 @@
 WITH observed AS (
     SELECT DISTINCT ON (run_no, warehouse_id, start_time) *
     FROM query_history
-    JOIN (VALUES (1, TIMESTAMP '2025-05-01'), (2, TIMESTAMP '2025-06-01'), (3, TIMESTAMP 'infinity'))
-        AS runs (run_no, cut) ON logged_at < cut
+    JOIN (VALUES (1, TIMESTAMP '2025-05-01'), (2, TIMESTAMP '2025-06-01'),
+                 (3, TIMESTAMP 'infinity')) AS runs (run_no, cut) ON logged_at < cut
     WHERE warehouse_id IS NOT NULL AND warehouse_size IS NOT NULL
     ORDER BY query_id DESC
 ), changed AS (

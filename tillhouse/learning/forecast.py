@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -46,7 +46,7 @@ def forecast(demand: DataFrame, locations: DataFrame, first_day: date, days: int
     )
     chain = past.agg(F.struct(by_weekday.alias("by_weekday"), F.sum("orders").alias("in_all")))
 
-    def share(by_weekday: str, in_all: str, prior_share):
+    def share(by_weekday: str, in_all: str, prior_share: Column | float) -> Column:
         seen = F.zeroifnull(F.get(by_weekday, F.weekday("order_date")))
         prior = 7 * _PRIOR_ORDERS
         return (seen + prior * prior_share) / (F.zeroifnull(in_all) + prior)

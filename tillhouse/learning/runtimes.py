@@ -20,7 +20,7 @@ from tillhouse.monitoring.statements import SUCCEEDED, once
 SIZES = ("X-Small", "Small", "Medium", "Large", "X-Large", *(f"{n}X-Large" for n in range(2, 7)))
 
 _WORK = ("bytes_scanned", "warehouse_size", "warehouse_type", "query_type")
-_CATEGORY_SLOTS = 128
+_HASH_SLOTS = 128
 _RIDGE = 0.001
 
 
@@ -71,6 +71,6 @@ def _with_features(statements: DataFrame) -> DataFrame:
         "type": F.when(scans, F.col("warehouse_type")),
         "kind": F.concat_ws("/", "query_type", scans.cast("string")),
     }
-    hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=list(categories), outputCol="slots")
+    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(categories), outputCol="slots")
     assembler = VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features")
     return assembler.transform(hasher.transform(statements.withColumns(numbers | categories)))

@@ -48,7 +48,9 @@ def last_writes(access_history: DataFrame) -> DataFrame:
     )
 
 
-def freshness(edges: DataFrame, writes: DataFrame, tolerance: timedelta = LAG_TOLERANCE) -> DataFrame:
+def freshness(
+    edges: DataFrame, writes: DataFrame, tolerance: timedelta = LAG_TOLERANCE
+) -> DataFrame:
     """Whether each derived table has to be rebuilt, given the ``last_writes``.
 
     It does once a direct source was written more than ``tolerance`` after the table itself.
@@ -85,15 +87,15 @@ def waves(edges: DataFrame) -> DataFrame:
     )
 
 
-def build_costs(edges: DataFrame, access_history: DataFrame, statement_costs: DataFrame) -> DataFrame:
+def build_costs(edges: DataFrame, access_history: DataFrame, costs: DataFrame) -> DataFrame:
     """What each table cost to write, alone and together with every table upstream of it.
 
-    A statement's cost is split evenly among the tables it wrote. An upstream table counts once,
-    however many paths lead from it.
+    Each statement's part of ``costs`` is split evenly among the tables it wrote. An upstream table
+    counts once, however many paths lead from it.
     """
     shares = (
         once(_writing(access_history), tables_in("modified_objects").alias("written"))
-        .join(statement_costs, "query_id")
+        .join(costs, "query_id")
         .select(
             F.explode("written").alias("node"),
             F.try_divide("compute_cost", F.size("written")).alias("cost"),

@@ -50,6 +50,8 @@ def item_fact(
     """
     headers = orders.select("order_id", "customer_id", "location_id", "ordered_at", *keep)
     headers = _with_key(_with_key(headers, customers, "customer"), locations, "location")
+    # Items and orders both grow with the business, so neither is ever to be broadcast.
+    headers = headers.hint("merge")
     # The last shuffle is by order either way, so grouping the fact by order needs no other. A
     # broadcast needs none, and comes afterwards to keep the shuffled items narrow.
     if fits_broadcast(products):
@@ -86,7 +88,8 @@ def order_fact(item_rows: DataFrame, orders: DataFrame) -> DataFrame:
     shuffle of the items, unless Spark splits a hot order.
     """
     amounts = orders.groupBy("order_id", *ORDER_AMOUNTS).agg(F.count("*").alias("copies"))
-    return _per_order(item_rows.join(amounts, "order_id"), F.count_distinct("order_item_id"))
+    with_amounts = item_rows.join(amounts.hint("merge"), "order_id")
+    return _per_order(with_amounts, F.count_distinct("order_item_id"))
 
 
 def order_fact_without_repeats(

@@ -63,8 +63,8 @@ def answer(request: MetricRequest, tables: Tables) -> DataFrame:
         )
 
     totals = rows.groupBy(*groups).agg(*[_final(f).alias(f.alias) for f in request.metrics])
-    shown = [field for field in request.metrics if field.metric.display]
-    return totals.withColumns({f"{f.alias}_display": f.metric.display(F.col(f.alias)) for f in shown})
+    formats = {f.alias: f.metric.display for f in request.metrics if f.metric.display}
+    return totals.withColumns({f"{c}_display": shown(F.col(c)) for c, shown in formats.items()})
 
 
 def _partials(request: MetricRequest, tables: Tables, relation: str) -> DataFrame:
@@ -105,7 +105,8 @@ def _joined(rows: DataFrame, request: MetricRequest, tables: Tables, relation: s
 def _by_period(rows: DataFrame, request: MetricRequest) -> DataFrame:
     """Repeat each row for every requested grain, with the start of its period."""
     periods = [
-        F.struct(F.lit(grain), _period_start(request.time, _TIME, grain)) for grain in request.grains
+        F.struct(F.lit(grain), _period_start(request.time, _TIME, grain))
+        for grain in request.grains
     ]
     return rows.select("*", F.inline(F.array(*periods)).alias(*_PERIOD)).drop(_TIME)
 

@@ -187,8 +187,8 @@ def metric_table_access_by_period(spark: SparkSession, data_dir: str) -> DataFra
 def _by_each_time(
     spark: SparkSession, data_dir: str, relation: str, dimension: str, times: Sequence[str]
 ) -> DataFrame:
-    tables = live(spark, data_dir)
-    requests = [MetricRequest(relation, _all_of(relation), [dimension], t, TIME_GRAINS) for t in times]
+    tables, metrics = live(spark, data_dir), _all_of(relation)
+    requests = [MetricRequest(relation, metrics, [dimension], time, TIME_GRAINS) for time in times]
     return stack(labelled(answer(r, tables), time_column=r.time.name) for r in requests)
 
 

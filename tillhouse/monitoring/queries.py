@@ -60,6 +60,11 @@ def remaining_balance_daily(
     return spend.remaining_balance(live(spark, data_dir)["monitoring_daily_spend"], prepaid)
 
 
+def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an invoice line cost far more than on any day of the two weeks before."""
+    return spend.spend_spikes(live(spark, data_dir)["monitoring_daily_spend"])
+
+
 def cost_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each statement's share of its warehouse's metered credits, and their price."""
     return preview(spark, data_dir, "cost_per_query")

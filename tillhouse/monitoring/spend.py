@@ -102,6 +102,26 @@ def remaining_balance(spend: DataFrame, prepaid: float, runway_days: int = 28) -
     )
 
 
+def spend_spikes(spend: DataFrame, days: int = 14, factor: float = 1.5) -> DataFrame:
+    """The days of ``daily_spend`` on which an invoice line cost far more than it lately has.
+
+    That is over ``factor`` times its ``recent_high``, the highest net spend of the ``days`` before.
+    The high allows for weekly peaks. A line is only judged once it has existed for that long.
+    """
+    line = [*INVOICE_LINE, "currency"]
+    by_day = Window.partitionBy(*line).orderBy(F.unix_date("date"))
+    recent_high = F.greatest(F.max("spend").over(by_day.rangeBetween(-days, -1)), F.lit(0.0))
+    age = F.date_diff("date", F.min("date").over(by_day))
+    return (
+        spend.select("date", *line, F.col("spend_net_cloud_services").alias("spend"))
+        .where(F.col("spend").isNotNull())
+        .withColumns({"recent_high": recent_high, "age": age})
+        .where((F.col("age") >= days) & (F.col("spend") > factor * F.col("recent_high")))
+        .withColumn("excess", F.col("spend") - F.col("recent_high"))
+        .drop("age")
+    )
+
+
 def _spend() -> list[Column]:
     rate = F.col("usage_rate").cast("double")
     return [

@@ -1,9 +1,4 @@
 -- One row per statement, object list and table in that list.
-SELECT DISTINCT query_id, query_start_time, user_name, kind,
-       o.database_name || '.' || o.schema_name || '.' || o.object_name AS full_table_name
-FROM (
-    SELECT *, 'base' AS kind, unnest(base_objects) AS o FROM access_history
-    UNION ALL SELECT *, 'direct', unnest(direct_objects) FROM access_history
-    UNION ALL SELECT *, 'modified', unnest(modified_objects) FROM access_history
-)
-WHERE o.object_domain = 'Table' AND full_table_name IS NOT NULL
+SELECT query_id, query_start_time, user_name, kind, full_object_name AS full_table_name
+FROM accessed_objects
+WHERE object_domain = 'Table'

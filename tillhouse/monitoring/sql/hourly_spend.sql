@@ -6,8 +6,8 @@ WITH hours AS (
 ), used AS (
     SELECT hour_start, hours.service,
            ifnull(sum(usage_amount), 0)::DECIMAL(28, 9) AS usage,
-           (ifnull(sum(usage_amount), 0) + ifnull(sum(cloud_services_adjustment), 0))::DECIMAL(28, 9)
-               AS usage_net_cloud_services
+           (ifnull(sum(usage_amount), 0) + ifnull(sum(cloud_services_adjustment), 0))
+               ::DECIMAL(28, 9) AS usage_net_cloud_services
     FROM hours
     LEFT JOIN distinct_readings r
         ON r.service = hours.service AND date_trunc('hour', start_time) = hour_start

@@ -5,8 +5,9 @@ WITH touches AS (
     FROM accessed_tables
     GROUP BY ALL
 )
-SELECT *, ifnull(last_read_at < (SELECT max(query_start_time) FROM access_history) - INTERVAL 30 DAY,
-                 true) AS is_unused
+SELECT *,
+       ifnull(last_read_at < (SELECT max(query_start_time) FROM access_history) - INTERVAL 30 DAY,
+              true) AS is_unused
 FROM (
     SELECT full_table_name, count(*) FILTER (is_read) AS reads,
            count(*) FILTER (is_read AND NOT is_named) AS reads_through_views,

@@ -12,7 +12,8 @@ WITH busy AS (
            NOT EXISTS (SELECT 1 FROM daily_statement_spans s
                        WHERE s.warehouse_id = r.warehouse_id
                          AND span_end > date_trunc('hour', r.start_time)
-                         AND span_start < date_trunc('hour', r.start_time) + INTERVAL 1 HOUR) AS idle
+                         AND span_start < date_trunc('hour', r.start_time) + INTERVAL 1 HOUR)
+               AS idle
     FROM distinct_readings r
     WHERE service = 'Compute' AND warehouse_id IS NOT NULL
 )

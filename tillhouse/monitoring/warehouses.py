@@ -116,8 +116,8 @@ def peak_concurrency(query_history: DataFrame) -> DataFrame:
     """Per warehouse and day: how many statements ran, the most at once, and when that first was."""
     slices = _slices(query_history)
     start = F.col("slice_start")
-    first_of_day = slices.where((start == to_micros("start_time")) | (start == floor_to(start, DAY)))
-    arrivals = first_of_day.select("warehouse_id", "hour", F.lit(1).alias("arrival"))
+    opens_day = (start == to_micros("start_time")) | (start == floor_to(start, DAY))
+    arrivals = slices.where(opens_day).select("warehouse_id", "hour", F.lit(1).alias("arrival"))
     peak = F.max(F.struct("running", (-F.col("at")).alias("earliness")))
     return (
         stack([occupancy(slices, ["warehouse_id"]), arrivals])
@@ -146,5 +146,6 @@ def elapsed_percentiles(query_history: DataFrame, accuracy: int = 2000) -> DataF
 
 
 def _slices(query_history: DataFrame) -> DataFrame:
-    statements = once(query_history, "warehouse_id", "start_time", "end_time")
-    return hour_slices(statements.where(F.col("warehouse_id").isNotNull()), "start_time", "end_time")
+    on_warehouses = query_history.where(F.col("warehouse_id").isNotNull())
+    statements = once(on_warehouses, "warehouse_id", "start_time", "end_time")
+    return hour_slices(statements, "start_time", "end_time")

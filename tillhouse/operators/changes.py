@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,11 @@ def fingerprints(rows: DataFrame, by: Sequence[str], content: Sequence[str]) ->
     )
 
 
+def differing_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:
+    """The names of those ``fields`` in which two structs differ; null equals only null."""
+    return F.array_compact(F.array(*[F.when(~old[f].eqNullSafe(new[f]), f) for f in fields]))
+
+
 def compare(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Line up two states of a table that has one row per non-null ``key``.
 
@@ -37,9 +42,7 @@ def compare(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     the columns that differ, and ``change``: 'added', 'removed', 'changed' or 'same'.
     """
     values = [column for column in old.columns if column != key]
-    differing = F.array_compact(
-        F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), c) for c in values])
-    )
+    differing = differing_fields(F.col("old"), F.col("new"), values)
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")

@@ -44,10 +44,12 @@ def cluster(points: DataFrame, coordinates: Sequence[Column], k: int) -> Column:
     centres = _best_start(weights, means, k)
     for _ in range(_MAX_STEPS):
         centres = _topped_up(points, axes, centres, k)
-        before, (_, centres) = centres, _group_means(points, [_nearest(axes, centres)["number"]], axes)
-        if before.shape == centres.shape and np.abs(centres - before).max() < _SETTLED:
-            return _nearest(axes, before)["number"]
-    return _nearest(axes, centres)["number"]
+        number = _nearest(axes, centres)["number"]
+        _, moved = _group_means(points, [number], axes)
+        if moved.shape == centres.shape and np.abs(moved - centres).max() < _SETTLED:
+            break
+        centres = moved
+    return number
 
 
 def _exact(value: Column) -> Column:
@@ -73,7 +75,8 @@ def _group_means(
     totals = points.groupBy(F.array(*groups).cast("array<int>").alias("group")).agg(
         F.count("*"), *[F.sum(_exact(axis)) for axis in axes]
     )
-    table = np.array([row[1:] for row in sorted(totals.collect())], float).reshape(-1, 1 + len(axes))
+    rows = [row[1:] for row in sorted(totals.collect())]
+    table = np.array(rows, float).reshape(-1, 1 + len(axes))
     return table[:, 0], table[:, 1:] / table[:, :1] / _RESOLUTION
 
 
@@ -86,7 +89,9 @@ def _nearest(axes: Sequence[Column], centres: np.ndarray) -> Column:
     return F.least(*candidates)
 
 
-def _topped_up(points: DataFrame, axes: Sequence[Column], centres: np.ndarray, k: int) -> np.ndarray:
+def _topped_up(
+    points: DataFrame, axes: Sequence[Column], centres: np.ndarray, k: int
+) -> np.ndarray:
     """Make up for missing centres with the points farthest from all others, while there are any."""
     while len(centres) < k:
         remoteness = F.struct(_nearest(axes, centres)["distance"], *axes)

@@ -9,6 +9,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -37,4 +38,4 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     """A few rows as a DataFrame. Handed over as Arrow, they need no Python workers to be read."""
     columns = StructType.fromDDL(schema)
     values = {name: [row[at] for row in rows] for at, name in enumerate(columns.names)}
-    return spark.createDataFrame(pa.table(values), columns)
+    return spark.createDataFrame(pa.table(values, to_arrow_schema(columns)), columns)

@@ -66,7 +66,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     depth covered, so a chain of n nodes takes about log2(n) passes.
     """
     distinct_ends = F.col("source") != F.col("target")
-    paths = materialize(edges.where(distinct_ends).select("source", "target", F.lit(1).alias("hops")))
+    paths = materialize(edges.selectExpr("source", "target", "1 AS hops").where(distinct_ends))
     depth = 1
     while not (longest := paths.where(F.col("hops") == depth)).isEmpty():
         heads = longest.select("source", F.col("target").alias("via"))

@@ -29,7 +29,8 @@ def running_max(
     placed = rows.withColumns({"_position": position, "_value": value}).withColumn(
         "_bucket", floor_to(F.col("_position"), bucket)
     )
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
         placed.groupBy(*keys, "_bucket")
         .agg(F.max("_value").alias("_value"))

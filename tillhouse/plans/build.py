@@ -21,6 +21,7 @@ from tillhouse.plans.warehouse import PRD, Warehouse
 from tillhouse.quality.checks import summarize
 from tillhouse.sources.schemas import require_columns
 from tillhouse.sources.tables import Sources
+from tillhouse.storage.store import MissingTable
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +95,7 @@ def build(
     """
     selected = set(project if select is None else select)
     if unknown := selected - project.keys():
-        raise ValueError(f"no such relations: {sorted(unknown)}")
+        raise MissingTable(f"the project has no relation {', '.join(sorted(unknown))}")
     run = _Run(sources, warehouse, project, selected, defer_to, now or datetime.now(UTC))
     outcomes = run.execute()
 

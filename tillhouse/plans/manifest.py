@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import inspect
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
+from functools import partial
 from graphlib import TopologicalSorter
-from types import CodeType
+from types import CodeType, FunctionType
 
 from tillhouse.functions.select import Select
 from tillhouse.plans.relations import Project, Relation
@@ -45,26 +46,40 @@ def with_dependents(names: Iterable[str], project: Project) -> set[str]:
 
 
 def definition_hash(relation: Relation) -> str:
-    """A hash of the relation's declaration and code, including the helpers that the code uses."""
-    parts = [repr(replace(relation, define=None)), *_code_of(relation.define, set())]
+    """A hash of the relation's declaration and code, including the helpers that the code uses.
+
+    Helpers are followed within this library and the definition's own package, so that a change to
+    one of them counts as a change to every relation built with it.
+    """
+    packages = {_package_of(definition_hash), _package_of(relation.define)}
+    parts, seen = [repr(replace(relation, define=None))], set()
+    waiting = [relation.define]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, Select):
+            parts.append(value.over("source"))
+        elif isinstance(value, _CONSTANTS):
+            parts.append(repr(value))
+        elif isinstance(value, partial):
+            waiting += [value.func, *value.args, *value.keywords, *value.keywords.values()]
+        elif inspect.isfunction(value) and _package_of(value) in packages and value not in seen:
+            seen.add(value)
+            parts.append(inspect.getsource(value))
+            waiting += _used_by(value)
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
 
-def _code_of(value: object, seen: set) -> Iterator[str]:
-    """The text of a definition and of the functions and constants that it refers to by name."""
-    if isinstance(value, Select):
-        yield value.over("source")
-    elif isinstance(value, _CONSTANTS):
-        yield repr(value)
-    elif inspect.isfunction(value) and not value.__module__.startswith("pyspark"):
-        if value in seen:
-            return
-        seen.add(value)
-        yield inspect.getsource(value)
-        used = [value.__globals__.get(name) for name in _names_in(value.__code__)]
-        captured = [cell.cell_contents for cell in value.__closure__ or ()]
-        for other in (*used, *captured, *(value.__defaults__ or ())):
-            yield from _code_of(other, seen)
+def _package_of(function: Callable) -> str:
+    return getattr(function, "func", function).__module__.partition(".")[0]
+
+
+def _used_by(function: FunctionType) -> list[object]:
+    """What a function refers to: globals, members of modules, captured values and defaults."""
+    names = list(_names_in(function.__code__))
+    named = [function.__globals__.get(name) for name in names]
+    members = [vars(m).get(name) for m in filter(inspect.ismodule, named) for name in names]
+    captured = [cell.cell_contents for cell in function.__closure__ or ()]
+    return [*named, *members, *captured, *(function.__defaults__ or ())]
 
 
 def _names_in(code: CodeType) -> Iterator[str]:

@@ -11,7 +11,7 @@ from tillhouse.plans.relations import TABLE, Relation
 from tillhouse.sources.schemas import ddl
 from tillhouse.storage.files import Journal, Location
 from tillhouse.storage.scratch import new_folder
-from tillhouse.storage.store import Snapshot, Store
+from tillhouse.storage.store import MissingTable, Snapshot, Store
 
 DEV, PRD = "dev", "prd"
 
@@ -52,8 +52,10 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         published = self._store(name).current()
         if not published.progress:
-            raise KeyError(f"{name} has not been built in {self.folder}")
-        return published["rows"] if "rows" in published else self.spark.sql(published.progress["sql"])
+            raise MissingTable(f"{name} has not been built in {self.folder}")
+        if "rows" in published:
+            return published["rows"]
+        return self.spark.sql(published.progress["sql"])
 
     def record(self, name: str) -> dict:
         """What was noted when the relation was last published; empty if it never was."""

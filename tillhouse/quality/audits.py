@@ -126,7 +126,9 @@ def dropped_rows(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         .when(F.col("product_id").isNull(), "null_product")
         .when(F.col("has_product").isNull(), "unknown_product")
     )
-    of_items = lookup(priced, placed, "order_id").select(item_reason.alias("reason"), *items.columns)
+    of_items = lookup(priced, placed, "order_id").select(
+        item_reason.alias("reason"), *items.columns
+    )
 
     filled = priced.groupBy("order_id").agg(F.count("has_product").alias("known_products"))
     order_reason = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.live import live
-from tillhouse.quality import audits
+from tillhouse.quality import audits, loads
 
 
 def dq_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,13 @@ def dq_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose items add up to something other than their subtotal."""
     mart = live(spark, data_dir)
     return audits.unreconciled_orders(mart["fct_orders"], mart["stg_orders"])
+
+
+def dq_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each source brought each day, flagging days far below the usual."""
+    return loads.load_volumes(live(spark, data_dir))
+
+
+def dq_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were corrected after their first delivery, and in what."""
+    return loads.order_corrections(live(spark, data_dir)["raw_orders"])

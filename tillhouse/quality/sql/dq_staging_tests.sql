@@ -11,7 +11,8 @@ WITH tested (relation, column_name) AS (
     UNION ALL SELECT 'stg_supplies', supply_uuid FROM stg_supplies
 ), counted AS (
     SELECT * FROM tested
-    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY relation, value) AS n FROM keys) USING (relation)
+    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY relation, value) AS n FROM keys)
+        USING (relation)
 ), results (relation, column_name, test, rows_checked, failures, undecided) AS (
     SELECT relation, column_name, 'not_null', count(n), count(n) - count(value), 0::BIGINT
     FROM counted GROUP BY relation, column_name
@@ -23,7 +24,8 @@ WITH tested (relation, column_name) AS (
     FROM raw_items
     UNION ALL
     SELECT 'stg_order_items', 'order_id', 'relationships', count(*),
-           count(order_id) FILTER (NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.id = i.order_id)), 0
+           count(order_id) FILTER (NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.id = i.order_id)),
+           0
     FROM raw_items i
     UNION ALL
     SELECT 'stg_orders', 'order_total', 'expression', count(*),

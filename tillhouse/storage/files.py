@@ -87,7 +87,7 @@ class Journal:
         """Add an entry. With ``after``, fail unless that is still the number of the last one."""
         number = (self.last_number() if after is None else after) + 1
         if not self._entry(number).create_text(json.dumps(document, indent=1)):
-            raise ConcurrentWriteError(f"entry {number} of {self._folder} was written by another run")
+            raise ConcurrentWriteError(f"another run wrote entry {number} of {self._folder}")
 
     def _entry(self, number: int) -> Location:
         return Location(self._spark, f"{self._folder}/{number:010d}.json")

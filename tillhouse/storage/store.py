@@ -29,6 +29,10 @@ from tillhouse.storage.scratch import new_folder
 MAX_SEGMENTS = 8
 
 
+class MissingTable(LookupError):
+    """A table was asked for that is not there."""
+
+
 class Change(NamedTuple):
     """The rows that an upsert ``added``, and the keys of the stored ones that it ``removed``."""
 
@@ -52,6 +56,8 @@ class Snapshot:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTable(f"{self._root} has no table {name}, only {sorted(self)}")
         return self._in_force(name, self._tables[name]["segments"])
 
     def get(self, name: str, like: DataFrame) -> DataFrame:

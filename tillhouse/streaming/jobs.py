@@ -32,7 +32,7 @@ class StreamJob:
         files_per_batch: int | None = None,
         every: str | None = None,
     ) -> None:
-        """Catch up with the files that have arrived; with ``every``, keep going at that interval."""
+        """Catch up with the files that have arrived; with ``every``, go on at that interval."""
         stream = self.combine(*[sources.stream(name, files_per_batch) for name in self.reads])
 
         def apply(run: Draft, batch: DataFrame) -> None:

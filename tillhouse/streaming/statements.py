@@ -19,7 +19,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 
 def update_warehouse_load(run: Draft, batch: DataFrame) -> None:
-    """Add the batch's new statements to ``warehouse_load``, each in the hour in which it started."""
+    """Add the batch's new statements to ``warehouse_load``, each to the hour of its start."""
     added = _unseen(run, batch, "warehouse_id", "execution_status", "bytes_scanned").select(
         first_moment("start_time", "HOUR").alias("hour_start"),
         "warehouse_id",
