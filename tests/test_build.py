@@ -13,16 +13,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import cafe
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.rows import add_file, write_tables
+from tillhouse.expected import expected_sql, stated_results
 from tillhouse.functions import keys
 from tillhouse.marts import dimensions, facts
 from tillhouse.marts.supplies import product_costs_of
 from tillhouse.plans.build import BuildFailed, build, build_changes
 from tillhouse.plans.manifest import changed_since, definition_hash, manifest_of, with_dependents
-from tillhouse.plans.relations import DAILY, RELATIONS, SALES
+from tillhouse.plans.relations import DAILY, RELATIONS, REPORTS, SALES
 from tillhouse.plans.warehouse import DEV, PRD, Warehouse
+from tillhouse.sources.schemas import ddl
 from tillhouse.sources.tables import Sources
+from tillhouse.storage.store import MissingTable
 
 MORNING = datetime(2025, 7, 1, 6, tzinfo=UTC)
 FACTS = {"fct_order_items", "fct_orders"}
@@ -150,6 +153,21 @@ def test_a_change_is_tried_in_development_and_then_ends_reuse_in_production(
     assert having(build(sources, production, proposal), "built") == affected
 
 
+def test_reports_are_built_from_the_published_facts(spark, awkward_dir, empty_dir, development):
+    build(Sources(spark, awkward_dir), development, SALES)
+    without_items = Sources(spark, awkward_dir, {"raw_items": f"{empty_dir}/raw_items.parquet"})
+    assert having(build(without_items, development, REPORTS), "built") == set(REPORTS)
+    for name in REPORTS.keys() & stated_results():
+        assert_matches_sql(spark.table(f"dev_reporting.{name}"), awkward_dir, expected_sql(name))
+
+
+def test_an_unknown_relation_or_input_is_refused_at_once(sources, development):
+    with pytest.raises(MissingTable, match="dim_staff"):
+        build(sources, development, select=["dim_staff"])
+    with pytest.raises(MissingTable, match="stg_staff"):
+        build(sources, development, redefined(CUSTOMERS, "dim_customers", inputs=("stg_staff",)))
+
+
 def test_a_relation_that_breaks_its_declared_columns_is_not_published(sources, development):
     declared = {**SALES["stg_customers"].columns, "email": "string"}
     with pytest.raises(BuildFailed, match="email is missing") as failure:
@@ -166,6 +184,20 @@ def test_a_view_can_become_a_table_and_back(spark, sources, development):
         assert_rows(spark.table("dev_bronze.stg_customers"), [("ann", "Ann")])
 
 
+def test_catalog_entries_whose_data_is_gone_are_replaced(spark, sources, tmp_path):
+    spark.sql(f"CREATE SCHEMA old_silver LOCATION '{tmp_path}/silver'")
+    spark.sql(f"CREATE SCHEMA old_bronze LOCATION '{tmp_path}/bronze'")
+    for name in ("old_silver.dim_customers", "old_bronze.source"):
+        columns = ddl(SALES["dim_customers"].columns)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{tmp_path}/expired'")
+    spark.sql("CREATE VIEW old_bronze.stg_customers AS SELECT * FROM old_bronze.source")
+    spark.sql("DROP TABLE old_bronze.source")
+
+    build(sources, Warehouse(spark, tmp_path, DEV, schema_prefix="old_"), CUSTOMERS)
+    assert spark.table("old_bronze.stg_customers").count() == 1
+    assert spark.table("old_silver.dim_customers").count() == 1
+
+
 def test_changing_a_shared_helper_changes_the_relations_that_use_it(monkeypatch):
     manifest = manifest_of(DAILY)
     monkeypatch.setattr(keys, "NULL_MARK", "?")

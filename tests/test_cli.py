@@ -39,7 +39,7 @@ def run(spark, monkeypatch, capsys):
 def test_a_build_with_seeds_answers_metric_requests_and_sql(spark, run, data, tmp_path):
     (tmp_path / "raw_stores.csv").write_text("id,name,opened_at,tax_rate\nquay,Old Quay,,0.06\n")
     target = f"--warehouse {tmp_path}/warehouse --target prd"
-    printed = run(f"build --data {data} --seeds {tmp_path} --project all {target}")
+    printed = run(f"build --data {data} --seeds {tmp_path} {target}")
     assert "fct_orders built 2 of 2 tests passed" in printed
 
     by = "--by dim_locations.location_name --time order_date --grains MONTH"
@@ -82,3 +82,10 @@ def test_ready_made_queries_are_listed_and_run(run, data):
     listing = run("list")
     assert all(name in listing for name in all_queries())
     assert "food_and_drink" in run(f"query basket_mix --data {data}")
+
+
+def test_a_relation_is_described_with_its_grains_metrics_and_related_tables(run):
+    printed = run("describe fct_orders")
+    assert "column order_date date DAY WEEK MONTH QUARTER YEAR" in printed
+    assert "metric total_tax sum of order_tax" in printed
+    assert "related fct_order_items by order_id" in printed

@@ -57,6 +57,13 @@ def test_repeated_runs_add_nothing_to_the_query_log_and_keep_its_numbers(spark,
     assert_matches_sql(log, awkward_dir, expected_sql("query_log_incremental"))
 
 
+def test_a_statement_logged_right_on_the_last_cut_off_belongs_to_the_last_run(spark, tmp_path):
+    june = queries.MONTH_ENDS[-1]
+    statement = {"query_id": "q", "end_time": june, "logged_at": june}
+    log = queries.query_log_incremental(spark, write_tables(tmp_path, query_history=[statement]))
+    assert_rows(log.select("run_no", "is_late"), [(3, False)])
+
+
 def test_the_rest_of_a_load_that_was_half_there_is_picked_up(spark, store, tmp_path):
     nameless = order(id=None)
     data_dir = write_tables(tmp_path / "raw", raw_orders=[order(), nameless])

@@ -7,13 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, plan_of
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of
 from tests.support.rows import frame
 from tillhouse.directory import all_queries
 from tillhouse.expected import expected_sql
 from tillhouse.incremental.sales import current_orders
 from tillhouse.marts.facts import order_fact
-from tillhouse.operators.joins import lookup
+from tillhouse.operators import joins
+from tillhouse.operators.joins import among, lookup
 from tillhouse.plans.build import preview
 from tillhouse.plans.live import live
 
@@ -50,6 +51,17 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure)
     assert placed["task"].value_counts().max() < total / 20
 
 
+@pytest.mark.parametrize("words", [1, joins.BLOOM_WORDS])
+def test_rows_are_sifted_before_the_shuffle_and_none_is_lost(spark, configure, monkeypatch, words):
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    rows = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
+    found = among(rows, rows.where("value % 7 = 0").select("key"), match_nulls=True)
+
+    assert re.search(r"Exchange \(\d+\)\n.*BroadcastHashJoin LeftSemi", plan_of(found))
+    assert_rows(found.select("value"), zip(range(0, 20_000, 7)))
+
+
 @pytest.mark.parametrize(
     "name",
     ["fct_orders", "fct_orders_incremental", "metric_items_star", "query_history_enriched"],

@@ -16,6 +16,7 @@ from tillhouse.incremental.jobs import REFRESH_JOBS
 from tillhouse.incremental.products import merge_delivery
 from tillhouse.incremental.sales import current_orders
 from tillhouse.metrics.answer import answer
+from tillhouse.metrics.catalog import MODELS, grains_of
 from tillhouse.metrics.request import Condition, MetricRequest, RequestError
 from tillhouse.plans.build import BuildFailed, Outcome, build, build_changes
 from tillhouse.plans.live import LiveRelations
@@ -30,6 +31,8 @@ from tillhouse.sources.tables import Sources
 from tillhouse.storage.store import MissingTable, Store
 from tillhouse.streaming.jobs import STREAM_JOBS
 
+_READS_PUBLISHED = "read dimensions and rates from this warehouse instead of deriving them"
+
 _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder of the raw tables"},
     "--warehouse": {"required": True, "help": "folder that holds the targets"},
@@ -78,11 +81,13 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-products", _merge_products, "--data", "--store")
     add("changed-days", _changed_days, "--data", "--store", "--output")
 
-    sub = add("refresh", _refresh, "--data", "--store")
+    sub = add("refresh", _refresh, "--data", "--store", "--target")
+    sub.add_argument("--warehouse", help=_READS_PUBLISHED)
     sub.add_argument("job", choices=REFRESH_JOBS)
     sub.add_argument("--until", type=datetime.fromisoformat, help="skip arrivals from then on")
 
-    sub = add("stream", _stream, "--data", "--store")
+    sub = add("stream", _stream, "--data", "--store", "--target")
+    sub.add_argument("--warehouse", help=_READS_PUBLISHED)
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     sub.add_argument("--files-per-batch", type=int)
@@ -98,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--grains", nargs="+", default=[], metavar="GRAIN")
     sub.add_argument("--where", nargs="+", default=[], type=_equality, metavar="DIMENSION=VALUE")
 
+    add("describe", _describe).add_argument("relation", choices=MODELS, metavar="RELATION")
     add("sql", _sql, "--warehouse", "--target", "--output").add_argument("statement")
     add("query", _query, "--data", "--output").add_argument(
         "name", choices=all_queries(), metavar="NAME"
@@ -107,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _build(args: argparse.Namespace) -> None:
-    """Build, test and publish the three layers."""
+    """Build, test and publish a project; by default the three layers."""
     spark = get_spark()
     warehouse = Warehouse(spark, args.warehouse, args.target)
     seeds = args.seeds and load_seeds(args.seeds, Store(spark, f"{warehouse.folder}/seeds"))
@@ -148,7 +154,8 @@ def _changed_days(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Run an incremental job once."""
     spark = get_spark()
-    tables = LiveRelations(Sources(spark, args.data))
+    published = args.warehouse and Warehouse(spark, args.warehouse, args.target)
+    tables = LiveRelations(Sources(spark, args.data), published=published)
     REFRESH_JOBS[args.job](Store(spark, args.store), tables, args.until)
 
 
@@ -156,7 +163,8 @@ def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job."""
     spark = get_spark()
     sources, store = Sources(spark, args.data), Store(spark, args.store)
-    STREAM_JOBS[args.job].run(sources, store, args.files_per_batch, args.every)
+    published = args.warehouse and Warehouse(spark, args.warehouse, args.target)
+    STREAM_JOBS[args.job].run(sources, store, args.files_per_batch, args.every, published)
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -181,6 +189,19 @@ def _metrics(args: argparse.Namespace) -> None:
     _deliver(answer(request, Warehouse(get_spark(), args.warehouse, args.target)), args.output)
 
 
+def _describe(args: argparse.Namespace) -> None:
+    """Show a relation's inputs, columns and tests, and what a metric request may ask of it."""
+    relation, model = RELATIONS[args.relation], MODELS[args.relation]
+    print(f"{relation.materialization} in {relation.layer}, from {', '.join(relation.inputs)}")
+    for column, kind in relation.columns.items():
+        tests = [check.test for check in relation.checks if check.column == column]
+        print(f"column  {column:36}{kind}", *tests, *grains_of(relation.name, column))
+    for name, metric in model.metrics.items():
+        print(f"metric  {name:36}{metric.kind} of {metric.column}")
+    for name, join in model.joins.items():
+        print(f"related {name:36}by {join.key}")
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement over the published layers."""
     warehouse = Warehouse(get_spark(), args.warehouse, args.target)

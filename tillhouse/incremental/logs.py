@@ -37,8 +37,10 @@ def append_query_log(store: Store, tables: Tables, until: datetime | None = None
         progress = run.progress
         since = resume_point(run, "query_history")
         logged = take_new(run, tables, "query_history", until)
-        if "runs" not in progress or resume_point(run, "query_history") != since:
-            progress.update(runs=progress.get("runs", 0) + 1, late_up_to=progress.get("last_end"))
+        reach = [progress.get("query_history", ""), until is None]
+        if reach > progress.get("reach", []):
+            runs = progress.get("runs", 0) + 1
+            progress.update(reach=reach, runs=runs, late_up_to=progress.get("last_end"))
 
         new = once(logged, *LOG_COLUMNS, day_of("logged_at").alias("logged_on"))
         if since:

@@ -92,8 +92,8 @@ def products_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(table: str, spark: SparkSession, data_dir: str, cuts: Cutoffs) -> list[DataFrame]:
     """The table as it stood after each run of its job."""
-    store, tables = Store.scratch(spark, table), live(spark, data_dir, reused=["dim_products"])
-    states = []
+    tables = live(spark, data_dir, reused=["dim_products", "daily_rates"])
+    store, states = Store.scratch(spark, table), []
     for until in (*cuts, None):
         REFRESH_JOBS[table](store, tables, until)
         states.append(store[table])

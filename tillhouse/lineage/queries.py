@@ -5,37 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lineage import tables
-from tillhouse.monitoring.costs import statement_costs
 from tillhouse.plans.live import live
-from tillhouse.sources.tables import Sources
+
+_EDGES = "table_lineage_edges"
 
 
 def table_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables feed which, with how often and when that was seen."""
-    return tables.lineage_edges(Sources(spark, data_dir)["access_history"])
+    return tables.lineage_edges(live(spark, data_dir)["access_history"])
 
 
 def freshness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each derived table, whether its sources have changed enough to call for a rebuild."""
-    log = Sources(spark, data_dir)["access_history"]
-    return tables.freshness(tables.lineage_graph(log), tables.last_writes(log))
+    logs = live(spark, data_dir)
+    return tables.freshness(logs[_EDGES], logs["access_history"])
 
 
 def rebuild_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stale tables and everything downstream of them."""
-    log = Sources(spark, data_dir)["access_history"]
-    edges = tables.lineage_graph(log)
-    return tables.tables_to_rebuild(edges, tables.freshness(edges, tables.last_writes(log)))
+    logs = live(spark, data_dir, reused=[_EDGES])
+    return tables.to_rebuild(logs[_EDGES], logs["freshness_gate"])
 
 
 def build_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tables in waves, such that each comes after everything that it reads."""
-    return tables.waves(tables.lineage_graph(Sources(spark, data_dir)["access_history"]))
+    return tables.waves(live(spark, data_dir, reused=[_EDGES])[_EDGES])
 
 
 def table_build_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compute cost of each table, with and without everything upstream of it."""
-    logs = live(spark, data_dir)
-    log = logs["access_history"]
-    costs = statement_costs(logs["query_history"], logs["usage_metering"], logs["daily_rates"])
-    return tables.build_costs(tables.lineage_graph(log), log, costs)
+    logs = live(spark, data_dir, reused=[_EDGES])
+    return tables.build_costs(logs[_EDGES], logs["access_history"], logs["cost_per_query"])

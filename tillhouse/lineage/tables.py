@@ -1,4 +1,7 @@
-"""Table lineage as the access log shows it, and the build decisions that follow from it."""
+"""Table lineage as the access log shows it, and the build decisions that follow from it.
+
+The decisions read the ``lineage_edges`` several times, so hand them a stored copy.
+"""
 
 from __future__ import annotations
 
@@ -33,31 +36,21 @@ def lineage_edges(access_history: DataFrame) -> DataFrame:
     )
 
 
-def lineage_graph(access_history: DataFrame) -> DataFrame:
-    """The edges as ``source`` and ``target``, written out so that walks don't reread the log."""
-    edges = lineage_edges(access_history).select("source_table", "target_table")
-    return materialize(edges.toDF("source", "target"))
-
-
-def last_writes(access_history: DataFrame) -> DataFrame:
-    """When each table was last written."""
-    return (
-        access_history.withColumn("table", F.explode(tables_in("modified_objects")))
-        .groupBy("table")
-        .agg(F.max("query_start_time").alias("written_at"))
-    )
-
-
 def freshness(
-    edges: DataFrame, writes: DataFrame, tolerance: timedelta = LAG_TOLERANCE
+    edges: DataFrame, access_history: DataFrame, tolerance: timedelta = LAG_TOLERANCE
 ) -> DataFrame:
-    """Whether each derived table has to be rebuilt, given the ``last_writes``.
+    """Whether each derived table has to be rebuilt.
 
-    It does once a direct source was written more than ``tolerance`` after the table itself.
+    It does once a direct source was last written more than ``tolerance`` after the table itself.
     """
+    writes = (
+        access_history.withColumn("table", F.explode(tables_in("modified_objects")))
+        .groupBy("table")
+        .agg(F.max("query_start_time"))
+    )
     upstream = (
-        lookup(edges, writes.toDF("source", "written_at"), "source")
-        .groupBy(F.col("target").alias("full_table_name"))
+        lookup(edges, writes.toDF("source_table", "written_at"), "source_table")
+        .groupBy(F.col("target_table").alias("full_table_name"))
         .agg(F.max("written_at").alias("upstream_changed_at"))
     )
     lag = F.col("upstream_changed_at") - F.col("built_at")
@@ -70,16 +63,16 @@ def freshness(
     return built.join(upstream, "full_table_name").withColumn("decision", decision)
 
 
-def tables_to_rebuild(edges: DataFrame, decisions: DataFrame) -> DataFrame:
+def to_rebuild(edges: DataFrame, decisions: DataFrame) -> DataFrame:
     """The tables that ``freshness`` found stale and all downstream, each with its nearest cause."""
     stale = decisions.where(F.col("decision") == "rebuild").select("full_table_name").toDF("node")
-    return graph.nearest_origins(edges, stale).toDF("full_table_name", "hops", "caused_by")
+    return graph.nearest_origins(_graph(edges), stale).toDF("full_table_name", "hops", "caused_by")
 
 
 def waves(edges: DataFrame) -> DataFrame:
     """The wave in which each table can be built. Tables on or behind a cycle have none."""
-    sources = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("sources"))
-    return lookup(graph.longest_chains(edges), sources, "node").select(
+    sources = edges.groupBy(F.col("target_table").alias("node")).agg(F.count("*").alias("sources"))
+    return lookup(graph.longest_chains(_graph(edges)), sources, "node").select(
         F.col("node").alias("full_table_name"),
         F.zeroifnull("sources").alias("direct_sources"),
         F.col("hops").alias("wave"),
@@ -103,10 +96,10 @@ def build_costs(edges: DataFrame, access_history: DataFrame, costs: DataFrame) -
         .groupBy("node")
         .agg(F.sum("cost").alias("cost"))
     )
-    costed = lookup(graph.nodes_of(edges), shares, "node")
+    costed = lookup(graph.nodes_of(_graph(edges)), shares, "node")
     own = materialize(costed.select("node", F.zeroifnull("cost").alias("own_cost")))
     inherited = (
-        lookup(graph.reachable_pairs(edges), own.toDF("source", "cost"), "source")
+        lookup(graph.reachable_pairs(_graph(edges)), own.toDF("source", "cost"), "source")
         .groupBy(F.col("target").alias("node"))
         .agg(F.count("*").alias("tables"), F.sum("cost").alias("upstream_cost"))
     )
@@ -118,6 +111,10 @@ def build_costs(edges: DataFrame, access_history: DataFrame, costs: DataFrame) -
     )
 
 
+def _graph(edges: DataFrame) -> DataFrame:
+    return edges.select("source_table", "target_table").toDF("source", "target")
+
+
 def _writing(access_history: DataFrame) -> DataFrame:
     """Most statements write nothing, and are dropped before anything is shuffled."""
     return access_history.where(F.size("modified_objects") > 0)

@@ -138,4 +138,12 @@ MODELS: dict[str, Model] = {relation: Model() for relation in COLUMNS} | {
             "warehouses": Metric(COUNT_DISTINCT, "warehouse_id"),
         }
     ),
+    "hourly_spend": Model(_totals_and_means("usage", "spend", "spend_net_cloud_services")),
+    "cost_per_query": Model(_totals_and_means("compute_credits", "compute_cost")),
+    "query_history_enriched": Model(
+        {"statements": Metric(COUNT, "query_id"), **_totals_and_means("query_cost")}
+    ),
+    "query_object_access": Model(
+        {"accesses": Metric(COUNT, "query_id"), "users": Metric(COUNT_DISTINCT, "user_name")}
+    ),
 }

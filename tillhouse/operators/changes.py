@@ -11,22 +11,15 @@ from pyspark.sql import functions as F
 def fingerprints(rows: DataFrame, by: Sequence[str], content: Sequence[str]) -> DataFrame:
     """Per group, its ``row_count`` and a ``fingerprint`` of its ``content`` columns.
 
-    Each row is hashed as JSON, which keeps null apart from empty text and ties values to their
-    columns. The hashes are added up exactly, so the order of rows and their spread over tasks
-    don't matter, and a repeated row does not cancel out.
+    Each row gets two 64-bit hashes of its values in order. Spark's hash passes over nulls, so it is
+    also told which values are null. The hashes are added up exactly, so the order of rows and their
+    spread over tasks don't matter, and a repeated row does not cancel out.
     """
-    text = F.to_json(F.struct(*[F.col(column).cast("string").alias(column) for column in content]))
-    sums = [
-        F.sum(F.conv(F.substring("_digest", start, 15), 16, 10).cast("decimal(19,0)"))
-        for start in (1, 16)
-    ]
-    return (
-        rows.select(*by, F.md5(text).alias("_digest"))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint"),
-        )
+    values = [part for column in content for part in (F.isnull(column), F.col(column))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(19,0)")) for seed in (1, 2)]
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint"),
     )
 
 

@@ -19,7 +19,7 @@ from tillhouse.plans.manifest import changed_since, definition_hash, manifest_of
 from tillhouse.plans.relations import DAILY, RELATIONS, VIEW, Project, Relation
 from tillhouse.plans.warehouse import PRD, Warehouse
 from tillhouse.quality.checks import summarize
-from tillhouse.sources.schemas import require_columns
+from tillhouse.sources.schemas import RAW_TABLES, require_columns
 from tillhouse.sources.tables import Sources
 from tillhouse.storage.store import MissingTable
 
@@ -89,12 +89,15 @@ def build(
     A relation that fails, or fails a test, keeps those downstream of it from being touched. The
     others are still built, the run is recorded, and ``BuildFailed`` is raised at the end.
 
-    With ``select``, the other relations are read from ``defer_to``, or else derived on the fly.
+    Inputs that are not in the project, or not in ``select``, are read as ``defer_to`` or else the
+    warehouse itself has published them, and derived on the fly if it has not.
+
     Production reuses what it built within ``REUSE_FOR`` from the same definition and inputs, but
     always tests it again. It gets a new manifest only when the whole project has succeeded.
     """
     selected = set(project if select is None else select)
-    if unknown := selected - project.keys():
+    needed = set().union(*[relation.needs for relation in project.values()])
+    if unknown := (selected | needed.difference(RELATIONS, RAW_TABLES)) - project.keys():
         raise MissingTable(f"the project has no relation {', '.join(sorted(unknown))}")
     run = _Run(sources, warehouse, project, selected, defer_to, now or datetime.now(UTC))
     outcomes = run.execute()
@@ -151,13 +154,14 @@ class _Run:
         self._project = project
         self._selected = selected
         self._outcomes: dict[str, Future[Outcome]] = {}
-        unselected = {name: project[name] for name in project.keys() - selected}
-        self._unselected = defer_to or LiveRelations(self, unselected)
+        others = {name: r for name, r in {**RELATIONS, **project}.items() if name not in selected}
+        self._defer_to = defer_to or warehouse
+        self._unselected = LiveRelations(self, others, published=self._defer_to)
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name not in self._project:
+            if name in self._sources:
                 self._sources.verify(name)
                 self._frames[name] = self._sources[name]
             else:
@@ -203,7 +207,7 @@ class _Run:
             self._warehouse.attach(relation)
             return REUSED
         rows = relation.define(*[self[name] for name in relation.inputs])
-        require_columns(relation.name, rows, relation.columns)
+        require_columns(relation.name, rows, relation.columns, exact=bool(relation.columns))
         if relation.sorted_by:
             rows = rows.sortWithinPartitions(*relation.sorted_by)
         record = {"basis": basis, "built_at": self.started_at.isoformat(), "id": uuid.uuid4().hex}
@@ -213,15 +217,16 @@ class _Run:
     def _view_text(self, relation: Relation) -> str | None:
         """The SQL of a view that reads a raw table as it is asked; None if rows must be stored."""
         is_sql_view = relation.materialization == VIEW and isinstance(relation.define, Select)
-        if is_sql_view and relation.inputs[0] not in self._project:
+        if is_sql_view and relation.inputs[0] in self._sources:
             return relation.define.over(self._sources.sql_name(relation.inputs[0]))
         return None
 
     def _version_of(self, name: str) -> str | None:
         """What identifies the present content of an input; None if nothing does."""
-        if name not in self._project:
+        if name in self._sources:
             return self._sources.signature(name)
-        return self._warehouse.record(name)["id"] if name in self._selected else None
+        holder = self._warehouse if name in self._selected else self._defer_to
+        return holder.record(name).get("id")
 
     def _can_reuse(self, relation: Relation, basis: dict) -> bool:
         if self._warehouse.target != PRD or None in basis["inputs"].values():

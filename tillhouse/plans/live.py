@@ -1,4 +1,4 @@
-"""The project's relations as lazy DataFrames, straight from the raw tables."""
+"""The relations as lazy DataFrames, straight from the raw tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import Tables
 from tillhouse.plans.relations import RELATIONS, Project
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.tables import Sources
 from tillhouse.storage.scratch import materialize
 
@@ -16,13 +17,20 @@ class LiveRelations:
     """Gives any relation or raw table by name without publishing anything.
 
     A report over these becomes one plan, so Spark reads only the columns and tables that it needs.
-    The relations in ``reused`` are computed only once, for jobs that read them again and again.
-    Where many reports share the facts, hand them a built ``Warehouse`` instead.
+    Relations that a ``published`` warehouse holds are read from there instead. Those in ``reused``
+    are computed only once, for jobs that read them again and again.
     """
 
-    def __init__(self, sources: Tables, project: Project = RELATIONS, reused: Collection[str] = ()):
+    def __init__(
+        self,
+        sources: Tables,
+        project: Project = RELATIONS,
+        published: Warehouse | None = None,
+        reused: Collection[str] = (),
+    ):
         self._sources = sources
         self._project = project
+        self._published = published
         self._reused = reused
         self._frames: dict[str, DataFrame] = {}
 
@@ -34,6 +42,8 @@ class LiveRelations:
     def _derive(self, name: str) -> DataFrame:
         if name not in self._project:
             return self._sources[name]
+        if self._published and name in self._published:
+            return self._published[name]
         relation = self._project[name]
         rows = relation.define(*[self[upstream] for upstream in relation.inputs])
         return materialize(rows) if name in self._reused else rows

@@ -10,7 +10,7 @@ from tillhouse.marts.supplies import product_costs_of
 from tillhouse.plans.build import build, build_changes
 from tillhouse.plans.drills import recovery_drill
 from tillhouse.plans.relations import DAILY, SALES
-from tillhouse.plans.reports import cost_comparison, relation_report
+from tillhouse.plans.summaries import cost_comparison, relation_report
 from tillhouse.plans.warehouse import DEV, PRD, Warehouse
 from tillhouse.sources.tables import Sources
 

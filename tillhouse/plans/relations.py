@@ -7,13 +7,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.analytics import baskets, sales
+from tillhouse.analytics.supplies import consumption, cost_at_order_time
+from tillhouse.learning.segments import segment_customers
+from tillhouse.lineage import tables as lineage
 from tillhouse.marts import dimensions, facts, staging, supplies
 from tillhouse.monitoring import access, costs, spend, statements, warehouses
 from tillhouse.plans.columns import COLUMNS
+from tillhouse.quality import audits, loads
 from tillhouse.quality.checks import Check, NotNull, Relationships, Unique
 from tillhouse.sources.schemas import Columns
 
-BRONZE, SILVER, GOLD, PLATFORM = "BRONZE", "SILVER", "GOLD", "PLATFORM"
+BRONZE, SILVER, GOLD = "BRONZE", "SILVER", "GOLD"
+PLATFORM, REPORTING = "PLATFORM", "REPORTING"
 VIEW, TABLE = "view", "table"
 
 Definition = Callable[..., DataFrame]
@@ -23,7 +29,8 @@ Definition = Callable[..., DataFrame]
 class Relation:
     """A published view or table: ``define`` applied to its ``inputs``, raw tables or relations.
 
-    Each file of a table is ``sorted_by`` some columns, so that filters on those skip most of it.
+    If it declares ``columns``, nothing else is published under its name. Each file of a table is
+    ``sorted_by`` some columns, so that filters on those skip most of it.
     """
 
     name: str
@@ -63,6 +70,10 @@ def _cost_table(name: str, define: Definition, *inputs: str) -> Relation:
     return Relation(name, PLATFORM, TABLE, define, inputs, COLUMNS[name])
 
 
+def _report(name: str, define: Definition, *inputs: str) -> Relation:
+    return Relation(name, REPORTING, TABLE, define, inputs, columns={})
+
+
 def _project(*relations: Relation) -> Project:
     return {relation.name: relation for relation in relations}
 
@@ -115,7 +126,49 @@ COSTS = _project(
     _view("query_object_access", PLATFORM, access.object_access, "access_history"),
 )
 
-# The daily build publishes the three layers. The detailed costs can run on their own schedule.
+REPORTS = _project(
+    _report("top_products_by_store", sales.top_products, "fct_order_items"),
+    _report("store_sales_trend", sales.sales_trend, "fct_orders"),
+    _report("customer_cohorts", sales.cohorts, "fct_orders"),
+    _report("customer_segments", segment_customers, "fct_order_items"),
+    _report("customer_sketches", sales.customer_sketches, "stg_orders"),
+    _report("approx_distinct_customers", sales.customer_reach, "customer_sketches"),
+    _report("basket_mix", baskets.basket_mix, "fct_order_items"),
+    _report("product_pairs", baskets.product_pairs, "fct_order_items"),
+    _report("latest_supply_versions", supplies.latest_versions, "raw_supplies"),
+    _report("supply_cost_history", supplies.cost_history, "raw_supplies"),
+    _report("supply_consumption", consumption, "fct_order_items", "latest_supply_versions"),
+    _report(
+        "item_cost_at_order_time", cost_at_order_time, "fct_order_items", "supply_cost_history"
+    ),
+    _report("dq_order_totals", audits.unbalanced_orders, "stg_orders"),
+    _report("dq_order_corrections", loads.order_corrections, "raw_orders"),
+    _report("dq_revenue_reconciliation", audits.unreconciled_orders, "fct_orders", "stg_orders"),
+    _report(
+        "dq_dropped_rows", audits.dropped_rows, "stg_order_items", "stg_orders", "stg_products"
+    ),
+    _report("spend_spikes", spend.spend_spikes, "monitoring_daily_spend"),
+    _report("node_cost_by_month", costs.node_costs, "query_history", *_PRICED_USAGE),
+    _report("query_pattern_costs", costs.pattern_costs, "query_history", *_PRICED_USAGE),
+    _report("build_run_summary", statements.build_runs, "query_history"),
+    _report("warehouses_current", warehouses.current_states, "monitoring_warehouse_history"),
+    _report("warehouse_idle_credits", warehouses.idle_credits, "query_history", "usage_metering"),
+    _report("warehouse_peak_concurrency", warehouses.peak_concurrency, "query_history"),
+    _report("table_usage", access.table_usage, "access_history"),
+    _report("table_lineage_edges", lineage.lineage_edges, "access_history"),
+    _report("freshness_gate", lineage.freshness, "table_lineage_edges", "access_history"),
+    _report("rebuild_selection", lineage.to_rebuild, "table_lineage_edges", "freshness_gate"),
+    _report("build_waves", lineage.waves, "table_lineage_edges"),
+    _report(
+        "table_build_cost",
+        lineage.build_costs,
+        "table_lineage_edges",
+        "access_history",
+        "cost_per_query",
+    ),
+)
+
+# The daily build publishes the three layers. Costs and reports can run on schedules of their own.
 DAILY: Project = {**SALES, **MONITORING}
-RELATIONS: Project = {**DAILY, **COSTS}
-PROJECTS = {"daily": DAILY, "sales": SALES, "costs": COSTS, "all": RELATIONS}
+RELATIONS: Project = {**DAILY, **COSTS, **REPORTS}
+PROJECTS = {"daily": DAILY, "sales": SALES, "costs": COSTS, "reports": REPORTS, "all": RELATIONS}

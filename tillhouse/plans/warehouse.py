@@ -89,19 +89,21 @@ class Warehouse:
             place = _quoted(f"{self.folder}/schemas/{schema}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {place}")
             if relation.materialization == TABLE:
-                self._point_table(name, relation, published.folders("rows")[0])
+                self._point_table(name, published)
             else:
                 self._replace_view(name, published)
 
-    def _point_table(self, name: str, relation: Relation, folder: str) -> None:
+    def _point_table(self, name: str, published: Snapshot) -> None:
         kind = self._kind_of(name)
-        if kind == "EXTERNAL" and self.spark.table(name).dtypes == list(relation.columns.items()):
+        columns, folder = published.columns("rows"), published.folders("rows")[0]
+        if kind == "EXTERNAL" and self.spark.table(name).dtypes == list(columns.items()):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
             return
         if kind:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-        columns = ddl(relation.columns)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(folder)}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {_quoted(folder)}"
+        )
 
     def _replace_view(self, name: str, published: Snapshot) -> None:
         if self._kind_of(name) == "EXTERNAL":

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among
 from tillhouse.session import run_together
-from tillhouse.sources.schemas import ddl, require_columns
+from tillhouse.sources.schemas import Columns, ddl, require_columns
 from tillhouse.storage.files import Journal, Location
 from tillhouse.storage.scratch import new_folder
 
@@ -67,13 +67,10 @@ class Snapshot:
     def matching(self, name: str, values: DataFrame, match_nulls: bool = False) -> DataFrame:
         """The rows that agree with a row of ``values`` in all its columns.
 
-        They are picked before anything else is done, so for few values the table is only scanned.
+        They are picked before anything else is done, so the rest of the table is only scanned.
         """
-
-        def pick(rows: DataFrame) -> DataFrame:
-            return lookup(rows, values, values.columns, "left_semi", match_nulls)
-
-        return self._in_force(name, self._tables[name]["segments"], pick)
+        segments = self._tables[name]["segments"]
+        return self._in_force(name, segments, lambda rows: among(rows, values, match_nulls))
 
     def counterparts(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows, if any, that share a ``key`` with some new ``rows`` for the table."""
@@ -81,6 +78,9 @@ class Snapshot:
             return rows.limit(0)
         return self.matching(name, rows.select(*key).distinct(), match_nulls=True)
 
+    def columns(self, name: str) -> Columns:
+        return self._tables[name]["columns"]
+
     def folders(self, name: str) -> list[str]:
         """The folders of the table's rows, oldest first. A table that is only replaced has one."""
         return [f"{self._root}/{segment['added']}" for segment in self._tables[name]["segments"]]
@@ -110,7 +110,7 @@ class Snapshot:
         return rows.join(removals, [*same_key, is_later], "left_anti").select(*table["columns"])
 
     def _read(self, name: str, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self._tables[name]["columns"]))
+        reader = self.spark.read.schema(ddl(self.columns(name)))
         return reader.parquet(*[f"{self._root}/{folder}" for folder in folders])
 
 

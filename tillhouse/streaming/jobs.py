@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.live import LiveRelations
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.tables import Sources
 from tillhouse.storage.store import Draft, Store
 from tillhouse.streaming import orders, sink, statements
@@ -31,12 +32,19 @@ class StreamJob:
         store: Store,
         files_per_batch: int | None = None,
         every: str | None = None,
+        published: Warehouse | None = None,
     ) -> None:
-        """Catch up with the files that have arrived; with ``every``, go on at that interval."""
+        """Catch up with the files that have arrived; with ``every``, go on at that interval.
+
+        Dimensions are read from the ``published`` warehouse, or else derived for each batch.
+        """
         stream = self.combine(*[sources.stream(name, files_per_batch) for name in self.reads])
 
         def apply(run: Draft, batch: DataFrame) -> None:
-            self.apply(run, batch, *([LiveRelations(sources)] if self.looks_up else []))
+            if self.looks_up:
+                self.apply(run, batch, LiveRelations(sources, published=published))
+            else:
+                self.apply(run, batch)
 
         if every:
             sink.start(stream, store, apply, every).awaitTermination()

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.frames import small_table
 from tillhouse.storage.store import Draft, Store
 
 ApplyBatch = Callable[[Draft, DataFrame], None]
@@ -49,5 +50,5 @@ def catch_up(stream: DataFrame, store: Store, apply: ApplyBatch) -> None:
     start(stream, store, apply).awaitTermination()
     if not store.current().progress:
         with store.run() as run:
-            apply(run, store.spark.createDataFrame([], stream.schema))
+            apply(run, small_table(store.spark, [], stream.schema.toDDL()))
             run.progress["batch_id"] = -1
