@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shlex
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,6 +13,8 @@ from tests.support.compare import assert_rows
 from tests.support.rows import add_file, write_tables
 from tillhouse import cli
 from tillhouse.directory import all_queries
+from tillhouse.marts.supplies import product_costs_of
+from tillhouse.plans.relations import SALES
 
 
 @pytest.fixture
@@ -49,7 +52,19 @@ def test_a_build_with_seeds_answers_metric_requests_and_sql(spark, run, data, tm
     assert_rows(answer, [("MONTH", date(2024, 5, 1), "Old Quay", 10)])
 
     assert "Old Quay" in run(f"sql 'SELECT * FROM silver.dim_locations' {target}")
-    assert "built" not in run(f"check-changes --data {data} --warehouse {tmp_path}/warehouse")
+
+
+def test_a_check_of_changes_says_which_columns_they_reach(run, data, tmp_path, monkeypatch):
+    places = f"--data {data} --warehouse {tmp_path}/warehouse --project sales"
+    run(f"build {places} --target prd")
+    assert "built" not in run(f"check-changes {places}")
+
+    costs = replace(SALES["int_product_supply_costs"], define=product_costs_of("supply_id = 'cup'"))
+    monkeypatch.setitem(SALES, costs.name, costs)
+    printed = run(f"check-changes {places}")
+    assert "stg_orders deferred" in printed
+    reached = "profit_margin_percent, profit_per_unit, supply_cost"
+    assert f"dim_products differs from production in: {reached} fct_order_items" in printed
 
 
 def test_failures_are_explained_and_give_status_1(run, data, tmp_path):
@@ -57,6 +72,8 @@ def test_failures_are_explained_and_give_status_1(run, data, tmp_path):
     target = f"--warehouse {tmp_path}/warehouse"
     printed = run(f"build --data {data} {target} --select dim_customers", status=1)
     assert "dim_customers built 1 of 2 tests passed" in printed and "fct_orders skipped" in printed
+    printed = run(f"build --data {tmp_path}/nowhere {target} --select stg_supplies", status=1)
+    assert "nowhere/raw_supplies.parquet does not exist" in printed
     assert "not a declared metric" in run(f"metrics fct_orders takings {target}", status=1)
     assert "has not been built" in run(f"metrics fct_orders total_tax {target}", status=1)
 

@@ -93,6 +93,15 @@ def test_seeds_stand_in_for_raw_tables(spark, store, tmp_path, empty_dir):
     assert_rows(supplies, [("S-1", "mint", 7, True, "T-1")])
 
 
+def test_a_seed_is_loaded_again_only_when_it_has_changed(spark, store, tmp_path):
+    seed = tmp_path / "raw_customers.csv"
+    seed.write_text("id,name\nc1,Ann\n")
+    assert load_seeds(str(tmp_path), store) == load_seeds(str(tmp_path), store)
+    seed.write_text("id,name\nc1,Anna\n")
+    loaded = load_seeds(str(tmp_path), store)
+    assert_rows(spark.read.parquet(loaded["raw_customers"]), [("c1", "Anna")])
+
+
 def test_a_seed_with_a_wrong_header_or_value_is_refused(spark, store, tmp_path):
     seed = tmp_path / "raw_products.csv"
     seed.write_text("sku,name,type,price,description\nT-1,tea,beverage,four,\n")

@@ -54,7 +54,7 @@ def test_an_upsert_reports_only_the_rows_that_it_replaced(spark, store):
 
 
 def test_random_changes_read_back_right_through_folding(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_SEGMENTS", 3)
+    monkeypatch.setattr(stores, "FOLD_ABOVE", 3)
     random, keys = Random(1), [None, "", *"abcdef"]
     expected = [(key, -1) for key in keys] + [(f"bulk {n}", n) for n in range(500)]
     with store.run() as run:
@@ -94,6 +94,13 @@ def test_a_table_keeps_its_columns_and_its_key(spark, store):
             run.upsert("table", rows, ["value"])
 
 
+def test_a_store_refuses_a_second_job(store):
+    with store.run("orders"):
+        pass
+    with pytest.raises(ValueError, match="is the store of orders"), store.run("fct_orders"):
+        pass
+
+
 def test_a_newly_opened_journal_finds_its_last_entry(spark, tmp_path):
     for number in range(20):
         journal = Journal(spark, str(tmp_path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from random import Random
 
@@ -74,6 +76,30 @@ def test_shuffled_batches_with_crashes_lose_and_double_nothing(
     assert_matches_sql(result, data_dir, expected_sql(ENDS_ON[name]))
 
 
+def test_a_job_with_an_interval_picks_up_files_until_it_is_stopped(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "raw", raw_orders=[order()])
+
+    def wait_for(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while store.current().progress.get("batch_id") != batch_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        job = STREAM_JOBS["daily_sales"]
+        running = pool.submit(job.run, Sources(spark, data_dir), store, every="200 milliseconds")
+        try:
+            wait_for(0)
+            raw(spark, "raw_orders", order(id="o2")).write.parquet(
+                f"{data_dir}/raw_orders.parquet", mode="append"
+            )
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(store["daily_sales"].select("orders", "total_sales"), [(2, 24)])
+
+
 def test_a_correction_moves_an_order_and_an_older_state_cannot_undo_it(spark, store):
     moved = order(store_id="pier", subtotal=500, loaded_at=at("2024-06-01"))
     for state in (order(), moved, order()):

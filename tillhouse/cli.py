@@ -18,7 +18,8 @@ from tillhouse.incremental.sales import current_orders
 from tillhouse.metrics.answer import answer
 from tillhouse.metrics.catalog import MODELS, grains_of
 from tillhouse.metrics.request import Condition, MetricRequest, RequestError
-from tillhouse.plans.build import BuildFailed, Outcome, build, build_changes
+from tillhouse.operators.changes import changed_columns
+from tillhouse.plans.build import BUILT, BuildFailed, Outcome, build, build_changes
 from tillhouse.plans.live import LiveRelations
 from tillhouse.plans.manifest import with_dependents
 from tillhouse.plans.relations import PROJECTS, RELATIONS
@@ -39,6 +40,7 @@ _SHARED_OPTIONS = {
     "--store": {"required": True, "help": "folder for this job's tables and progress"},
     "--target": {"choices": (DEV, PRD), "default": DEV},
     "--project": {"choices": PROJECTS, "default": "daily", "help": "which relations to build"},
+    "--seeds": {"help": "folder of raw_<dataset>.csv files that stand in for those raw tables"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -67,8 +69,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **_SHARED_OPTIONS[option])
         return sub
 
-    sub = add("build", _build, "--data", "--warehouse", "--target", "--project")
-    sub.add_argument("--seeds", help="folder of raw_<dataset>.csv files to load first")
+    sub = add("build", _build, "--data", "--warehouse", "--target", "--project", "--seeds")
     sub.add_argument(
         "--select",
         nargs="+",
@@ -76,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="RELATION",
         help="build only these relations and their dependents",
     )
-    add("check-changes", _check_changes, "--data", "--warehouse", "--project")
+    add("check-changes", _check_changes, "--data", "--warehouse", "--project", "--seeds")
     add("load-csv", _load_csv, "--data", "--store")
     add("merge-products", _merge_products, "--data", "--store")
     add("changed-days", _changed_days, "--data", "--store", "--output")
@@ -114,19 +115,23 @@ def _parser() -> argparse.ArgumentParser:
 
 def _build(args: argparse.Namespace) -> None:
     """Build, test and publish a project; by default the three layers."""
-    spark = get_spark()
-    warehouse = Warehouse(spark, args.warehouse, args.target)
-    seeds = args.seeds and load_seeds(args.seeds, Store(spark, f"{warehouse.folder}/seeds"))
+    warehouse = Warehouse(get_spark(), args.warehouse, args.target)
     project = PROJECTS[args.project]
     select = args.select and with_dependents(args.select, project)
-    _print_outcomes(build(Sources(spark, args.data, seeds), warehouse, project, select))
+    _print_outcomes(build(_seeded_sources(args, warehouse), warehouse, project, select))
 
 
 def _check_changes(args: argparse.Namespace) -> None:
-    """Build in dev what differs from production, reading the rest from production."""
+    """Build in dev what differs from production, and show which columns that changes."""
     spark = get_spark()
-    targets = [Warehouse(spark, args.warehouse, target) for target in (DEV, PRD)]
-    _print_outcomes(build_changes(Sources(spark, args.data), *targets, PROJECTS[args.project]))
+    development, production = (Warehouse(spark, args.warehouse, target) for target in (DEV, PRD))
+    sources, project = _seeded_sources(args, development), PROJECTS[args.project]
+    outcomes = build_changes(sources, development, production, project)
+    _print_outcomes(outcomes)
+    for name, outcome in outcomes.items():
+        if outcome.action == BUILT and name in production:
+            changed = changed_columns(production[name], development[name])
+            print(f"{name} differs from production in: {', '.join(changed) or 'nothing'}")
 
 
 def _load_csv(args: argparse.Namespace) -> None:
@@ -156,7 +161,9 @@ def _refresh(args: argparse.Namespace) -> None:
     spark = get_spark()
     published = args.warehouse and Warehouse(spark, args.warehouse, args.target)
     tables = LiveRelations(Sources(spark, args.data), published=published)
-    REFRESH_JOBS[args.job](Store(spark, args.store), tables, args.until)
+    store = Store(spark, args.store)
+    REFRESH_JOBS[args.job](store, tables, args.until)
+    _print_progress(store)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -165,6 +172,7 @@ def _stream(args: argparse.Namespace) -> None:
     sources, store = Sources(spark, args.data), Store(spark, args.store)
     published = args.warehouse and Warehouse(spark, args.warehouse, args.target)
     STREAM_JOBS[args.job].run(sources, store, args.files_per_batch, args.every, published)
+    _print_progress(store)
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -206,7 +214,8 @@ def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement over the published layers."""
     warehouse = Warehouse(get_spark(), args.warehouse, args.target)
     for name, relation in RELATIONS.items():
-        if name in warehouse:
+        is_listed = warehouse.spark.catalog.tableExists(warehouse.catalog_name(relation))
+        if name in warehouse and not is_listed:
             warehouse.attach(relation)
     _deliver(warehouse.spark.sql(args.statement), args.output)
 
@@ -222,6 +231,12 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _seeded_sources(args: argparse.Namespace, warehouse: Warehouse) -> Sources:
+    spark = warehouse.spark
+    seeds = args.seeds and load_seeds(args.seeds, Store(spark, f"{warehouse.folder}/seeds"))
+    return Sources(spark, args.data, seeds)
+
+
 def _equality(written: str) -> tuple[str, Condition]:
     dimension, equals, value = written.partition("=")
     if not equals:
@@ -233,11 +248,16 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=False)
+        rows.orderBy(*rows.columns).show(truncate=False)
+
+
+def _print_progress(store: Store) -> None:
+    for name, reached in store.current().progress.items():
+        print(f"{name:34}{reached}")
 
 
 def _print_outcomes(outcomes: dict[str, Outcome]) -> None:
     for name, outcome in outcomes.items():
         passed = outcome.tests_run - outcome.tests_failed
         tests = f"{passed} of {outcome.tests_run} tests passed" if outcome.tests_run else ""
-        print(f"{name:34}{outcome.action:10}{tests}".rstrip())
+        print(f"{outcome.seconds:8.1f}s  {name:34}{outcome.action:10}{tests}".rstrip())

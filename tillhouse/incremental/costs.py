@@ -23,7 +23,7 @@ def refresh_statement_costs(store: Store, tables: Tables, until: datetime | None
     restated rate changes what there is to share. Only those hours are shared out again, from the
     slices kept in ``shares``, and only the statements that ran in them are added up again.
     """
-    with store.run() as run:
+    with store.run("cost_per_query") as run:
         slices = materialize(costs.worked_slices(take_new(run, tables, "query_history", until)))
         rebilled = _rebill(run, tables, until)
         hours = stack([slices, rebilled]).select(*WAREHOUSE_HOUR).dropna().distinct()

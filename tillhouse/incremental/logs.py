@@ -33,7 +33,7 @@ def append_query_log(store: Store, tables: Tables, until: datetime | None = None
     A statement ``is_late`` if an earlier run already stored one that ended no sooner. A run that
     gets no further in the log than the one before counts as a repeat of it.
     """
-    with store.run() as run:
+    with store.run("query_log") as run:
         progress = run.progress
         since = resume_point(run, "query_history")
         logged = take_new(run, tables, "query_history", until)
@@ -64,7 +64,7 @@ def refresh_warehouse_history(store: Store, tables: Tables, until: datetime | No
     """
     hour = ["warehouse_id", "hour_start"]
     start = {"hour_start": first_moment("start_time", "HOUR"), "started_on": day_of("start_time")}
-    with store.run() as run:
+    with store.run("warehouse_history") as run:
         logged = take_new(run, tables, "query_history", until)
         observed = run.append("observations", observations(logged).withColumns(start))
         hours = observed.select(*hour).distinct()

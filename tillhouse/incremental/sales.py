@@ -69,7 +69,7 @@ def current_items(raw_items: DataFrame) -> DataFrame:
 
 def upsert_orders(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Merge new loads into ``orders``, and set their rows without an id aside in ``without_id``."""
-    with store.run() as run:
+    with store.run("orders") as run:
         loaded = take_new(run, tables, "raw_orders", until)
         run.upsert("orders", current_orders(loaded), ["order_id"])
         nameless = loaded.where(F.col("id").isNull())
@@ -81,8 +81,8 @@ def refresh_item_fact(store: Store, tables: Tables, until: datetime | None = Non
 
     An item whose order is still missing waits in ``items`` and is priced when the order comes.
     """
-    before = store.current()
-    with store.run() as run:
+    with store.run("fct_order_items") as run:
+        before = store.current()
         new_orders, new_items = _merge_loads(run, tables, until)
         orders, items, outdated = new_orders.added, new_items.added, new_items.removed
         if "items" in before:
@@ -96,7 +96,7 @@ def refresh_item_fact(store: Store, tables: Tables, until: datetime | None = Non
 
 def refresh_order_fact(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Recompute ``fct_orders`` for the orders that were loaded, gained an item or lost one."""
-    with store.run() as run:
+    with store.run("fct_orders") as run:
         new_orders, new_items = _merge_loads(run, tables, until)
         orders, items, outdated = new_orders.added, new_items.added, new_orders.removed
         if "fct_orders" in run:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,14 +65,19 @@ def per_statement(shares: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def statement_costs(
-    query_history: DataFrame, metering: DataFrame, rates: DataFrame, keep: Sequence[str] = ()
+    query_history: DataFrame,
+    metering: DataFrame,
+    rates: DataFrame,
+    keep: Sequence[str] = (),
+    annotate: Callable[[DataFrame], DataFrame] = lambda log: log,
 ) -> DataFrame:
     """Each statement's ``compute_credits`` and ``compute_cost``, with the log columns in ``keep``.
 
     A warehouse's credits for an hour are shared among its statements by the time that each ran in
-    that hour, and priced at the ``daily_rates``.
+    that hour, and priced at the ``daily_rates``. The log is read twice, so costly columns to keep
+    should be added by ``annotate``, which is applied only once.
     """
-    slices, billed = worked_slices(query_history, keep), billed_hours(metering, rates)
+    slices, billed = worked_slices(annotate(query_history), keep), billed_hours(metering, rates)
     return per_statement(with_shares(slices, billed, worked_slices(query_history)), keep)
 
 
@@ -83,7 +88,7 @@ def enriched_log(
     labels = ["user_name", "warehouse_name", "is_tool_query", "project_name", "node_name"]
     keep = [*labels, "credits_used_cloud_services"]
     rated = (
-        statement_costs(_with_node(query_history), metering, rates, keep)
+        statement_costs(query_history, metering, rates, keep, _with_node)
         .withColumn("date", day_of("start_time"))
         .transform(lookup, _rates_of(CLOUD_SERVICES, rates), "date")
     )
@@ -104,7 +109,7 @@ def node_costs(query_history: DataFrame, metering: DataFrame, rates: DataFrame)
     """Per month, what each node cost to build, and its share of its project's cost."""
     keep = ["is_tool_query", "project_name", "node_name", "total_elapsed_time"]
     nodes = materialize(
-        statement_costs(_with_node(query_history), metering, rates, keep)
+        statement_costs(query_history, metering, rates, keep, _with_node)
         .where("is_tool_query")
         .groupBy(month_of("start_time").alias("month"), "project_name", "node_name")
         .agg(*_workload())
@@ -121,9 +126,9 @@ def pattern_costs(query_history: DataFrame, metering: DataFrame, rates: DataFram
     Cheap statements that run all day often cost more than any single slow one. Only the hash of a
     text is shuffled; ``example_query_id`` leads back to one of the texts in the log.
     """
-    signed = query_history.withColumn("signature", F.md5(statement_pattern(F.col("query_text"))))
+    keep = ["signature", "total_elapsed_time"]
     return (
-        statement_costs(signed, metering, rates, ["signature", "total_elapsed_time"])
+        statement_costs(query_history, metering, rates, keep, _with_signature)
         .groupBy("signature")
         .agg(
             *_workload(),
@@ -146,5 +151,9 @@ def _with_node(query_history: DataFrame) -> DataFrame:
     return tagged.select(*query_history.columns, "tag.*", F.isnotnull("tag").alias("is_tool_query"))
 
 
+def _with_signature(query_history: DataFrame) -> DataFrame:
+    return query_history.withColumn("signature", F.md5(statement_pattern(F.col("query_text"))))
+
+
 def _rates_of(service: str, rates: DataFrame) -> DataFrame:
     return rates.where(F.col("service") == service).select("date", "usage_rate")

@@ -23,6 +23,21 @@ def fingerprints(rows: DataFrame, by: Sequence[str], content: Sequence[str]) ->
     )
 
 
+def changed_columns(old: DataFrame, new: DataFrame) -> list[str]:
+    """The columns that only one of two tables has, or that don't hold the same values in both.
+
+    Each table is scanned once and needs no key. Doubles are compared in single precision, because
+    their last digits depend on the order in which they were added up.
+    """
+
+    def digests(rows: DataFrame) -> dict:
+        values = {c: F.col(c).cast("float" if t == "double" else t) for c, t in rows.dtypes}
+        sums = [F.sum(F.xxhash64(v).cast("decimal(19,0)")).alias(c) for c, v in values.items()]
+        return rows.agg(*sums).first().asDict()
+
+    return sorted({column for column, _ in digests(old).items() ^ digests(new).items()})
+
+
 def differing_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:
     """The names of those ``fields`` in which two structs differ; null equals only null."""
     return F.array_compact(F.array(*[F.when(~old[f].eqNullSafe(new[f]), f) for f in fields]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -47,6 +48,7 @@ class Outcome:
 
     action: str
     tests: list[CheckResult] = field(default_factory=list)
+    seconds: float = 0.0
     error: str | None = None
 
     @property
@@ -191,12 +193,13 @@ class _Run:
         untested = [CheckResult(c.column, c.test, SKIPPED, None) for c in relation.checks]
         if not all(self._outcomes[other].result().is_sound for other in self._waits_for(name)):
             return Outcome(SKIPPED, untested)
+        started = time.monotonic()
         try:
-            return Outcome(self._publish(relation), self._test(relation))
+            action, tests = self._publish(relation), self._test(relation)
         except Exception as error:
             log.exception("%s could not be built", name)
-            summary = str(error).strip().partition("\n")[0]
-            return Outcome(FAILED, untested, f"{type(error).__name__}: {summary}")
+            return Outcome(FAILED, untested, time.monotonic() - started, _in_brief(error))
+        return Outcome(action, tests, time.monotonic() - started)
 
     def _publish(self, relation: Relation) -> str:
         basis = {
@@ -242,3 +245,10 @@ class _Run:
             return []
         results = summarize(relation.name, relation.checks, self).collect()
         return [CheckResult(r.column_name, r.test, r.status, r.failures) for r in results]
+
+
+def _in_brief(error: Exception) -> str:
+    """The first line of an error. For one from the JVM that is the first line of its cause."""
+    cause = getattr(error, "java_exception", None)
+    text = cause.toString() if cause else f"{type(error).__name__}: {str(error).strip()}"
+    return text.partition("\n")[0]

@@ -1,4 +1,4 @@
-"""Seeds: raw tables kept by hand as CSV files, and loaded afresh for every build."""
+"""Seeds: raw tables kept by hand as CSV files, and loaded at the start of a build."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import from_micros
-from tillhouse.session import run_together
 from tillhouse.sources.delivery import DATASETS
 from tillhouse.sources.schemas import RAW_TABLES, SchemaError, ddl
 from tillhouse.storage.files import Location
@@ -32,16 +31,17 @@ def read_seed(spark: SparkSession, path: str, dataset: str) -> DataFrame:
 
 
 def load_seeds(folder: str, store: Store) -> dict[str, str]:
-    """Load each ``raw_<dataset>.csv`` of the folder; return the Parquet paths for ``Sources``."""
-    spark = store.spark
-    paths = {dataset: f"{folder}/raw_{dataset}.csv" for dataset in DATASETS}
-    seeds = {
-        f"raw_{dataset}": read_seed(spark, path, dataset)
-        for dataset, path in paths.items()
-        if Location(spark, path).exists()
-    }
+    """Load each ``raw_<dataset>.csv`` of the folder; return the Parquet paths for ``Sources``.
+
+    A file that has not changed keeps its path, so that a retry can reuse what was built from it.
+    """
+    files = {name: Location(store.spark, f"{folder}/raw_{name}.csv") for name in DATASETS}
+    seeds = {dataset: file for dataset, file in files.items() if file.exists()}
     if not seeds:
         raise FileNotFoundError(f"{folder} holds no file named raw_<dataset>.csv")
-    with store.run() as run:
-        run_together(spark, lambda name: run.replace(name, seeds[name]), seeds)
-    return {name: run.folders(name)[0] for name in seeds}
+    with store.run("seeds") as run:
+        for dataset, file in seeds.items():
+            if run.progress.get(dataset) != file.signature():
+                run.progress[dataset] = file.signature()
+                run.replace(dataset, read_seed(store.spark, file.uri(), dataset))
+    return {f"raw_{dataset}": run.folders(dataset)[0] for dataset in seeds}

@@ -10,6 +10,9 @@ from tillhouse.session import split_hot_join_keys
 from tillhouse.sources.schemas import RAW_TABLES, ddl, require_columns
 from tillhouse.storage.files import Location
 
+# A backlog is worked off in batches of at most this size, so that a crash loses little work.
+MAX_BATCH_BYTES = 200 * 1024**3
+
 
 class Sources:
     """The raw tables in one folder, each a Parquet file or folder named ``<table>.parquet``.
@@ -40,8 +43,8 @@ class Sources:
             path = f"{parent}/{{{file_name}}}"
         reader = self.spark.readStream.schema(ddl(RAW_TABLES[name]))
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
     def verify(self, name: str) -> None:
         """Raise ``SchemaError`` if the files lack a declared column, which would read as null."""

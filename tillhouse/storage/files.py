@@ -35,6 +35,8 @@ class Location:
 
     def signature(self) -> str:
         """A text that changes when files are added, removed or rewritten. Reads no data."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.uri()} does not exist")
         summary = self._files.getContentSummary(self._path)
         modified = self._files.getFileStatus(self._path).getModificationTime()
         return f"{self.uri()}:{summary.getFileCount()}:{summary.getLength()}:{modified}"

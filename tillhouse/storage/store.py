@@ -26,7 +26,8 @@ from tillhouse.sources.schemas import Columns, ddl, require_columns
 from tillhouse.storage.files import Journal, Location
 from tillhouse.storage.scratch import new_folder
 
-MAX_SEGMENTS = 8
+# The number of segments that a table may have before any are folded together.
+FOLD_ABOVE = 8
 
 
 class MissingTable(LookupError):
@@ -186,12 +187,15 @@ class Draft(Snapshot):
         table["key"] = list(key)
 
     def _add(self, name: str, **segment: str) -> DataFrame:
-        """Enter a segment. Folding spares the old ones that outweigh all that follows them."""
+        """Enter a segment. Folding spares the old ones that outweigh all that follows them.
+
+        So both the number of segments and the times that a row is rewritten grow logarithmically.
+        """
         self._tables[name]["segments"].append(segment)
-        if len(self.folders(name)) > MAX_SEGMENTS:
+        if len(self.folders(name)) > FOLD_ABOVE:
             sizes = [Location(self.spark, folder).size() for folder in self.folders(name)]
             first = 0
-            while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            while first < len(sizes) and sizes[first] > sum(sizes[first + 1 :]):
                 first += 1
             self.compact(name, first)
         return self._read(name, segment["added"])
@@ -222,12 +226,15 @@ class Store:
         return Snapshot(self.spark, self.root, self._journal.latest())
 
     @contextmanager
-    def run(self, from_scratch: bool = False) -> Iterator[Draft]:
+    def run(self, job: str | None = None, from_scratch: bool = False) -> Iterator[Draft]:
         """Publish everything written in the block at its end, or nothing if it raises.
 
+        The first ``job`` to run claims the store, so that no other takes its progress for its own.
         A run ``from_scratch`` starts without the tables and the progress of earlier ones.
         """
         number = self._journal.last_number()
         draft = Draft(self.spark, self.root, {} if from_scratch else self._journal.read(number))
+        if job and draft.progress.setdefault("job", job) != job:
+            raise ValueError(f"{self.root} is the store of {draft.progress['job']}, not of {job}")
         yield draft
         self._journal.append(draft.entry(), after=number)

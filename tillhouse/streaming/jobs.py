@@ -21,6 +21,7 @@ class StreamJob:
     If it ``looks_up`` other tables, ``apply`` is also given those as they are at each batch.
     """
 
+    name: str
     reads: tuple[str, ...]
     apply: Callable[..., None]
     looks_up: bool = False
@@ -46,21 +47,21 @@ class StreamJob:
             else:
                 self.apply(run, batch)
 
-        if every:
-            sink.start(stream, store, apply, every).awaitTermination()
-        else:
-            sink.catch_up(stream, store, apply)
+        sink.feed(stream, store, self.name, apply, every)
 
 
-STREAM_JOBS = {
-    "order_validation": StreamJob(("raw_orders",), orders.validate_orders, looks_up=True),
-    "daily_sales": StreamJob(("raw_orders",), orders.update_daily_sales),
-    "order_items": StreamJob(
+_JOBS = (
+    StreamJob("order_validation", ("raw_orders",), orders.validate_orders, looks_up=True),
+    StreamJob("daily_sales", ("raw_orders",), orders.update_daily_sales),
+    StreamJob(
+        "order_items",
         ("raw_items", "raw_orders"),
         orders.match_items,
         looks_up=True,
         combine=orders.items_and_orders,
     ),
-    "warehouse_load": StreamJob(("query_history",), statements.update_warehouse_load),
-    "user_sessions": StreamJob(("query_history",), statements.update_user_sessions),
-}
+    StreamJob("warehouse_load", ("query_history",), statements.update_warehouse_load),
+    StreamJob("user_sessions", ("query_history",), statements.update_user_sessions),
+)
+
+STREAM_JOBS = {job.name: job for job in _JOBS}

@@ -2,8 +2,8 @@
 
 Orders are corrected months later and statements are logged weeks late, and none may be dropped. A
 watermark would drop them, and without one Spark's state stores grow for ever and put each hot key
-into one task. So the jobs keep their state in the store's Parquet tables, and each batch reads only
-the part that it can touch.
+into one task. So the jobs keep their state in the store's Parquet tables, and each batch picks out
+only the part that it can touch.
 """
 
 from __future__ import annotations
@@ -11,44 +11,35 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import small_table
 from tillhouse.storage.store import Draft, Store
 
-ApplyBatch = Callable[[Draft, DataFrame], None]
+_NO_BATCH = -1
 
 
-def start(
-    stream: DataFrame, store: Store, apply: ApplyBatch, every: str | None = None
-) -> StreamingQuery:
-    """Apply each micro-batch to the store, resuming where an earlier query on it stopped.
+def feed(
+    stream: DataFrame,
+    store: Store,
+    job: str,
+    apply: Callable[[Draft, DataFrame], None],
+    every: str | None = None,
+) -> None:
+    """Apply each micro-batch to the store, resuming where the job last stopped.
 
-    The query ends once it has caught up, unless ``every`` gives an interval such as '1 minute'.
-    A batch's number is published together with its rows, so a batch that Spark delivers again
-    after a crash is recognised and skipped.
+    This returns once it has caught up, unless ``every`` gives an interval such as '1 minute'; the
+    tables then exist even if nothing has arrived. A batch's number is published together with its
+    rows, so a batch that Spark delivers again after a crash is recognised and skipped.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.current().progress.get("batch_id", -1):
-            return
-        with store.run() as run:
-            apply(run, batch)
-            run.progress["batch_id"] = batch_id
+        with store.run(job) as run:
+            if "batch_id" not in run.progress or batch_id > run.progress["batch_id"]:
+                apply(run, batch)
+                run.progress["batch_id"] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.root}/offsets")
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def catch_up(stream: DataFrame, store: Store, apply: ApplyBatch) -> None:
-    """Process everything that has arrived, then stop. The tables exist even if nothing has."""
-    start(stream, store, apply).awaitTermination()
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    writer.option("checkpointLocation", f"{store.root}/offsets/{job}").start().awaitTermination()
     if not store.current().progress:
-        with store.run() as run:
-            apply(run, small_table(store.spark, [], stream.schema.toDDL()))
-            run.progress["batch_id"] = -1
+        apply_once(small_table(store.spark, [], stream.schema.toDDL()), _NO_BATCH)
