@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import small_table
-from tillhouse.sources.schemas import RAW_TABLES, ddl
+from tillhouse.schema import ddl
+from tillhouse.sources.schemas import RAW_TABLES
 
 at = datetime.fromisoformat
 

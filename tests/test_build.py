@@ -23,7 +23,7 @@ from tillhouse.plans.build import BuildFailed, build, build_changes
 from tillhouse.plans.manifest import changed_since, definition_hash, manifest_of, with_dependents
 from tillhouse.plans.relations import DAILY, RELATIONS, REPORTS, SALES
 from tillhouse.plans.warehouse import DEV, PRD, Warehouse
-from tillhouse.sources.schemas import ddl
+from tillhouse.schema import ddl
 from tillhouse.sources.tables import Sources
 from tillhouse.storage.store import MissingTable
 

@@ -182,9 +182,20 @@ class TestGraphs:
         expected = {**{node: node for node in range(16)}, 20: 0, 30: None, 31: None, 32: None}
         assert_rows(graph.longest_chains(edges), expected.items())
 
-    def test_reachable_pairs(self, edges):
-        pairs = [(s, t) for s in self.NODES for t in self.distances(s) if s != t]
-        assert_rows(graph.reachable_pairs(edges), pairs)
+    @pytest.mark.parametrize("hub_pairs", [0, graph.HUB_PAIRS])
+    def test_upstream_totals(self, spark, edges, hub_pairs):
+        weights = frame(spark, "node int, weight bigint", [(n, 2**n) for n in self.NODES])
+        upstream = {t: [s for s in self.NODES if t in self.distances(s)] for t in self.NODES}
+        expected = [(t, len(nodes), sum(2**n for n in nodes)) for t, nodes in upstream.items()]
+        assert_rows(graph.upstream_totals(edges, weights, hub_pairs), expected)
+
+    def test_the_pairs_around_a_hub_are_never_listed(self, spark):
+        size = 100_000
+        inwards = spark.range(1, size).selectExpr("id AS source", "0L AS target")
+        edges = inwards.union(inwards.select("target", "source"))
+        weights = spark.range(size).selectExpr("id AS node", "2 AS weight")
+        totals = graph.upstream_totals(edges, weights).groupBy("nodes", "weight").count()
+        assert_rows(totals, [(size, 2 * size, size)])
 
 
 def test_clusters_are_the_planted_ones_however_the_points_are_partitioned(spark, random):

@@ -11,11 +11,11 @@ from tests.support.compare import assert_matches_sql, assert_rows, plan_of
 from tests.support.rows import frame
 from tillhouse.directory import all_queries
 from tillhouse.expected import expected_sql
-from tillhouse.incremental.sales import current_orders
 from tillhouse.marts.facts import order_fact
+from tillhouse.marts.states import current_orders
 from tillhouse.operators import joins
 from tillhouse.operators.joins import among, lookup
-from tillhouse.plans.build import preview
+from tillhouse.plans.build import build_in_sandbox
 from tillhouse.plans.live import live
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -96,7 +96,7 @@ def test_the_versions_of_an_order_are_cut_down_before_the_shuffle(spark, small_d
 
 
 def test_the_files_of_a_fact_are_sorted_by_day_and_get_its_filters(spark, small_dir):
-    fact = preview(spark, small_dir, "fct_orders")
+    fact = build_in_sandbox(spark, small_dir, "fct_orders")
     for file in fact.inputFiles():
         days = spark.read.parquet(file).select("order_date").dropna().collect()
         assert days == sorted(days)

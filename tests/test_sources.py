@@ -12,8 +12,8 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support.compare import assert_rows
 from tests.support.rows import at, raw
+from tillhouse.schema import SchemaError
 from tillhouse.sources.delivery import DATASETS, load_delivery, parse_lines, typed_rows
-from tillhouse.sources.schemas import SchemaError
 from tillhouse.sources.seeds import load_seeds, read_seed
 from tillhouse.sources.tables import Sources
 

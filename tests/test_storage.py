@@ -9,10 +9,10 @@ import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
-from tillhouse.sources.schemas import SchemaError
+from tillhouse.schema import SchemaError
+from tillhouse.scratch import materialize, shared_folder
 from tillhouse.storage import store as stores
 from tillhouse.storage.files import ConcurrentWriteError, Journal
-from tillhouse.storage.scratch import materialize, shared_folder
 from tillhouse.storage.store import MissingTable, Store
 
 SCHEMA = "key string, value int"

@@ -10,7 +10,7 @@ from tillhouse.functions.money import money_total
 from tillhouse.marts.staging import DRINK_TYPE, FOOD_TYPE
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def basket_mix(item_fact: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.directory import all_queries
 from tillhouse.incremental.fingerprints import changed_days
 from tillhouse.incremental.jobs import REFRESH_JOBS
 from tillhouse.incremental.products import merge_delivery
-from tillhouse.incremental.sales import current_orders
+from tillhouse.marts.states import current_orders
 from tillhouse.metrics.answer import answer
 from tillhouse.metrics.catalog import MODELS, grains_of
 from tillhouse.metrics.request import Condition, MetricRequest, RequestError
@@ -24,9 +24,9 @@ from tillhouse.plans.live import LiveRelations
 from tillhouse.plans.manifest import with_dependents
 from tillhouse.plans.relations import PROJECTS, RELATIONS
 from tillhouse.plans.warehouse import DEV, PRD, Warehouse
+from tillhouse.schema import SchemaError
 from tillhouse.session import get_spark
 from tillhouse.sources.delivery import load_delivery
-from tillhouse.sources.schemas import SchemaError
 from tillhouse.sources.seeds import load_seeds
 from tillhouse.sources.tables import Sources
 from tillhouse.storage.store import MissingTable, Store

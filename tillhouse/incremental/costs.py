@@ -12,7 +12,7 @@ from tillhouse.incremental.loads import take_new
 from tillhouse.monitoring import costs
 from tillhouse.monitoring.costs import WAREHOUSE_HOUR
 from tillhouse.operators.frames import Tables, stack
-from tillhouse.storage.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.storage.store import Draft, Store
 
 

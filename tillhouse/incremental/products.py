@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import compare
 from tillhouse.operators.frames import Tables
 from tillhouse.operators.versions import latest
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.delivery import DATASETS, parse_lines, rejected_lines, typed_rows
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.store import Store
 
 

@@ -11,10 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.incremental import products, sales
+from tillhouse.incremental import products
 from tillhouse.incremental.fingerprints import changed_days
 from tillhouse.incremental.jobs import REFRESH_JOBS
 from tillhouse.incremental.loads import arrived
+from tillhouse.marts.states import current_orders
 from tillhouse.operators.frames import stack
 from tillhouse.plans.live import live
 from tillhouse.sources.tables import Sources
@@ -75,8 +76,8 @@ def content_fingerprint(
 ) -> DataFrame:
     """Fingerprint each day's orders as of the cut-off and as of now, and show which days differ."""
     store, sources = Store.scratch(spark, "fingerprints"), Sources(spark, data_dir)
-    changed_days(store, sales.current_orders(arrived(sources, "raw_orders", until=cut)))
-    return changed_days(store, sales.current_orders(sources["raw_orders"]))
+    changed_days(store, current_orders(arrived(sources, "raw_orders", until=cut)))
+    return changed_days(store, current_orders(sources["raw_orders"]))
 
 
 def products_csv_merge(spark: SparkSession, data_dir: str) -> DataFrame:

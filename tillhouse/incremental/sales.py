@@ -16,56 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
-from tillhouse.functions.money import dollars
 from tillhouse.incremental.loads import take_new
 from tillhouse.marts.facts import item_fact, order_fact_without_repeats
-from tillhouse.marts.staging import ORDER_AMOUNTS
+from tillhouse.marts.states import current_items, current_orders
 from tillhouse.operators.frames import Tables, stack
-from tillhouse.operators.versions import latest
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.store import Change, Draft, Store
 
-# Which delivered state of an order or item holds: the last one loaded, then the greatest values.
-ORDER_RANKING = (
-    "loaded_at",
-    "order_total",
-    "subtotal",
-    "tax_paid",
-    "ordered_at",
-    "customer_id",
-    "location_id",
-)
-ITEM_RANKING = ("loaded_at", "order_id", "product_id")
-
-
-def order_states(raw_orders: DataFrame) -> DataFrame:
-    """Every delivered state of every order, in dollars. Rows without an id are left out."""
-    return raw_orders.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("order_id"),
-        F.col("store_id").alias("location_id"),
-        F.col("customer").alias("customer_id"),
-        *[dollars(amount).alias(amount) for amount in ORDER_AMOUNTS],
-        "ordered_at",
-        "loaded_at",
-    )
-
-
-def current_orders(raw_orders: DataFrame) -> DataFrame:
-    """The one of the ``order_states`` that holds for each order."""
-    return latest(order_states(raw_orders), ["order_id"], ORDER_RANKING)
-
-
-def current_items(raw_items: DataFrame) -> DataFrame:
-    """The one state that holds for each item id. Rows without an id are left out."""
-    states = raw_items.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("order_item_id"),
-        "order_id",
-        F.col("sku").alias("product_id"),
-        "loaded_at",
-    )
-    return latest(states, ["order_item_id"], ITEM_RANKING)
-
 
 def upsert_orders(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Merge new loads into ``orders``, and set their rows without an id aside in ``without_id``."""

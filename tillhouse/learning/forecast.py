@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.scratch import materialize
 
 # Whole weeks, so that the level has every weekday in it equally often.
 LEVEL_DAYS = 28

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.marts.staging import DRINK_TYPE
 from tillhouse.operators.clustering import cluster
-from tillhouse.storage.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def customer_habits(item_fact: DataFrame) -> DataFrame:

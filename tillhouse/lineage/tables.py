@@ -14,7 +14,7 @@ from tillhouse.monitoring.access import tables_in
 from tillhouse.monitoring.statements import once
 from tillhouse.operators import graph
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.scratch import materialize
 
 LAG_TOLERANCE = timedelta(minutes=45)
 
@@ -98,16 +98,12 @@ def build_costs(edges: DataFrame, access_history: DataFrame, costs: DataFrame) -
     )
     costed = lookup(graph.nodes_of(_graph(edges)), shares, "node")
     own = materialize(costed.select("node", F.zeroifnull("cost").alias("own_cost")))
-    inherited = (
-        lookup(graph.reachable_pairs(_graph(edges)), own.toDF("source", "cost"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.count("*").alias("tables"), F.sum("cost").alias("upstream_cost"))
-    )
-    return own.join(inherited, "node", "left").select(
+    totals = graph.upstream_totals(_graph(edges), own.toDF("node", "weight"))
+    return own.join(totals, "node").select(
         F.col("node").alias("full_table_name"),
         "own_cost",
-        F.zeroifnull("tables").alias("upstream_tables"),
-        (F.col("own_cost") + F.zeroifnull("upstream_cost")).alias("total_cost"),
+        (F.col("nodes") - 1).alias("upstream_tables"),
+        F.col("weight").alias("total_cost"),
     )
 
 

@@ -5,33 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts import supplies
-from tillhouse.plans.build import preview
+from tillhouse.plans.build import build_in_sandbox
 from tillhouse.sources.tables import Sources
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged customers: ids and names under their business names."""
-    return preview(spark, data_dir, "stg_customers")
+    return build_in_sandbox(spark, data_dir, "stg_customers")
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged items: each unit sold with its order and product."""
-    return preview(spark, data_dir, "stg_order_items")
+    return build_in_sandbox(spark, data_dir, "stg_order_items")
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged orders: amounts in cents and in dollars, and the day of the order."""
-    return preview(spark, data_dir, "stg_orders")
+    return build_in_sandbox(spark, data_dir, "stg_orders")
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged products: the price in dollars, and flags for food and drink."""
-    return preview(spark, data_dir, "stg_products")
+    return build_in_sandbox(spark, data_dir, "stg_products")
 
 
 def stg_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged supply costs, with a hash key over supply and product."""
-    return preview(spark, data_dir, "stg_supplies")
+    return build_in_sandbox(spark, data_dir, "stg_supplies")
 
 
 def latest_supply_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,29 +46,29 @@ def supply_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_product_supply_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish what the supplies for one unit of each product cost at their latest prices."""
-    return preview(spark, data_dir, "int_product_supply_costs")
+    return build_in_sandbox(spark, data_dir, "int_product_supply_costs")
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the customer dimension, together with its staging view."""
-    return preview(spark, data_dir, "dim_customers", along_with=["stg_customers"])
+    return build_in_sandbox(spark, data_dir, "dim_customers", along_with=["stg_customers"])
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the store dimension, together with its staging view."""
-    return preview(spark, data_dir, "dim_locations", along_with=["stg_locations"])
+    return build_in_sandbox(spark, data_dir, "dim_locations", along_with=["stg_locations"])
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the product dimension, with cost, profit and margin per unit."""
-    return preview(spark, data_dir, "dim_products")
+    return build_in_sandbox(spark, data_dir, "dim_products")
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the item fact: revenue, cost, profit and margin of every unit sold."""
-    return preview(spark, data_dir, "fct_order_items", along_with=["stg_order_items"])
+    return build_in_sandbox(spark, data_dir, "fct_order_items", along_with=["stg_order_items"])
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the order fact: each order's amounts beside the totals of its items."""
-    return preview(spark, data_dir, "fct_orders")
+    return build_in_sandbox(spark, data_dir, "fct_orders")

@@ -14,7 +14,7 @@ from tillhouse.metrics.request import MetricRequest
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.plans.live import live
 
-QUARTERLY_STORE_REVIEW = MetricRequest(
+STORE_QUARTERS = MetricRequest(
     "fct_order_items",
     ["total_revenue", "total_profit", "avg_profit_margin", "dim_products.avg_product_price"],
     dimensions=["dim_locations.location_name", "dim_products.is_drink_item"],
@@ -24,11 +24,11 @@ QUARTERLY_STORE_REVIEW = MetricRequest(
 
 
 def metric_request(
-    spark: SparkSession, data_dir: str, request: MetricRequest = QUARTERLY_STORE_REVIEW
+    spark: SparkSession, data_dir: str, request: MetricRequest = STORE_QUARTERS
 ) -> DataFrame:
     """Answer any request for declared metrics.
 
-    The default one reviews each store's quarter: revenue, profit and margin of drinks and of the
+    The default one sums up each store's quarter: revenue, profit and margin of drinks and of the
     rest, beside the mean list price of the different products sold.
     """
     return answer(request, live(spark, data_dir))

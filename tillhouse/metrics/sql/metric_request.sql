@@ -1,4 +1,4 @@
--- The answer to the default request, the quarterly review of the stores.
+-- The answer to the default request, each store's quarters.
 SELECT 'QUARTER' AS grain, period_start, location_name, is_drink_item,
        sum(revenue_per_item)::DECIMAL(26, 2) AS total_revenue,
        sum(profit_per_item)::DECIMAL(26, 2) AS total_profit,

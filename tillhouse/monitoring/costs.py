@@ -15,7 +15,7 @@ from tillhouse.monitoring.statements import once
 from tillhouse.monitoring.warehouses import hourly_credits
 from tillhouse.operators.intervals import hour_slices
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.storage.scratch import materialize
+from tillhouse.scratch import materialize
 
 STATEMENT = ["query_id", "warehouse_id", "start_time"]
 WAREHOUSE_HOUR = ["warehouse_id", "hour"]

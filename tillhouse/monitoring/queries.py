@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.monitoring import access, costs, spend, statements, warehouses
-from tillhouse.plans.build import preview
+from tillhouse.plans.build import build_in_sandbox
 from tillhouse.plans.live import live
 from tillhouse.sources.tables import Sources
 
@@ -15,42 +15,42 @@ DEFAULT_PREPAID = 250_000.0
 
 def monitoring_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's usage and spend per invoice line, before and after the allowance."""
-    return preview(spark, data_dir, "monitoring_daily_spend")
+    return build_in_sandbox(spark, data_dir, "monitoring_daily_spend")
 
 
 def monitoring_tool_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the build tool's statements, each with the node that it was building."""
-    return preview(spark, data_dir, "monitoring_tool_queries")
+    return build_in_sandbox(spark, data_dir, "monitoring_tool_queries")
 
 
 def monitoring_base_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables that each statement ended up reading, behind any views."""
-    return preview(spark, data_dir, "monitoring_base_table_access")
+    return build_in_sandbox(spark, data_dir, "monitoring_base_table_access")
 
 
 def monitoring_direct_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables that each statement named itself."""
-    return preview(spark, data_dir, "monitoring_direct_table_access")
+    return build_in_sandbox(spark, data_dir, "monitoring_direct_table_access")
 
 
 def monitoring_warehouse_credits_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the credits per hour, minute and second of each kind of warehouse."""
-    return preview(spark, data_dir, "monitoring_warehouse_credits_map")
+    return build_in_sandbox(spark, data_dir, "monitoring_warehouse_credits_map")
 
 
 def monitoring_warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the periods during which each warehouse kept its name and size."""
-    return preview(spark, data_dir, "monitoring_warehouse_history")
+    return build_in_sandbox(spark, data_dir, "monitoring_warehouse_history")
 
 
 def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the price of each service on every day, with the rate sheet's gaps filled."""
-    return preview(spark, data_dir, "daily_rates")
+    return build_in_sandbox(spark, data_dir, "daily_rates")
 
 
 def hourly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each service's usage and spend for every hour."""
-    return preview(spark, data_dir, "hourly_spend")
+    return build_in_sandbox(spark, data_dir, "hourly_spend")
 
 
 def remaining_balance_daily(
@@ -67,12 +67,12 @@ def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each statement's share of its warehouse's metered credits, and their price."""
-    return preview(spark, data_dir, "cost_per_query")
+    return build_in_sandbox(spark, data_dir, "cost_per_query")
 
 
 def query_history_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the query log with each statement's node, cost and number of tables read."""
-    return preview(spark, data_dir, "query_history_enriched")
+    return build_in_sandbox(spark, data_dir, "query_history_enriched")
 
 
 def node_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def query_pattern_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_object_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every table, view, stage and function that each statement named, read or wrote."""
-    return preview(spark, data_dir, "query_object_access")
+    return build_in_sandbox(spark, data_dir, "query_object_access")
 
 
 def build_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def spend_spikes(spend: DataFrame, days: int = 14, factor: float = 1.5) -> DataF
     """The days of ``daily_spend`` on which an invoice line cost far more than it lately has.
 
     That is over ``factor`` times its ``recent_high``, the highest net spend of the ``days`` before.
-    The high allows for weekly peaks. A line is only judged once it has existed for that long.
+    The high allows for weekly peaks. A line can only spike once it has existed for that long.
     """
     line = [*INVOICE_LINE, "currency"]
     by_day = Window.partitionBy(*line).orderBy(F.unix_date("date"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.scratch import materialize
 
 BLOCK_SIZE = 512
 

@@ -8,15 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import fits_broadcast
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.scratch import materialize
 
 HOPS_PER_PASS = 6
 
+# A node is a hub if more pairs than this of an edge into it and an edge out of it meet there.
+HUB_PAIRS = 100_000
+
+# Cuts walks, which have the ``node`` that they end at and their ``hops``, down to those of use.
+KeepBest = Callable[[DataFrame], DataFrame]
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Each ``node`` at either end of an edge."""
@@ -26,18 +32,23 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` reachable from the ``origins``, with its fewest ``hops`` from any of them.
 
-    ``origin`` is the one at that distance, the smallest if there are several. A pass walks on only
-    from the nodes that the one before reached last.
+    ``origin`` is the one at that distance, the smallest if there are several.
     """
-    moves = _moves(edges)
-    start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    reached = materialize(origins.select("node", start.alias("walk")))
-    depth = 0
-    while not (frontier := reached.where(F.col("walk.hops") == depth)).isEmpty():
-        walks = reached.unionByName(_advance(frontier, moves, F.min))
-        reached = materialize(walks.groupBy("node").agg(F.min("walk").alias("walk")))
-        depth += HOPS_PER_PASS
-    return reached.select("node", "walk.hops", "walk.origin")
+
+    def nearest(walks: DataFrame) -> DataFrame:
+        best = F.min(F.struct("hops", "origin")).alias("best")
+        return walks.groupBy("node").agg(best).select("node", "best.*")
+
+    return _shortest_walks(edges, origins, nearest)
+
+
+def reachable_pairs(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each ``origin`` with itself and with every ``node`` that it leads to."""
+
+    def shortest(walks: DataFrame) -> DataFrame:
+        return walks.groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+
+    return _shortest_walks(edges, origins, shortest).select("origin", "node")
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
@@ -46,36 +57,66 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     A node is settled once no walk as long as the depth reached so far ends at it. Chain lengths
     leave no gaps, so when a length is missing, all nodes still open lie on or behind a cycle.
     """
-    moves = _moves(edges)
-    hops = F.col("walk.hops")
-    unsettled = nodes_of(edges).withColumn("walk", F.struct(F.lit(0).alias("hops")))
+
+    def longest(walks: DataFrame) -> DataFrame:
+        return walks.groupBy("node").agg(F.max("hops").alias("hops"))
+
+    moves, hops = _moves(edges), F.col("hops")
+    unsettled = nodes_of(edges).withColumn("hops", F.lit(0))
     settled, depth = [], 0
     while True:
-        walks = materialize(_advance(unsettled, moves, F.max))
+        walks = materialize(_advance(unsettled, moves, longest))
         depth += HOPS_PER_PASS
-        settled.append(walks.where(hops < depth).select("node", hops))
+        settled.append(walks.where(hops < depth))
         unsettled = walks.where(hops == depth)
         if walks.where(hops >= depth - 1).select(hops).distinct().count() < 2:
             return stack([*settled, unsettled.select("node")])
 
 
-def reachable_pairs(edges: DataFrame) -> DataFrame:
-    """Each ``source`` with every other node (``target``) that it leads to.
+def upstream_totals(edges: DataFrame, weights: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
+    """Per ``node``, the number of ``nodes`` that lead to it and their ``weight``, itself included.
 
-    A pass extends only the longest shortest paths known, by every path known. That doubles the
-    depth covered, so a chain of n nodes takes about log2(n) passes.
+    Everything that leads to the biggest hub also leads to everything behind it. Those pairs are
+    never listed: one total is handed to all nodes behind the hub.
     """
-    distinct_ends = F.col("source") != F.col("target")
-    paths = materialize(edges.selectExpr("source", "target", "1 AS hops").where(distinct_ends))
-    depth = 1
-    while not (longest := paths.where(F.col("hops") == depth)).isEmpty():
-        heads = longest.select("source", F.col("target").alias("via"))
-        tails = paths.select(F.col("source").alias("via"), "target", "hops")
-        longer = heads.join(tails, "via").select("source", "target", F.col("hops") + depth)
-        known = paths.union(longer.where(distinct_ends))
-        paths = materialize(known.groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        depth *= 2
-    return paths.drop("hops")
+
+    def listed(edges: DataFrame, origins: DataFrame) -> DataFrame:
+        by_origin = weights.withColumnRenamed("node", "origin").withColumn("nodes", F.lit(1))
+        return lookup(reachable_pairs(edges, origins), by_origin, "origin")
+
+    hub = materialize(_biggest_hub(edges).where(F.col("pairs") > hub_pairs))
+    if hub.isEmpty():
+        parts = [listed(edges, weights)]
+    else:
+        backwards = edges.select("target", "source").toDF("source", "target")
+        before = weights.join(nearest_origins(backwards, hub), "node", "left_semi")
+        behind = nearest_origins(edges, hub).select("node")
+        bypasses = lookup(edges, behind.toDF("target"), "target", "left_anti")
+        total = before.agg(F.struct(F.count("*").alias("nodes"), F.sum("weight").alias("weight")))
+        parts = [
+            listed(edges, weights.join(before, "node", "left_anti")),
+            listed(bypasses, before.join(behind, "node", "left_anti")),
+            behind.withColumn("total", total.scalar()).select("node", "total.*"),
+        ]
+    return stack(parts).groupBy("node").agg(*[F.sum(c).alias(c) for c in ("nodes", "weight")])
+
+
+def _biggest_hub(edges: DataFrame) -> DataFrame:
+    """The ``node`` with the most ``pairs`` of an edge in and an edge out."""
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_in", "node"))
+    pairs = F.sum("is_in") * F.sum(1 - F.col("is_in"))
+    return ends.groupBy("node").agg(pairs.alias("pairs")).orderBy(F.desc("pairs")).limit(1)
+
+
+def _shortest_walks(edges: DataFrame, origins: DataFrame, keep_best: KeepBest) -> DataFrame:
+    """Walk out from the ``origins``. A pass goes on only from where the one before got last."""
+    moves = _moves(edges)
+    reached = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))
+    depth = 0
+    while not (frontier := reached.where(F.col("hops") == depth)).isEmpty():
+        reached = materialize(keep_best(stack([reached, _advance(frontier, moves, keep_best)])))
+        depth += HOPS_PER_PASS
+    return reached
 
 
 def _moves(edges: DataFrame) -> DataFrame:
@@ -87,17 +128,14 @@ def _moves(edges: DataFrame) -> DataFrame:
     return materialize(edges.select("source", "target", F.lit(1).alias("step")).union(stays))
 
 
-def _advance(walks: DataFrame, moves: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
-    """Extend the walks by up to ``HOPS_PER_PASS`` edges, keeping the ``best`` one per node."""
+def _advance(walks: DataFrame, moves: DataFrame, keep_best: KeepBest) -> DataFrame:
+    """Extend the walks by up to ``HOPS_PER_PASS`` edges."""
     small = fits_broadcast(moves)
     moves = F.broadcast(moves) if small else moves
-    extended = F.col("walk").withField("hops", F.col("walk.hops") + F.col("step"))
+    extended = {"node": F.col("target"), "hops": F.col("hops") + F.col("step")}
     for _ in range(HOPS_PER_PASS):
         # Without the rebalance, Spark could not split the edges of a node that feeds most others.
-        walks = (
-            (walks if small else walks.hint("rebalance"))
-            .join(moves, F.col("node") == F.col("source"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(best(extended).alias("walk"))
-        )
+        spread = walks if small else walks.hint("rebalance")
+        moved = spread.join(moves, F.col("node") == F.col("source"))
+        walks = keep_best(moved.withColumns(extended))
     return walks

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
+from tillhouse.scratch import materialize
 
 # The most 64-bit words, and so rows, that a broadcast Bloom filter can have. With 30 million keys
 # it lets one in 25 other rows through; with more keys it lets more through but never grows.

@@ -20,7 +20,8 @@ from tillhouse.plans.manifest import changed_since, definition_hash, manifest_of
 from tillhouse.plans.relations import DAILY, RELATIONS, VIEW, Project, Relation
 from tillhouse.plans.warehouse import PRD, Warehouse
 from tillhouse.quality.checks import summarize
-from tillhouse.sources.schemas import RAW_TABLES, require_columns
+from tillhouse.schema import require_columns
+from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.tables import Sources
 from tillhouse.storage.store import MissingTable
 
@@ -129,7 +130,7 @@ def build_changes(
     return build(sources, development, project, with_dependents(changed, project), production)
 
 
-def preview(
+def build_in_sandbox(
     spark: SparkSession, data_dir: str, name: str, along_with: Iterable[str] = ()
 ) -> DataFrame:
     """Publish and test one relation in a sandbox warehouse, and read it back."""

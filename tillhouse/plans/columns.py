@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillhouse.functions.money import MONEY, MONEY_TOTAL
 from tillhouse.monitoring.spend import USAGE_TOTAL
-from tillhouse.sources.schemas import Columns
+from tillhouse.schema import Columns
 
 _CUSTOMER = {"customer_id": "string", "customer_name": "string"}
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.frames import Tables
 from tillhouse.plans.relations import RELATIONS, Project
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.scratch import materialize
 from tillhouse.sources.tables import Sources
-from tillhouse.storage.scratch import materialize
 
 
 class LiveRelations:

@@ -16,7 +16,7 @@ from tillhouse.monitoring import access, costs, spend, statements, warehouses
 from tillhouse.plans.columns import COLUMNS
 from tillhouse.quality import audits, loads
 from tillhouse.quality.checks import Check, NotNull, Relationships, Unique
-from tillhouse.sources.schemas import Columns
+from tillhouse.schema import Columns
 
 BRONZE, SILVER, GOLD = "BRONZE", "SILVER", "GOLD"
 PLATFORM, REPORTING = "PLATFORM", "REPORTING"

@@ -8,9 +8,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.relations import TABLE, Relation
-from tillhouse.sources.schemas import ddl
+from tillhouse.schema import ddl
+from tillhouse.scratch import new_folder
 from tillhouse.storage.files import Journal, Location
-from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.store import MissingTable, Snapshot, Store
 
 DEV, PRD = "dev", "prd"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.money import MONEY_TOTAL
-from tillhouse.incremental.sales import ORDER_RANKING, order_states
+from tillhouse.marts.states import ORDER_RANKING, order_states
 from tillhouse.operators.calendars import fill_days
 from tillhouse.operators.changes import differing_fields
 from tillhouse.operators.frames import Tables, labelled, stack

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SETTINGS = {
+    # Beyond 2,000 partitions Spark otherwise reports mean block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.joins import lookup, measured
+from tillhouse.schema import Columns
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.schemas import RAW_TABLES, Columns
-from tillhouse.storage.scratch import materialize
+from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.storage.store import Store
 
 # A dataset has the columns of its raw table, without the load time.

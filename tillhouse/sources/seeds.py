@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import from_micros
+from tillhouse.schema import SchemaError, ddl
 from tillhouse.sources.delivery import DATASETS
-from tillhouse.sources.schemas import RAW_TABLES, SchemaError, ddl
+from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.storage.files import Location
 from tillhouse.storage.store import Store
 

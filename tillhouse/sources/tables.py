@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.schema import ddl, require_columns
 from tillhouse.session import split_hot_join_keys
-from tillhouse.sources.schemas import RAW_TABLES, ddl, require_columns
+from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.storage.files import Location
 
 # A backlog is worked off in batches of at most this size, so that a crash loses little work.

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import among
+from tillhouse.schema import Columns, ddl, require_columns
+from tillhouse.scratch import new_folder
 from tillhouse.session import run_together
-from tillhouse.sources.schemas import Columns, ddl, require_columns
 from tillhouse.storage.files import Journal, Location
-from tillhouse.storage.scratch import new_folder
 
 # The number of segments that a table may have before any are folded together.
 FOLD_ABOVE = 8

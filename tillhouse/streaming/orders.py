@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.money import money_total
-from tillhouse.incremental.sales import ORDER_RANKING, order_states
 from tillhouse.marts import staging
+from tillhouse.marts.states import ORDER_RANKING, order_states
 from tillhouse.operators.calendars import days_in
 from tillhouse.operators.frames import Tables, labelled, stack
 from tillhouse.operators.joins import lookup, measured
@@ -48,12 +48,12 @@ def validate_orders(run: Draft, batch: DataFrame, tables: Tables) -> None:
         .otherwise("valid")
     )
     matched = lookup(lookup(batch, stores, "store_id"), customers, "customer")
-    with cached(matched.select(*batch.columns, outcome.alias("outcome"))) as judged:
+    with cached(matched.select(*batch.columns, outcome.alias("outcome"))) as checked:
         is_valid, load_date = F.col("outcome") == "valid", day_of("loaded_at").alias("load_date")
         outputs = {
-            "valid_orders": staging.orders(judged.where(is_valid)),
-            "quarantine": judged.where(~is_valid),
-            "outcome_counts": judged.groupBy(load_date, "outcome").count(),
+            "valid_orders": staging.orders(checked.where(is_valid)),
+            "quarantine": checked.where(~is_valid),
+            "outcome_counts": checked.groupBy(load_date, "outcome").count(),
         }
         run_together(run.spark, lambda name: run.append(name, outputs[name]), outputs)
 
