@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import shlex
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -101,6 +103,12 @@ def test_ready_made_queries_are_listed_and_run(run, data):
     assert "food_and_drink" in run(f"query basket_mix --data {data}")
 
 
+def test_the_documented_queries_are_the_listed_ones():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    assert dict(re.findall(r"^- `(\w+)`: (.*)", documented, re.MULTILINE)) == summaries
+
+
 def test_a_relation_is_described_with_its_grains_metrics_and_related_tables(run):
     printed = run("describe fct_orders")
     assert "column order_date date DAY WEEK MONTH QUARTER YEAR" in printed

@@ -21,16 +21,17 @@ def tables_in(objects: str) -> Column:
 def table_access(objects: str) -> Select:
     """One row per statement and table in one of the object lists.
 
-    Copies are dropped before the lists are exploded, while there are fewer rows to shuffle. The
-    length of the query id goes into ``_unique_id`` so that no two pairs spell the same text.
+    Copies are dropped before the lists are exploded, while there are fewer rows to shuffle; the
+    inner explode only keeps Spark from working out the names twice. The length of the query id
+    goes into ``_unique_id`` so that no two pairs spell the same text.
     """
     return Select(
         lambda access_history: f"""
         SELECT query_start_time, user_name, full_table_name, query_id,
                md5(concat(length(query_id), ':', query_id, full_table_name)) AS _unique_id
-        FROM (SELECT DISTINCT query_id, query_start_time, user_name,
-                     {table_names_sql(objects)} AS table_names
-              FROM {access_history})
+        FROM (SELECT DISTINCT query_id, query_start_time, user_name, table_names
+              FROM {access_history}
+              LATERAL VIEW explode(array({table_names_sql(objects)})) AS table_names)
         LATERAL VIEW explode(table_names) AS full_table_name"""
     )
 

@@ -42,8 +42,8 @@ def running_max(
         .rangeBetween(Window.unboundedPreceding, -1 if strictly_before else 0)
     )
     return (
-        stack([placed, handed_on])
+        stack([placed, handed_on.withColumn("_is_extra", F.lit(True))])
         .withColumn(name, F.max("_value").over(so_far))
-        .where(F.col("_position") >= F.col("_bucket"))
-        .drop("_position", "_value", "_bucket")
+        .where(F.col("_is_extra").isNull())
+        .drop("_position", "_value", "_bucket", "_is_extra")
     )

@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY, MONEY_TOTAL
+from tillhouse.functions.money import MONEY_TOTAL, dollars
 from tillhouse.marts.staging import ORDER_AMOUNTS
 from tillhouse.operators.frames import Tables, labelled, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.checks import Check, Expression, NotNull, Relationships, Unique, summarize
 
+# By how many cents a staged order's amounts fail to add up.
+_IMBALANCE = "order_total_cents - tax_paid_cents - subtotal_cents"
+
 STAGING_CHECKS: dict[str, tuple[Check, ...]] = {
     "stg_customers": (NotNull("customer_id"), Unique("customer_id")),
     "stg_locations": (NotNull("location_id"), Unique("location_id")),
@@ -27,7 +30,7 @@ STAGING_CHECKS: dict[str, tuple[Check, ...]] = {
     "stg_orders": (
         NotNull("order_id"),
         Unique("order_id"),
-        Expression("order_total", "order_total - tax_paid = subtotal"),
+        Expression("order_total", f"{_IMBALANCE} = 0"),
     ),
     "stg_products": (NotNull("product_id"), Unique("product_id")),
     "stg_supplies": (NotNull("supply_uuid"), Unique("supply_uuid")),
@@ -78,8 +81,8 @@ def broken_keys(mart: Tables) -> DataFrame:
 
 def unbalanced_orders(orders: DataFrame) -> DataFrame:
     """The staged orders whose total less tax is not their subtotal, or that lack an amount."""
-    difference = (F.col("order_total") - F.col("tax_paid") - F.col("subtotal")).cast(MONEY)
-    return orders.where(~difference.eqNullSafe(0)).select(
+    difference = dollars(_IMBALANCE)
+    return orders.where(f"{_IMBALANCE} IS DISTINCT FROM 0").select(
         "order_id",
         "location_id",
         "ordered_at",
