@@ -87,6 +87,7 @@ def test_failures_are_explained_and_give_status_1(run, data, tmp_path):
         ("merge-products", "products", "Bun"),
         ("changed-days", "fingerprints", "2024-05-01"),
         ("refresh orders", "orders", "12.72"),
+        ("refresh fct_orders --reprice tea", "fct_orders", "12.72"),
         ("stream daily_sales --files-per-batch 1", "daily_sales", "12.72"),
     ],
 )

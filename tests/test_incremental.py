@@ -10,7 +10,7 @@ import pytest
 from tests.support import cafe
 from tests.support.cafe import item, order
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
-from tests.support.rows import add_file, at, raw, write_tables
+from tests.support.rows import add_file, at, frame, raw, write_tables
 from tillhouse.expected import complete, expected_sql
 from tillhouse.incremental import queries
 from tillhouse.incremental.jobs import REFRESH_JOBS
@@ -94,6 +94,19 @@ def test_a_run_writes_only_the_orders_that_it_touches(spark, store, tmp_path):
     assert_rows(written.select("order_id"), [("late",)])
 
 
+@pytest.mark.parametrize("fact", ["fct_order_items", "fct_orders"])
+def test_repricing_changed_and_new_products_equals_a_rebuild(spark, store, tmp_path, fact):
+    unknown_so_far = [item("i3", "bun")]
+    data_dir = write_tables(tmp_path / "raw", **cafe.tables(raw_items=unknown_so_far))
+    REFRESH_JOBS[fact](store, live(spark, data_dir), at("2024-05-02"))
+
+    add_file(data_dir, "raw_products", [{"sku": "bun", "price": 300}])
+    add_file(data_dir, "raw_supplies", [cafe.supply("lid", "tea", 25)])
+    changed = frame(spark, "product_id string", [("bun",), ("tea",)])
+    REFRESH_JOBS[fact](store, live(spark, data_dir), reprice=changed)
+    assert_rows(store[fact], live(spark, data_dir)[fact])
+
+
 def test_a_late_statement_reading_or_rate_changes_the_costs_of_its_hour(spark, store):
     noon, one = at("2025-04-01 12:00"), at("2025-04-01 13:00")
     logs = {"query_history": [], "usage_metering": []}

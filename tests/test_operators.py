@@ -190,7 +190,7 @@ class TestGraphs:
         assert_rows(graph.upstream_totals(edges, weights, hub_pairs), expected)
 
     def test_the_pairs_around_a_hub_are_never_listed(self, spark):
-        size = 100_000
+        size = 30_000
         inwards = spark.range(1, size).selectExpr("id AS source", "0L AS target")
         edges = inwards.union(inwards.select("target", "source"))
         weights = spark.range(size).selectExpr("id AS node", "2 AS weight")

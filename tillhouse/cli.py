@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from tillhouse.metrics.answer import answer
 from tillhouse.metrics.catalog import MODELS, grains_of
 from tillhouse.metrics.request import Condition, MetricRequest, RequestError
 from tillhouse.operators.changes import changed_columns
+from tillhouse.operators.frames import small_table
 from tillhouse.plans.build import BUILT, BuildFailed, Outcome, build, build_changes
 from tillhouse.plans.live import LiveRelations
 from tillhouse.plans.manifest import with_dependents
@@ -86,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--warehouse", help=_READS_PUBLISHED)
     sub.add_argument("job", choices=REFRESH_JOBS)
     sub.add_argument("--until", type=datetime.fromisoformat, help="skip arrivals from then on")
+    sub.add_argument("--reprice", nargs="+", metavar="SKU", help="restate a fact for these too")
 
     sub = add("stream", _stream, "--data", "--store", "--target")
     sub.add_argument("--warehouse", help=_READS_PUBLISHED)
@@ -161,8 +164,12 @@ def _refresh(args: argparse.Namespace) -> None:
     spark = get_spark()
     published = args.warehouse and Warehouse(spark, args.warehouse, args.target)
     tables = LiveRelations(Sources(spark, args.data), published=published)
-    store = Store(spark, args.store)
-    REFRESH_JOBS[args.job](store, tables, args.until)
+    store, job = Store(spark, args.store), REFRESH_JOBS[args.job]
+    if args.reprice:
+        if "reprice" not in inspect.signature(job).parameters:
+            raise RequestError(f"{args.job} holds no prices")
+        job = partial(job, reprice=small_table(spark, list(zip(args.reprice)), "product_id string"))
+    job(store, tables, args.until)
     _print_progress(store)
 
 

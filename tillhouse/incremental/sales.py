@@ -4,8 +4,8 @@ Each function is one run. It reads the rows loaded since the last run, writes on
 change, and publishes them together with its progress: a stopped run changes nothing and can simply
 be started again. Each of the three jobs needs a store of its own.
 
-Facts are priced with the dimensions of the run that last touched them. To restate them after the
-dimensions have changed, start on an empty store.
+Fact rows keep the prices and costs of the run that last touched them. To restate the earlier sales
+of products that have changed, give a run their ``product_id`` values as ``reprice``.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ def upsert_orders(store: Store, tables: Tables, until: datetime | None = None) -
         run.update("without_id", nameless, remove=nameless.select("loaded_at"))
 
 
-def refresh_item_fact(store: Store, tables: Tables, until: datetime | None = None) -> None:
+def refresh_item_fact(
+    store: Store, tables: Tables, until: datetime | None = None, reprice: DataFrame | None = None
+) -> None:
     """Bring ``fct_order_items`` up to date for the items that were loaded, or whose order was.
 
     An item whose order is still missing waits in ``items`` and is priced when the order comes.
@@ -44,22 +46,28 @@ def refresh_item_fact(store: Store, tables: Tables, until: datetime | None = Non
         new_orders, new_items = _merge_loads(run, tables, until)
         orders, items, outdated = new_orders.added, new_items.added, new_items.removed
         if "items" in before:
-            of_new_orders = before.matching("items", orders.select("order_id"))
-            kept = materialize(of_new_orders.join(outdated, "order_item_id", "left_anti"))
+            earlier = before.matching("items", orders.select("order_id"))
+            if reprice is not None:
+                earlier = stack([earlier, before.matching("items", reprice)]).distinct()
+            kept = materialize(earlier.join(outdated, "order_item_id", "left_anti"))
             items, outdated = stack([items, kept]), stack([outdated, kept])
             orders = run.matching("orders", items.select("order_id").distinct())
         rows = item_fact(items, _staged(orders), *_dimensions(tables))
         run.update("fct_order_items", rows, remove=outdated.select("order_item_id"))
 
 
-def refresh_order_fact(store: Store, tables: Tables, until: datetime | None = None) -> None:
+def refresh_order_fact(
+    store: Store, tables: Tables, until: datetime | None = None, reprice: DataFrame | None = None
+) -> None:
     """Recompute ``fct_orders`` for the orders that were loaded, gained an item or lost one."""
     with store.run("fct_orders") as run:
         new_orders, new_items = _merge_loads(run, tables, until)
         orders, items, outdated = new_orders.added, new_items.added, new_orders.removed
         if "fct_orders" in run:
-            ids = stack(rows.select("order_id") for rows in (orders, items, new_items.removed))
-            touched = materialize(ids.distinct())
+            causes = [orders, items, new_items.removed]
+            if reprice is not None:
+                causes.append(run.matching("items", reprice))
+            touched = materialize(stack(rows.select("order_id") for rows in causes).distinct())
             orders, items = run.matching("orders", touched), run.matching("items", touched)
             outdated = run.matching("fct_orders", touched)
         rows = order_fact_without_repeats(items, _staged(orders), *_dimensions(tables))

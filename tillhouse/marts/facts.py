@@ -17,14 +17,10 @@ from tillhouse.functions.money import MONEY_TOTAL, margin_percent
 from tillhouse.marts.staging import ORDER_AMOUNTS
 from tillhouse.operators.joins import fits_broadcast, lookup
 
-_ORDER_HEADER = (
-    "customer_sk",
-    "location_sk",
-    "order_id",
-    "customer_id",
-    "location_id",
-    "order_date",
-)
+_ORDER_HEADER = ("order_id", "customer_id", "location_id", "order_date")
+
+# The dimensions that an order points to. A fact keeps the row of an id that they don't know.
+_ENTITIES = ("customer", "location")
 
 # Order fact column -> the item fact column that it adds up.
 _ITEM_TOTALS = {
@@ -45,11 +41,11 @@ def item_fact(
     """One row per staged item and staged row of its order, priced from the product dimension.
 
     Items of unknown orders or products drop out; an unknown customer or store leaves its key null.
-    Those keys are looked up per order rather than per item, and all figures come from the one join
+    Those two are looked up per order rather than per item, and all figures come from the one join
     with the product dimension. ``keep`` names further columns of the orders to pass on.
     """
     headers = orders.select("order_id", "customer_id", "location_id", "ordered_at", *keep)
-    headers = _with_key(_with_key(headers, customers, "customer"), locations, "location")
+    headers = _flag_known(_flag_known(headers, customers, "customer"), locations, "location")
     # Items and orders both grow with the business, so neither is ever to be broadcast.
     headers = headers.hint("merge")
     # The last shuffle is by order either way, so grouping the fact by order needs no other. A
@@ -59,8 +55,7 @@ def item_fact(
     else:
         sold = lookup(items, products, "product_id", "inner").join(headers, "order_id")
     return sold.select(
-        "customer_sk",
-        "location_sk",
+        *map(_key_if_known, _ENTITIES),
         "product_sk",
         "order_item_id",
         "order_id",
@@ -105,12 +100,14 @@ def _per_order(item_rows: DataFrame, item_count: Column) -> DataFrame:
     return (
         item_rows.groupBy(*_ORDER_HEADER, *ORDER_AMOUNTS, "copies")
         .agg(
+            *[F.bool_or(F.isnotnull(f"{e}_sk")).alias(f"has_{e}") for e in _ENTITIES],
             item_count.alias("item_count"),
             *[F.sum(column).alias(total) for total, column in _ITEM_TOTALS.items()],
             F.avg("profit_margin_percent").alias("item_margin"),
         )
         .withColumns({t: (F.col(t) * F.col("copies")).cast(MONEY_TOTAL) for t in _ITEM_TOTALS})
         .select(
+            *map(_key_if_known, _ENTITIES),
             *_ORDER_HEADER,
             F.col("order_total").alias("order_total_revenue"),
             F.col("subtotal").alias("order_subtotal"),
@@ -123,11 +120,15 @@ def _per_order(item_rows: DataFrame, item_count: Column) -> DataFrame:
     )
 
 
-def _with_key(orders: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
-    """Add the entity's surrogate key where the dimension knows its id.
+def _flag_known(orders: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
+    """Add ``has_<entity>``, which is true where the dimension knows the order's id.
 
-    The ids are made distinct so that the optimizer can drop the join when nobody reads the key.
+    The ids are made distinct so that the optimizer can drop the join when nobody reads the flag.
     """
-    natural = f"{entity}_id"
-    known = dimension.select(natural).distinct()
-    return lookup(orders, known.withColumn(f"{entity}_sk", surrogate_key(natural)), natural)
+    known = dimension.select(f"{entity}_id").distinct().withColumn(f"has_{entity}", F.lit(True))
+    return lookup(orders, known, f"{entity}_id")
+
+
+def _key_if_known(entity: str) -> Column:
+    """A surrogate key depends on the id alone, so only a flag has to be shuffled and grouped."""
+    return F.when(F.col(f"has_{entity}"), surrogate_key(f"{entity}_id")).alias(f"{entity}_sk")

@@ -15,9 +15,14 @@ from tillhouse.plans.warehouse import DEV, PRD, Warehouse
 from tillhouse.sources.tables import Sources
 
 
-def full_build(spark: SparkSession, data_dir: str, target: str = DEV) -> DataFrame:
-    """Run the daily build of all three layers; return each relation's row count and tests."""
-    warehouse = Warehouse.sandbox(spark, target)
+def full_build(
+    spark: SparkSession, data_dir: str, target: str = DEV, root: str | None = None
+) -> DataFrame:
+    """Run the daily build of all three layers; return each relation's row count and tests.
+
+    With a ``root`` folder it builds the real warehouse there instead of a sandbox.
+    """
+    warehouse = Warehouse(spark, root, target) if root else Warehouse.sandbox(spark, target)
     outcomes = build(Sources(spark, data_dir), warehouse, DAILY)
     return relation_report(warehouse, outcomes, DAILY).drop("action")
 
