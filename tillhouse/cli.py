@@ -207,6 +207,7 @@ def _metrics(args: argparse.Namespace) -> None:
 def _describe(args: argparse.Namespace) -> None:
     """Show a relation's inputs, columns and tests, and what a metric request may ask of it."""
     relation, model = RELATIONS[args.relation], MODELS[args.relation]
+    print(relation.description)
     print(f"{relation.materialization} in {relation.layer}, from {', '.join(relation.inputs)}")
     for column, kind in relation.columns.items():
         tests = [check.test for check in relation.checks if check.column == column]

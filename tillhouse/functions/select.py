@@ -24,7 +24,9 @@ class Select:
         return rows.sparkSession.sql(template.replace("<source>", "{source}"), source=rows)
 
 
-def projection(**columns: str) -> Select:
+def projection(description: str, **columns: str) -> Select:
     """A row-for-row SELECT, given as output column = SQL expression."""
     listed = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
-    return Select(lambda source: f"SELECT {listed} FROM {source}")
+    select = Select(lambda source: f"SELECT {listed} FROM {source}")
+    select.__doc__ = description
+    return select

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment
@@ -47,12 +47,16 @@ def expected_runtimes(query_history: DataFrame, learn_before: datetime) -> DataF
         predicted = scored.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(solver="normal", regParam=_RIDGE)
-        predicted = regression.fit(past.withColumn("label", F.log1p("actual_ms"))).transform(scored)
-    # Whole milliseconds hide the last digits, which depend on the order in which tasks finished.
+        predicted = regression.fit(past.withColumn("label", _log("actual_ms"))).transform(scored)
     expected = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))))
     return predicted.select("query_id", "actual_ms", expected.alias("expected_ms"))
 
 
+def _log(column: str) -> Column:
+    """ln(1 + value) in steps of 1/256. These add up exactly, so the order of tasks can't show."""
+    return F.rint(F.log1p(column) * 256) / 256
+
+
 def _with_features(statements: DataFrame) -> DataFrame:
     """Add the ``features`` vector. Size only matters to statements that scan something.
 
@@ -63,7 +67,7 @@ def _with_features(statements: DataFrame) -> DataFrame:
     step = F.array_position(F.lit(list(SIZES)), F.col("warehouse_size"))
     numbers = {
         "scans": scans.cast("double"),
-        "log_bytes": F.log1p("bytes_scanned"),
+        "log_bytes": _log("bytes_scanned"),
         "size_step": F.when(scans, step).otherwise(0),
     }
     categories = {

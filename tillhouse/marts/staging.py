@@ -12,18 +12,29 @@ DRINK_TYPE = "beverage"
 
 ORDER_AMOUNTS = ("subtotal", "tax_paid", "order_total")
 
-customers = projection(customer_id="id", customer_name="name")
+customers = projection(
+    "Each customer with their name as it was entered.",
+    customer_id="id",
+    customer_name="name",
+)
 
 locations = projection(
+    "Each store with its tax rate as a fraction, and the day on which it opened.",
     location_id="id",
     location_name="name",
     tax_rate="tax_rate",
     opened_date="CAST(opened_at AS date)",
 )
 
-order_items = projection(order_item_id="id", order_id="order_id", product_id="sku")
+order_items = projection(
+    "Each delivered row for a unit sold, repeats included.",
+    order_item_id="id",
+    order_id="order_id",
+    product_id="sku",
+)
 
 orders = projection(
+    "Each delivered state of an order, with its amounts in cents and in dollars.",
     order_id="id",
     location_id="store_id",
     customer_id="customer",
@@ -33,6 +44,7 @@ orders = projection(
 )
 
 products = projection(
+    "Each product with its price in dollars, and flags for food and drink that are never null.",
     product_id="sku",
     product_name="name",
     product_type="type",
@@ -43,6 +55,7 @@ products = projection(
 )
 
 supplies = projection(
+    "Each cost that a supply has had for a product. All versions share their supply_uuid.",
     supply_uuid=surrogate_key_sql("id", "sku"),
     supply_id="id",
     product_id="sku",

@@ -87,7 +87,7 @@ def _partials(request: MetricRequest, tables: Tables, relation: str) -> DataFram
         if field.relation == relation:
             value = F.col(field.metric.column)
             counted = value.isNotNull().cast("int")
-            for part in _PARTS[field.metric.kind]:
+            for part in _PARTS[field.metric.computed_as]:
                 columns[_part(field, part)] = counted if part == "count" else value
     return rows.select(*[column.alias(name) for name, column in columns.items()])
 
@@ -133,7 +133,7 @@ def _once_per_key(
 
 def _final(field: Field) -> Column:
     """The metric's value from its partial results."""
-    kind = field.metric.kind
+    kind = field.metric.computed_as
     if kind == COUNT_DISTINCT:
         return F.count_distinct(_part(field, "value"))
     if kind in (MIN, MAX):

@@ -24,6 +24,12 @@ class Metric:
     kind: str
     column: str
     display: Callable[[Column], Column] | None = None
+    is_unique: bool = False
+
+    @property
+    def computed_as(self) -> str:
+        """The distinct count of a column that ``is_unique`` is just its plain count."""
+        return COUNT if self.kind == COUNT_DISTINCT and self.is_unique else self.kind
 
 
 @dataclass(frozen=True)
@@ -52,20 +58,11 @@ def grains_of(relation: str, column: str) -> tuple[str, ...]:
     return _GRAINS_BY_TYPE.get(COLUMNS[relation][column], ())
 
 
-def _total_and_mean(column: str, total: str, mean: str) -> dict[str, Metric]:
-    return {total: Metric(SUM, column), mean: Metric(AVERAGE, column)}
-
-
-def _totals_and_means(*columns: str) -> dict[str, Metric]:
-    pairs = [_total_and_mean(column, f"total_{column}", f"avg_{column}") for column in columns]
-    return {name: metric for pair in pairs for name, metric in pair.items()}
-
-
 _CUSTOMER_AND_STORE = {"dim_customers": Join("customer_sk"), "dim_locations": Join("location_sk")}
 
-# No two rows share a ``_unique_id``, so counting them is the exact distinct count.
-_TABLE_ACCESS = Model({"count_unique_id": Metric(COUNT, "_unique_id")})
+_TABLE_ACCESS = Model({"count_unique_id": Metric(COUNT_DISTINCT, "_unique_id", is_unique=True)})
 
+# The metrics under the names by which dashboards ask for them.
 MODELS: dict[str, Model] = {relation: Model() for relation in COLUMNS} | {
     "stg_orders": Model(
         {
@@ -74,21 +71,35 @@ MODELS: dict[str, Model] = {relation: Model() for relation in COLUMNS} | {
         }
     ),
     "int_product_supply_costs": Model(
-        _total_and_mean("total_supply_cost", "total_supply_cost_sum", "avg_supply_cost")
+        {
+            "total_supply_cost_sum": Metric(SUM, "total_supply_cost"),
+            "avg_supply_cost": Metric(AVERAGE, "total_supply_cost"),
+        }
     ),
     "dim_locations": Model({"avg_tax_rate": Metric(AVERAGE, "tax_rate")}),
     "dim_products": Model(
         {
-            **_totals_and_means("product_price", "supply_cost", "profit_per_unit"),
+            "total_product_price": Metric(SUM, "product_price"),
+            "avg_product_price": Metric(AVERAGE, "product_price"),
+            "total_supply_cost": Metric(SUM, "supply_cost"),
+            "avg_supply_cost": Metric(AVERAGE, "supply_cost"),
+            "total_profit_per_unit": Metric(SUM, "profit_per_unit"),
+            "avg_profit_per_unit": Metric(AVERAGE, "profit_per_unit"),
             "avg_profit_margin": Metric(AVERAGE, "profit_margin_percent"),
         }
     ),
     "fct_order_items": Model(
         {
-            **_totals_and_means("unit_price", "unit_supply_cost"),
-            **_total_and_mean("revenue_per_item", "total_revenue", "avg_revenue_per_item"),
-            **_total_and_mean("cost_per_item", "total_cost", "avg_cost_per_item"),
-            **_total_and_mean("profit_per_item", "total_profit", "avg_profit_per_item"),
+            "total_unit_price": Metric(SUM, "unit_price"),
+            "avg_unit_price": Metric(AVERAGE, "unit_price"),
+            "total_unit_supply_cost": Metric(SUM, "unit_supply_cost"),
+            "avg_unit_supply_cost": Metric(AVERAGE, "unit_supply_cost"),
+            "total_revenue": Metric(SUM, "revenue_per_item"),
+            "avg_revenue_per_item": Metric(AVERAGE, "revenue_per_item"),
+            "total_cost": Metric(SUM, "cost_per_item"),
+            "avg_cost_per_item": Metric(AVERAGE, "cost_per_item"),
+            "total_profit": Metric(SUM, "profit_per_item"),
+            "avg_profit_per_item": Metric(AVERAGE, "profit_per_item"),
             "avg_profit_margin": Metric(AVERAGE, "profit_margin_percent"),
             "item_rows": Metric(COUNT, "product_id"),
         },
@@ -97,13 +108,20 @@ MODELS: dict[str, Model] = {relation: Model() for relation in COLUMNS} | {
     "fct_orders": Model(
         {
             "total_orders": Metric(COUNT, "item_count"),
-            **_total_and_mean("order_total_revenue", "total_revenue", "avg_order_revenue"),
-            **_total_and_mean("order_subtotal", "total_subtotal", "avg_subtotal"),
-            **_total_and_mean("order_tax", "total_tax", "avg_tax"),
-            **_total_and_mean("item_count", "total_items", "avg_items_per_order"),
-            **_totals_and_means("calculated_revenue"),
-            **_total_and_mean("total_supply_cost", "total_supply_cost_sum", "avg_supply_cost"),
-            **_total_and_mean("total_profit", "total_profit_sum", "avg_profit"),
+            "total_revenue": Metric(SUM, "order_total_revenue"),
+            "avg_order_revenue": Metric(AVERAGE, "order_total_revenue"),
+            "total_subtotal": Metric(SUM, "order_subtotal"),
+            "avg_subtotal": Metric(AVERAGE, "order_subtotal"),
+            "total_tax": Metric(SUM, "order_tax"),
+            "avg_tax": Metric(AVERAGE, "order_tax"),
+            "total_items": Metric(SUM, "item_count"),
+            "avg_items_per_order": Metric(AVERAGE, "item_count"),
+            "total_calculated_revenue": Metric(SUM, "calculated_revenue"),
+            "avg_calculated_revenue": Metric(AVERAGE, "calculated_revenue"),
+            "total_supply_cost_sum": Metric(SUM, "total_supply_cost"),
+            "avg_supply_cost": Metric(AVERAGE, "total_supply_cost"),
+            "total_profit_sum": Metric(SUM, "total_profit"),
+            "avg_profit": Metric(AVERAGE, "total_profit"),
             "avg_profit_margin": Metric(AVERAGE, "profit_margin_percent"),
             "avg_item_profit_margin": Metric(AVERAGE, "avg_item_profit_margin_percent"),
             "first_order_date": Metric(MIN, "order_date"),
@@ -113,23 +131,34 @@ MODELS: dict[str, Model] = {relation: Model() for relation in COLUMNS} | {
     ),
     "monitoring_daily_spend": Model(
         {
-            **_totals_and_means("usage", "usage_net_cloud_services"),
-            **_totals_and_means("spend", "spend_net_cloud_services"),
+            "total_usage": Metric(SUM, "usage"),
+            "avg_usage": Metric(AVERAGE, "usage"),
+            "total_usage_net_cloud_services": Metric(SUM, "usage_net_cloud_services"),
+            "avg_usage_net_cloud_services": Metric(AVERAGE, "usage_net_cloud_services"),
+            "total_spend": Metric(SUM, "spend"),
+            "avg_spend": Metric(AVERAGE, "spend"),
+            "total_spend_net_cloud_services": Metric(SUM, "spend_net_cloud_services"),
+            "avg_spend_net_cloud_services": Metric(AVERAGE, "spend_net_cloud_services"),
             "avg_usage_rate": Metric(AVERAGE, "usage_rate"),
         }
     ),
     "monitoring_tool_queries": Model(
         {
-            **_total_and_mean("total_elapsed_time", "total_elapsed_time_sum", "avg_elapsed_time"),
-            **_totals_and_means("bytes_scanned", "credits_used_cloud_services"),
+            "total_elapsed_time_sum": Metric(SUM, "total_elapsed_time"),
+            "avg_elapsed_time": Metric(AVERAGE, "total_elapsed_time"),
+            "total_bytes_scanned": Metric(SUM, "bytes_scanned"),
+            "avg_bytes_scanned": Metric(AVERAGE, "bytes_scanned"),
+            "total_credits_used_cloud_services": Metric(SUM, "credits_used_cloud_services"),
+            "avg_credits_used_cloud_services": Metric(AVERAGE, "credits_used_cloud_services"),
         }
     ),
     "monitoring_base_table_access": _TABLE_ACCESS,
     "monitoring_direct_table_access": _TABLE_ACCESS,
     "monitoring_warehouse_credits_map": Model(
         {
-            f"avg_credits_per_{unit}": Metric(AVERAGE, f"credits_per_{unit}")
-            for unit in ("hour", "minute", "second")
+            "avg_credits_per_hour": Metric(AVERAGE, "credits_per_hour"),
+            "avg_credits_per_minute": Metric(AVERAGE, "credits_per_minute"),
+            "avg_credits_per_second": Metric(AVERAGE, "credits_per_second"),
         }
     ),
     "monitoring_warehouse_history": Model(
@@ -138,12 +167,35 @@ MODELS: dict[str, Model] = {relation: Model() for relation in COLUMNS} | {
             "warehouses": Metric(COUNT_DISTINCT, "warehouse_id"),
         }
     ),
-    "hourly_spend": Model(_totals_and_means("usage", "spend", "spend_net_cloud_services")),
-    "cost_per_query": Model(_totals_and_means("compute_credits", "compute_cost")),
+    "hourly_spend": Model(
+        {
+            "total_usage": Metric(SUM, "usage"),
+            "avg_usage": Metric(AVERAGE, "usage"),
+            "total_spend": Metric(SUM, "spend"),
+            "avg_spend": Metric(AVERAGE, "spend"),
+            "total_spend_net_cloud_services": Metric(SUM, "spend_net_cloud_services"),
+            "avg_spend_net_cloud_services": Metric(AVERAGE, "spend_net_cloud_services"),
+        }
+    ),
+    "cost_per_query": Model(
+        {
+            "total_compute_credits": Metric(SUM, "compute_credits"),
+            "avg_compute_credits": Metric(AVERAGE, "compute_credits"),
+            "total_compute_cost": Metric(SUM, "compute_cost"),
+            "avg_compute_cost": Metric(AVERAGE, "compute_cost"),
+        }
+    ),
     "query_history_enriched": Model(
-        {"statements": Metric(COUNT, "query_id"), **_totals_and_means("query_cost")}
+        {
+            "statements": Metric(COUNT, "query_id"),
+            "total_query_cost": Metric(SUM, "query_cost"),
+            "avg_query_cost": Metric(AVERAGE, "query_cost"),
+        }
     ),
     "query_object_access": Model(
-        {"accesses": Metric(COUNT, "query_id"), "users": Metric(COUNT_DISTINCT, "user_name")}
+        {
+            "accesses": Metric(COUNT, "query_id"),
+            "users": Metric(COUNT_DISTINCT, "user_name"),
+        }
     ),
 }

@@ -18,26 +18,32 @@ def tables_in(objects: str) -> Column:
     return F.expr(table_names_sql(objects))
 
 
-def table_access(objects: str) -> Select:
-    """One row per statement and table in one of the object lists.
+@Select
+def base_table_access(access_history: str) -> str:
+    """One row per statement and table that it read in the end, behind any views."""
+    return _table_access(access_history, "base_objects")
+
+
+@Select
+def direct_table_access(access_history: str) -> str:
+    """One row per statement and table that its text names."""
+    return _table_access(access_history, "direct_objects")
+
+
+def _table_access(access_history: str, objects: str) -> str:
+    """SQL for one row per statement and table in one of the object lists.
 
     Copies are dropped before the lists are exploded, while there are fewer rows to shuffle; the
     inner explode only keeps Spark from working out the names twice. The length of the query id
     goes into ``_unique_id`` so that no two pairs spell the same text.
     """
-    return Select(
-        lambda access_history: f"""
+    return f"""
         SELECT query_start_time, user_name, full_table_name, query_id,
                md5(concat(length(query_id), ':', query_id, full_table_name)) AS _unique_id
         FROM (SELECT DISTINCT query_id, query_start_time, user_name, table_names
               FROM {access_history}
               LATERAL VIEW explode(array({table_names_sql(objects)})) AS table_names)
         LATERAL VIEW explode(table_names) AS full_table_name"""
-    )
-
-
-base_table_access = table_access("base_objects")
-direct_table_access = table_access("direct_objects")
 
 
 @Select

@@ -23,6 +23,7 @@ _STATE = ("warehouse_name", "warehouse_size")
 _MILLIS_PER_HOUR = 3_600_000
 
 credits_map = projection(
+    "The credits that each size and type of warehouse uses per hour, minute and second.",
     warehouse_size="warehouse_size",
     warehouse_type="warehouse_type",
     credits_per_hour="credits_per_hour",

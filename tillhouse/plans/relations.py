@@ -42,6 +42,11 @@ class Relation:
     checks: tuple[Check, ...] = ()
     sorted_by: tuple[str, ...] = ()
 
+    @property
+    def description(self) -> str:
+        """The first line of the definition's docstring."""
+        return (self.define.__doc__ or "").partition("\n")[0]
+
     @property
     def needs(self) -> set[str]:
         """Everything that has to be in place to build and test the relation."""

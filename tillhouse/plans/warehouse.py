@@ -84,16 +84,16 @@ class Warehouse:
 
     def _register(self, relation: Relation, published: Snapshot) -> None:
         name = self.catalog_name(relation)
-        schema = name.partition(".")[0]
+        schema, comment = name.partition(".")[0], _quoted(relation.description)
         with _CATALOG_LOCKS[name]:
             place = _quoted(f"{self.folder}/schemas/{schema}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {place}")
             if relation.materialization == TABLE:
-                self._point_table(name, published)
+                self._point_table(name, published, comment)
             else:
-                self._replace_view(name, published)
+                self._replace_view(name, published, comment)
 
-    def _point_table(self, name: str, published: Snapshot) -> None:
+    def _point_table(self, name: str, published: Snapshot, comment: str) -> None:
         kind = self._kind_of(name)
         columns, folder = published.columns("rows"), published.folders("rows")[0]
         if kind == "EXTERNAL" and self.spark.table(name).dtypes == list(columns.items()):
@@ -102,17 +102,18 @@ class Warehouse:
         if kind:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {_quoted(folder)}"
+            f"CREATE TABLE {name} ({ddl(columns)}) USING parquet "
+            f"LOCATION {_quoted(folder)} COMMENT {comment}"
         )
 
-    def _replace_view(self, name: str, published: Snapshot) -> None:
+    def _replace_view(self, name: str, published: Snapshot, comment: str) -> None:
         if self._kind_of(name) == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {name}")
         if "rows" in published:
             text = f"SELECT * FROM parquet.`{published.folders('rows')[0]}`"
         else:
             text = published.progress["sql"]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {text}")
 
     def _kind_of(self, name: str) -> str | None:
         """'VIEW', 'EXTERNAL' or None. Dropping either kind of entry leaves all files in place."""
