@@ -17,7 +17,8 @@ from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.rows import add_file, write_tables
 from tillhouse.expected import expected_sql, stated_results
 from tillhouse.functions import keys
-from tillhouse.marts import dimensions, facts
+from tillhouse.lineage.tables import freshness
+from tillhouse.marts import facts
 from tillhouse.marts.supplies import product_costs_of
 from tillhouse.plans.build import BuildFailed, build, build_changes
 from tillhouse.plans.manifest import changed_since, definition_hash, manifest_of, with_dependents
@@ -209,8 +210,8 @@ def test_changing_a_shared_helper_changes_the_relations_that_use_it(monkeypatch)
 
 def test_arguments_bound_to_a_definition_are_part_of_it():
     versions = [
-        replace(SALES["dim_products"], define=partial(dimensions.products, product_costs=value))
-        for value in (1, 1, 2)
+        replace(REPORTS["freshness_gate"], define=partial(freshness, tolerance=value))
+        for value in map(timedelta, (1, 1, 2))
     ]
     first, same, other = map(definition_hash, versions)
     assert first == same != other

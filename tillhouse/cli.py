@@ -201,7 +201,8 @@ def _metrics(args: argparse.Namespace) -> None:
     request = MetricRequest(
         args.relation, args.metrics, args.by, args.time, args.grains, dict(args.where)
     )
-    _deliver(answer(request, Warehouse(get_spark(), args.warehouse, args.target)), args.output)
+    rows = answer(request, Warehouse(get_spark(), args.warehouse, args.target))
+    _deliver(rows if args.output else rows.orderBy(*rows.columns), args.output)
 
 
 def _describe(args: argparse.Namespace) -> None:
@@ -256,7 +257,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.orderBy(*rows.columns).show(truncate=False)
+        rows.show(truncate=False)
 
 
 def _print_progress(store: Store) -> None:

@@ -6,14 +6,16 @@ import hashlib
 import inspect
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
+from datetime import date, timedelta
 from functools import partial
 from graphlib import TopologicalSorter
+from numbers import Number
 from types import CodeType, FunctionType
 
 from tillhouse.functions.select import Select
 from tillhouse.plans.relations import Project, Relation
 
-_CONSTANTS = (str, int, float, tuple, list, dict)
+_CONSTANTS = (str, Number, date, timedelta, tuple, list, dict)
 
 
 def manifest_of(project: Project) -> dict[str, dict]:

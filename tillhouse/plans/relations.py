@@ -60,14 +60,14 @@ def _view(name: str, layer: str, define: Definition, *inputs: str) -> Relation:
     return Relation(name, layer, VIEW, define, inputs, COLUMNS[name])
 
 
-def _dimension(entity: str, define: Definition, *inputs: str) -> Relation:
-    name, key = f"dim_{entity}s", f"{entity}_sk"
+def _dimension(name: str, define: Definition, *inputs: str, key: str) -> Relation:
+    """A table that is tested for a ``key`` that is unique and never null."""
     return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], (Unique(key), NotNull(key)))
 
 
-def _fact(name: str, define: Definition, *inputs: str) -> Relation:
-    keys = [column for column in COLUMNS[name] if column.endswith("_sk")]
-    checks = tuple(Relationships(key, f"dim_{key.removesuffix('_sk')}s") for key in keys)
+def _fact(name: str, define: Definition, *inputs: str, keys: Mapping[str, str]) -> Relation:
+    """A table whose ``keys`` are each tested against the dimension that they point to."""
+    checks = tuple(Relationships(key, dimension) for key, dimension in keys.items())
     return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], checks, ("order_date",))
 
 
@@ -83,6 +83,8 @@ def _project(*relations: Relation) -> Project:
     return {relation.name: relation for relation in relations}
 
 
+_CUSTOMER_AND_STORE = {"customer_sk": "dim_customers", "location_sk": "dim_locations"}
+
 SALES = _project(
     _view("stg_customers", BRONZE, staging.customers, "raw_customers"),
     _view("stg_locations", BRONZE, staging.locations, "raw_stores"),
@@ -91,9 +93,15 @@ SALES = _project(
     _view("stg_products", BRONZE, staging.products, "raw_products"),
     _view("stg_supplies", BRONZE, staging.supplies, "raw_supplies"),
     _view("int_product_supply_costs", SILVER, supplies.product_costs, "raw_supplies"),
-    _dimension("customer", dimensions.customers, "stg_customers"),
-    _dimension("location", dimensions.locations, "stg_locations"),
-    _dimension("product", dimensions.products, "stg_products", "int_product_supply_costs"),
+    _dimension("dim_customers", dimensions.customers, "stg_customers", key="customer_sk"),
+    _dimension("dim_locations", dimensions.locations, "stg_locations", key="location_sk"),
+    _dimension(
+        "dim_products",
+        dimensions.products,
+        "stg_products",
+        "int_product_supply_costs",
+        key="product_sk",
+    ),
     _fact(
         "fct_order_items",
         facts.item_fact,
@@ -102,8 +110,11 @@ SALES = _project(
         "dim_customers",
         "dim_locations",
         "dim_products",
+        keys={**_CUSTOMER_AND_STORE, "product_sk": "dim_products"},
+    ),
+    _fact(
+        "fct_orders", facts.order_fact, "fct_order_items", "stg_orders", keys=_CUSTOMER_AND_STORE
     ),
-    _fact("fct_orders", facts.order_fact, "fct_order_items", "stg_orders"),
 )
 
 MONITORING = _project(
