@@ -203,9 +203,12 @@ def test_catalog_entries_whose_data_is_gone_are_replaced(spark, sources, tmp_pat
 def test_changing_a_shared_helper_changes_the_relations_that_use_it(monkeypatch):
     manifest = manifest_of(DAILY)
     monkeypatch.setattr(keys, "NULL_MARK", "?")
-    making_keys = {"dim_customers", "dim_locations", "dim_products", "fct_order_items"}
-    assert changed_since(manifest, DAILY) == making_keys
-    assert with_dependents(making_keys, DAILY) == making_keys | FACTS
+    dimensions = {"dim_customers", "dim_locations", "dim_products"}
+    assert changed_since(manifest, DAILY) == dimensions | FACTS
+
+
+def test_dependents_are_selected_at_any_distance():
+    assert with_dependents(["stg_locations"], DAILY) == {"stg_locations", "dim_locations", *FACTS}
 
 
 def test_arguments_bound_to_a_definition_are_part_of_it():
