@@ -16,7 +16,15 @@ from tillhouse.expected import expected_sql, stated_results
 STATED = [name for name in all_queries() if name in stated_results()]
 OPEN_ENDED = [name for name in all_queries() if name not in stated_results()]
 
-NEVER_IN_A_PLAN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+# Cross joins, Python functions, and windows whose ordering or frame follows no partitioning.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
+    r"|windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )"
+)
+
+
+def unscalable_steps(rows) -> list[str]:
+    return UNSCALABLE.findall(rows._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +34,7 @@ def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     def compare(folder: str, name: str) -> None:
         result = all_queries()[name](spark, folder)
         assert_matches_sql(result, folder, expected_sql(name))
-        assert not NEVER_IN_A_PLAN.search(result._jdf.queryExecution().executedPlan().toString())
+        assert not unscalable_steps(result)
 
     selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
     pool, running = ThreadPoolExecutor(max_workers=6), {}
@@ -46,4 +54,18 @@ def test_query_matches_its_sql(comparisons, data, name):
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_open_ended_query_has_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+    result = all_queries()[name](spark, empty_dir)
+    assert not unscalable_steps(result)
+    assert result.collect() == []
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM range(3), range(3)",
+        "SELECT sum(id) OVER () FROM range(3)",
+        "SELECT rank() OVER (ORDER BY id) FROM range(3)",
+    ],
+)
+def test_unscalable_steps_would_be_noticed(spark, statement):
+    assert unscalable_steps(spark.sql(statement))
