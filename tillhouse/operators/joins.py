@@ -16,13 +16,15 @@ from tillhouse.scratch import materialize
 BLOOM_WORDS = 1 << 22
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, at_least: int = 0) -> bool:
     """Whether everything that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     This bounds the size of any frame that does not multiply its inputs. Spark's own estimate
     assumes that every join does, so it never broadcasts the result of one ahead of time.
+    ``at_least`` raises the limit to so many bytes, unless the session has turned broadcasts off.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = max(limit, at_least) if limit > 0 else limit
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
 
@@ -47,14 +49,16 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    broadcast_bytes: int = 0,
 ) -> DataFrame:
     """Join ``rows`` with a ``side`` that has one row per key and is no larger than its inputs.
 
     The side is broadcast if its size is checked to allow that. Otherwise both are shuffled, and
-    hot keys of ``rows`` are split over several tasks.
+    hot keys of ``rows`` are split over several tasks. ``broadcast_bytes`` raises the session's
+    limit for a join whose shuffle would be unusually large.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    side = F.broadcast(side) if fits_broadcast(side) else splittable(side)
+    side = F.broadcast(side) if fits_broadcast(side, broadcast_bytes) else splittable(side)
     if not match_nulls:
         return rows.join(side, keys, how)
     renamed = {key: f"_side_{key}" for key in keys}

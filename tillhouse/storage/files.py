@@ -49,11 +49,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> bool:
+        return self.create(text.encode())
+
+    def create(self, content: bytes) -> bool:
         """Make the file appear whole or not at all. False if it is already there."""
         unfinished = self._path.suffix(f".{uuid.uuid4().hex}.unfinished")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.exists() and self._files.rename(unfinished, self._path)
