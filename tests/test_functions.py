@@ -98,5 +98,11 @@ def test_statement_patterns_drop_values_comments_case_and_spacing(spark):
         f"select * from t where k in ({long_list}) and z": "select * from t where k in ( ? ) and z",
         "select * from t where k in ('a') and z": "select * from t where k in ( ? ) and z",
         None: None,
+        'select "a--b" from T1': 'select "a--b" from t1',
+        'select "Orders", `It\'s 5`, "(- ?" from "orders"': 'select "Orders" , `It\'s 5` , "(- ?" from "orders"',
+        "select a -5, trueish from t": "select a - ? , trueish from t",
+        "select f(-1, +2.e3, FALSE)": "select f ( ? )",
     }
+    values = ["5", "-5", ".5", "1e5", "1E-5", "0x1F", "true", r"'O\'Neil'", "'Ann'", "$$it's\n$$"]
+    expected |= {f"where x={value} and y": "where x = ? and y" for value in values}
     assert mapping(spark, "string", expected, statement_pattern(F.col("value"))) == expected

@@ -20,6 +20,16 @@ TAG_MEMBERS = {
     "run_id": "run_id",
 }
 
+# The lexical forms of SQL.
+_COMMENT = r"/\*.*?(?:\*/|\z)|--[^\n]*"
+_NAME = r'(?:"[^"]*+")++|(?:`[^`]*+`)++'
+_STRING = r"'(?:[^'\\]++|\\.|'')*+'|\$\$.*?\$\$"
+_NUMBER = r"(?:0x\p{XDigit}++|(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?+)(?!\w)"
+_VALUE = rf"{_STRING}|{_NUMBER}|(?i:true|false)(?![\w$.])"
+_TOKEN = rf"(?sU){_COMMENT}|({_NAME}|{_VALUE}|[\w$.]++|\S)"
+# After one of these, a plus or minus is the sign of a value rather than an operation.
+_BEFORE_OPERAND = r"(?:[-+*/%=<>(,]|\b(?:select|where|and|or|not|between|when|then|else))"
+
 
 def tool_tag_sql(tag: str) -> str:
     """SQL for an array that holds the tag's members if the build tool wrote it, and else nothing.
@@ -63,9 +73,17 @@ def table_names_sql(objects: str) -> str:
 
 
 def statement_pattern(text: Column) -> Column:
-    """A SQL text in lower case, without comments, with ``?`` for each value or list of values."""
-    # Strings and comments are found in one pass, because each can hide the start of the other.
-    bare = F.regexp_replace(text, r"(?s)(')[^']*+(?:''[^']*+)*+'|/\*.*?(?:\*/|\z)|--[^\n]*", " $1 ")
-    marked = F.regexp_replace(bare, r"'|(?<![\w.])[0-9]++(?:\.[0-9]++)?+", " ? ")
-    unlisted = F.regexp_replace(marked, r"\?(?:\s*+,\s*+\?)++", "?")
-    return F.lower(F.trim(F.regexp_replace(unlisted, r"\s++", " ")))
+    """A SQL text without comments, with ``?`` for each value or list of values.
+
+    Tokens are set apart by single spaces, and all but quoted names are in lower case. They are
+    found in one pass, because strings, quoted names and comments can each hide the others' starts.
+    """
+
+    def plain(token: Column) -> Column:
+        unchanged = F.when(token.rlike(r'\A["`]'), token)
+        return unchanged.when(token.rlike(rf"(?s)\A(?:{_VALUE})\z"), "?").otherwise(F.lower(token))
+
+    tokens = F.array_remove(F.regexp_extract_all(text, F.lit(_TOKEN), 1), "")
+    spaced = F.array_join(F.transform(tokens, plain), " ")
+    unsigned = F.regexp_replace(spaced, rf"({_NAME})|({_BEFORE_OPERAND} )[-+] (?=\?)", "$1$2")
+    return F.regexp_replace(unsigned, rf"({_NAME})|(\?)(?: , \?)++", "$1$2")
