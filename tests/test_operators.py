@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.rows import at, frame
 from tillhouse.functions.clock import MINUTE, to_micros
-from tillhouse.operators import graph
+from tillhouse.operators import clustering, graph
 from tillhouse.operators.calendars import days_in, fill_days
-from tillhouse.operators.changes import fingerprints
+from tillhouse.operators.changes import REARRANGED, changed_columns, fingerprints
 from tillhouse.operators.clustering import cluster
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.intervals import hour_slices, merge_spans, occupancy
@@ -182,7 +182,7 @@ class TestGraphs:
         expected = {**{node: node for node in range(16)}, 20: 0, 30: None, 31: None, 32: None}
         assert_rows(graph.longest_chains(edges), expected.items())
 
-    @pytest.mark.parametrize("hub_pairs", [0, graph.HUB_PAIRS])
+    @pytest.mark.parametrize("hub_pairs", [0, 1, graph.HUB_PAIRS])
     def test_upstream_totals(self, spark, edges, hub_pairs):
         weights = frame(spark, "node int, weight bigint", [(n, 2**n) for n in self.NODES])
         upstream = {t: [s for s in self.NODES if t in self.distances(s)] for t in self.NODES}
@@ -197,6 +197,34 @@ class TestGraphs:
         totals = graph.upstream_totals(edges, weights).groupBy("nodes", "weight").count()
         assert_rows(totals, [(size, 2 * size, size)])
 
+    def test_nor_are_those_around_any_of_several_hubs(self, spark):
+        size = 30_000
+        spokes = spark.range(3 * size).selectExpr("id", f"-1 - id DIV {size} AS hub")
+        edges = spokes.union(spokes.selectExpr("hub", f"id + {3 * size}"))
+        edges = edges.union(spark.sql("SELECT -1, -2")).toDF("source", "target")
+        weights = spark.range(-3, 6 * size).selectExpr("id AS node", "1 AS weight")
+        totals = graph.upstream_totals(edges, weights).groupBy("weight").count()
+        hubs, behind = [(size + 1, 2), (2 * size + 2, 1)], [(size + 2, 2 * size), (2 * size + 3, size)]
+        assert_rows(totals, [(1, 3 * size), *hubs, *behind])
+
+
+def test_changed_columns_are_named_and_values_that_change_rows_are_noticed(spark):
+    def changes(*rows: tuple) -> list[str]:
+        old = frame(spark, "id int, a int, b int", [(1, 10, None), (2, 20, 7)])
+        return changed_columns(old, frame(spark, "id int, a int, b int", rows))
+
+    assert changes((2, 20, 7), (1, 10, None)) == []
+    assert changes((1, 11, None), (2, 20, 7)) == ["a"]
+    assert changes((1, 20, None), (2, 10, 7)) == [REARRANGED]
+    assert changes((1, 11, 7), (2, 20, None)) == ["a", REARRANGED]
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_STEPS", 2)
+    monkeypatch.setattr(clustering, "_SETTLED", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster(spark.range(50), [F.col("id")], 4)
+
 
 def test_clusters_are_the_planted_ones_however_the_points_are_partitioned(spark, random):
     corners = [(0, 0), (0, 900), (9, 0), (9, 900)]

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+REARRANGED = "(values moved between rows)"
+
 
 def fingerprints(rows: DataFrame, by: Sequence[str], content: Sequence[str]) -> DataFrame:
     """Per group, its ``row_count`` and a ``fingerprint`` of its ``content`` columns.
 
-    Each row gets two 64-bit hashes of its values in order. Spark's hash passes over nulls, so it is
-    also told which values are null. The hashes are added up exactly, so the order of rows and their
-    spread over tasks don't matter, and a repeated row does not cancel out.
+    Each row gets two 64-bit hashes of its values in order. They are added up exactly, so the order
+    of rows and their spread over tasks don't matter, and a repeated row does not cancel out.
     """
-    values = [part for column in content for part in (F.isnull(column), F.col(column))]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(19,0)")) for seed in (1, 2)]
+    sums = [F.sum(_row_hash(seed, map(F.col, content))) for seed in (1, 2)]
     return rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
         F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint"),
@@ -26,16 +26,30 @@ def fingerprints(rows: DataFrame, by: Sequence[str], content: Sequence[str]) ->
 def changed_columns(old: DataFrame, new: DataFrame) -> list[str]:
     """The columns that only one of two tables has, or that don't hold the same values in both.
 
-    Each table is scanned once and needs no key. Doubles are compared in single precision, because
+    If the other columns hold the same values but in other rows, the list ends with ``REARRANGED``.
+    Each table is scanned twice and needs no key. Doubles are compared in single precision, because
     their last digits depend on the order in which they were added up.
     """
 
-    def digests(rows: DataFrame) -> dict:
+    def digests(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> set[tuple]:
         values = {c: F.col(c).cast("float" if t == "double" else t) for c, t in rows.dtypes}
-        sums = [F.sum(F.xxhash64(v).cast("decimal(19,0)")).alias(c) for c, v in values.items()]
-        return rows.agg(*sums).first().asDict()
-
-    return sorted({column for column, _ in digests(old).items() ^ digests(new).items()})
+        sums = [
+            F.sum(_row_hash(0, map(values.get, columns))).alias(name)
+            for name, columns in groups.items()
+        ]
+        return set(rows.agg(*sums).first().asDict().items())
+
+    before, after = (digests(rows, {c: [c] for c in rows.columns}) for rows in (old, new))
+    changed = sorted({column for column, _ in before ^ after})
+    rest = {"rest": [column for column in old.columns if column not in changed]}
+    is_rearranged = rest["rest"] and digests(old, rest) != digests(new, rest)
+    return [*changed, REARRANGED] if is_rearranged else changed
+
+
+def _row_hash(seed: int, values: Iterable[Column]) -> Column:
+    """A hash that can be summed exactly. Spark's passes over nulls, so it is told of them."""
+    parts = [part for value in values for part in (F.isnull(value), value)]
+    return F.xxhash64(F.lit(seed), *parts).cast("decimal(19,0)")
 
 
 def differing_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:

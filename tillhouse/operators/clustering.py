@@ -23,14 +23,15 @@ _CELLS_PER_UNIT = 2
 _OUTER_CELL = 8
 
 _STARTS = 16
-_MAX_STEPS = 100
+_MAX_STEPS = 1000
 _SETTLED = 0.02
 
 
 def cluster(points: DataFrame, coordinates: Sequence[Column], k: int) -> Column:
     """Learn ``k`` clusters of the standardised coordinates; return the cluster number as a column.
 
-    ``points`` is read several times, so it should be cheap to read.
+    ``points`` is read several times, so it should be cheap to read. Centres that never settle raise
+    ``RuntimeError`` rather than pass for a result.
     """
     if len(coordinates) > _MAX_COORDINATES:
         raise ValueError(f"the grid is only small enough for {_MAX_COORDINATES} coordinates")
@@ -47,9 +48,9 @@ def cluster(points: DataFrame, coordinates: Sequence[Column], k: int) -> Column:
         number = _nearest(axes, centres)["number"]
         _, moved = _group_means(points, [number], axes)
         if moved.shape == centres.shape and np.abs(moved - centres).max() < _SETTLED:
-            break
+            return number
         centres = moved
-    return number
+    raise RuntimeError(f"the clusters have not settled after {_MAX_STEPS} steps")
 
 
 def _exact(value: Column) -> Column:

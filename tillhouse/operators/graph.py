@@ -39,7 +39,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         best = F.min(F.struct("hops", "origin")).alias("best")
         return walks.groupBy("node").agg(best).select("node", "best.*")
 
-    return _shortest_walks(edges, origins, nearest)
+    return _shortest_walks(edges, origins, nearest, ["node"])
 
 
 def reachable_pairs(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def reachable_pairs(edges: DataFrame, origins: DataFrame) -> DataFrame:
     def shortest(walks: DataFrame) -> DataFrame:
         return walks.groupBy("origin", "node").agg(F.min("hops").alias("hops"))
 
-    return _shortest_walks(edges, origins, shortest).select("origin", "node")
+    return _shortest_walks(edges, origins, shortest, ["origin", "node"]).select("origin", "node")
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
@@ -76,47 +76,62 @@ def longest_chains(edges: DataFrame) -> DataFrame:
 def upstream_totals(edges: DataFrame, weights: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
     """Per ``node``, the number of ``nodes`` that lead to it and their ``weight``, itself included.
 
-    Everything that leads to the biggest hub also leads to everything behind it. Those pairs are
-    never listed: one total is handed to all nodes behind the hub.
+    Pairs of nodes with a hub between them are never listed, however many hubs there are. Each node
+    is labelled with the hubs ``ahead`` of it and ``behind`` it, and one leads to another through a
+    hub exactly if these labels overlap. So nodes with equal labels are added up together, and only
+    the remaining pairs are walked one by one.
     """
-
-    def listed(edges: DataFrame, origins: DataFrame) -> DataFrame:
-        by_origin = weights.withColumnRenamed("node", "origin").withColumn("nodes", F.lit(1))
-        return lookup(reachable_pairs(edges, origins), by_origin, "origin")
-
-    hub = materialize(_biggest_hub(edges).where(F.col("pairs") > hub_pairs))
-    if hub.isEmpty():
-        parts = [listed(edges, weights)]
-    else:
-        backwards = edges.select("target", "source").toDF("source", "target")
-        before = weights.join(nearest_origins(backwards, hub), "node", "left_semi")
-        behind = nearest_origins(edges, hub).select("node")
-        bypasses = lookup(edges, behind.toDF("target"), "target", "left_anti")
-        total = before.agg(F.struct(F.count("*").alias("nodes"), F.sum("weight").alias("weight")))
-        parts = [
-            listed(edges, weights.join(before, "node", "left_anti")),
-            listed(bypasses, before.join(behind, "node", "left_anti")),
-            behind.withColumn("total", total.scalar()).select("node", "total.*"),
-        ]
-    return stack(parts).groupBy("node").agg(*[F.sum(c).alias(c) for c in ("nodes", "weight")])
-
-
-def _biggest_hub(edges: DataFrame) -> DataFrame:
-    """The ``node`` with the most ``pairs`` of an edge in and an edge out."""
+    hubs = materialize(_hubs(edges, hub_pairs))
+    backwards = edges.select("target", "source").toDF("source", "target")
+    labelled = weights.withColumn("nodes", F.lit(1))
+    for label, direction in (("ahead", backwards), ("behind", edges)):
+        found = reachable_pairs(direction, hubs).groupBy("node")
+        listed = found.agg(F.sort_array(F.collect_list("origin")).alias(label))
+        labelled = labelled.join(listed, "node", "left")
+    labelled = materialize(labelled)
+    targets = labelled.select("node", "behind")
+
+    plain_edges = edges
+    for end in ("source", "target"):
+        plain_edges = lookup(plain_edges, hubs.toDF(end), end, "left_anti")
+    origins = labelled.drop("behind").withColumnRenamed("node", "origin")
+    pairs = lookup(lookup(reachable_pairs(plain_edges, weights), origins, "origin"), targets, "node")
+    direct = pairs.where(~F.arrays_overlap("ahead", "behind").eqNullSafe(True))
+    return _totals(stack([direct, lookup(targets, _through_hubs(labelled), "behind")]), "node")
+
+
+def _hubs(edges: DataFrame, hub_pairs: int) -> DataFrame:
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_in", "node"))
-    pairs = F.sum("is_in") * F.sum(1 - F.col("is_in"))
-    return ends.groupBy("node").agg(pairs.alias("pairs")).orderBy(F.desc("pairs")).limit(1)
+    pairs = ends.groupBy("node").agg((F.sum("is_in") * F.sum(1 - F.col("is_in"))).alias("pairs"))
+    return pairs.where(F.col("pairs") > hub_pairs).select("node")
+
+
+def _through_hubs(labelled: DataFrame) -> DataFrame:
+    """For each set of hubs ``behind`` some node, the totals of all that leads to any of them."""
+    feeding = _totals(labelled, "ahead").withColumn("hub", F.explode("ahead"))
+    fed = labelled.select("behind").distinct().withColumn("hub", F.explode("behind"))
+    return _totals(feeding.join(fed, "hub").drop("hub").distinct(), "behind")
+
 
+def _totals(rows: DataFrame, by: str) -> DataFrame:
+    return rows.groupBy(by).agg(*[F.sum(column).alias(column) for column in ("nodes", "weight")])
 
-def _shortest_walks(edges: DataFrame, origins: DataFrame, keep_best: KeepBest) -> DataFrame:
-    """Walk out from the ``origins``. A pass goes on only from where the one before got last."""
-    moves = _moves(edges)
-    reached = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))
-    depth = 0
-    while not (frontier := reached.where(F.col("hops") == depth)).isEmpty():
-        reached = materialize(keep_best(stack([reached, _advance(frontier, moves, keep_best)])))
+
+def _shortest_walks(
+    edges: DataFrame, origins: DataFrame, keep_best: KeepBest, key: list[str]
+) -> DataFrame:
+    """Walk out from the ``origins``, keeping one walk per ``key``.
+
+    A pass goes on only from where the one before got last, and writes only the walks that are new.
+    """
+    found = [materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))]
+    moves, depth = None, 0
+    while not (frontier := found[-1].where(F.col("hops") == depth)).isEmpty():
+        moves = moves or _moves(edges)
+        walks = _advance(frontier, moves, keep_best)
+        found.append(materialize(walks.join(stack(found), key, "left_anti")))
         depth += HOPS_PER_PASS
-    return reached
+    return stack(found)
 
 
 def _moves(edges: DataFrame) -> DataFrame:
