@@ -1,7 +1,7 @@
 """The four kinds of data test. Each can count its failures and show the rows behind them.
 
-Counting works on a profile: the number of rows per value of the tested column. All tests of a
-column share one profile, and a value that fills much of a table is a single row of it.
+Counting works on a profile: the number of rows per tested column and value, as text. All tests of a
+relation share one profile, and a value that fills much of a table is a single row of it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import Tables, stack
+from tillhouse.operators.frames import Tables, computed_once
 from tillhouse.operators.joins import lookup
 
 
@@ -35,8 +35,8 @@ class Check(ABC):
         """The other relations that the test needs."""
         return ()
 
-    def annotate(self, profile: DataFrame, tables: Tables) -> DataFrame:
-        """Add to the profile's ``value`` and ``rows`` whatever ``failures`` needs."""
+    def annotate(self, profile: DataFrame, subject: int, tables: Tables) -> DataFrame:
+        """Add whatever ``failures`` needs to the profile rows with this ``subject`` number."""
         return profile
 
     def undecided(self) -> Column:
@@ -90,12 +90,17 @@ class Relationships(Check):
     def reads(self) -> tuple[str, ...]:
         return (self.parent,)
 
-    def annotate(self, profile: DataFrame, tables: Tables) -> DataFrame:
-        known = self._known(tables).toDF("value").withColumn(f"in_{self.parent}", F.lit(True))
-        return profile.join(known, "value", "left")
+    def annotate(self, profile: DataFrame, subject: int, tables: Tables) -> DataFrame:
+        # Unlike a constant, the exploded number stays a join key, so the profile is not reshuffled.
+        known = self._known(tables).select(
+            computed_once(F.lit(subject)).alias("subject"),
+            F.col(self.column).cast("string").alias("value"),
+            F.lit(True).alias(f"{self.column}_in_{self.parent}"),
+        )
+        return profile.join(known, ["subject", "value"], "left")
 
     def failures(self) -> Column:
-        is_orphan = F.col("value").isNotNull() & F.col(f"in_{self.parent}").isNull()
+        is_orphan = F.isnotnull("value") & F.isnull(f"{self.column}_in_{self.parent}")
         return F.when(is_orphan, F.col("rows"))
 
     def failing_rows(self, rows: DataFrame, tables: Tables) -> DataFrame:
@@ -118,7 +123,7 @@ class Expression(Check):
         return self.condition
 
     def failures(self) -> Column:
-        return F.when(~F.col("value"), F.col("rows"))
+        return F.when(F.col("value") == "false", F.col("rows"))
 
     def undecided(self) -> Column:
         return F.when(F.col("value").isNull(), F.col("rows"))
@@ -128,33 +133,34 @@ class Expression(Check):
 
 
 def summarize(relation: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """One row per check: the rows checked, its failures and undecided rows, and its status."""
-    by_subject: dict[str, list[Check]] = {}
+    """One row per check: the rows checked, its failures and undecided rows, and its status.
+
+    The relation is scanned once for all of them.
+    """
+    subjects = list(dict.fromkeys(check.subject for check in checks))
+    values = F.array(*(F.expr(subject).cast("string") for subject in subjects))
+    profile = (
+        tables[relation]
+        .select(F.posexplode(values).alias("subject", "value"))
+        .groupBy("subject", "value")
+        .agg(F.count("*").alias("rows"))
+    )
     for check in checks:
-        by_subject.setdefault(check.subject, []).append(check)
-    rows = tables[relation]
-    results = stack(_results(rows, sharing, tables) for sharing in by_subject.values())
+        profile = check.annotate(profile, subjects.index(check.subject), tables)
+    results = [_result(check, subjects.index(check.subject)) for check in checks]
+    listed = profile.agg(F.array(*results).alias("results")).select(F.inline("results"))
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return results.select(F.lit(relation).alias("relation"), "*", status.alias("status"))
-
+    return listed.select(F.lit(relation).alias("relation"), "*", status.alias("status"))
 
-def _results(rows: DataFrame, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """The results of checks that have the same subject, from a single pass over the rows."""
-    profile = rows.groupBy(F.expr(checks[0].subject).alias("value")).agg(F.count("*").alias("rows"))
-    for check in checks:
-        profile = check.annotate(profile, tables)
-    results = [
-        F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.test).alias("test"),
-            _total(F.col("rows")).alias("rows_checked"),
-            _total(check.failures()).alias("failures"),
-            _total(check.undecided()).alias("undecided"),
-        )
-        for check in checks
-    ]
-    return profile.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
+def _result(check: Check, subject: int) -> Column:
+    def total(counts: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("subject") == subject, counts)), F.lit(0))
 
-def _total(counts: Column) -> Column:
-    return F.coalesce(F.sum(counts), F.lit(0))
+    return F.struct(
+        F.lit(check.column).alias("column_name"),
+        F.lit(check.test).alias("test"),
+        total(F.col("rows")).alias("rows_checked"),
+        total(check.failures()).alias("failures"),
+        total(check.undecided()).alias("undecided"),
+    )
