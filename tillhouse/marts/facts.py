@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import MONEY_TOTAL, margin_percent
 from tillhouse.marts.staging import ORDER_AMOUNTS
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup
 
-_ORDER_HEADER = ("order_id", "customer_id", "location_id", "order_date")
+ORDER_HEADER = ("order_id", "customer_id", "location_id", "order_date")
 
 # The dimensions that an order points to. A fact keeps the row of an id that they don't know.
 _ENTITIES = ("customer", "location")
@@ -48,12 +48,9 @@ def item_fact(
     headers = _flag_known(_flag_known(headers, customers, "customer"), locations, "location")
     # Items and orders both grow with the business, so neither is ever to be broadcast.
     headers = headers.hint("merge")
-    # The last shuffle is by order either way, so grouping the fact by order needs no other. A
-    # broadcast needs none, and comes afterwards to keep the shuffled items narrow.
-    if fits_broadcast(products):
-        sold = lookup(items.join(headers, "order_id"), products, "product_id", "inner")
-    else:
-        sold = lookup(items, products, "product_id", "inner").join(headers, "order_id")
+    # Products come last. The items are then shuffled narrow, and by the time that is done Spark
+    # knows the real size of the product columns in use, and broadcasts them if they allow it.
+    sold = lookup(items.join(headers, "order_id"), products, "product_id", "inner")
     return sold.select(
         *map(_key_if_known, _ENTITIES),
         "product_sk",
@@ -98,7 +95,7 @@ def order_fact_without_repeats(
 def _per_order(item_rows: DataFrame, item_count: Column) -> DataFrame:
     """Add up item fact rows that carry their order's amounts and its number of ``copies``."""
     return (
-        item_rows.groupBy(*_ORDER_HEADER, *ORDER_AMOUNTS, "copies")
+        item_rows.groupBy(*ORDER_HEADER, *ORDER_AMOUNTS, "copies")
         .agg(
             *[F.bool_or(F.isnotnull(f"{e}_sk")).alias(f"has_{e}") for e in _ENTITIES],
             item_count.alias("item_count"),
@@ -108,7 +105,7 @@ def _per_order(item_rows: DataFrame, item_count: Column) -> DataFrame:
         .withColumns({t: (F.col(t) * F.col("copies")).cast(MONEY_TOTAL) for t in _ITEM_TOTALS})
         .select(
             *map(_key_if_known, _ENTITIES),
-            *_ORDER_HEADER,
+            *ORDER_HEADER,
             F.col("order_total").alias("order_total_revenue"),
             F.col("subtotal").alias("order_subtotal"),
             F.col("tax_paid").alias("order_tax"),

@@ -46,12 +46,15 @@ def answer(request: MetricRequest, tables: Tables) -> DataFrame:
     tables it is joined with.
     """
     rows = _partials(request, tables, request.relation)
-    if [join.to_many for join in request.joins.values()] == [False]:
-        rows = _combined(rows)
-    for relation in request.joins:
+    related = [name for name in request.joins if any(f.relation == name for f in request.metrics)]
+    fans_out = any(join.to_many for join in request.joins.values())
+    for position, relation in enumerate(request.joins, start=1):
+        # The largest table comes last, and meets one row per key and group rather than all rows.
+        if position == len(request.joins) and not fans_out:
+            rows = _combined(rows, request.relation)
         rows = _joined(rows, request, tables, relation)
+        rows = rows if relation in related else rows.drop(_key(relation))
 
-    related = [name for name in request.joins if any(f.relation == name for f in request.metrics)]
     if _TIME in rows.columns:
         rolls_up = len(request.grains) > 1 and request.grains[0] != "raw" and not related
         rows = _by_period(_combined(rows) if rolls_up else rows, request)
@@ -111,9 +114,9 @@ def _by_period(rows: DataFrame, request: MetricRequest) -> DataFrame:
     return rows.select("*", F.inline(F.array(*periods)).alias(*_PERIOD)).drop(_TIME)
 
 
-def _combined(rows: DataFrame) -> DataFrame:
-    """Combine the partial results of rows that are equal in everything else."""
-    parts = _parts_of(rows)
+def _combined(rows: DataFrame, relation: str | None = None) -> DataFrame:
+    """Combine the partial results, of one relation or all, of rows equal in everything else."""
+    parts = _parts_of(rows, relation)
     if not parts:
         return rows.distinct()
     return rows.groupBy(*[c for c in rows.columns if c not in parts]).agg(*map(_combine, parts))

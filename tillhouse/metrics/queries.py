@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.clock import DATE_GRAINS, TIME_GRAINS
 from tillhouse.functions.money import margin_percent
+from tillhouse.marts.facts import ORDER_HEADER
 from tillhouse.metrics.answer import answer
 from tillhouse.metrics.catalog import MODELS
 from tillhouse.metrics.request import MetricRequest
@@ -137,7 +138,9 @@ def metric_orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
         + [f"fct_order_items.{metric}" for metric in of_items],
         ["location_id", "fct_order_items.product_type"],
     )
-    return metric_request(spark, data_dir, request).withColumnsRenamed(
+    needed = [*ORDER_HEADER, "product_id", "product_type", "revenue_per_item", "profit_per_item"]
+    mart = live(spark, data_dir).store_once("fct_order_items", needed)
+    return answer(request, mart).withColumnsRenamed(
         {
             "total_revenue": "total_order_revenue",
             "fct_order_items_total_revenue": "total_item_revenue",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import Tables
 from tillhouse.plans.relations import RELATIONS, Project
@@ -39,6 +40,20 @@ class LiveRelations:
             self._frames[name] = self._derive(name)
         return self._frames[name]
 
+    def store_once(self, name: str, columns: Collection[str]) -> LiveRelations:
+        """Compute just these columns of a relation now, for it and all that is derived from it.
+
+        Any other column fails if it is read after all. Returns these relations.
+        """
+        rows = self[name]
+        absent = {
+            column: F.raise_error(f"{name}.{column} was not stored").cast(kind)
+            for column, kind in rows.dtypes
+            if column not in columns
+        }
+        self._frames[name] = materialize(rows.select(*columns)).withColumns(absent)
+        return self
+
     def _derive(self, name: str) -> DataFrame:
         if name not in self._project:
             return self._sources[name]
