@@ -198,8 +198,15 @@ def _logs(random: Random) -> dict[str, list[dict]]:
         "usage_metering": _with_copies(
             random, [{**reading, "reading_id": n} for n, reading in enumerate(readings)]
         ),
+        "metering_feed": _with_copies(
+            random,
+            [
+                {**reading, "reading_id": n % 30, "loaded_at": at("2025-04-01") + timedelta(n)}
+                for n, reading in enumerate(readings)
+            ],
+        ),
         "rate_sheet": [
-            {**rate, "published_at": evening + timedelta(hours=n)} for n, rate in enumerate(rates)
+            {**rate, "published_at": evening + timedelta(weeks=n)} for n, rate in enumerate(rates)
         ],
         "warehouse_sizes": [
             {"warehouse_size": "Small", "warehouse_type": "STANDARD", "credits_per_hour": 1.6},

@@ -27,8 +27,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def run_sql(data_dir: str, sql: str) -> list[tuple]:
-    return connect(data_dir).sql(sql).fetchall()
+def run_sql(data_dir: str, sql: str, **stand_ins: str) -> list[tuple]:
+    """The rows of a statement. Raw tables named in ``stand_ins`` give way to those statements."""
+    connection = connect(data_dir)
+    for name, statement in stand_ins.items():
+        connection.execute(f"CREATE TABLE other_{name} AS {statement}")
+    for name in stand_ins:
+        connection.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM other_{name}")
+    return connection.sql(sql).fetchall()
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import cafe
+from tests.support import awkward, cafe
 from tests.support.cafe import item, order
-from tests.support.compare import assert_matches_sql, assert_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, run_sql
 from tests.support.rows import add_file, at, frame, raw, write_tables
 from tillhouse.expected import complete, expected_sql
 from tillhouse.incremental import queries
 from tillhouse.incremental.jobs import REFRESH_JOBS
+from tillhouse.incremental.logs import publish_views
 from tillhouse.incremental.products import merge_delivery
 from tillhouse.plans.live import live
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.schemas import ARRIVALS
 from tillhouse.sources.tables import Sources
 from tillhouse.storage.files import Journal
 
@@ -49,6 +53,57 @@ def test_stopped_and_repeated_runs_change_nothing(spark, store, awkward_dir, mon
     assert_matches_sql(store[table], awkward_dir, expected_sql(result))
 
 
+def run_on_loads_landing_newest_first(spark, store, folder: Path, job: str) -> str:
+    """Run with a cut-off far ahead of the data, land all older rows, and run again."""
+    tables = awkward.tables(seed=3)
+    late = {}
+    for name in ("raw_orders", "raw_items", "query_history", "access_history", "usage_metering"):
+        rows = sorted(tables[name], key=lambda row: row.get(ARRIVALS.get(name), 0))
+        late[name], tables[name] = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    # The feed ends on the readings of the metering table; provisional ones land after those.
+    final = [{**row, "loaded_at": at("2025-06-02")} for row in tables["usage_metering"]]
+    late["metering_feed"] = [{**row, "usage_amount": 7, "loaded_at": at("2025-06-01")} for row in final]
+    late["metering_feed"] += [{**row, "loaded_at": at("2025-06-02")} for row in late["usage_metering"]]
+    data_dir = write_tables(folder, **{**tables, "metering_feed": final})
+
+    REFRESH_JOBS[job](store, live(spark, data_dir), at("2030-01-01"))
+    for name, rows in late.items():
+        add_file(data_dir, name, rows)
+    REFRESH_JOBS[job](store, live(spark, data_dir), None)
+    return data_dir
+
+
+@pytest.mark.parametrize("table", [*ENDS_ON, "query_history_enriched"])
+def test_loads_that_land_behind_a_cut_off_and_out_of_order_equal_a_rebuild(
+    spark, store, tmp_path, table
+):
+    data_dir = run_on_loads_landing_newest_first(spark, store, tmp_path / "raw", table)
+    assert_matches_sql(store[table], data_dir, expected_sql(ENDS_ON.get(table, [table])[0]))
+
+
+def test_statements_that_land_behind_a_cut_off_are_appended_once(spark, store, tmp_path):
+    data_dir = run_on_loads_landing_newest_first(spark, store, tmp_path / "raw", "query_log")
+    expected = run_sql(data_dir, "SELECT DISTINCT query_id, end_time FROM query_history")
+    assert_rows(store["query_log"].select("query_id", "end_time"), expected)
+
+
+@pytest.mark.parametrize(
+    "job, views",
+    [
+        ("tool_queries", ["monitoring_tool_queries"]),
+        ("object_access", ["monitoring_base_table_access", "monitoring_direct_table_access"]),
+    ],
+)
+def test_gold_views_over_stored_tables_equal_a_rebuild(spark, store, tmp_path, job, views):
+    data_dir = run_on_loads_landing_newest_first(spark, store, tmp_path / "raw", job)
+    REFRESH_JOBS[job](store, live(spark, data_dir), None)
+    publish_views(store, Warehouse(spark, tmp_path / "warehouse", schema_prefix="served_"))
+    for view in views:
+        served = spark.table(f"served_gold.{view}")
+        assert "Exchange" not in plan_of(served)
+        assert_matches_sql(served, data_dir, expected_sql(view))
+
+
 def test_repeated_runs_add_nothing_to_the_query_log_and_keep_its_numbers(spark, store, awkward_dir):
     may, june = queries.MONTH_ENDS
     for until in (may, may, june, may, None, None):
@@ -91,7 +146,7 @@ def test_a_run_writes_only_the_orders_that_it_touches(spark, store, tmp_path):
     REFRESH_JOBS["fct_orders"](store, live(spark, data_dir), None)
     assert_rows(store["fct_orders"].select("order_id", "item_count"), [("o1", 2), ("late", 2)])
     written = spark.read.parquet(store.current().folders("fct_orders")[-1])
-    assert_rows(written.select("order_id"), [("late",)])
+    assert_rows(written.select("order_id", "is_present"), [("late", True), ("emptied", False)])
 
 
 @pytest.mark.parametrize("fact", ["fct_order_items", "fct_orders"])
@@ -129,16 +184,17 @@ def test_a_late_statement_reading_or_rate_changes_the_costs_of_its_hour(spark, s
     assert costs_after(3, usage_metering={**reading, "reading_id": 2}) == [("q1", 12), ("q2", 12)]
 
 
-def test_a_run_never_opens_the_partitions_of_earlier_days(spark, store, tmp_path):
-    table = tmp_path / "raw" / "raw_orders.parquet"
-    loads = raw(spark, "raw_orders", order(), order(id="o2", loaded_at=at("2024-05-02 09:00")))
-    by_day = loads.selectExpr("*", "CAST(loaded_at AS date) AS loaded_on")
-    by_day.write.partitionBy("loaded_on").parquet(str(table))
-    REFRESH_JOBS["orders"](store, Sources(spark, table.parent), at("2024-05-02"))
+def test_a_run_never_opens_a_file_that_has_been_read_whole(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "raw", raw_orders=[order()])
+    (finished,) = Path(data_dir, "raw_orders.parquet").iterdir()
+    REFRESH_JOBS["orders"](store, Sources(spark, data_dir), at("2024-05-02"))
 
-    # A file that is corrupted on purpose, so that reading it would fail the run.
-    Path(table, "loaded_on=2024-05-01", "unreadable.parquet").write_text("not Parquet")
-    REFRESH_JOBS["orders"](store, Sources(spark, table.parent), None)
+    # The file is corrupted on purpose, without a trace, so that reading it would fail the run.
+    stamp = finished.stat()
+    finished.write_bytes(bytes(stamp.st_size))
+    os.utime(finished, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    add_file(data_dir, "raw_orders", [order(id="o2")])
+    REFRESH_JOBS["orders"](store, Sources(spark, data_dir), None)
     assert_rows(store["orders"].select("order_id"), [("o1",), ("o2",)])
 
 

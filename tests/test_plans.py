@@ -13,8 +13,7 @@ from tillhouse.directory import all_queries
 from tillhouse.expected import expected_sql
 from tillhouse.marts.facts import order_fact
 from tillhouse.marts.states import current_orders
-from tillhouse.operators import joins
-from tillhouse.operators.joins import among, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.build import build_in_sandbox
 from tillhouse.plans.live import live
 
@@ -34,6 +33,11 @@ def columns_read(rows) -> set[str]:
     return {column for schema in schemas for column in re.findall(r"(\w+):", schema)}
 
 
+def shuffled(rows) -> list[str]:
+    """The columns that go into each shuffle."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+
+
 def test_a_lookup_broadcasts_only_within_the_sessions_limit(spark, configure):
     rows, small, large = spark.range(10**9), spark.range(100), spark.range(1000)
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
@@ -51,31 +55,10 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure)
     assert placed["task"].value_counts().max() < total / 20
 
 
-@pytest.mark.parametrize("words", [1, joins.BLOOM_WORDS])
-def test_rows_are_sifted_before_the_shuffle_and_none_is_lost(spark, configure, monkeypatch, words):
-    configure(NO_BROADCAST)
-    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
-    rows = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
-    found = among(rows, rows.where("value % 7 = 0").select("key"), match_nulls=True)
-
-    assert re.search(r"Exchange \(\d+\)\n.*BroadcastHashJoin LeftSemi", plan_of(found))
-    assert_rows(found.select("value"), zip(range(0, 20_000, 7)))
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["fct_orders", "fct_orders_incremental", "metric_items_star", "query_history_enriched"],
-)
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, configure, awkward_dir, name):
-    configure(NO_BROADCAST)
-    assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, expected_sql(name))
-
-
 def test_the_order_fact_shuffles_a_stored_item_fact_once(spark, small_dir):
     mart = live(spark, small_dir, reused=["fct_order_items"])
-    plan = plan_of(order_fact(mart["fct_order_items"], mart["stg_orders"]))
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    assert sum("customer_sk" in columns for columns in shuffled) == 1
+    orders = order_fact(mart["fct_order_items"], mart["stg_orders"])
+    assert sum("customer_sk" in columns for columns in shuffled(orders)) == 1
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir):
@@ -95,16 +78,41 @@ def test_the_versions_of_an_order_are_cut_down_before_the_shuffle(spark, small_d
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan)
 
 
-def test_the_files_of_a_fact_are_sorted_by_day_and_get_its_filters(spark, small_dir):
-    fact = build_in_sandbox(spark, small_dir, "fct_orders")
+def test_a_filter_on_one_day_opens_one_month_of_a_fact(spark, awkward_dir):
+    fact = build_in_sandbox(spark, awkward_dir, "fct_orders")
     for file in fact.inputFiles():
         days = spark.read.parquet(file).select("order_date").dropna().collect()
         assert days == sorted(days)
-    assert "EqualTo(order_date," in plan_of(fact.where("order_date = DATE '2024-05-01'"))
+    for rows in (fact, spark.table("sandbox_dev_silver.fct_orders")):
+        assert_matches_sql(rows, awkward_dir, expected_sql("fct_orders"))
+        assert not rows.where("order_date IS NULL").isEmpty()
+        plan = plan_of(rows.where("order_date = DATE '2024-07-08'"))
+        assert re.search("PartitionFilters: .*2024-07-01", plan) and "EqualTo(order_date," in plan
 
 
-def test_reading_a_corrected_table_needs_no_shuffle(spark, store):
+def test_an_upserted_table_is_read_and_searched_without_being_shuffled(spark, store, configure):
+    configure(NO_BROADCAST)
     for rows in ([("a", 1), ("b", 1)], [("b", 2)], [("c", 3)]):
         with store.run() as run:
             run.upsert("table", frame(spark, "key string, value int", rows), ["key"])
-    assert not re.search(r"\bExchange", plan_of(store["table"]))
+    assert shuffled(store["table"]) == []
+
+    configure({"spark.sql.shuffle.partitions": "31"})
+    found = store.current().matching("table", frame(spark, "key string", zip("bz")))
+    assert shuffled(found) and not any("value" in columns for columns in shuffled(found))
+    assert_rows(found, [("b", 2)])
+
+
+@pytest.mark.parametrize("name", ["metric_orders_with_items", "dq_primary_keys", "dq_orphan_keys"])
+def test_reports_on_both_facts_join_items_and_orders_once(spark, small_dir, name):
+    report = all_queries()[name](spark, small_dir)
+    assert not any("raw_products" in file for file in report.inputFiles())
+    stored = {file.rpartition("/")[0] for file in report.inputFiles() if "/step-" in file}
+    assert len(stored) == 1
+
+
+def test_items_are_added_up_before_they_are_shuffled_by_customer(spark, small_dir, configure):
+    configure(NO_BROADCAST)
+    plan = plan_of(all_queries()["metric_items_star"](spark, small_dir))
+    exchanges = re.findall(r"\((\d+)\) Exchange\nInput .*sum:.*\n.*partitioning\(key:dim_customers#\d+, 8", plan)
+    assert exchanges and all(f"({int(number) - 1}) HashAggregate" in plan for number in exchanges)

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 from tests.support.compare import assert_matches_sql
 from tillhouse.directory import all_queries
@@ -29,10 +30,15 @@ def unscalable_steps(rows) -> list[str]:
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
-    """Runs the selected cases side by side, since each alone would leave most cores idle."""
+    """Runs the selected cases side by side, since each alone would leave most cores idle.
 
-    def compare(folder: str, name: str) -> None:
-        result = all_queries()[name](spark, folder)
+    On the awkward tables nothing may be broadcast, so they get the plans of very large ones.
+    """
+    unbroadcast = spark.newSession()
+    unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def compare(session: SparkSession, folder: str, name: str) -> None:
+        result = all_queries()[name](session, folder)
         assert_matches_sql(result, folder, expected_sql(name))
         assert not unscalable_steps(result)
 
@@ -41,7 +47,8 @@ def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     for test in selected:
         data, name = test.callspec.params["data"], test.callspec.params["name"]
         job = inheritable_thread_target(spark)(compare)
-        running[data, name] = pool.submit(job, request.getfixturevalue(data), name)
+        session = unbroadcast if data == "awkward_dir" else spark
+        running[data, name] = pool.submit(job, session, request.getfixturevalue(data), name)
     yield running
     pool.shutdown(cancel_futures=True)
 

@@ -72,12 +72,15 @@ def test_bad_lines_are_kept_with_their_place_and_reason(spark, store):
 
 
 def test_a_load_replaces_its_own_datasets_and_leaves_the_others(spark, store):
-    first = delivery(spark, customers=["id,name", "c1,a"], items=["id,order_id,sku", "i1,o,p"])
+    # The last line of each of the first two files is corrupted on purpose.
+    first = delivery(spark, customers=["id,name", "c1,a", "x"], items=["id,order_id,sku", "i1,o,p", "x"])
     second = delivery(spark, customers=["id,name", "c2,b"], items=["id,order_id,sku", "i2,o,p"])
     load_delivery(first, store)
     load_delivery(second, store, ["customers"])
     assert_rows(store["customers"].select("id"), [("c2",)])
     assert_rows(store["items"].select("id"), [("i1",)])
+    assert_rows(store["files"].drop("file_name"), [("customers", 1, 0), ("items", 1, 1)])
+    assert_rows(store["rejected"].select("dataset"), [("items",)])
 
 
 def test_seeds_stand_in_for_raw_tables(spark, store, tmp_path, empty_dir):

@@ -1,7 +1,10 @@
-"""Stores: runs are all or nothing, and any sequence of changes reads back right."""
+"""Stores: runs are all or nothing, any sequence of changes reads back right, and versions expire."""
 
 from __future__ import annotations
 
+import os
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -11,16 +14,19 @@ from tests.support.compare import assert_rows
 from tests.support.rows import frame
 from tillhouse.schema import SchemaError
 from tillhouse.scratch import materialize, shared_folder
-from tillhouse.storage import store as stores
-from tillhouse.storage.files import ConcurrentWriteError, Journal
+from tillhouse.storage.expiry import expire
+from tillhouse.storage.files import ConcurrentWriteError, Journal, Location
+from tillhouse.storage.layouts import ByPeriod
 from tillhouse.storage.store import MissingTable, Store
 
 SCHEMA = "key string, value int"
+DATED = "day date, value int"
+MAY, JUNE = date(2024, 5, 7), date(2024, 6, 30)
 
 
 def test_a_run_that_raises_leaves_tables_and_progress_as_they_were(spark, store):
     with store.run() as run:
-        run.replace("kept", frame(spark, SCHEMA, [("a", 1)]))
+        run.upsert("kept", frame(spark, SCHEMA, [("a", 1)]), ["key"])
         run.progress["mark"] = 1
     with pytest.raises(InterruptedError), store.run() as run:
         run.upsert("kept", frame(spark, SCHEMA, [("a", 2)]), ["key"])
@@ -44,56 +50,98 @@ def test_of_two_overlapping_runs_the_later_one_to_finish_is_refused(spark, store
     assert store.current().progress == {"by": "quick"}
 
 
-def test_an_upsert_reports_only_the_rows_that_it_replaced(spark, store):
-    with store.run() as run:
-        first = run.upsert("table", frame(spark, SCHEMA, [("a", 1), ("b", 2)]), ["key"])
-        second = run.upsert("table", frame(spark, SCHEMA, [("b", 3), ("c", 4)]), ["key"], ["value"])
-    assert_rows(first.removed, [])
-    assert_rows(second.removed, [("b", 2)])
-    assert_rows(store["table"], [("a", 1), ("b", 3), ("c", 4)])
+def test_a_stored_row_gives_way_only_to_one_that_ranks_no_lower(spark, store):
+    for rows in ([("a", 5), ("b", 2)], [("a", 4), ("b", 3), ("c", None)]):
+        with store.run() as run:
+            run.upsert("table", frame(spark, SCHEMA, rows), ["key"], ranking=["value"])
+    assert_rows(store["table"], [("a", 5), ("b", 3), ("c", None)])
 
 
-def test_random_changes_read_back_right_through_folding(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "FOLD_ABOVE", 3)
+def test_random_changes_read_back_right_in_every_version_and_after_compaction(spark, store):
     random, keys = Random(1), [None, "", *"abcdef"]
-    expected = [(key, -1) for key in keys] + [(f"bulk {n}", n) for n in range(500)]
-    with store.run() as run:
-        run.replace("table", frame(spark, SCHEMA, expected))
-    bulk_folder = run.folders("table")[0]
-
+    states = [{}]
     for step in range(7):
-        added = [(key, step) for key in random.choices(keys, k=3)]
-        removed = random.sample(keys, 2) if step % 3 else []
-        expected = [row for row in expected if row[0] not in removed] + added
+        added, removed = dict.fromkeys(random.sample(keys, 3), step), random.sample(keys, step % 3)
+        states.append({k: v for k, v in states[-1].items() if k not in removed} | added)
         with store.run() as run:
-            rows = frame(spark, SCHEMA, added)
-            if removed:
-                run.update("table", rows, frame(spark, "key string", zip(removed)))
-            else:
-                run.append("table", rows)
-        assert len(run.folders("table")) <= 3
-        assert_rows(store["table"], expected)
-    assert run.folders("table")[0] == bulk_folder
-
-    wanted = frame(spark, "key string", [(None,), ("a",)])
-    found = store.current().matching("table", wanted, match_nulls=True)
-    assert_rows(found, [row for row in expected if row[0] in (None, "a")])
+            gone = frame(spark, "key string", zip(removed))
+            written = run.upsert("table", frame(spark, SCHEMA, added.items()), ["key"], remove=gone)
+        assert_rows(written, added.items())
+    for number, state in enumerate(states[1:], start=1):
+        assert_rows(store.version(number)["table"], state.items())
+
+    found = store.current().matching("table", frame(spark, "key string", zip("aabcd")))
+    assert_rows(found, [row for row in states[-1].items() if row[0] in list("abcd")])
     with store.run() as run:
         run.compact("table")
-    assert_rows(spark.read.parquet(*run.folders("table")), expected)
+    assert_rows(spark.read.parquet(*run.folders("table")).select("key", "value"), states[-1].items())
+
 
+def test_only_the_periods_asked_for_are_opened_or_replaced(spark, store):
+    by_month = ByPeriod("day", "MONTH")
+    with store.run() as run:
+        run.append("table", frame(spark, DATED, [(MAY, 1), (JUNE, 2), (None, 3)]), by_month)
+        run.append("table", frame(spark, DATED, [(MAY, 4)]), by_month)
+    may = run.during("table", [date(2024, 5, 31)])
+    assert_rows(may, [(MAY, 1), (MAY, 4)])
+    assert all("2024-05-01" in file for file in may.inputFiles())
 
-def test_a_table_keeps_its_columns_and_its_key(spark, store):
+    june = run.during("table", [JUNE]).inputFiles()
+    with store.run() as run:
+        run.overwrite("table", frame(spark, DATED, [(None, 5)]), by_month, [MAY, None])
+    assert_rows(store["table"], [(JUNE, 2), (None, 5)])
+    assert_rows(spark.sql(run.sql("table")), store["table"])
+    assert run.during("table", [JUNE]).inputFiles() == june
+
+
+def test_a_table_keeps_its_columns_and_its_layout(spark, store):
     rows = frame(spark, SCHEMA, [("a", 1)])
     with store.run() as run:
-        run.replace("table", rows)
         run.upsert("table", rows, ["key"])
         with pytest.raises(SchemaError, match="value is missing"):
-            run.append("table", rows.drop("value"))
-        with pytest.raises(ValueError, match="keyed by"):
+            run.upsert("table", rows.drop("value"), ["key"])
+        with pytest.raises(ValueError, match="is stored as"):
             run.upsert("table", rows, ["value"])
 
 
+def test_expiry_spares_what_newer_versions_and_a_running_writer_use(spark, store):
+    def exists(folder: str) -> bool:
+        return Path(folder.removeprefix("file:")).exists()
+
+    now, rebuilt = datetime(2025, 7, 1, tzinfo=UTC), []
+    for age in (60, 30, 10):
+        with store.run(now=now - timedelta(age)) as run:
+            rows = run.replace("rebuilt", frame(spark, SCHEMA, [(str(age), age)]))
+            run.upsert("merged", rows, ["key"])
+        rebuilt += run.folders("rebuilt")
+
+    # A process that did not write the folders only names them.
+    listed = expire(Store(spark, store.root), now)
+    assert (listed.status, listed.unused) == ({1: "expired", 2: "kept", 3: "live"}, rebuilt[:1])
+    assert all(map(exists, rebuilt))
+    assert_rows(store.version(2)["merged"], [("60", 60), ("30", 30)])
+    with pytest.raises(MissingTable, match="expired"):
+        store.version(1)
+
+    with store.run() as writer:
+        writer.replace("new", store["merged"])
+        for _ in range(2):
+            assert expire(store, now + timedelta(1000)).unused == []
+    assert [exists(folder) for folder in rebuilt] == [False, False, True]
+    assert store["new"].count() == store["merged"].count() == 3
+
+
+def test_a_signature_notices_a_rewrite_of_the_same_size_deep_in_a_folder(spark, tmp_path):
+    file = tmp_path / "day=1" / "part"
+    file.parent.mkdir()
+    file.write_text("old")
+    os.utime(file, (0, 0))
+    earlier = Location(spark, str(tmp_path)).signature()
+    assert Location(spark, str(tmp_path)).signature() == earlier
+    file.write_text("new")
+    assert Location(spark, str(tmp_path)).signature() != earlier
+
+
 def test_a_store_refuses_a_second_job(store):
     with store.run("orders"):
         pass

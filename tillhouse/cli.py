@@ -6,14 +6,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.directory import all_queries
+from tillhouse.incremental.deliveries import merge_into_raw
 from tillhouse.incremental.fingerprints import changed_days
 from tillhouse.incremental.jobs import REFRESH_JOBS
+from tillhouse.incremental.logs import publish_views
 from tillhouse.incremental.products import merge_delivery
 from tillhouse.marts.states import current_orders
 from tillhouse.metrics.answer import answer
@@ -22,6 +24,8 @@ from tillhouse.metrics.request import Condition, MetricRequest, RequestError
 from tillhouse.operators.changes import changed_columns
 from tillhouse.operators.frames import small_table
 from tillhouse.plans.build import BUILT, BuildFailed, Outcome, build, build_changes
+from tillhouse.plans.dictionary import COLUMN_CATALOG, METRIC_CATALOG, publish_dictionary
+from tillhouse.plans.glossary import description_of
 from tillhouse.plans.live import LiveRelations
 from tillhouse.plans.manifest import with_dependents
 from tillhouse.plans.relations import PROJECTS, RELATIONS
@@ -31,11 +35,14 @@ from tillhouse.session import get_spark
 from tillhouse.sources.delivery import load_delivery
 from tillhouse.sources.seeds import load_seeds
 from tillhouse.sources.tables import Sources
+from tillhouse.storage.expiry import KEEP_FOR, expire
 from tillhouse.storage.store import MissingTable, Store
 from tillhouse.streaming.jobs import STREAM_JOBS
 
 _READS_PUBLISHED = "read dimensions and rates from this warehouse instead of deriving them"
 
+_PUBLISHABLE = (*RELATIONS.values(), COLUMN_CATALOG, METRIC_CATALOG)
+
 _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder of the raw tables"},
     "--warehouse": {"required": True, "help": "folder that holds the targets"},
@@ -81,11 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("check-changes", _check_changes, "--data", "--warehouse", "--project", "--seeds")
     add("load-csv", _load_csv, "--data", "--store")
+    add("build-delivery", _build_delivery, "--data", "--store", "--warehouse", "--target")
+    add("catalog", _catalog, "--warehouse", "--target", "--project", "--output")
     add("merge-products", _merge_products, "--data", "--store")
     add("changed-days", _changed_days, "--data", "--store", "--output")
 
     sub = add("refresh", _refresh, "--data", "--store", "--target")
-    sub.add_argument("--warehouse", help=_READS_PUBLISHED)
+    sub.add_argument("--warehouse", help=f"{_READS_PUBLISHED}, and serve the job's views there")
     sub.add_argument("job", choices=REFRESH_JOBS)
     sub.add_argument("--until", type=datetime.fromisoformat, help="skip arrivals from then on")
     sub.add_argument("--reprice", nargs="+", metavar="SKU", help="restate a fact for these too")
@@ -99,6 +108,12 @@ def _parser() -> argparse.ArgumentParser:
     add("show", _show, "--store", "--output").add_argument("table")
     add("compact", _compact, "--store")
 
+    sub = add("expire", _expire, "--target")
+    places = sub.add_mutually_exclusive_group(required=True)
+    places.add_argument("--store", help="a job's folder")
+    places.add_argument("--warehouse", help="a folder that holds targets")
+    sub.add_argument("--days", type=int, default=KEEP_FOR.days, help="how long versions are kept")
+
     sub = add("metrics", _metrics, "--warehouse", "--target", "--output")
     sub.add_argument("relation")
     sub.add_argument("metrics", nargs="+")
@@ -109,9 +124,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("describe", _describe).add_argument("relation", choices=MODELS, metavar="RELATION")
     add("sql", _sql, "--warehouse", "--target", "--output").add_argument("statement")
-    add("query", _query, "--data", "--output").add_argument(
-        "name", choices=all_queries(), metavar="NAME"
-    )
+    sub = add("query", _query, "--data", "--output")
+    sub.add_argument("name", choices=all_queries(), metavar="NAME")
+    sub.add_argument("--prepaid", type=float, help="for remaining_balance_daily: the amount paid")
+    sub.add_argument("--as-of", type=date.fromisoformat, help="for dq_load_volumes: the last day")
     add("list", _list)
     return parser
 
@@ -145,6 +161,20 @@ def _load_csv(args: argparse.Namespace) -> None:
     store["files"].groupBy("dataset").sum("accepted", "rejected").show(truncate=False)
 
 
+def _build_delivery(args: argparse.Namespace) -> None:
+    """Merge the CSV delivery into stored copies of the raw tables, and build the mart from them."""
+    spark = get_spark()
+    merged = merge_into_raw(Store(spark, args.store), Sources(spark, args.data))
+    _print_outcomes(build(merged, Warehouse(spark, args.warehouse, args.target), PROJECTS["sales"]))
+
+
+def _catalog(args: argparse.Namespace) -> None:
+    """Store the data dictionary of a built project, and show its columns."""
+    warehouse = Warehouse(get_spark(), args.warehouse, args.target)
+    publish_dictionary(warehouse, PROJECTS[args.project])
+    _deliver(warehouse[COLUMN_CATALOG.name], args.output)
+
+
 def _merge_products(args: argparse.Namespace) -> None:
     """Merge the delivered products into the stored ones."""
     spark = get_spark()
@@ -170,6 +200,8 @@ def _refresh(args: argparse.Namespace) -> None:
             raise RequestError(f"{args.job} holds no prices")
         job = partial(job, reprice=small_table(spark, list(zip(args.reprice)), "product_id string"))
     job(store, tables, args.until)
+    if published:
+        publish_views(store, published)
     _print_progress(store)
 
 
@@ -188,12 +220,25 @@ def _show(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite each table of a store as one plain Parquet folder, and say which."""
+    """Rewrite each table of a store in few files and without replaced rows, and say where."""
     with Store(get_spark(), args.store).run() as run:
         for name in run:
             run.compact(name)
     for name in run:
-        print(f"{name:34}{run.folders(name)[0]}")
+        for folder in run.folders(name):
+            print(f"{name:34}{folder}")
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Expire old versions, and list the folders that can now be removed."""
+    if args.store:
+        stores = [Store(get_spark(), args.store)]
+    else:
+        warehouse = Warehouse(get_spark(), args.warehouse, args.target)
+        stores = [warehouse.store(relation.name) for relation in _PUBLISHABLE]
+    for store in stores:
+        for folder in expire(store, keep_for=timedelta(args.days)).unused:
+            print(folder)
 
 
 def _metrics(args: argparse.Namespace) -> None:
@@ -213,6 +258,7 @@ def _describe(args: argparse.Namespace) -> None:
     for column, kind in relation.columns.items():
         tests = [check.test for check in relation.checks if check.column == column]
         print(f"column  {column:36}{kind}", *tests, *grains_of(relation.name, column))
+        print(f"{'':10}{description_of(relation.name, column)}")
     for name, metric in model.metrics.items():
         print(f"metric  {name:36}{metric.kind} of {metric.column}")
     for name, join in model.joins.items():
@@ -222,16 +268,21 @@ def _describe(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement over the published layers."""
     warehouse = Warehouse(get_spark(), args.warehouse, args.target)
-    for name, relation in RELATIONS.items():
+    for relation in _PUBLISHABLE:
         is_listed = warehouse.spark.catalog.tableExists(warehouse.catalog_name(relation))
-        if name in warehouse and not is_listed:
+        if relation.name in warehouse and not is_listed:
             warehouse.attach(relation)
     _deliver(warehouse.spark.sql(args.statement), args.output)
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on the raw tables."""
-    _deliver(all_queries()[args.name](get_spark(), args.data), args.output)
+    query = all_queries()[args.name]
+    given = {"prepaid": args.prepaid, "as_of": args.as_of}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := options.keys() - inspect.signature(query).parameters:
+        raise RequestError(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    _deliver(query(get_spark(), args.data, **options), args.output)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -262,7 +313,8 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _print_progress(store: Store) -> None:
     for name, reached in store.current().progress.items():
-        print(f"{name:34}{reached}")
+        if name != "files_read":
+            print(f"{name:34}{reached}")
 
 
 def _print_outcomes(outcomes: dict[str, Outcome]) -> None:

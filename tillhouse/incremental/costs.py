@@ -1,50 +1,92 @@
-"""The cost of each statement, kept right as late statements, readings and rates come in."""
+"""The cost of each statement, kept right as late statements, readings and rates come in.
+
+A late statement takes a share away from the others in its hours, and a late reading or a restated
+rate changes what there is to share. Slices of statements and readings are stored by day. A run opens
+only the days that it touches, and writes only the statements that ran on them.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import moment
-from tillhouse.incremental.loads import take_new
-from tillhouse.monitoring import costs
-from tillhouse.monitoring.costs import WAREHOUSE_HOUR
+from tillhouse.functions.clock import day_of, from_micros
+from tillhouse.incremental.loads import arrived, take_new
+from tillhouse.monitoring import costs, spend
+from tillhouse.operators.calendars import days_in
 from tillhouse.operators.frames import Tables, stack
+from tillhouse.operators.versions import latest
 from tillhouse.scratch import materialize
+from tillhouse.storage.layouts import ByPeriod
 from tillhouse.storage.store import Draft, Store
 
 
 def refresh_statement_costs(store: Store, tables: Tables, until: datetime | None = None) -> None:
-    """Bring ``cost_per_query`` up to date for new statements and for changes to the bill.
+    """Bring ``cost_per_query`` up to date for new statements, readings and ``daily_rates``."""
+    with store.run("cost_per_query") as run:
+        readings = take_new(run, tables, "usage_metering", until).drop("source_file")
+        readings = run.append("readings", readings, ByPeriod("start_time"))
+        days = days_in(readings, "start_time") + _restate_rates(run, tables["daily_rates"])
+        _share_out(run, take_new(run, tables, "query_history", until), days)
+
 
-    A late statement takes a share away from the others in its hours, and a late reading or a
-    restated rate changes what there is to share. Only those hours are shared out again, from the
-    slices kept in ``shares``, and only the statements that ran in them are added up again.
+def refresh_enriched_log(store: Store, tables: Tables, until: datetime | None = None) -> None:
+    """Keep ``query_history_enriched`` equal to a rebuild from all that arrived before ``until``.
+
+    Readings come from the ``metering_feed``, where a later delivery replaces an earlier one. Tags
+    and access records are read once, when they are new; after that only costs are corrected.
     """
-    with store.run("cost_per_query") as run:
-        slices = materialize(costs.worked_slices(take_new(run, tables, "query_history", until)))
-        rebilled = _rebill(run, tables, until)
-        hours = stack([slices, rebilled]).select(*WAREHOUSE_HOUR).dropna().distinct()
-        if "shares" in run:
-            earlier = run.matching("shares", hours).select(*slices.columns)
-            slices = materialize(stack([earlier, slices]).distinct())
+    with store.run("query_history_enriched") as run:
+        days = _merge_feed(run, take_new(run, tables, "metering_feed", until).drop("source_file"))
+        last_readings = run.during("readings", run.periods("readings")[-1:])
+        rates = spend.daily_rates(last_readings, arrived(tables, "rate_sheet", until))
+        logged = take_new(run, tables, "query_history", until)
+        recosted = _share_out(run, logged, days + _restate_rates(run, rates))
 
-        shares = costs.with_shares(slices, run.matching("billed_hours", hours), slices)
-        statements = run.update("shares", shares, remove=hours).select("query_id").distinct()
-        totals = costs.per_statement(run.matching("shares", statements))
-        run.upsert("cost_per_query", totals, ["query_id"])
+        run.upsert("labels", costs.statement_labels(logged), ["query_id"])
+        reads = costs.tables_read(take_new(run, tables, "access_history", None))
+        reads = run.upsert("tables_read", reads, ["query_id"])
+        touched = stack([recosted.select("query_id"), reads.select("query_id")])
+        costed = run.matching("cost_per_query", touched).join(
+            run.matching("labels", touched), "query_id"
+        )
+        rows = costs.enriched(costed, run.matching("tables_read", touched), run["daily_rates"])
+        run.upsert("query_history_enriched", rows, ["query_id"])
 
 
-def _rebill(run: Draft, tables: Tables, until: datetime | None) -> DataFrame:
-    """Update ``billed_hours``, and return the hours that are new or whose bill has changed.
+def _merge_feed(run: Draft, deliveries: DataFrame) -> list[date]:
+    """Keep each reading's last delivery in ``readings``, and return the days that this changes."""
+    key, ranking = ["reading_id"], ["loaded_at"]
+    delivered = run.upsert("deliveries", latest(deliveries, key, ranking), key, ranking)
+    earlier = run.before.matching("deliveries", delivered, like=delivered)
+    versions = materialize(stack([delivered, earlier]))
+    days = days_in(versions, "start_time")
+    in_force = latest(stack([run.during("readings", days, like=versions), versions]), key, ranking)
+    run.overwrite("readings", in_force, ByPeriod("start_time"), days)
+    return days
 
-    Readings don't say when they arrived, so the hourly bill is compared with the stored one.
-    """
-    readings = tables["usage_metering"]
-    if until:
-        readings = readings.where(F.col("start_time") < moment(until))
-    bill = costs.billed_hours(readings, tables["daily_rates"])
-    changed = bill.exceptAll(run.get("billed_hours", like=bill))
-    return run.upsert("billed_hours", changed, WAREHOUSE_HOUR).added
+
+def _restate_rates(run: Draft, rates: DataFrame) -> list[date]:
+    """Store the rates, a few rows a day, and return the days on which they differ from before."""
+    new = run.replace("daily_rates", rates)
+    old = run.before.get("daily_rates", like=new)
+    return days_in(stack([new.subtract(old), old.subtract(new)]), "date")
+
+
+def _share_out(run: Draft, logged: DataFrame, rebilled: list[date]) -> DataFrame:
+    """Share out the days of new statements and the ``rebilled`` ones; return the costs written."""
+    day = F.coalesce(from_micros(F.col("hour")), "start_time").cast("date")
+    slices = materialize(costs.worked_slices(logged, keep=["end_time"]).withColumn("day", day))
+    days = [*rebilled, *days_in(slices, "day")]
+    earlier = run.during("shares", days, like=slices).select(*slices.columns)
+    slices = stack([earlier, slices]).distinct()
+    bill = costs.billed_hours(run.during("readings", days), run["daily_rates"])
+    shares = run.overwrite("shares", costs.with_shares(slices, bill, slices), ByPeriod("day"), days)
+
+    # A statement that ran over midnight may have further shares on a day that is untouched.
+    spanned = F.sequence(day_of("start_time"), F.greatest("start_time", "end_time").cast("date"))
+    around = run.during("shares", days_in(shares.select(F.explode(spanned).alias("day")), "day"))
+    totals = costs.per_statement(around.join(shares.select("query_id"), "query_id", "left_semi"))
+    return run.upsert("cost_per_query", totals, ["query_id"])

@@ -1,4 +1,4 @@
-"""The incremental jobs by the table that they keep. Each call is one run on the job's store."""
+"""The incremental jobs by what they keep. Each call is one run on the job's store."""
 
 from __future__ import annotations
 
@@ -16,7 +16,11 @@ REFRESH_JOBS: dict[str, RefreshJob] = {
     "orders": sales.upsert_orders,
     "fct_order_items": sales.refresh_item_fact,
     "fct_orders": sales.refresh_order_fact,
+    "facts": sales.refresh_facts,
     "query_log": logs.append_query_log,
+    "tool_queries": logs.append_tool_queries,
+    "object_access": logs.append_object_access,
     "warehouse_history": logs.refresh_warehouse_history,
     "cost_per_query": costs.refresh_statement_costs,
+    "query_history_enriched": costs.refresh_enriched_log,
 }

@@ -1,14 +1,16 @@
 """Telling the rows that a run still has to process from those that earlier runs have.
 
-Spark can't skip Parquet data by a zone-less timestamp. Where a raw table is partitioned by its day
-of arrival, the filters here name that day too, so that a run opens only the folders that it needs.
+Progress is kept per input file: it has been read either whole or up to some arrival time. So it
+does not matter when or in which order files land, or whether a cut-off was ahead of the data. Spark
+drops finished files from the listing, without opening them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment
@@ -16,38 +18,62 @@ from tillhouse.operators.frames import Tables
 from tillhouse.sources.schemas import ARRIVALS, RAW_TABLES
 from tillhouse.storage.store import Draft
 
+_WHOLE = "whole"
+# A file that is rewritten counts as a new one.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
-def arrived(
-    tables: Tables, source: str, since: datetime | None = None, until: datetime | None = None
-) -> DataFrame:
-    """The rows of a raw table that arrived from ``since`` on and before ``until``."""
-    rows, (time, day) = tables[source], ARRIVALS[source]
-    is_partitioned = day in rows.columns
-    if since:
-        rows = rows.where(F.col(time) >= moment(since))
-        rows = rows.where(F.col(day) >= since.date()) if is_partitioned else rows
-    if until:
-        rows = rows.where(F.col(time) < moment(until))
-        rows = rows.where(F.col(day) <= until.date()) if is_partitioned else rows
-    return rows.select(*RAW_TABLES[source])
+# Tables that don't say when a row arrived are cut by when it happened.
+_CUT_BY = {**ARRIVALS, "usage_metering": "start_time", "access_history": "query_start_time"}
 
 
-def resume_point(run: Draft, source: str) -> datetime | None:
-    """The arrival time from which the source still has to be read; None before the first run."""
-    mark = run.progress.get(source)
-    return datetime.fromisoformat(mark) if mark else None
+def arrived(tables: Tables, source: str, until: datetime | None) -> DataFrame:
+    """The rows of a raw table that arrived before ``until``; without one, all."""
+    return tables[source].where(_before(source, until)).select(*RAW_TABLES[source])
 
 
 def take_new(run: Draft, tables: Tables, source: str, until: datetime | None) -> DataFrame:
-    """The rows from the source's resume point up to ``until``; moves that point for the next run.
+    """The rows before ``until`` that no run has taken yet, each with its ``source_file``.
 
-    Progress goes by when rows arrived, not by when they happened, so late rows are never missed.
-    Without ``until`` the point stops on the last arrival time instead of after it, because that
-    load may still be incomplete. The next run then reads it again, which jobs have to allow for.
+    Rows come again if their file is rewritten, or if the table is not read from files at all. So a
+    job must end the same however often it is given a row.
     """
-    since = resume_point(run, source)
-    new = arrived(tables, source, since, until)
-    reached = until or new.agg(F.max(ARRIVALS[source].time)).first()[0]
-    if reached and (since is None or reached > since):
-        run.progress[source] = reached.isoformat()
-    return new
+    rows = tables[source]
+    if not rows.inputFiles():
+        return arrived(tables, source, until).withColumn("source_file", F.lit(""))
+
+    marks: dict[str, list[int]] = run.progress.setdefault("files_read", {}).setdefault(source, {})
+    is_new = _before(source, until)
+    for mark, files in marks.items():
+        if mark != _WHOLE:
+            is_new &= ~(_among(files) & _before(source, datetime.fromisoformat(mark)))
+    unfinished = rows.where(~_among(marks.get(_WHOLE, [])))
+    found = unfinished.groupBy(F.expr(_FILE_ID)).agg(
+        F.bool_and(_before(source, until)).alias("is_finished"), F.count_if(is_new).alias("new")
+    )
+
+    reached = {file: mark for mark, files in marks.items() for file in files}
+    taken = found.where(F.col("new") > 0).collect()
+    reached |= {file: _WHOLE if is_finished else until.isoformat() for file, is_finished, _ in taken}
+    marks.clear()
+    for file, mark in reached.items():
+        marks.setdefault(mark, []).append(file)
+    run.progress.setdefault("rows_taken", {})[source] = sum(file.new for file in taken)
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    return unfinished.where(is_new).select(*RAW_TABLES[source], source_file)
+
+
+def run_number(run: Draft, until: datetime | None) -> int:
+    """The number of a run that has taken its rows. With no rows and no later cut it is a repeat."""
+    progress, reach = run.progress, (until or datetime.max).isoformat()
+    if reach > progress.get("reach", "") or any(progress.get("rows_taken", {}).values()):
+        progress.update(runs=progress.get("runs", 0) + 1, reach=max(reach, progress.get("reach", "")))
+    return progress["runs"]
+
+
+def _before(source: str, until: datetime | None) -> Column:
+    return F.col(_CUT_BY[source]) < moment(until) if until else F.lit(True)
+
+
+def _among(files: Iterable[int]) -> Column:
+    listed = ", ".join(f"{file}L" for file in files)
+    return F.expr(f"{_FILE_ID} IN ({listed})") if listed else F.lit(False)

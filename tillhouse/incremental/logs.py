@@ -1,21 +1,30 @@
-"""The stored query log and warehouse history, extended run by run.
+"""The stored query log, tool queries, object accesses and warehouse history, run by run.
 
-Statements can be logged weeks after they ran, so both jobs go by when a record was logged.
+Statements can be logged weeks after they ran, so the jobs go by when a record was logged. Their
+tables are partitioned by day, and a run opens only the days that its new records belong to.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import day_of, first_moment
-from tillhouse.incremental.loads import resume_point, take_new
-from tillhouse.monitoring.statements import once
+from tillhouse.functions.clock import day_of
+from tillhouse.incremental.loads import run_number, take_new
+from tillhouse.monitoring import access
+from tillhouse.monitoring.statements import once, tool_queries
 from tillhouse.monitoring.warehouses import history_from, observations, state_changes
 from tillhouse.operators.calendars import days_in
-from tillhouse.operators.frames import Tables
-from tillhouse.storage.store import Store
+from tillhouse.operators.frames import Tables, stack
+from tillhouse.plans.columns import COLUMNS
+from tillhouse.plans.relations import RELATIONS
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.scratch import materialize
+from tillhouse.session import run_together
+from tillhouse.storage.layouts import ByPeriod
+from tillhouse.storage.store import Draft, Store
 
 LOG_COLUMNS = (
     "start_time",
@@ -25,54 +34,96 @@ LOG_COLUMNS = (
     "total_elapsed_time",
     "query_text",
 )
+ACCESS_KINDS = ("direct", "base")
+
+
+def append_unseen(run: Draft, table: str, rows: DataFrame, time: str) -> DataFrame:
+    """Append the rows whose ``query_id`` the table lacks, and return them.
+
+    Copies of a record share its ``time``, so only the days of the new rows have to be searched.
+    """
+    rows = materialize(rows)
+    stored = run.during(table, days_in(rows, time), like=rows)
+    unseen = rows.join(stored.select("query_id"), "query_id", "left_anti").select(*rows.columns)
+    return run.append(table, unseen, ByPeriod(time))
 
 
 def append_query_log(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Append to ``query_log`` the statements that it lacks, with the number of the run.
 
-    A statement ``is_late`` if an earlier run already stored one that ended no sooner. A run that
-    gets no further in the log than the one before counts as a repeat of it.
+    A statement ``is_late`` if an earlier run already stored one that ended no sooner.
     """
     with store.run("query_log") as run:
-        progress = run.progress
-        since = resume_point(run, "query_history")
         logged = take_new(run, tables, "query_history", until)
-        reach = [progress.get("query_history", ""), until is None]
-        if reach > progress.get("reach", []):
-            runs = progress.get("runs", 0) + 1
-            progress.update(reach=reach, runs=runs, late_up_to=progress.get("last_end"))
-
+        is_late = F.col("end_time") <= F.lit(run.progress.get("last_end")).cast("timestamp_ntz")
+        labels = {"run_no": F.lit(run_number(run, until)), "is_late": is_late.eqNullSafe(True)}
         new = once(logged, *LOG_COLUMNS, day_of("logged_at").alias("logged_on"))
-        if since:
-            # Copies share their log time, so only the newest part of the table can hold one.
-            recent = run["query_log"].where(F.col("logged_on") >= since.date())
-            new = new.join(recent, "query_id", "left_anti")
-        is_late = F.col("end_time") <= F.lit(progress["late_up_to"]).cast("timestamp_ntz")
-        labels = {"run_no": F.lit(progress["runs"]), "is_late": is_late.eqNullSafe(True)}
-        appended = run.append("query_log", new.withColumns(labels))
-
+        appended = append_unseen(run, "query_log", new.withColumns(labels), "logged_on")
         if last_end := appended.agg(F.max("end_time")).first()[0]:
-            progress["last_end"] = max(last_end.isoformat(), progress.get("last_end", ""))
+            run.progress["last_end"] = max(last_end.isoformat(), run.progress.get("last_end", ""))
+
+
+def append_tool_queries(store: Store, tables: Tables, until: datetime | None = None) -> None:
+    """Append the build tool's new statements to ``tool_queries``; each tag is parsed only once."""
+    with store.run("tool_queries") as run:
+        new = tool_queries(take_new(run, tables, "query_history", until))
+        numbered = new.withColumn("run_no", F.lit(run_number(run, until)))
+        append_unseen(run, "tool_queries", numbered, "start_time")
+
+
+def append_object_access(store: Store, tables: Tables, until: datetime | None = None) -> None:
+    """Append the objects of new access records to ``direct_access`` and ``base_access``.
+
+    A record counts as arriving when its statement is logged, and stays in ``waiting`` until then.
+    A run without a cut-off takes all records, also those whose statement never came.
+    """
+    with store.run("object_access") as run:
+        logged = once(take_new(run, tables, "query_history", until), F.lit(True).alias("is_logged"))
+        run.upsert("logged", logged, ["query_id"])
+        new = take_new(run, tables, "access_history", None).drop("modified_objects", "source_file")
+        records = stack([run.get("waiting", like=new), new])
+        records = materialize(records.join(run.matching("logged", records), "query_id", "left"))
+        is_due = F.isnotnull("is_logged") if until else F.lit(True)
+        run.replace("waiting", records.where(~is_due).drop("is_logged"))
+        number = F.lit(run_number(run, until))
+
+        def append(kind: str) -> None:
+            objects = access.objects_in(records.where(is_due), f"{kind}_objects")
+            numbered = objects.withColumn("run_no", number)
+            append_unseen(run, f"{kind}_access", numbered, "query_start_time")
+
+        run_together(run.spark, append, ACCESS_KINDS)
+
+
+def publish_views(store: Store, warehouse: Warehouse) -> None:
+    """Point the gold views that the store's tables can serve at them, instead of the raw logs."""
+    stored, texts = store.current(), {}
+    if "tool_queries" in stored:
+        listed = ", ".join(COLUMNS["monitoring_tool_queries"])
+        texts["monitoring_tool_queries"] = f"SELECT {listed} FROM ({stored.sql('tool_queries')})"
+    for kind in ACCESS_KINDS:
+        if f"{kind}_access" in stored:
+            objects = f"({stored.sql(f'{kind}_access')})"
+            texts[f"monitoring_{kind}_table_access"] = access.tables_among.over(objects)
+    for name, text in texts.items():
+        warehouse.publish(RELATIONS[name], text, {})
 
 
 def refresh_warehouse_history(store: Store, tables: Tables, until: datetime | None = None) -> None:
     """Bring the type 2 table ``warehouse_history`` in line with the statements logged so far.
 
-    A late statement can split or move any stored period. So the change points are recomputed from
-    the stored observations of just the hours in which new statements started, and the periods of
-    those warehouses are put together again from their change points.
+    A late statement can split or move any stored period. So the change points, about one for each
+    warehouse and hour, are recomputed from the stored observations of just the days on which new
+    statements started. The periods are put together from them, and those that differ are written.
     """
-    hour = ["warehouse_id", "hour_start"]
-    start = {"hour_start": first_moment("start_time", "HOUR"), "started_on": day_of("start_time")}
     with store.run("warehouse_history") as run:
         logged = take_new(run, tables, "query_history", until)
-        observed = run.append("observations", observations(logged).withColumns(start))
-        hours = observed.select(*hour).distinct()
-        if "change_points" in run:
-            on_those_days = F.col("started_on").isin(days_in(observed, "started_on"))
-            observed = run.matching("observations", hours).where(on_those_days)
-        redone = state_changes(observed)
-        outdated = run.counterparts("change_points", hours, hour).select(*hour)
-        warehouses = run.update("change_points", redone, outdated).select("warehouse_id").distinct()
-        periods = history_from(run.matching("change_points", warehouses))
-        run.update("warehouse_history", periods, remove=warehouses)
+        observed = run.append("observations", observations(logged), ByPeriod("start_time"))
+        days = days_in(observed, "start_time")
+        redone = state_changes(run.during("observations", days))
+        run.overwrite("change_points", redone, ByPeriod("start_time"), days)
+
+        periods = materialize(history_from(run["change_points"]))
+        stored = run.get("warehouse_history", like=periods)
+        new, outdated = periods.subtract(stored), stored.subtract(periods)
+        run.upsert("warehouse_history", new, ["warehouse_id", "valid_from"], remove=outdated)

@@ -34,11 +34,11 @@ def merge_delivery(store: Store, sources: Tables) -> DataFrame:
     }
     with store.run() as run:
         if "products" not in run:
-            run.replace("products", sources["raw_products"])
+            run.upsert("products", sources["raw_products"], ["sku"])
         before = run["products"]
         changes = compare(before, delivered_products(parsed), "sku")
         rows = changes.where(F.col("change").isin("added", "changed")).select("sku", "new.*")
-        written = run.upsert("products", rows, ["sku"]).added
+        written = run.upsert("products", rows, ["sku"])
         run_together(run.spark, lambda name: run.replace(name, set_aside[name]), set_aside)
 
     change = F.col("change")

@@ -5,26 +5,38 @@ Each run sees the rows that had arrived before its cut-off, and the last one see
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental import products
+from tillhouse.incremental.deliveries import merge_into_raw
 from tillhouse.incremental.fingerprints import changed_days
 from tillhouse.incremental.jobs import REFRESH_JOBS
 from tillhouse.incremental.loads import arrived
+from tillhouse.incremental.logs import ACCESS_KINDS, publish_views
+from tillhouse.incremental.sales import refresh_facts, upsert_orders
 from tillhouse.marts.states import current_orders
-from tillhouse.operators.frames import stack
-from tillhouse.plans.live import live
+from tillhouse.operators.frames import labelled, small_table, stack
+from tillhouse.plans.build import build
+from tillhouse.plans.live import LiveRelations, live
+from tillhouse.plans.relations import SALES
+from tillhouse.plans.warehouse import PRD, Warehouse
+from tillhouse.session import run_together
 from tillhouse.sources.tables import Sources
+from tillhouse.storage.expiry import EXPIRED, expire
 from tillhouse.storage.store import Store
 
 Cutoffs = Sequence[datetime]
 
 HALF_YEAR_ENDS = (datetime(2024, 7, 1), datetime(2025, 1, 1))
 MONTH_ENDS = (datetime(2025, 5, 1), datetime(2025, 6, 1))
+RUN_DAYS = (*MONTH_ENDS, datetime(2025, 7, 1))
+CLEANUP_DAYS = (datetime(2025, 7, 1), datetime(2025, 9, 1))
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, cuts: Cutoffs = HALF_YEAR_ENDS) -> DataFrame:
@@ -57,17 +69,93 @@ def warehouse_history_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
 ) -> DataFrame:
     """Maintain the warehouse history run by run; return it as it stood after each run."""
-    states = _backfill("warehouse_history", spark, data_dir, cuts)
-    return stack(
-        history.select(F.lit(run_no).alias("run_no"), "*")
-        for run_no, history in enumerate(states, start=1)
-    )
+    return _numbered(_backfill("warehouse_history", spark, data_dir, cuts))
+
+
+def tool_queries_incremental(
+    spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
+) -> DataFrame:
+    """Append the build tool's statements run by run and serve their gold view; return them."""
+    return _backfill_and_publish("tool_queries", spark, data_dir, cuts)["tool_queries"]
+
+
+def object_access_incremental(
+    spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
+) -> DataFrame:
+    """Append direct and base object accesses run by run and serve their gold views; return both."""
+    store = _backfill_and_publish("object_access", spark, data_dir, cuts)
+    both = stack(labelled(store[f"{kind}_access"], access_kind=kind) for kind in ACCESS_KINDS)
+    return both.select("query_id", *both.drop("query_id").columns)
+
+
+def query_history_enriched_incremental(
+    spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
+) -> DataFrame:
+    """Maintain the enriched query log from the metering feed; return it as after each run."""
+    return _numbered(_backfill("query_history_enriched", spark, data_dir, cuts))
+
+
+def fct_orders_restated(
+    spark: SparkSession, data_dir: str, costs_until: datetime = MONTH_ENDS[-1]
+) -> DataFrame:
+    """Restate the facts for later supply costs, then for delivered products; return the orders.
+
+    Beside each order stand the last run that recomputed it and its profit after the first.
+    """
+    sources, store = Sources(spark, data_dir), Store.scratch(spark, "facts")
+    merged = products.merge_delivery(Store.scratch(spark, "products"), sources).drop("action")
+    early_costs = arrived(sources, "raw_supplies", costs_until)
+    for seen in ({"raw_supplies": early_costs}, {}, {"raw_products": merged}):
+        refresh_facts(store, LiveRelations(ChainMap(seen, sources)))
+    original = store.version(1)["fct_orders"].selectExpr("order_id", "total_profit AS original_profit")
+    restated = store["fct_orders"]
+    return restated.join(original, "order_id", "left").select(*restated.columns, "original_profit")
+
+
+def delivery_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the CSV delivery into copies of the raw tables and build the mart; return its orders."""
+    merged = merge_into_raw(Store.scratch(spark, "delivery"), Sources(spark, data_dir))
+    warehouse = Warehouse.sandbox(spark)
+    build(merged, warehouse, SALES)
+    return warehouse["fct_orders"]
+
+
+def stored_results_expiry(
+    spark: SparkSession, data_dir: str, runs: Cutoffs = RUN_DAYS, cleanups: Cutoffs = CLEANUP_DAYS
+) -> DataFrame:
+    """Publish monthly versions of the facts and orders, expire the old ones, and report on each.
+
+    Every run but the last sees only what was loaded before its day. After each clean-up, all the
+    versions that remain are read back and counted.
+    """
+    sources, warehouse = Sources(spark, data_dir), Warehouse.sandbox(spark, PRD)
+    facts = ("fct_order_items", "fct_orders")
+    stores = {name: warehouse.store(name) for name in facts}
+    stores["orders_upsert"] = Store.scratch(spark, "orders")
+    for day, until in zip(runs, (*runs[:-1], None), strict=True):
+        seen = {name: arrived(sources, name, until) for name in ("raw_orders", "raw_items")}
+        mart, now = LiveRelations(ChainMap(seen, sources), published=warehouse), _in_utc(day)
+        for fact in map(SALES.get, facts):
+            warehouse.publish(fact, fact.define(*(mart[name] for name in fact.inputs)), {}, now)
+        upsert_orders(stores["orders_upsert"], sources, until, now)
+
+    def report(name: str) -> list[tuple]:
+        rows = []
+        for cleanup_no, day in enumerate(cleanups, start=1):
+            for run_no, status in expire(stores[name], _in_utc(day)).status.items():
+                table = "rows" if name in facts else "orders"
+                count = None if status == EXPIRED else stores[name].version(run_no)[table].count()
+                rows.append((cleanup_no, run_no, name, status, count))
+        return rows
+
+    columns = "cleanup_no int, run_no int, relation string, status string, row_count bigint"
+    return small_table(spark, list(chain(*run_together(spark, report, stores))), columns)
 
 
 def cost_per_query_incremental(
     spark: SparkSession, data_dir: str, cuts: Cutoffs = MONTH_ENDS
 ) -> DataFrame:
-    """Maintain each statement's cost, sharing out only the hours that a run changes; return it."""
+    """Maintain each statement's cost, sharing out only the days that a run changes; return it."""
     return _backfill("cost_per_query", spark, data_dir, cuts)[-1]
 
 
@@ -99,3 +187,19 @@ def _backfill(table: str, spark: SparkSession, data_dir: str, cuts: Cutoffs) ->
         REFRESH_JOBS[table](store, tables, until)
         states.append(store[table])
     return states
+
+
+def _backfill_and_publish(job: str, spark: SparkSession, data_dir: str, cuts: Cutoffs) -> Store:
+    store = Store.scratch(spark, job)
+    for until in (*cuts, None):
+        REFRESH_JOBS[job](store, Sources(spark, data_dir), until)
+    publish_views(store, Warehouse.sandbox(spark))
+    return store
+
+
+def _numbered(states: Sequence[DataFrame]) -> DataFrame:
+    return stack(labelled(rows, run_no=number) for number, rows in enumerate(states, start=1))
+
+
+def _in_utc(day: datetime) -> datetime:
+    return day.replace(tzinfo=UTC)

@@ -1,16 +1,15 @@
 """Current orders, items and facts, kept up to date load by load.
 
-Each function is one run. It reads the rows loaded since the last run, writes only the rows that
-change, and publishes them together with its progress: a stopped run changes nothing and can simply
-be started again. Each of the three jobs needs a store of its own.
-
-Fact rows keep the prices and costs of the run that last touched them. To restate the earlier sales
-of products that have changed, give a run their ``product_id`` values as ``reprice``.
+Each function is one run. It reads the rows that no run has read, writes only the rows that change,
+and publishes them together with its progress: a stopped run changes nothing and can simply be
+started again. Loads may come in any order, since a stored state gives way only to a later one. Each
+job needs a store of its own.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +17,43 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import day_of
 from tillhouse.incremental.loads import take_new
 from tillhouse.marts.facts import item_fact, order_fact_without_repeats
-from tillhouse.marts.states import current_items, current_orders
+from tillhouse.marts.states import ITEM_RANKING, ORDER_RANKING, current_items, current_orders
+from tillhouse.operators.changes import compare
 from tillhouse.operators.frames import Tables, stack
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.versions import latest
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.storage.store import Change, Draft, Store
+from tillhouse.storage.store import Draft, Store
+
+_DIMENSIONS = ("dim_customers", "dim_locations", "dim_products")
+
+
+class _Changes(NamedTuple):
+    """What a run has to recompute.
+
+    ``items`` are the current states of the items that were loaded or repriced, ``orders`` the
+    orders that were loaded, and ``moved`` the earlier states of the loaded items.
+    """
 
+    orders: DataFrame
+    items: DataFrame
+    moved: DataFrame
 
-def upsert_orders(store: Store, tables: Tables, until: datetime | None = None) -> None:
+
+def upsert_orders(
+    store: Store, tables: Tables, until: datetime | None = None, now: datetime | None = None
+) -> None:
     """Merge new loads into ``orders``, and set their rows without an id aside in ``without_id``."""
-    with store.run("orders") as run:
+    with store.run("orders", now=now) as run:
         loaded = take_new(run, tables, "raw_orders", until)
-        run.upsert("orders", current_orders(loaded), ["order_id"])
         nameless = loaded.where(F.col("id").isNull())
-        run.update("without_id", nameless, remove=nameless.select("loaded_at"))
+        nameless = nameless.exceptAll(run.get("without_id", like=nameless))
+        writes = [
+            lambda: run.upsert("orders", current_orders(loaded), ["order_id"], ORDER_RANKING),
+            lambda: run.append("without_id", nameless),
+        ]
+        run_together(run.spark, lambda write: write(), writes)
 
 
 def refresh_item_fact(
@@ -40,55 +62,83 @@ def refresh_item_fact(
     """Bring ``fct_order_items`` up to date for the items that were loaded, or whose order was.
 
     An item whose order is still missing waits in ``items`` and is priced when the order comes.
+    Other rows keep their prices, unless ``reprice`` holds their ``product_id``.
     """
     with store.run("fct_order_items") as run:
-        before = store.current()
-        new_orders, new_items = _merge_loads(run, tables, until)
-        orders, items, outdated = new_orders.added, new_items.added, new_items.removed
-        if "items" in before:
-            earlier = before.matching("items", orders.select("order_id"))
-            if reprice is not None:
-                earlier = stack([earlier, before.matching("items", reprice)]).distinct()
-            kept = materialize(earlier.join(outdated, "order_item_id", "left_anti"))
-            items, outdated = stack([items, kept]), stack([outdated, kept])
-            orders = run.matching("orders", items.select("order_id").distinct())
-        rows = item_fact(items, _staged(orders), *_dimensions(tables))
-        run.update("fct_order_items", rows, remove=outdated.select("order_item_id"))
+        _recompute_items(run, tables, _repriced(run, _merge_loads(run, tables, until), reprice))
 
 
 def refresh_order_fact(
     store: Store, tables: Tables, until: datetime | None = None, reprice: DataFrame | None = None
 ) -> None:
-    """Recompute ``fct_orders`` for the orders that were loaded, gained an item or lost one."""
+    """Recompute ``fct_orders`` for the orders that were loaded, gained an item or lost one.
+
+    Other rows keep their prices, unless ``reprice`` holds the ``product_id`` of one of their items.
+    """
     with store.run("fct_orders") as run:
-        new_orders, new_items = _merge_loads(run, tables, until)
-        orders, items, outdated = new_orders.added, new_items.added, new_orders.removed
-        if "fct_orders" in run:
-            causes = [orders, items, new_items.removed]
-            if reprice is not None:
-                causes.append(run.matching("items", reprice))
-            touched = materialize(stack(rows.select("order_id") for rows in causes).distinct())
-            orders, items = run.matching("orders", touched), run.matching("items", touched)
-            outdated = run.matching("fct_orders", touched)
-        rows = order_fact_without_repeats(items, _staged(orders), *_dimensions(tables))
-        run.update("fct_orders", rows, remove=outdated.select("order_id"))
-
-
-def _merge_loads(run: Draft, tables: Tables, until: datetime | None) -> list[Change]:
-    """Merge new loads into ``orders`` and ``items``, and return what changed in each.
-
-    A later load always beats an earlier one, so the stored states need not be ranked again.
+        _recompute_orders(run, tables, _repriced(run, _merge_loads(run, tables, until), reprice))
+
+
+def refresh_facts(store: Store, tables: Tables, until: datetime | None = None) -> None:
+    """Keep both facts equal to a rebuild, through new loads and through changes to the products.
+
+    Changed products are found by comparing the dimension with its stored copy. Any change restates
+    a product's item rows, but only a new price or cost its orders. ``last_run`` in ``fct_orders``
+    is the version of the store in which the order was last recomputed.
     """
+    with store.run("facts") as run:
+        products = run.replace("dim_products", tables["dim_products"])
+        differences = compare(run.before.get("dim_products", products), products, "product_id")
+        changed = materialize(differences.where(F.col("change") != "same").drop("old", "new"))
+        in_money = F.arrays_overlap("differing", F.lit(["product_price", "supply_cost"]))
+        revalued = changed.where((F.col("change") != "changed") | in_money)
+
+        loads = _merge_loads(run, tables, until)
+        dimensions = {name: tables[name] for name in _DIMENSIONS} | {"dim_products": products}
+        _recompute_items(run, dimensions, _repriced(run, loads, changed))
+        version = store.journal.last_number() + 1
+        _recompute_orders(run, dimensions, _repriced(run, loads, revalued), last_run=version)
 
-    def merge_orders() -> Change:
+
+def _merge_loads(run: Draft, tables: Tables, until: datetime | None) -> _Changes:
+    """Merge new loads into ``orders`` and ``items``. ``baskets`` holds the items again, by order."""
+
+    def merge_orders() -> list[DataFrame]:
         loaded = current_orders(take_new(run, tables, "raw_orders", until))
-        return run.upsert("orders", loaded, ["order_id"])
+        return [run.upsert("orders", loaded, ["order_id"], ORDER_RANKING)]
 
-    def merge_items() -> Change:
+    def merge_items() -> list[DataFrame]:
         loaded = current_items(take_new(run, tables, "raw_items", until))
-        return run.upsert("items", loaded, ["order_item_id"], noting=["order_id"])
+        loaded = run.upsert("items", loaded, ["order_item_id"], ITEM_RANKING)
+        moved = materialize(run.before.matching("items", loaded, like=loaded))
+        items = materialize(latest(stack([loaded, moved]), ["order_item_id"], ITEM_RANKING))
+        placed, displaced = (rows.where(F.isnotnull("order_id")) for rows in (items, moved))
+        run.upsert("baskets", placed, ["order_id", "order_item_id"], remove=displaced)
+        return [items, moved]
+
+    orders, items = run_together(run.spark, lambda merge: merge(), [merge_orders, merge_items])
+    return _Changes(*orders, *items)
+
+
+def _repriced(run: Draft, changes: _Changes, products: DataFrame | None) -> _Changes:
+    if products is None:
+        return changes
+    sold = materialize(lookup(run["items"], products.select("product_id"), "product_id", "left_semi"))
+    return changes._replace(items=stack([changes.items, sold]))
+
+
+def _recompute_items(run: Draft, tables: Tables, changes: _Changes) -> None:
+    items = materialize(stack([changes.items, run.matching("baskets", changes.orders)]).distinct())
+    rows = item_fact(items, _staged(run.matching("orders", items)), *_dimensions(tables))
+    run.upsert("fct_order_items", rows, ["order_item_id"], remove=items)
+
 
-    return run_together(run.spark, lambda merge: merge(), [merge_orders, merge_items])
+def _recompute_orders(run: Draft, tables: Tables, changes: _Changes, **labels: int) -> None:
+    touched = materialize(stack(rows.select("order_id") for rows in changes).dropna().distinct())
+    items, orders = run.matching("baskets", touched), _staged(run.matching("orders", touched))
+    rows = order_fact_without_repeats(items, orders, *_dimensions(tables))
+    rows = rows.select("*", *(F.lit(value).alias(name) for name, value in labels.items()))
+    run.upsert("fct_orders", rows, ["order_id"], remove=touched)
 
 
 def _staged(orders: DataFrame) -> DataFrame:
@@ -96,4 +146,4 @@ def _staged(orders: DataFrame) -> DataFrame:
 
 
 def _dimensions(tables: Tables) -> list[DataFrame]:
-    return [tables[name] for name in ("dim_customers", "dim_locations", "dim_products")]
+    return [tables[name] for name in _DIMENSIONS]

@@ -14,6 +14,11 @@ def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_in_sandbox(spark, data_dir, "stg_customers")
 
 
+def stg_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged stores: name, tax rate and the day on which each opened."""
+    return build_in_sandbox(spark, data_dir, "stg_locations")
+
+
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged items: each unit sold with its order and product."""
     return build_in_sandbox(spark, data_dir, "stg_order_items")

@@ -10,10 +10,20 @@ from pyspark.sql import Column
 from tillhouse.functions.clock import DATE_GRAINS, TIME_GRAINS
 from tillhouse.functions.money import in_thousands
 from tillhouse.plans.columns import COLUMNS
+from tillhouse.plans.glossary import description_of
 
 SUM, AVERAGE, COUNT, COUNT_DISTINCT = "sum", "average", "count", "count_distinct"
 MIN, MAX = "min", "max"
 
+_IN_WORDS = {
+    SUM: "The sum of",
+    AVERAGE: "The unweighted mean, nulls aside, of",
+    COUNT: "The number of rows that have a value in",
+    COUNT_DISTINCT: "The number of different values of",
+    MIN: "The least value of",
+    MAX: "The greatest value of",
+}
+
 _GRAINS_BY_TYPE = {"date": DATE_GRAINS, "timestamp_ntz": TIME_GRAINS}
 
 
@@ -31,6 +41,10 @@ class Metric:
         """The distinct count of a column that ``is_unique`` is just its plain count."""
         return COUNT if self.kind == COUNT_DISTINCT and self.is_unique else self.kind
 
+    def description(self, relation: str) -> str:
+        """How the metric is computed, and what its column means in that relation."""
+        return f"{_IN_WORDS[self.kind]} {self.column}. {description_of(relation, self.column)}"
+
 
 @dataclass(frozen=True)
 class Join:
@@ -42,7 +56,7 @@ class Join:
 
 @dataclass(frozen=True)
 class Model:
-    """The metrics of a relation, and the relations that it can be joined with."""
+    """The metrics of a relation, and the relations that it can be joined with, largest last."""
 
     metrics: Mapping[str, Metric] = field(default_factory=dict)
     joins: Mapping[str, Join] = field(default_factory=dict)
@@ -58,7 +72,7 @@ def grains_of(relation: str, column: str) -> tuple[str, ...]:
     return _GRAINS_BY_TYPE.get(COLUMNS[relation][column], ())
 
 
-_CUSTOMER_AND_STORE = {"dim_customers": Join("customer_sk"), "dim_locations": Join("location_sk")}
+_CUSTOMER_AND_STORE = {"dim_locations": Join("location_sk"), "dim_customers": Join("customer_sk")}
 
 _TABLE_ACCESS = Model({"count_unique_id": Metric(COUNT_DISTINCT, "_unique_id", is_unique=True)})
 
@@ -103,7 +117,7 @@ MODELS: dict[str, Model] = {relation: Model() for relation in COLUMNS} | {
             "avg_profit_margin": Metric(AVERAGE, "profit_margin_percent"),
             "item_rows": Metric(COUNT, "product_id"),
         },
-        {**_CUSTOMER_AND_STORE, "dim_products": Join("product_sk")},
+        {"dim_products": Join("product_sk"), **_CUSTOMER_AND_STORE},
     ),
     "fct_orders": Model(
         {

@@ -12,6 +12,9 @@ from tillhouse.functions.logs import full_name_sql, table_names_sql
 from tillhouse.functions.select import Select
 from tillhouse.functions.sketches import distinct_sketch
 
+# The length of the query id goes in so that no two pairs spell the same text.
+_UNIQUE_ID = "md5(concat(length(query_id), ':', query_id, full_table_name)) AS _unique_id"
+
 
 def tables_in(objects: str) -> Column:
     """The distinct full names of the tables in one of the access log's object lists."""
@@ -34,18 +37,33 @@ def _table_access(access_history: str, objects: str) -> str:
     """SQL for one row per statement and table in one of the object lists.
 
     Copies are dropped before the lists are exploded, while there are fewer rows to shuffle; the
-    inner explode only keeps Spark from working out the names twice. The length of the query id
-    goes into ``_unique_id`` so that no two pairs spell the same text.
+    inner explode only keeps Spark from working out the names twice.
     """
     return f"""
-        SELECT query_start_time, user_name, full_table_name, query_id,
-               md5(concat(length(query_id), ':', query_id, full_table_name)) AS _unique_id
+        SELECT query_start_time, user_name, full_table_name, query_id, {_UNIQUE_ID}
         FROM (SELECT DISTINCT query_id, query_start_time, user_name, table_names
               FROM {access_history}
               LATERAL VIEW explode(array({table_names_sql(objects)})) AS table_names)
         LATERAL VIEW explode(table_names) AS full_table_name"""
 
 
+def objects_in(access_history: DataFrame, objects: str) -> DataFrame:
+    """One row per statement and fully named object of any kind in one of the object lists."""
+    entries = access_history.withColumn("entry", F.explode(objects))
+    name = F.expr(full_name_sql("entry")).alias("full_object_name")
+    listed = entries.select("query_id", "entry.object_domain", name, "query_start_time", "user_name")
+    return listed.dropna(subset=["object_domain", "full_object_name"]).distinct()
+
+
+@Select
+def tables_among(objects: str) -> str:
+    """The table accesses among stored rows of ``objects_in``. Reading them shuffles nothing."""
+    return f"""
+        SELECT query_start_time, user_name, full_table_name, query_id, {_UNIQUE_ID}
+        FROM (SELECT *, full_object_name AS full_table_name FROM {objects})
+        WHERE object_domain = 'Table'"""
+
+
 @Select
 def object_access(access_history: str) -> str:
     """One row per statement and object of any kind, with how the statement used it.

@@ -14,19 +14,23 @@ from tillhouse.monitoring.spend import CLOUD_SERVICES, COMPUTE
 from tillhouse.monitoring.statements import once
 from tillhouse.monitoring.warehouses import hourly_credits
 from tillhouse.operators.intervals import hour_slices
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 
 STATEMENT = ["query_id", "warehouse_id", "start_time"]
 WAREHOUSE_HOUR = ["warehouse_id", "hour"]
 
+_LABELS = ["user_name", "warehouse_name", "is_tool_query", "project_name", "node_name"]
+_ENRICHED_FROM = [*_LABELS, "credits_used_cloud_services"]
+
 
 def worked_slices(query_history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each statement once per clock ``hour`` in which it ``ran`` for some microseconds.
 
     A statement without length has one row, in which both are null.
     """
-    statements = once(query_history, "warehouse_id", "start_time", "end_time", *keep)
+    columns = dict.fromkeys(["warehouse_id", "start_time", "end_time", *keep])
+    statements = once(query_history, *columns)
     ran = (F.col("slice_end") - F.col("slice_start")).cast("double")
     sliced = hour_slices(statements, "start_time", "end_time")
     return sliced.select(*STATEMENT, *keep, "hour", ran.alias("ran"))
@@ -51,7 +55,7 @@ def with_shares(slices: DataFrame, billed: DataFrame, all_slices: DataFrame) ->
         F.col("usage_rate").cast("double"),
     )
     share = F.col("ran") * F.col("credits_per_micro")
-    return lookup(slices, measured(prices), WAREHOUSE_HOUR).select(
+    return lookup(slices, materialize(prices), WAREHOUSE_HOUR).select(
         *slices.columns,
         F.zeroifnull(share).alias("compute_credits"),
         F.zeroifnull(share * F.col("usage_rate")).alias("compute_cost"),
@@ -85,19 +89,29 @@ def enriched_log(
     query_history: DataFrame, access_history: DataFrame, metering: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """Each statement with its node, its compute and cloud services cost, and the tables it read."""
-    labels = ["user_name", "warehouse_name", "is_tool_query", "project_name", "node_name"]
-    keep = [*labels, "credits_used_cloud_services"]
-    rated = (
-        statement_costs(query_history, metering, rates, keep, _with_node)
-        .withColumn("date", day_of("start_time"))
-        .transform(lookup, _rates_of(CLOUD_SERVICES, rates), "date")
-    )
-    reads = once(access_history, F.size(tables_in("base_objects")).alias("tables_read"))
+    costed = statement_costs(query_history, metering, rates, _ENRICHED_FROM, _with_node)
+    return enriched(costed, tables_read(access_history), rates)
+
+
+def statement_labels(query_history: DataFrame) -> DataFrame:
+    """What ``enriched`` needs to know of each statement besides its compute cost."""
+    return once(_with_node(query_history), *_ENRICHED_FROM)
+
+
+def tables_read(access_history: DataFrame) -> DataFrame:
+    """How many tables each statement read in the end."""
+    return once(access_history, F.size(tables_in("base_objects")).alias("tables_read"))
+
+
+def enriched(costed: DataFrame, reads: DataFrame, rates: DataFrame) -> DataFrame:
+    """The enriched log, from statements with their costs and labels and their ``tables_read``."""
+    dated = costed.withColumn("date", day_of("start_time"))
+    rated = lookup(dated, _rates_of(CLOUD_SERVICES, rates), "date")
     cloud_cost = F.zeroifnull(F.col("credits_used_cloud_services") * F.col("usage_rate"))
     return rated.join(reads, "query_id", "left").select(
         "query_id",
         "start_time",
-        *labels,
+        *_LABELS,
         "compute_cost",
         cloud_cost.cast("double").alias("cloud_services_cost"),
         (F.col("compute_cost") + cloud_cost).alias("query_cost"),
@@ -124,7 +138,8 @@ def pattern_costs(query_history: DataFrame, metering: DataFrame, rates: DataFram
     """What each recurring statement costs in all, whatever values it is run with.
 
     Cheap statements that run all day often cost more than any single slow one. Only the hash of a
-    text is shuffled; ``example_query_id`` leads back to one of the texts in the log.
+    text is shuffled; ``example_query_id`` leads back to one of the texts in the log. Statements
+    that ran only once, or whose text is unknown, are left out.
     """
     keep = ["signature", "total_elapsed_time"]
     return (
@@ -135,6 +150,7 @@ def pattern_costs(query_history: DataFrame, metering: DataFrame, rates: DataFram
             F.max("start_time").alias("last_run_at"),
             F.min("query_id").alias("example_query_id"),
         )
+        .where(F.col("signature").isNotNull() & (F.col("statements") > 1))
     )
 
 

@@ -30,12 +30,13 @@ def fill_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     )
 
 
-def days_in(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> list[date]:
-    """The days in a never-null date or time column, and all days up to ``margin`` away from one.
+def days_in(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> list[date | None]:
+    """The days in a date or time column, and all days up to ``margin`` away from one.
 
-    The list is bounded by the calendar. As a filter it reaches the Parquet reader, which skips row
-    groups by dates but not by zone-less timestamps.
+    The list is bounded by the calendar. It ends with None if the column has a null.
     """
     reach = -(-margin // timedelta(days=1))
+    offsets = range(-reach, reach + 1)
     found = [row[0] for row in rows.select(F.col(column).cast("date")).distinct().collect()]
-    return sorted({day + timedelta(offset) for day in found for offset in range(-reach, reach + 1)})
+    days = sorted({day + timedelta(offset) for day in found if day for offset in offsets})
+    return [*days, None] if None in found else days

@@ -24,7 +24,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:
     """The rows with constant columns in front."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 

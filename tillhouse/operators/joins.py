@@ -9,12 +9,6 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize
-
-# The most 64-bit words, and so rows, that a broadcast Bloom filter can have. With 30 million keys
-# it lets one in 25 other rows through; with more keys it lets more through but never grows.
-BLOOM_WORDS = 1 << 22
-
 
 def fits_broadcast(rows: DataFrame, at_least: int = 0) -> bool:
     """Whether everything that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -38,11 +32,6 @@ def splittable(side: DataFrame) -> DataFrame:
     return side if fits_broadcast(side) else side.hint("rebalance")
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Write out a summary of large inputs, so that a join can go by its true size."""
-    return summary if fits_broadcast(summary) else materialize(summary)
-
-
 def lookup(
     rows: DataFrame,
     side: DataFrame,
@@ -64,19 +53,3 @@ def lookup(
     renamed = {key: f"_side_{key}" for key in keys}
     same = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
     return rows.join(side.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
-def among(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
-    """The few of many ``rows`` that agree with a row of ``keys`` in all its columns.
-
-    Where the keys are too many to broadcast, a Bloom filter of them is broadcast instead. Only the
-    rows that pass it are shuffled for the exact comparison.
-    """
-    if not fits_broadcast(keys):
-        hashed = f"xxhash64({', '.join(keys.columns)})"
-        word = F.expr(f"pmod({hashed} >> 18, {BLOOM_WORDS})")
-        bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {n}) & 63))" for n in (0, 6, 12)))
-        bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_match = [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits]
-        rows = rows.join(F.broadcast(bloom), may_match, "left_semi")
-    return lookup(rows, keys, keys.columns, "left_semi", match_nulls)

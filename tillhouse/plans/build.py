@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 from collections.abc import Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -212,16 +211,14 @@ class _Run:
             return REUSED
         rows = relation.define(*[self[name] for name in relation.inputs])
         require_columns(relation.name, rows, relation.columns, exact=bool(relation.columns))
-        if relation.sorted_by:
-            rows = rows.sortWithinPartitions(*relation.sorted_by)
-        record = {"basis": basis, "built_at": self.started_at.isoformat(), "id": uuid.uuid4().hex}
-        self._warehouse.publish(relation, self._view_text(relation) or rows, record)
+        record = {"basis": basis, "built_at": self.started_at.isoformat()}
+        self._warehouse.publish(relation, self._view_text(relation) or rows, record, self.started_at)
         return BUILT
 
     def _view_text(self, relation: Relation) -> str | None:
         """The SQL of a view that reads a raw table as it is asked; None if rows must be stored."""
         is_sql_view = relation.materialization == VIEW and isinstance(relation.define, Select)
-        if is_sql_view and relation.inputs[0] in self._sources:
+        if is_sql_view and relation.columns and relation.inputs[0] in self._sources:
             return relation.define.over(self._sources.sql_name(relation.inputs[0]))
         return None
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.supplies import product_costs_of
 from tillhouse.plans.build import build, build_changes
-from tillhouse.plans.drills import recovery_drill
+from tillhouse.plans.dictionary import publish_dictionary
 from tillhouse.plans.relations import DAILY, SALES
 from tillhouse.plans.summaries import cost_comparison, relation_report
 from tillhouse.plans.warehouse import DEV, PRD, Warehouse
@@ -27,16 +27,12 @@ def full_build(
     return relation_report(warehouse, outcomes, DAILY).drop("action")
 
 
-def build_restart(
-    spark: SparkSession, data_dir: str, stop_at: str = "fct_order_items"
-) -> DataFrame:
-    """Rehearse the recovery of the sales mart from a production build that dies in a write.
-
-    The first attempt is cut off while it writes ``stop_at``, the second retries an hour later, and
-    the third is the next day's build. Returns what each did with each relation.
-    """
-    attempts = recovery_drill(Sources(spark, data_dir), SALES, stop_at)
-    return attempts.select("attempt", "relation", "action", "row_count", "tests_run")
+def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the three layers and store their data dictionary; return its entry for each column."""
+    warehouse = Warehouse.sandbox(spark)
+    build(Sources(spark, data_dir), warehouse, DAILY)
+    publish_dictionary(warehouse, DAILY)
+    return warehouse["column_catalog"]
 
 
 def changed_models_build(

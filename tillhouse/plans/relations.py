@@ -29,8 +29,8 @@ Definition = Callable[..., DataFrame]
 class Relation:
     """A published view or table: ``define`` applied to its ``inputs``, raw tables or relations.
 
-    If it declares ``columns``, nothing else is published under its name. Each file of a table is
-    ``sorted_by`` some columns, so that filters on those skip most of it.
+    If it declares ``columns``, nothing else is published under its name. A table can be
+    partitioned ``by_month_of`` a date column, by which its files are then sorted too.
     """
 
     name: str
@@ -40,7 +40,7 @@ class Relation:
     inputs: tuple[str, ...]
     columns: Columns
     checks: tuple[Check, ...] = ()
-    sorted_by: tuple[str, ...] = ()
+    by_month_of: str | None = None
 
     @property
     def description(self) -> str:
@@ -68,7 +68,7 @@ def _dimension(name: str, define: Definition, *inputs: str, key: str) -> Relatio
 def _fact(name: str, define: Definition, *inputs: str, keys: Mapping[str, str]) -> Relation:
     """A table whose ``keys`` are each tested against the dimension that they point to."""
     checks = tuple(Relationships(key, dimension) for key, dimension in keys.items())
-    return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], checks, ("order_date",))
+    return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], checks, "order_date")
 
 
 def _cost_table(name: str, define: Definition, *inputs: str) -> Relation:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
+from datetime import datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.glossary import description_of
 from tillhouse.plans.relations import TABLE, Relation
-from tillhouse.schema import ddl
+from tillhouse.schema import Columns, ddl, quoted
 from tillhouse.scratch import new_folder
 from tillhouse.storage.files import Journal, Location
+from tillhouse.storage.layouts import PERIOD, ByPeriod, Plain
 from tillhouse.storage.store import MissingTable, Snapshot, Store
 
 DEV, PRD = "dev", "prd"
@@ -27,6 +31,9 @@ class Warehouse:
 
     A table is replaced by writing a new folder and then pointing its catalog entry there. Readers
     see the old rows or the new ones, and a write that stops halfway changes nothing.
+
+    A table that is partitioned by month is listed as ``<name>_by_month``. Its own name shows it
+    without the partition column, and in such a way that a filter on one day opens only its month.
     """
 
     def __init__(
@@ -40,6 +47,7 @@ class Warehouse:
         self.manifests = Journal(spark, f"{self.folder}/manifests")
         self.runs = Journal(spark, f"{self.folder}/runs")
         self._schema_prefix = _SCHEMA_PREFIXES[target] if schema_prefix is None else schema_prefix
+        self._stores: dict[str, Store] = {}
 
     @classmethod
     def sandbox(cls, spark: SparkSession, target: str = DEV) -> Warehouse:
@@ -50,70 +58,103 @@ class Warehouse:
         return bool(self.record(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        published = self._store(name).current()
+        published = self.store(name).current()
         if not published.progress:
             raise MissingTable(f"{name} has not been built in {self.folder}")
-        if "rows" in published:
-            return published["rows"]
-        return self.spark.sql(published.progress["sql"])
+        if "rows" not in published:
+            return self.spark.sql(published.progress["sql"])
+        if isinstance(layout := published.layout("rows"), ByPeriod) and published.folders("rows"):
+            reader = self.spark.read.schema(ddl({**published.columns("rows"), PERIOD: "date"}))
+            return reader.parquet(self._home(name, published)).where(_own_month(layout)).drop(PERIOD)
+        return published["rows"]
+
+    def store(self, name: str) -> Store:
+        """Where the versions of a relation are kept, as the table ``rows`` unless it is SQL."""
+        if name not in self._stores:
+            self._stores.setdefault(name, Store(self.spark, f"{self.folder}/relations/{name}"))
+        return self._stores[name]
 
     def record(self, name: str) -> dict:
         """What was noted when the relation was last published; empty if it never was."""
-        return self._store(name).current().progress
+        return self.store(name).current().progress
 
     def catalog_name(self, relation: Relation) -> str:
         """The name under which SQL finds the relation."""
         return f"{self._schema_prefix}{relation.layer.lower()}.{relation.name}"
 
-    def publish(self, relation: Relation, content: DataFrame | str, record: dict) -> None:
+    def publish(
+        self, relation: Relation, content: DataFrame | str, record: dict, now: datetime | None = None
+    ) -> None:
         """Replace the relation with rows to store or with the text of a view, and note ``record``.
 
-        Rows published as a view are stored too, and the view shows them unchanged.
+        Rows published as a view are stored too, and the view shows them unchanged. The record gets
+        an ``id`` that tells this version from all others.
         """
-        with self._store(relation.name).run(from_scratch=True) as run:
-            run.progress.update(record)
+        layout = ByPeriod(relation.by_month_of, "MONTH") if relation.by_month_of else Plain()
+        with self.store(relation.name).run(from_scratch=True, now=now) as run:
+            run.progress.update(record, id=uuid.uuid4().hex)
             if isinstance(content, str):
                 run.progress["sql"] = content
             else:
-                run.replace("rows", content)
+                run.replace("rows", content, layout)
         self._register(relation, run)
 
     def attach(self, relation: Relation) -> None:
         """Enter a published relation in the catalog, for sessions that keep no metastore."""
-        self._register(relation, self._store(relation.name).current())
+        self._register(relation, self.store(relation.name).current())
 
     def _register(self, relation: Relation, published: Snapshot) -> None:
         name = self.catalog_name(relation)
-        schema, comment = name.partition(".")[0], _quoted(relation.description)
+        schema = name.partition(".")[0]
         with _CATALOG_LOCKS[name]:
-            place = _quoted(f"{self.folder}/schemas/{schema}")
+            place = quoted(f"{self.folder}/schemas/{schema}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {place}")
-            if relation.materialization == TABLE:
-                self._point_table(name, published, comment)
+            if "rows" not in published:
+                self._replace_view(relation, relation.columns, published.progress["sql"])
+            elif isinstance(layout := published.layout("rows"), ByPeriod):
+                self._point_table(f"{name}_by_month", relation, published)
+                text = f"SELECT * EXCEPT ({PERIOD}) FROM {name}_by_month WHERE {_own_month(layout)}"
+                self._replace_view(relation, published.columns("rows"), text)
+            elif relation.materialization == TABLE:
+                self._point_table(name, relation, published)
             else:
-                self._replace_view(name, published, comment)
-
-    def _point_table(self, name: str, published: Snapshot, comment: str) -> None:
-        kind = self._kind_of(name)
-        columns, folder = published.columns("rows"), published.folders("rows")[0]
-        if kind == "EXTERNAL" and self.spark.table(name).dtypes == list(columns.items()):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+                self._replace_view(relation, published.columns("rows"), published.sql("rows"))
+
+    def _point_table(self, name: str, relation: Relation, published: Snapshot) -> None:
+        kind, folder = self._kind_of(name), quoted(self._home(relation.name, published))
+        is_partitioned = isinstance(published.layout("rows"), ByPeriod)
+        columns = [
+            (column, data_type, description_of(relation.name, column))
+            for column, data_type in published.columns("rows").items()
+        ]
+        if kind == "EXTERNAL" and not is_partitioned and self._listed_columns(name) == columns:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
             return
         if kind:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        listed = ", ".join(f"`{c}` {data_type} COMMENT {quoted(text)}" for c, data_type, text in columns)
+        partitions = f"PARTITIONED BY ({PERIOD} date)" if is_partitioned else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(columns)}) USING parquet "
-            f"LOCATION {_quoted(folder)} COMMENT {comment}"
+            f"CREATE TABLE {name} ({listed}) USING parquet {partitions} "
+            f"LOCATION {folder} COMMENT {quoted(relation.description)}"
         )
+        if is_partitioned and published.folders("rows"):
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
-    def _replace_view(self, name: str, published: Snapshot, comment: str) -> None:
+    def _replace_view(self, relation: Relation, columns: Columns, text: str) -> None:
+        name = self.catalog_name(relation)
         if self._kind_of(name) == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {name}")
-        if "rows" in published:
-            text = f"SELECT * FROM parquet.`{published.folders('rows')[0]}`"
-        else:
-            text = published.progress["sql"]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {text}")
+        described = (f"`{c}` COMMENT {quoted(description_of(relation.name, c))}" for c in columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} ({', '.join(described)}) "
+            f"COMMENT {quoted(relation.description)} "
+            f"AS SELECT {', '.join(f'`{column}`' for column in columns)} FROM ({text})"
+        )
+
+    def _listed_columns(self, name: str) -> list[tuple[str, str, str]]:
+        fields = self.spark.table(name).schema
+        return [(f.name, f.dataType.simpleString(), f.metadata.get("comment", "")) for f in fields]
 
     def _kind_of(self, name: str) -> str | None:
         """'VIEW', 'EXTERNAL' or None. Dropping either kind of entry leaves all files in place."""
@@ -124,9 +165,12 @@ class Warehouse:
             raise RuntimeError(f"{name} is a {kind} table, which a build will not replace")
         return kind
 
-    def _store(self, name: str) -> Store:
-        return Store(self.spark, f"{self.folder}/relations/{name}")
+    def _home(self, name: str, published: Snapshot) -> str:
+        """The folder that holds all of a version's files or partitions."""
+        folders = published.folders("rows") or [f"{self.store(name).root}/no-rows"]
+        return folders[0].rsplit(f"/{PERIOD}=", 1)[0]
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _own_month(layout: ByPeriod) -> str:
+    """True of every row. From it and a filter on one day, Spark derives the partition to read."""
+    return f"{PERIOD} <=> trunc({layout.column}, 'MONTH')"

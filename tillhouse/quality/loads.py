@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,29 +13,46 @@ from tillhouse.marts.states import ORDER_RANKING, order_states
 from tillhouse.operators.calendars import fill_days
 from tillhouse.operators.changes import differing_fields
 from tillhouse.operators.frames import Tables, labelled, stack
+from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import ARRIVALS
 
+# The sources that are expected to bring rows every day.
+DAILY_FEEDS = ("raw_orders", "raw_items", "query_history")
+
 
-def load_volumes(sources: Tables, weeks: int = 4) -> DataFrame:
+def load_volumes(sources: Tables, as_of: date | None = None, weeks: int = 4) -> DataFrame:
     """The rows that arrived in each source on each day, beside what is usual for that weekday.
 
-    ``usual_rows`` is the mean of the same weekday in the ``weeks`` before. A day is 'missing' if it
-    brought nothing where something is usual, 'low' if it brought under half, and otherwise 'ok'.
-    A build can't tell these from a quiet day, and its tests pass on them.
+    The days run from a source's first load through ``as_of``, by default the last arrival in any
+    source, so a feed that has died keeps showing up. ``usual_rows`` is the mean of the last
+    ``weeks`` such weekdays that had loads, so an outage never becomes the norm. A day is 'missing'
+    if it brought nothing where something is usual, 'low' if under half, and otherwise 'ok'. A build
+    can't tell these from a quiet day, and its tests pass on them.
     """
-    daily = stack(
-        sources[source]
-        .groupBy(day_of(arrival.time).alias("load_date"))
-        .agg(F.count("*").alias("row_count"))
-        .transform(labelled, source=source)
-        for source, arrival in ARRIVALS.items()
+    loads = materialize(
+        stack(
+            sources[source]
+            .groupBy(day_of(ARRIVALS[source]).alias("load_date"))
+            .agg(F.count("*").alias("row_count"))
+            .transform(labelled, source=source)
+            for source in DAILY_FEEDS
+        )
     )
+    last_day = F.lit(as_of or loads.agg(F.max("load_date")).first()[0]).cast("date")
+    loads = loads.where(F.col("load_date") <= last_day)
+    closed = stack([loads, loads.withColumns({"load_date": last_day, "row_count": F.lit(0)})])
+    daily = closed.groupBy("source", "load_date").agg(F.sum("row_count").alias("row_count"))
+
     same_weekday = Window.partitionBy("source", F.weekday("load_date")).orderBy("load_date")
+    earlier = same_weekday.rowsBetween(Window.unboundedPreceding, -1)
+    loaded = F.collect_list(F.nullifzero("row_count")).over(earlier)
+    usual = F.try_divide(F.aggregate("recent", F.lit(0.0), lambda a, b: a + b), F.size("recent"))
     falls_short = F.col("row_count") < F.col("usual_rows") / 2
     status = F.when(falls_short & (F.col("row_count") == 0), "missing").when(falls_short, "low")
     return (
         fill_days(daily, ["source"], "load_date")
-        .withColumn("usual_rows", F.avg("row_count").over(same_weekday.rowsBetween(-weeks, -1)))
+        .withColumn("recent", F.slice(F.reverse(loaded), 1, weeks))
+        .select(*daily.columns, usual.alias("usual_rows"))
         .withColumn("status", status.otherwise("ok"))
     )
 

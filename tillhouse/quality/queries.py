@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.marts.facts import ORDER_HEADER
 from tillhouse.plans.live import live
 from tillhouse.quality import audits, loads
 
@@ -21,7 +24,8 @@ def dq_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break the keys claimed for staged orders, staged items and the facts."""
-    return audits.broken_keys(live(spark, data_dir))
+    needed = ["order_item_id", "product_id", *ORDER_HEADER]
+    return audits.broken_keys(live(spark, data_dir).store_once("fct_order_items", needed))
 
 
 def dq_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,8 @@ def dq_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and stores that occur in the facts but not in the dimensions."""
-    return audits.orphan_keys(live(spark, data_dir))
+    needed = ["customer_sk", "location_sk", *ORDER_HEADER]
+    return audits.orphan_keys(live(spark, data_dir).store_once("fct_order_items", needed))
 
 
 def dq_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +51,9 @@ def dq_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unreconciled_orders(mart["fct_orders"], mart["stg_orders"])
 
 
-def dq_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_load_volumes(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The rows that each source brought each day, flagging days far below the usual."""
-    return loads.load_volumes(live(spark, data_dir))
+    return loads.load_volumes(live(spark, data_dir), as_of)
 
 
 def dq_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@ WITH arrivals (source, arrived_on) AS (
     UNION ALL SELECT 'raw_items', loaded_at::DATE FROM raw_items
     UNION ALL SELECT 'query_history', logged_at::DATE FROM query_history
 ), calendar AS (
-    SELECT source, unnest(generate_series(min(arrived_on), max(arrived_on), INTERVAL 1 DAY))::DATE
-                       AS load_date
+    SELECT source, unnest(generate_series(min(arrived_on), (SELECT max(arrived_on) FROM arrivals),
+                                          INTERVAL 1 DAY))::DATE AS load_date
     FROM arrivals
     GROUP BY source
 ), volumes AS (
@@ -16,8 +16,10 @@ SELECT *, CASE WHEN row_count = 0 AND usual_rows > 0 THEN 'missing'
                WHEN 2 * row_count < usual_rows THEN 'low'
                ELSE 'ok' END AS status
 FROM (
-    SELECT *, (SELECT avg(earlier.row_count) FROM volumes earlier
-               WHERE earlier.source = v.source
-                 AND v.load_date - earlier.load_date IN (7, 14, 21, 28)) AS usual_rows
+    SELECT *, (SELECT list_avg(list(earlier.row_count ORDER BY earlier.load_date DESC)[:4])
+               FROM volumes earlier
+               WHERE earlier.source = v.source AND earlier.row_count > 0
+                 AND earlier.load_date < v.load_date
+                 AND (v.load_date - earlier.load_date) % 7 = 0) AS usual_rows
     FROM volumes v
 )

@@ -19,6 +19,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def quoted(text: str) -> str:
+    """A text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def require_columns(name: str, rows: DataFrame, declared: Columns, exact: bool = True) -> None:
     """Raise ``SchemaError`` listing every difference. Unless ``exact``, more columns are fine."""
     found = dict(rows.dtypes)

@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import computed_once
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.frames import computed_once, stack
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import Columns
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
@@ -64,7 +64,7 @@ def parse_lines(lines: DataFrame, datasets: Sequence[str] = ()) -> DataFrame:
     is_rejected = F.col("reason").isNotNull()
     status = F.when(is_rejected, "rejected").when(is_record, "accepted").otherwise("ignored")
     return (
-        lookup(lines, measured(_headers(lines, layouts)), "file_name")
+        lookup(lines, materialize(_headers(lines, layouts)), "file_name")
         .withColumn("fields", computed_once(_split(F.col("line_text"))))
         .withColumns({name: written[name].try_cast(kind) for name, kind in kinds.items()})
         .withColumn("reason", computed_once(F.when(is_record, reason)))
@@ -94,12 +94,14 @@ def file_summary(parsed: DataFrame) -> DataFrame:
 def load_delivery(lines: DataFrame, store: Store, datasets: Sequence[str] = ()) -> None:
     """Replace one typed table per dataset, and the tables ``rejected`` and ``files``, all at once.
 
-    Every line is parsed once. With ``datasets``, the tables of all others stay as they are.
+    Every line is parsed once. With ``datasets``, all that is stored of the others stays as it is.
     """
     parsed = materialize(parse_lines(lines, datasets))
     tables = {dataset: typed_rows(parsed, dataset) for dataset in datasets or DATASETS}
-    tables |= {"rejected": rejected_lines(parsed), "files": file_summary(parsed)}
+    of_others = ~F.col("dataset").isin(*datasets) if datasets else F.lit(False)
     with store.run() as run:
+        for name, rows in (("rejected", rejected_lines(parsed)), ("files", file_summary(parsed))):
+            tables[name] = stack([rows, run.get(name, like=rows).where(of_others)])
         run_together(store.spark, lambda name: run.replace(name, tables[name]), tables)
 
 

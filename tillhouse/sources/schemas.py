@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from tillhouse.schema import Columns
 
 _OBJECTS = (
     "array<struct<object_domain:string,database_name:string,schema_name:string,object_name:string>>"
 )
 
+_READING = {
+    "reading_id": "bigint",
+    "start_time": "timestamp_ntz",
+    "service": "string",
+    "storage_type": "string",
+    "warehouse_id": "string",
+    "warehouse_name": "string",
+    "database_name": "string",
+    "usage_amount": "decimal(18,9)",
+    "cloud_services_adjustment": "decimal(18,9)",
+}
+
 RAW_TABLES: dict[str, Columns] = {
     "raw_customers": {"id": "string", "name": "string"},
     "raw_stores": {
@@ -81,17 +91,8 @@ RAW_TABLES: dict[str, Columns] = {
         "base_objects": _OBJECTS,
         "modified_objects": _OBJECTS,
     },
-    "usage_metering": {
-        "reading_id": "bigint",
-        "start_time": "timestamp_ntz",
-        "service": "string",
-        "storage_type": "string",
-        "warehouse_id": "string",
-        "warehouse_name": "string",
-        "database_name": "string",
-        "usage_amount": "decimal(18,9)",
-        "cloud_services_adjustment": "decimal(18,9)",
-    },
+    "usage_metering": _READING,
+    "metering_feed": {**_READING, "loaded_at": "timestamp_ntz"},
     "rate_sheet": {
         "rate_date": "date",
         "service": "string",
@@ -107,16 +108,12 @@ RAW_TABLES: dict[str, Columns] = {
     },
 }
 
-
-class Arrival(NamedTuple):
-    """The column with the ``time`` at which a row arrived, and the optional partition ``day``."""
-
-    time: str
-    day: str
-
-
+# Table -> the column that says when a row arrived.
 ARRIVALS = {
-    "raw_orders": Arrival("loaded_at", "loaded_on"),
-    "raw_items": Arrival("loaded_at", "loaded_on"),
-    "query_history": Arrival("logged_at", "logged_on"),
+    "raw_orders": "loaded_at",
+    "raw_items": "loaded_at",
+    "raw_supplies": "loaded_at",
+    "query_history": "logged_at",
+    "metering_feed": "loaded_at",
+    "rate_sheet": "published_at",
 }

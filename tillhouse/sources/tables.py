@@ -29,6 +29,10 @@ class Sources:
         self._paths = {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in RAW_TABLES}
         self._paths.update(elsewhere or {})
 
+    def replacing(self, elsewhere: Mapping[str, str]) -> Sources:
+        """The same sources, but with some tables read from other paths."""
+        return Sources(self.spark, "", {**self._paths, **elsewhere})
+
     def __contains__(self, name: str) -> bool:
         return name in self._paths
 

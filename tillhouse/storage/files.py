@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,17 +31,31 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def names(self) -> list[str]:
+        """The names of what lies directly in the folder."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def delete(self) -> None:
+        """Remove the file or folder. Only for what the calling process has itself written."""
+        self._files.delete(self._path, True)
 
     def signature(self) -> str:
         """A text that changes when files are added, removed or rewritten. Reads no data."""
         if not self.exists():
             raise FileNotFoundError(f"{self.uri()} does not exist")
-        summary = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri()}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        stamps = "\n".join(sorted(self._stamps()))
+        return f"{self.uri()}:{hashlib.sha256(stamps.encode()).hexdigest()}"
+
+    def _stamps(self) -> Iterator[str]:
+        """The path, length and modification time of every file at or below this location."""
+        waiting = [self._path]
+        while waiting:
+            for status in self._files.listStatus(waiting.pop()):
+                path = status.getPath()
+                if status.isDirectory():
+                    waiting.append(path)
+                else:
+                    yield f"{path.toString()}:{status.getLen()}:{status.getModificationTime()}"
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -52,7 +68,11 @@ class Location:
         return self.create(text.encode())
 
     def create(self, content: bytes) -> bool:
-        """Make the file appear whole or not at all. False if it is already there."""
+        """Make the file appear whole or not at all. False if it is already there.
+
+        Of two simultaneous writers only one succeeds where renaming is atomic and refuses to
+        overwrite, as on HDFS. On an object store, the scheduler has to keep them apart.
+        """
         unfinished = self._path.suffix(f".{uuid.uuid4().hex}.unfinished")
         stream = self._files.create(unfinished, False)
         try:

@@ -1,46 +1,34 @@
 """Parquet tables that a job changes all at once or not at all.
 
-Plain Parquet has neither MERGE nor an atomic overwrite. So a run only ever writes new folders, and
-ends by adding one journal entry that lists the folders of each table together with the job's
-progress. A run that stops earlier leaves nothing visible, and nothing is deleted.
-
-Each change to a table is a segment: a folder of added rows, and perhaps one with the keys of the
-earlier rows that it removes. Few rows are ever corrected, so readers can usually drop those with a
-broadcast anti join. Once a table has many segments, the newer ones are folded together.
+Plain Parquet has no atomic overwrite. So a run only ever writes new folders, and ends by adding one
+journal entry that lists the folders of each table together with the job's progress. A run that
+stops earlier leaves nothing visible, and earlier versions stay readable until they expire.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import among
-from tillhouse.schema import Columns, ddl, require_columns
+from tillhouse.operators.versions import latest
+from tillhouse.schema import Columns, require_columns
 from tillhouse.scratch import new_folder
-from tillhouse.session import run_together
 from tillhouse.storage.files import Journal, Location
+from tillhouse.storage.layouts import PRESENT, ByKey, ByPeriod, Plain, layout_from
 
-# The number of segments that a table may have before any are folded together.
-FOLD_ABOVE = 8
+Days = Iterable[date | None]
 
 
 class MissingTable(LookupError):
     """A table was asked for that is not there."""
 
 
-class Change(NamedTuple):
-    """The rows that an upsert ``added``, and the keys of the stored ones that it ``removed``."""
-
-    added: DataFrame
-    removed: DataFrame
-
-
 class Snapshot:
     """The tables of a store, and the progress of its job, as of one finished run."""
 
@@ -59,160 +47,151 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise MissingTable(f"{self._root} has no table {name}, only {sorted(self)}")
-        return self._in_force(name, self._tables[name]["segments"])
+        return self.layout(name).read(self.spark, self.columns(name), self.folders(name))
 
     def get(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if no run has written it yet."""
         return self[name] if name in self else like.limit(0)
 
-    def matching(self, name: str, values: DataFrame, match_nulls: bool = False) -> DataFrame:
-        """The rows that agree with a row of ``values`` in all its columns.
+    def matching(self, name: str, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The rows of an upserted table whose first key column has a value found in ``keys``.
 
-        They are picked before anything else is done, so the rest of the table is only scanned.
+        Only the keys are shuffled. ``like`` stands in for a table that is not there yet.
         """
-        segments = self._tables[name]["segments"]
-        return self._in_force(name, segments, lambda rows: among(rows, values, match_nulls))
+        if name not in self:
+            return like.limit(0)
+        layout = self.layout(name)
+        wanted = keys.select(layout.key[0]).distinct()
+        return layout.read(self.spark, self.columns(name), self.folders(name), wanted)
 
-    def counterparts(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows, if any, that share a ``key`` with some new ``rows`` for the table."""
+    def during(self, name: str, days: Days, like: DataFrame | None = None) -> DataFrame:
+        """The rows of the periods that hold these days. No other period is opened."""
         if name not in self:
-            return rows.limit(0)
-        return self.matching(name, rows.select(*key).distinct(), match_nulls=True)
+            return like.limit(0)
+        return self.layout(name).read(self.spark, self.columns(name), self._holding(name, days))
+
+    def periods(self, name: str) -> list[date]:
+        """The first days of the periods in which the table has rows, in order."""
+        folders = self.folders(name) if name in self else []
+        return sorted({self.layout(name).period_in(folder) for folder in folders} - {None})
 
     def columns(self, name: str) -> Columns:
         return self._tables[name]["columns"]
 
-    def folders(self, name: str) -> list[str]:
-        """The folders of the table's rows, oldest first. A table that is only replaced has one."""
-        return [f"{self._root}/{segment['added']}" for segment in self._tables[name]["segments"]]
-
-    def _in_force(
-        self,
-        name: str,
-        segments: Sequence[dict],
-        pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The rows of the segments that no later one among them has removed."""
-        table = self._tables[name]
-        if not any("removed" in segment for segment in segments[1:]):
-            rows = self._read(name, *[segment["added"] for segment in segments])
-            return pick(rows).select(*table["columns"])
+    def layout(self, name: str) -> Plain:
+        return layout_from(self._tables[name]["layout"])
 
-        def numbered(part: str) -> DataFrame:
-            return stack(
-                self._read(name, segment[part]).withColumn("_segment", F.lit(number))
-                for number, segment in enumerate(segments)
-                if part in segment
-            )
+    def folders(self, name: str) -> list[str]:
+        """The folders of the table's rows, oldest first."""
+        return [f"{self._root}/{folder}" for folder in self._tables[name]["folders"]]
 
-        rows, removals = pick(numbered("added")).alias("row"), numbered("removed").alias("removal")
-        same_key = [F.col(f"row.{c}").eqNullSafe(F.col(f"removal.{c}")) for c in table["key"]]
-        is_later = F.col("removal._segment") > F.col("row._segment")
-        return rows.join(removals, [*same_key, is_later], "left_anti").select(*table["columns"])
+    def sql(self, name: str) -> str:
+        """A SELECT of this version of a table that is not upserted, for use in a view."""
+        if folders := self._tables[name]["folders"]:
+            return f"SELECT * FROM parquet.`{self._root}/{{{','.join(folders)}}}`"
+        nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.columns(name).items())
+        return f"SELECT {', '.join(nulls)} WHERE false"
 
-    def _read(self, name: str, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.columns(name)))
-        return reader.parquet(*[f"{self._root}/{folder}" for folder in folders])
+    def _holding(self, name: str, days: Days) -> list[str]:
+        layout = self.layout(name)
+        periods = set(map(layout.period_of, days))
+        return [folder for folder in self.folders(name) if layout.period_in(folder) in periods]
 
 
 class Draft(Snapshot):
     """A run under way. It reads its own writes, which others see only once it has finished.
 
     Each write returns the written rows as read back, so that later steps don't compute them again.
+    ``before`` is the store as the run found it, and ``written`` lists the folders that it made.
     """
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, root: str, entry: dict):
+        super().__init__(spark, root, entry)
+        self.before = Snapshot(spark, root, {"tables": dict(self._tables)})
+        self.written: list[str] = []
+
+    def replace(self, name: str, rows: DataFrame, layout: Plain = Plain()) -> DataFrame:
         """Make ``rows`` the whole content of the table."""
-        segment = {"added": self._write(name, rows)}
-        self._tables[name] = {"columns": dict(rows.dtypes), "key": [], "segments": [segment]}
-        return self[name]
+        return layout.read(self.spark, dict(rows.dtypes), self._write(name, rows, layout, []))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, layout: Plain = Plain()) -> DataFrame:
         """Add rows to the table."""
-        if name not in self:
-            return self.replace(name, rows)
-        self._check(name, rows, self._tables[name]["key"])
-        return self._add(name, added=self._write(name, rows))
-
-    def update(self, name: str, rows: DataFrame, remove: DataFrame) -> DataFrame:
-        """Drop the stored rows whose key is in ``remove``, then add ``rows``.
+        added = self._write(name, rows, layout, self._continued(name, rows, layout))
+        return layout.read(self.spark, self.columns(name), added)
 
-        The columns of ``remove`` are the key. Several rows may share one, and null equals null.
-        """
-        if name not in self:
-            return self.replace(name, rows)
-        self._check(name, rows, remove.columns)
-        parts = [rows, remove.distinct()]
-        added, removed = run_together(self.spark, lambda part: self._write(name, part), parts)
-        return self._add(name, added=added, removed=removed)
+    def overwrite(self, name: str, rows: DataFrame, layout: ByPeriod, days: Days) -> DataFrame:
+        """Put ``rows`` in the place of the periods that hold these days."""
+        folders = self._continued(name, rows, layout)
+        replaced = set(self._holding(name, days)) if folders else set()
+        added = self._write(name, rows, layout, [f for f in folders if f not in replaced])
+        return layout.read(self.spark, self.columns(name), added)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], noting: Sequence[str] = ()
-    ) -> Change:
-        """Add ``rows``, one per non-null ``key``, in place of any stored rows with those keys.
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        ranking: Sequence[str] = (),
+        remove: DataFrame | None = None,
+    ) -> DataFrame:
+        """Merge in ``rows``, one per ``key``, without reading the stored ones.
 
-        ``noting`` names further columns of the replaced rows that the caller wants to know.
+        A row replaces the stored one of its key unless that is greater by ``ranking``. In a table
+        without a ranking, the keys in ``remove`` that have no new row are dropped.
         """
-        if name not in self:
-            written = self.replace(name, rows)
-            return Change(written, written.select(*key, *noting).limit(0))
-        self._check(name, rows, key)
-        added = self._write(name, rows)
-        replaced = self.matching(name, self._read(name, added).select(*key))
-        removed = self._write(name, replaced.select(*key, *noting))
-        written = self._add(name, added=added, removed=removed)
-        return Change(written, self._read(name, removed).select(*key, *noting))
-
-    def compact(self, name: str, first: int = 0) -> None:
-        """Fold the table's segments from ``first`` on into one. Its content stays the same."""
-        segments = self._tables[name]["segments"]
-        folding = segments[first:]
-        if len(folding) < 2:
-            return
-        folded = {"added": self._write(name, self._in_force(name, folding))}
-        removals = [segment["removed"] for segment in folding if "removed" in segment]
-        if first and removals:
-            keys = self._read(name, *removals).select(*self._tables[name]["key"])
-            folded["removed"] = self._write(name, keys.distinct())
-        segments[first:] = [folded]
+        buckets = self.layout(name).buckets if name in self else self._bucket_count()
+        layout = ByKey(list(key), list(ranking), buckets)
+        folders = self._continued(name, rows, layout)
+        if folders and remove is not None:
+            gone = remove.select(*key, F.lit(False).alias(PRESENT))
+            rows = latest(stack([rows.withColumn(PRESENT, F.lit(True)), gone]), key, [PRESENT])
+        (added,) = self._write(name, rows, layout, folders)
+        return layout.written(self.spark, self.columns(name), added)
+
+    def compact(self, name: str) -> None:
+        """Rewrite the table in one go, without replaced rows and with the session's buckets."""
+        layout = self.layout(name)
+        if isinstance(layout, ByKey):
+            layout = ByKey(layout.key, layout.ranking, self._bucket_count())
+        self._write(name, self[name], layout, [])
 
     def entry(self) -> dict:
         return {"progress": self.progress, "tables": self._tables}
 
-    def _check(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        table = self._tables[name]
-        require_columns(name, rows, table["columns"])
-        if table["key"] not in ([], list(key)):
-            raise ValueError(f"{name} is keyed by {table['key']}, not by {list(key)}")
-        table["key"] = list(key)
-
-    def _add(self, name: str, **segment: str) -> DataFrame:
-        """Enter a segment. Folding spares the old ones that outweigh all that follows them.
+    def _bucket_count(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-        So both the number of segments and the times that a row is rewritten grow logarithmically.
-        """
-        self._tables[name]["segments"].append(segment)
-        if len(self.folders(name)) > FOLD_ABOVE:
-            sizes = [Location(self.spark, folder).size() for folder in self.folders(name)]
-            first = 0
-            while first < len(sizes) and sizes[first] > sum(sizes[first + 1 :]):
-                first += 1
-            self.compact(name, first)
-        return self._read(name, segment["added"])
+    def _continued(self, name: str, rows: DataFrame, layout: Plain) -> list[str]:
+        """The table's folders so far, once it is clear that the rows go with them."""
+        if name not in self:
+            return []
+        require_columns(name, rows, self.columns(name))
+        if layout != self.layout(name):
+            raise ValueError(f"{name} is stored as {self.layout(name)}, not as {layout}")
+        return self.folders(name)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root}/{folder}")
-        return folder
+    def _write(self, name: str, rows: DataFrame, layout: Plain, kept: list[str]) -> list[str]:
+        added = layout.write(rows, f"{self._root}/{name}/{uuid.uuid4().hex}")
+        self.written.extend(added)
+        columns = self.columns(name) if kept else dict(rows.dtypes)
+        folders = [folder.removeprefix(f"{self._root}/") for folder in kept + added]
+        self._tables[name] = {"columns": columns, "layout": layout.described(), "folders": folders}
+        return added
 
 
 class Store:
-    """The tables and the progress of one job, under one folder. One run may write at a time."""
+    """The tables and the progress of one job, under one folder. One run may write at a time.
+
+    Each finished run is a version, numbered from 1. ``own_folders`` are those that were written
+    through this very object.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._journal = Journal(spark, f"{self.root}/journal")
+        self.root = Location(spark, root).uri()
+        self.journal = Journal(spark, f"{self.root}/journal")
+        self.expiries = Journal(spark, f"{self.root}/expiries")
+        self.own_folders: list[str] = []
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
@@ -223,18 +202,29 @@ class Store:
         return self.current()[name]
 
     def current(self) -> Snapshot:
-        return Snapshot(self.spark, self.root, self._journal.latest())
+        return Snapshot(self.spark, self.root, self.journal.latest())
+
+    def version(self, number: int) -> Snapshot:
+        """The store as an earlier run left it, unless that version has expired."""
+        if number <= self.expiries.latest().get("through", 0):
+            raise MissingTable(f"version {number} of {self.root} has expired")
+        return Snapshot(self.spark, self.root, self.journal.read(number))
 
     @contextmanager
-    def run(self, job: str | None = None, from_scratch: bool = False) -> Iterator[Draft]:
+    def run(
+        self, job: str | None = None, from_scratch: bool = False, now: datetime | None = None
+    ) -> Iterator[Draft]:
         """Publish everything written in the block at its end, or nothing if it raises.
 
         The first ``job`` to run claims the store, so that no other takes its progress for its own.
-        A run ``from_scratch`` starts without the tables and the progress of earlier ones.
+        A run ``from_scratch`` starts without the tables and the progress of earlier ones. The
+        version counts as made at ``now``, by default when it is published.
         """
-        number = self._journal.last_number()
-        draft = Draft(self.spark, self.root, {} if from_scratch else self._journal.read(number))
+        number = self.journal.last_number()
+        draft = Draft(self.spark, self.root, {} if from_scratch else self.journal.read(number))
         if job and draft.progress.setdefault("job", job) != job:
             raise ValueError(f"{self.root} is the store of {draft.progress['job']}, not of {job}")
         yield draft
-        self._journal.append(draft.entry(), after=number)
+        made_at = (now or datetime.now(UTC)).isoformat()
+        self.journal.append({"made_at": made_at, **draft.entry()}, after=number)
+        self.own_folders += draft.written

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.money import money_total
 from tillhouse.marts import staging
-from tillhouse.marts.states import ORDER_RANKING, order_states
+from tillhouse.marts.states import ORDER_RANKING, current_orders
 from tillhouse.operators.calendars import days_in
 from tillhouse.operators.frames import Tables, labelled, stack
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import latest
+from tillhouse.scratch import materialize
 from tillhouse.session import cached, run_together
+from tillhouse.storage.layouts import ByPeriod
 from tillhouse.storage.store import Draft
 
 MATCH_WINDOW = timedelta(days=7)
@@ -67,17 +69,16 @@ def update_daily_sales(run: Draft, batch: DataFrame) -> None:
     """Keep ``daily_sales`` equal to the totals of the current ``orders``, in any order of arrival.
 
     Each order in the batch is taken out of the store and day that it had, and added to those that
-    it has now. Only the days that this touches are written.
+    it has now. Only the batch is shuffled, and only the months that it touches are written.
     """
-    arrived = order_states(batch)
-    before = measured(run.counterparts("orders", arrived, ["order_id"]))
-    winners = latest(stack([arrived, before]), ["order_id"], ORDER_RANKING)
-    after = run.update("orders", winners, remove=before.select("order_id"))
+    arrived = run.upsert("orders", current_orders(batch), ["order_id"], ORDER_RANKING)
+    before = materialize(run.before.matching("orders", arrived, like=arrived))
+    after = latest(stack([arrived, before]), ["order_id"], ORDER_RANKING)
 
-    changes = _totals(stack([_as_sales(after, 1), _as_sales(before, -1)]))
-    stored = run.counterparts("daily_sales", changes, _STORE_DAY)
-    totals = _totals(stack([stored, changes])).where(F.col("orders") > 0)
-    run.update("daily_sales", totals, remove=stored.select(*_STORE_DAY))
+    changes = materialize(_totals(stack([_as_sales(after, 1), _as_sales(before, -1)])))
+    days = days_in(changes, "order_date")
+    totals = _totals(stack([run.during("daily_sales", days, like=changes), changes]))
+    run.overwrite("daily_sales", totals.where("orders > 0"), ByPeriod("order_date", "MONTH"), days)
 
 
 def items_and_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -102,8 +103,8 @@ def items_and_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
 def match_items(run: Draft, batch: DataFrame, tables: Tables) -> None:
     """Append to ``order_items`` each priced pair of an item and its order that the batch completes.
 
-    The two must be loaded within ``MATCH_WINDOW`` of each other, whichever comes first. Earlier
-    rows are read only for the load days within that reach of the batch.
+    The two must be loaded within ``MATCH_WINDOW`` of each other, whichever comes first. Both sides
+    are kept by the week of their load, and only the weeks within reach of the batch are opened.
     """
     days_in_reach = days_in(batch, "loaded_on", MATCH_WINDOW) if "items" in run else []
 
@@ -111,8 +112,9 @@ def match_items(run: Draft, batch: DataFrame, tables: Tables) -> None:
         new = batch.where(F.col("side") == side).select(
             "order_id", *_SIDES[side], F.col("loaded_at").alias(f"{side}_at"), "loaded_on"
         )
-        earlier = run.get(side, like=new).where(F.col("loaded_on").isin(days_in_reach))
-        return earlier.drop("loaded_on"), run.append(side, new).drop("loaded_on")
+        earlier = run.during(side, days_in_reach, like=new)
+        appended = run.append(side, new, ByPeriod("loaded_on", "WEEK"))
+        return earlier.drop("loaded_on"), appended.drop("loaded_on")
 
     items, orders = run_together(run.spark, earlier_and_new, _SIDES)
     (old_items, new_items), (_, new_orders) = items, orders

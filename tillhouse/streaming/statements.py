@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, first_moment
+from tillhouse.incremental.logs import append_unseen
 from tillhouse.monitoring.statements import FAILED, once
 from tillhouse.operators.calendars import days_in
 from tillhouse.operators.frames import stack
 from tillhouse.operators.intervals import merge_spans
 from tillhouse.operators.joins import lookup
+from tillhouse.scratch import materialize
+from tillhouse.storage.layouts import ByPeriod
 from tillhouse.storage.store import Draft
 
 SESSION_GAP = timedelta(minutes=30)
@@ -30,21 +33,22 @@ def update_warehouse_load(run: Draft, batch: DataFrame) -> None:
         F.zeroifnull("bytes_scanned").alias("bytes_scanned"),
     )
     hour = ["hour_start", "warehouse_id"]
-    stored = run.counterparts("warehouse_load", added, hour)
+    days = days_in(added, "hour_start")
+    stored = run.during("warehouse_load", days, like=added)
     combined = [
         (F.max if column == "max_elapsed_ms" else F.sum)(column).alias(column)
         for column in added.columns
         if column not in hour
     ]
     totals = stack([stored, added]).groupBy(*hour).agg(*combined)
-    run.update("warehouse_load", totals, remove=stored.select(*hour))
+    run.overwrite("warehouse_load", totals, ByPeriod("hour_start"), days)
 
 
 def update_user_sessions(run: Draft, batch: DataFrame) -> None:
     """Merge the batch's new statements into ``user_sessions``; a late one may join two sessions.
 
-    A session ends at a pause of more than ``SESSION_GAP``. Only the stored sessions within that
-    gap of a user's new statements are read and replaced.
+    A session ends at a pause of more than ``SESSION_GAP``. Sessions are stored by their last day,
+    so those that were over before the batch's first statement are not even opened.
     """
     named = batch.where(F.col("user_name").isNotNull())
     added = _unseen(run, named, "user_name").select(
@@ -58,8 +62,10 @@ def update_user_sessions(run: Draft, batch: DataFrame) -> None:
         (F.min("first_start") - F.lit(SESSION_GAP)).alias("earliest"),
         (F.max("last_start") + F.lit(SESSION_GAP)).alias("latest"),
     )
-    nearby = (
-        lookup(run.get("user_sessions", like=added), reach, "user_name", "inner")
+    first_day = min(days_in(added, "first_start", SESSION_GAP), default=date.max)
+    open_days = [day for day in run.periods("user_sessions") if day >= first_day]
+    nearby = materialize(
+        lookup(run.during("user_sessions", open_days, like=added), reach, "user_name", "inner")
         .where(F.col("last_start") >= F.col("earliest"))
         .where(F.col("first_start") <= F.col("latest"))
         .select(*added.columns)
@@ -72,17 +78,15 @@ def update_user_sessions(run: Draft, batch: DataFrame) -> None:
         SESSION_GAP,
         totals=["statements", "elapsed_ms"],
     )
-    run.update("user_sessions", sessions, remove=nearby.select("user_name", "first_start"))
+    sessions = materialize(sessions)
+    days = days_in(stack([nearby, sessions]), "last_start")
+    stored = run.during("user_sessions", days, like=sessions)
+    untouched = stored.join(nearby, ["user_name", "first_start"], "left_anti")
+    run.overwrite("user_sessions", stack([sessions, untouched]), ByPeriod("last_start"), days)
 
 
 def _unseen(run: Draft, batch: DataFrame, *columns: str) -> DataFrame:
-    """The batch's statements that no batch has brought before, which are added to ``statements``.
-
-    Copies share their log time, so only the batch's own log days need to be searched.
-    """
+    """The statements that no batch has brought before, which are added to ``statements``."""
     logged_on = day_of("logged_at").alias("logged_on")
     new = once(batch, "start_time", "total_elapsed_time", *columns, logged_on)
-    if "statements" in run:
-        seen = run["statements"].where(F.col("logged_on").isin(days_in(batch, "logged_at")))
-        new = new.join(seen, "query_id", "left_anti")
-    return run.append("statements", new)
+    return append_unseen(run, "statements", new, "logged_on")
