@@ -76,7 +76,8 @@ def test_production_publishes_views_and_tables_in_three_layers(spark, sources, p
     assert having(outcomes, "built") == set(DAILY)
     assert sum(outcome.tests_run for outcome in outcomes.values()) == 11
     for relation in DAILY.values():
-        listed = spark.catalog.getTable(f"{relation.layer}.{relation.name}")
+        suffix = "_by_month" if relation.by_month_of else ""
+        listed = spark.catalog.getTable(f"{relation.layer}.{relation.name}{suffix}")
         assert listed.tableType == {"view": "VIEW", "table": "EXTERNAL"}[relation.materialization]
         assert listed.description == relation.description != ""
     assert_rows(spark.sql("SELECT order_id, total_profit FROM SILVER.fct_orders"), [("o1", 10)])

@@ -99,7 +99,8 @@ def test_statement_patterns_drop_values_comments_case_and_spacing(spark):
         "select * from t where k in ('a') and z": "select * from t where k in ( ? ) and z",
         None: None,
         'select "a--b" from T1': 'select "a--b" from t1',
-        'select "Orders", `It\'s 5`, "(- ?" from "orders"': 'select "Orders" , `It\'s 5` , "(- ?" from "orders"',
+        'SELECT "Orders" FROM "orders"': 'select "Orders" from "orders"',
+        """SELECT `It's 5`, "(- ?" FROM t""": """select `It's 5` , "(- ?" from t""",
         "select a -5, trueish from t": "select a - ? , trueish from t",
         "select f(-1, +2.e3, FALSE)": "select f ( ? )",
     }

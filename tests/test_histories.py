@@ -62,7 +62,8 @@ def test_restated_orders_equal_a_rebuild_and_say_when_they_last_changed(spark, f
 def test_a_renamed_product_restates_its_items_but_no_order(spark, store, tmp_path):
     sources = Sources(spark, write_tables(tmp_path / "raw", **cafe.tables()))
     melt, tea = cafe.tables()["raw_products"]
-    for seen in ({}, {"raw_products": raw(spark, "raw_products", melt, {**tea, "name": "Green tea"})}):
+    renamed = raw(spark, "raw_products", melt, {**tea, "name": "Green tea"})
+    for seen in ({}, {"raw_products": renamed}):
         refresh_facts(store, LiveRelations(ChainMap(seen, sources)))
     written = spark.read.parquet(store.current().folders("fct_order_items")[-1])
     assert_rows(written.select("order_item_id", "product_name"), [("i2", "Green tea")])
@@ -73,7 +74,8 @@ def test_a_delivery_reaches_the_order_fact(spark, folder):
     merged = {}
     for dataset, columns in DATASETS.items():
         key = {"products": ["sku"], "supplies": ["id", "sku"]}.get(dataset, ["id"])
-        typed = (f"TRY_CAST(record['{c}'] AS {t.removesuffix('_ntz')}) AS {c}" for c, t in columns.items())
+        kinds = {column: kind.removesuffix("_ntz") for column, kind in columns.items()}
+        typed = (f"TRY_CAST(record['{c}'] AS {kind}) AS {c}" for c, kind in kinds.items())
         winners = complete(f"""
             SELECT DISTINCT ON ({", ".join(key)}) {", ".join(typed)}, DATE '9999-01-01' AS loaded_at
             FROM csv_records
@@ -81,7 +83,8 @@ def test_a_delivery_reaches_the_order_fact(spark, folder):
             ORDER BY file_name DESC, line_no DESC""")
         staying = "" if dataset == "supplies" else f"ANTI JOIN ({winners}) USING ({key[0]})"
         merged[f"raw_{dataset}"] = f"FROM raw_{dataset} {staying} UNION ALL BY NAME ({winners})"
-    assert_rows(queries.delivery_build(spark, folder), run_sql(folder, expected_sql("fct_orders"), **merged))
+    expected = run_sql(folder, expected_sql("fct_orders"), **merged)
+    assert_rows(queries.delivery_build(spark, folder), expected)
 
 
 def test_a_delivery_applied_twice_adds_nothing_and_sets_bad_lines_aside(spark, store, tmp_path):
@@ -90,11 +93,13 @@ def test_a_delivery_applied_twice_adds_nothing_and_sets_bad_lines_aside(spark, s
     place = {"file_name": "s", "dataset": "supplies"}
     lines = [{**place, "line_no": n, "line_text": text} for n, text in enumerate(texts, start=1)]
     postdated = cafe.supply("cup", "tea", 900, loaded_at=at("2999-01-01"))
-    data_dir = write_tables(tmp_path / "raw", csv_lines=lines, **cafe.tables(raw_supplies=[postdated]))
+    tables = cafe.tables(raw_supplies=[postdated])
+    data_dir = write_tables(tmp_path / "raw", csv_lines=lines, **tables)
     for _ in range(2):
         merged = merge_into_raw(store, Sources(spark, data_dir))
         assert merged["raw_supplies"].count() == 4
-        assert_rows(store["rejected"].select("line_no", "reason"), [(3, "null_key"), (4, "bad_cost")])
+        reasons = store["rejected"].select("line_no", "reason")
+        assert_rows(reasons, [(3, "null_key"), (4, "bad_cost")])
     costs = LiveRelations(merged)["dim_products"].selectExpr("product_id", "100 * supply_cost")
     assert_rows(costs, [("melt", 100), ("tea", 40)])
 

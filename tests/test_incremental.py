@@ -62,8 +62,9 @@ def run_on_loads_landing_newest_first(spark, store, folder: Path, job: str) -> s
         late[name], tables[name] = rows[: len(rows) // 2], rows[len(rows) // 2 :]
     # The feed ends on the readings of the metering table; provisional ones land after those.
     final = [{**row, "loaded_at": at("2025-06-02")} for row in tables["usage_metering"]]
-    late["metering_feed"] = [{**row, "usage_amount": 7, "loaded_at": at("2025-06-01")} for row in final]
-    late["metering_feed"] += [{**row, "loaded_at": at("2025-06-02")} for row in late["usage_metering"]]
+    provisional = [{**row, "usage_amount": 7, "loaded_at": at("2025-06-01")} for row in final]
+    delayed = [{**row, "loaded_at": at("2025-06-02")} for row in late["usage_metering"]]
+    late["metering_feed"] = provisional + delayed
     data_dir = write_tables(folder, **{**tables, "metering_feed": final})
 
     REFRESH_JOBS[job](store, live(spark, data_dir), at("2030-01-01"))

@@ -204,7 +204,8 @@ class TestGraphs:
         edges = edges.union(spark.sql("SELECT -1, -2")).toDF("source", "target")
         weights = spark.range(-3, 6 * size).selectExpr("id AS node", "1 AS weight")
         totals = graph.upstream_totals(edges, weights).groupBy("weight").count()
-        hubs, behind = [(size + 1, 2), (2 * size + 2, 1)], [(size + 2, 2 * size), (2 * size + 3, size)]
+        hubs = [(size + 1, 2), (2 * size + 2, 1)]
+        behind = [(size + 2, 2 * size), (2 * size + 3, size)]
         assert_rows(totals, [(1, 3 * size), *hubs, *behind])
 
 

@@ -114,5 +114,6 @@ def test_reports_on_both_facts_join_items_and_orders_once(spark, small_dir, name
 def test_items_are_added_up_before_they_are_shuffled_by_customer(spark, small_dir, configure):
     configure(NO_BROADCAST)
     plan = plan_of(all_queries()["metric_items_star"](spark, small_dir))
-    exchanges = re.findall(r"\((\d+)\) Exchange\nInput .*sum:.*\n.*partitioning\(key:dim_customers#\d+, 8", plan)
+    by_customer = r"\((\d+)\) Exchange\nInput .*sum:.*\n.*partitioning\(key:dim_customers#\d+, 8"
+    exchanges = re.findall(by_customer, plan)
     assert exchanges and all(f"({int(number) - 1}) HashAggregate" in plan for number in exchanges)

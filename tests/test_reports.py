@@ -64,7 +64,7 @@ def test_a_correction_is_reported_but_not_a_resend_or_one_that_was_undone(spark)
     later, last = {"loaded_at": at("2024-05-02")}, {"loaded_at": at("2024-05-03")}
     states = [order(), order(order_total=1000, customer=None, **later)]
     states += [order(id="resent"), order(id="resent", **later)]
-    states += [order(id="undone"), order(id="undone", subtotal=1, **later), order(id="undone", **last)]
+    states += [order(id="undone", **changes) for changes in ({}, {"subtotal": 1, **later}, last)]
     expected = ("o1", at("2024-05-01 13:00"), at("2024-05-02"), "order_total,customer_id", -272)
     found = order_corrections(raw(spark, "raw_orders", *states))
     assert_rows(found.withColumn("total_change", 100 * F.col("total_change")), [expected])
@@ -84,7 +84,8 @@ def test_the_balance_is_drawn_down_day_by_day_and_can_run_out(spark):
 
 def test_each_object_of_a_statement_is_listed_once_with_all_its_uses(spark):
     def entry(domain: str, name: str | None) -> dict:
-        return {"object_domain": domain, "database_name": "D", "schema_name": "S", "object_name": name}
+        place = {"database_name": "D", "schema_name": "S"}
+        return {"object_domain": domain, **place, "object_name": name}
 
     view, table = entry("View", "V"), entry("Table", "T")
     lists = {"direct_objects": [view, entry("Stage", None)], "base_objects": [table, table]}

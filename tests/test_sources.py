@@ -73,7 +73,8 @@ def test_bad_lines_are_kept_with_their_place_and_reason(spark, store):
 
 def test_a_load_replaces_its_own_datasets_and_leaves_the_others(spark, store):
     # The last line of each of the first two files is corrupted on purpose.
-    first = delivery(spark, customers=["id,name", "c1,a", "x"], items=["id,order_id,sku", "i1,o,p", "x"])
+    items = ["id,order_id,sku", "i1,o,p", "x"]
+    first = delivery(spark, customers=["id,name", "c1,a", "x"], items=items)
     second = delivery(spark, customers=["id,name", "c2,b"], items=["id,order_id,sku", "i2,o,p"])
     load_delivery(first, store)
     load_delivery(second, store, ["customers"])

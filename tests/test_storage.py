@@ -1,4 +1,4 @@
-"""Stores: runs are all or nothing, any sequence of changes reads back right, and versions expire."""
+"""Stores: runs are all or nothing, any changes read back right, and old versions expire."""
 
 from __future__ import annotations
 
@@ -74,7 +74,8 @@ def test_random_changes_read_back_right_in_every_version_and_after_compaction(sp
     assert_rows(found, [row for row in states[-1].items() if row[0] in list("abcd")])
     with store.run() as run:
         run.compact("table")
-    assert_rows(spark.read.parquet(*run.folders("table")).select("key", "value"), states[-1].items())
+    compacted = spark.read.parquet(*run.folders("table"))
+    assert_rows(compacted.select("key", "value"), states[-1].items())
 
 
 def test_only_the_periods_asked_for_are_opened_or_replaced(spark, store):

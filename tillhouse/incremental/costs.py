@@ -1,8 +1,8 @@
 """The cost of each statement, kept right as late statements, readings and rates come in.
 
 A late statement takes a share away from the others in its hours, and a late reading or a restated
-rate changes what there is to share. Slices of statements and readings are stored by day. A run opens
-only the days that it touches, and writes only the statements that ran on them.
+rate changes what there is to share. Slices of statements and readings are stored by day. A run
+opens only the days that it touches, and writes only the statements that ran on them.
 """
 
 from __future__ import annotations

@@ -53,7 +53,7 @@ def take_new(run: Draft, tables: Tables, source: str, until: datetime | None) ->
 
     reached = {file: mark for mark, files in marks.items() for file in files}
     taken = found.where(F.col("new") > 0).collect()
-    reached |= {file: _WHOLE if is_finished else until.isoformat() for file, is_finished, _ in taken}
+    reached |= {file: _WHOLE if finished else until.isoformat() for file, finished, _ in taken}
     marks.clear()
     for file, mark in reached.items():
         marks.setdefault(mark, []).append(file)
@@ -66,7 +66,8 @@ def run_number(run: Draft, until: datetime | None) -> int:
     """The number of a run that has taken its rows. With no rows and no later cut it is a repeat."""
     progress, reach = run.progress, (until or datetime.max).isoformat()
     if reach > progress.get("reach", "") or any(progress.get("rows_taken", {}).values()):
-        progress.update(runs=progress.get("runs", 0) + 1, reach=max(reach, progress.get("reach", "")))
+        progress["runs"] = progress.get("runs", 0) + 1
+        progress["reach"] = max(reach, progress.get("reach", ""))
     return progress["runs"]
 
 

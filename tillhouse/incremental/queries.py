@@ -107,13 +107,14 @@ def fct_orders_restated(
     early_costs = arrived(sources, "raw_supplies", costs_until)
     for seen in ({"raw_supplies": early_costs}, {}, {"raw_products": merged}):
         refresh_facts(store, LiveRelations(ChainMap(seen, sources)))
-    original = store.version(1)["fct_orders"].selectExpr("order_id", "total_profit AS original_profit")
+    first = store.version(1)["fct_orders"]
+    original = first.select("order_id", F.col("total_profit").alias("original_profit"))
     restated = store["fct_orders"]
     return restated.join(original, "order_id", "left").select(*restated.columns, "original_profit")
 
 
 def delivery_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the CSV delivery into copies of the raw tables and build the mart; return its orders."""
+    """Merge the CSV delivery into copies of the raw tables, build the mart; return its orders."""
     merged = merge_into_raw(Store.scratch(spark, "delivery"), Sources(spark, data_dir))
     warehouse = Warehouse.sandbox(spark)
     build(merged, warehouse, SALES)

@@ -101,7 +101,7 @@ def refresh_facts(store: Store, tables: Tables, until: datetime | None = None) -
 
 
 def _merge_loads(run: Draft, tables: Tables, until: datetime | None) -> _Changes:
-    """Merge new loads into ``orders`` and ``items``. ``baskets`` holds the items again, by order."""
+    """Merge new loads into ``orders`` and ``items``, and into ``baskets``, the items by order."""
 
     def merge_orders() -> list[DataFrame]:
         loaded = current_orders(take_new(run, tables, "raw_orders", until))
@@ -123,7 +123,8 @@ def _merge_loads(run: Draft, tables: Tables, until: datetime | None) -> _Changes
 def _repriced(run: Draft, changes: _Changes, products: DataFrame | None) -> _Changes:
     if products is None:
         return changes
-    sold = materialize(lookup(run["items"], products.select("product_id"), "product_id", "left_semi"))
+    skus = products.select("product_id")
+    sold = materialize(lookup(run["items"], skus, "product_id", "left_semi"))
     return changes._replace(items=stack([changes.items, sold]))
 
 

@@ -51,7 +51,8 @@ def objects_in(access_history: DataFrame, objects: str) -> DataFrame:
     """One row per statement and fully named object of any kind in one of the object lists."""
     entries = access_history.withColumn("entry", F.explode(objects))
     name = F.expr(full_name_sql("entry")).alias("full_object_name")
-    listed = entries.select("query_id", "entry.object_domain", name, "query_start_time", "user_name")
+    own = ("query_start_time", "user_name")
+    listed = entries.select("query_id", "entry.object_domain", name, *own)
     return listed.dropna(subset=["object_domain", "full_object_name"]).distinct()
 
 

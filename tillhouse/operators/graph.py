@@ -95,7 +95,8 @@ def upstream_totals(edges: DataFrame, weights: DataFrame, hub_pairs: int = HUB_P
     for end in ("source", "target"):
         plain_edges = lookup(plain_edges, hubs.toDF(end), end, "left_anti")
     origins = labelled.drop("behind").withColumnRenamed("node", "origin")
-    pairs = lookup(lookup(reachable_pairs(plain_edges, weights), origins, "origin"), targets, "node")
+    walked = reachable_pairs(plain_edges, weights)
+    pairs = lookup(lookup(walked, origins, "origin"), targets, "node")
     direct = pairs.where(~F.arrays_overlap("ahead", "behind").eqNullSafe(True))
     return _totals(stack([direct, lookup(targets, _through_hubs(labelled), "behind")]), "node")
 

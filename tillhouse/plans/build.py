@@ -212,7 +212,8 @@ class _Run:
         rows = relation.define(*[self[name] for name in relation.inputs])
         require_columns(relation.name, rows, relation.columns, exact=bool(relation.columns))
         record = {"basis": basis, "built_at": self.started_at.isoformat()}
-        self._warehouse.publish(relation, self._view_text(relation) or rows, record, self.started_at)
+        content = self._view_text(relation) or rows
+        self._warehouse.publish(relation, content, record, self.started_at)
         return BUILT
 
     def _view_text(self, relation: Relation) -> str | None:

@@ -65,7 +65,8 @@ class Warehouse:
             return self.spark.sql(published.progress["sql"])
         if isinstance(layout := published.layout("rows"), ByPeriod) and published.folders("rows"):
             reader = self.spark.read.schema(ddl({**published.columns("rows"), PERIOD: "date"}))
-            return reader.parquet(self._home(name, published)).where(_own_month(layout)).drop(PERIOD)
+            rows = reader.parquet(self._home(name, published))
+            return rows.where(_own_month(layout)).drop(PERIOD)
         return published["rows"]
 
     def store(self, name: str) -> Store:
@@ -83,7 +84,11 @@ class Warehouse:
         return f"{self._schema_prefix}{relation.layer.lower()}.{relation.name}"
 
     def publish(
-        self, relation: Relation, content: DataFrame | str, record: dict, now: datetime | None = None
+        self,
+        relation: Relation,
+        content: DataFrame | str,
+        record: dict,
+        now: datetime | None = None,
     ) -> None:
         """Replace the relation with rows to store or with the text of a view, and note ``record``.
 
@@ -132,7 +137,7 @@ class Warehouse:
             return
         if kind:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-        listed = ", ".join(f"`{c}` {data_type} COMMENT {quoted(text)}" for c, data_type, text in columns)
+        listed = ", ".join(f"`{c}` {t} COMMENT {quoted(text)}" for c, t, text in columns)
         partitions = f"PARTITIONED BY ({PERIOD} date)" if is_partitioned else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({listed}) USING parquet {partitions} "

@@ -124,7 +124,7 @@ class ByKey(Plain):
             f"PARTITIONED BY (write_id string) CLUSTERED BY ({self.key[0]}) "
             f"INTO {self.buckets} BUCKETS LOCATION {quoted(folders[0])}"
         )
-        writes = {f"{n:08d}-{folder.rpartition('/')[2]}": folder for n, folder in enumerate(folders)}
+        writes = {f"{n:08d}-{path.rpartition('/')[2]}": path for n, path in enumerate(folders)}
         added = (f"PARTITION (write_id = '{n}') LOCATION {quoted(f)}" for n, f in writes.items())
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
         return spark.table(name).where(F.col("write_id").isin(*writes))
