@@ -70,14 +70,15 @@ def test_edited_and_cut_items_are_found_and_nothing_else(spark, resemblance, lea
 
 
 def test_short_empty_and_repeated_items(spark):
-    items = [(1, "Zebra quartz?"), (1, "Zebra quartz?"), (2, None), (3, " ! "), (None, "a b c d e f")]
+    items = [(1, "Zebra quartz?")] * 2 + [(2, None), (3, " ! "), (None, "a b c d e f")]
     rows = [(1, "the ZEBRA, quartz"), (2, "zebra and quartz"), (3, None), (None, "x a b c d e f")]
     docs, benchmark = documents(spark, rows), frame(spark, ITEMS, items)
     matches = dict(find_contamination(docs, benchmark).select("doc_id", "matches").collect())
     assert matches == {1: [(1, 1.0, 1, 3)], 2: [], 3: [], None: [(None, 1.0, 1, 7)]}
     assert_rows(drop_contaminated(docs, benchmark), documents(spark, rows[1:3]))
     assert_rows(drop_contaminated(docs, frame(spark, ITEMS, [])), docs)
-    assert_rows(drop_contaminated(docs, benchmark, Resemblance(block_bytes=4000)), documents(spark, rows[1:3]))
+    in_small_blocks = drop_contaminated(docs, benchmark, Resemblance(block_bytes=4000))
+    assert_rows(in_small_blocks, documents(spark, rows[1:3]))
 
 
 @pytest.mark.parametrize("radius", [0, 5, 17, 24])

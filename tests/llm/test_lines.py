@@ -77,8 +77,10 @@ def test_families_of_edited_lines_equal_brute_force(spark):
 
 
 def test_case_numbers_and_punctuation_are_ignored_but_word_order_is_not(spark):
-    notice, backwards = "Copyright 2021 Acme, all rights reserved", "reserved rights all acme 1 copyright"
-    rows = [(2, f"COPYRIGHT 1999 -- acme; all rights reserved!\n---\n{backwards}"), (1, f"{notice}\n---")]
+    notice = "Copyright 2021 Acme, all rights reserved"
+    shouted = "COPYRIGHT 1999 -- acme; all rights reserved!"
+    backwards = "reserved rights all acme 1 copyright"
+    rows = [(2, f"{shouted}\n---\n{backwards}"), (1, f"{notice}\n---")]
     found = drop_repeated_lines(documents(spark, [*rows, (3, notice)]))
     assert_rows(found, documents(spark, [rows[1], (2, f"---\n{backwards}"), (3, "")]))
     assert found.columns == ["doc_id", "text", "lang", "source", *CLASHING]
@@ -98,12 +100,12 @@ def test_small_tiles_lose_no_link_where_neighbours_fail_verification(spark):
     spellings = frame(spark, "fingerprint long, hash long, spelling string", lines)
     spellings = spellings.select(F.struct("fingerprint", "hash").alias("line"), "spelling")
     found = similar_groups(close_entries(spellings, 3), spellings, 3, 0.9, tile_size=7)
-    assert {tuple(n): tuple(r) for n, r in found.collect()} == {n: r for n, r in roots.items() if n != r}
+    assert dict(found.collect()) == {node: root for node, root in roots.items() if node != root}
 
 
 @pytest.mark.parametrize("key_bits", [10, 24, 30, 40])
 def test_some_mask_hides_any_three_bits(key_bits):
     masks = pigeonhole_masks(3, key_bits)
-    hiding = [sum(1 << n for n, mask in enumerate(masks) if not mask >> bit & 1) for bit in range(64)]
+    hiding = [sum(1 << n for n, mask in enumerate(masks) if not mask >> b & 1) for b in range(64)]
     assert all(a & b & c for a, b, c in combinations(hiding, 3))
     assert min(mask.bit_count() for mask in masks) >= key_bits

@@ -42,7 +42,7 @@ def test_query_equals_brute_force(spark, corpus_dir):
 
 def test_some_mask_hides_any_four_bits():
     masks = covering_masks(4)
-    hiding = [sum(1 << n for n, mask in enumerate(masks) if not mask >> bit & 1) for bit in range(64)]
+    hiding = [sum(1 << n for n, mask in enumerate(masks) if not mask >> b & 1) for b in range(64)]
     assert all(a & b & c & d for a, b, c, d in combinations(hiding, 4))
     assert min(mask.bit_count() for mask in masks) >= 32
 

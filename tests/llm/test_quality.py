@@ -54,7 +54,8 @@ def test_what_is_normal_in_one_source_is_an_outlier_in_another(spark):
     outliers = [(table_row(), "en", None) for _ in range(3)] + [(table_row(), "en", "small source")]
     outliers += [(prose(random, 80), None, "tables"), (prose(random, 80).upper(), "rare", "blog")]
     rows = [(n, *row) for n, row in enumerate(normal + outliers)]
-    judged = judge_quality(frame(spark, "doc_id int, text string, lang string, source string", rows))
+    schema = "doc_id int, text string, lang string, source string"
+    judged = judge_quality(frame(spark, schema, rows))
     assert_rows(judged.select("doc_id", "kept"), [(n, n < len(normal)) for n, *_ in rows])
 
 

@@ -57,7 +57,8 @@ def test_query_equals_brute_force(spark, corpus_dir):
 
 
 def test_jumbles_of_near_misses_equal_brute_force(spark):
-    parts = ["a@b.c", "_d@e.f", "1.2.3.4", "256", "0007", "4111 1111-1111 1111", "+1 (555) 010-0199"]
+    parts = ["a@b.c", "_d@e.f", "1.2.3.4", "256", "0007"]
+    parts += ["4111 1111-1111 1111", "+1 (555) 010-0199"]
     parts += [*"@.+- 09é😀\n\ufeff", "99999999999"]
     random = Random(10)
     rows = [(n, "".join(random.choices(parts, k=random.randint(0, 25)))) for n in range(500)]

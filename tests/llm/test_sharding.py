@@ -45,14 +45,16 @@ def test_any_number_of_shards_is_balanced_and_one_more_takes_rows_only_into_itse
 def test_a_heavier_shard_draws_rows_only_into_its_own_region_and_rack(spark):
     layout = regular_layout(12)
     before, after = shards_under(spark, layout, [replace(layout[0], weight=3.0), *layout[1:]])
-    assert Counter(after) == pytest.approx({n: KEYS / 14 * (1 if n else 3) for n in range(12)}, rel=0.1)
+    by_weight = {shard: KEYS / 14 * (1 if shard else 3) for shard in range(12)}
+    assert Counter(after) == pytest.approx(by_weight, rel=0.1)
     for old, new in {move for move in zip(before, after, strict=True) if move[0] != move[1]}:
         assert new < (4 if old >= 4 else 2 if old >= 2 else 1)
 
 
 def test_written_shards_hold_all_rows_and_columns_whatever_the_partitioning(spark, tmp_path):
     docs = documents(spark, odd_documents())
-    assigned = assign_shards(docs.withColumn("shard", F.lit("stale")), regular_layout(3), mixed_by=["text"])
+    stale = docs.withColumn("shard", F.lit("stale"))
+    assigned = assign_shards(stale, regular_layout(3), mixed_by=["text"])
     write_shards(assigned, str(tmp_path / "shards"))
     again = assign_shards(docs.coalesce(1), regular_layout(3), mixed_by=["text"])
     assert_rows(spark.read.parquet(str(tmp_path / "shards")).select(again.columns), again)

@@ -48,7 +48,8 @@ def test_a_repeat_of_one_window_is_found_at_every_alignment_and_a_shorter_one_ne
         for first in range(19):
             for second in range(19):
                 passage = prose(random, length)
-                texts += [f"{prose(random, n)} {passage} {prose(random, n % 3)}" for n in (first, second)]
+                for lead in (first, second):
+                    texts.append(f"{prose(random, lead)} {passage} {prose(random, lead % 3)}")
     assert_like_brute_force(spark, list(enumerate(texts)), 35, passes=2)
 
 

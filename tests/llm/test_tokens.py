@@ -106,7 +106,8 @@ def test_assembled_sequences_hold_each_piece_at_its_place(spark):
     placement = pack(pieces, 4096)
     sequences = {row.sequence_id: row.ids for row in assemble(pieces, placement).collect()}
     for piece in (placed := placement.collect()):
-        assert checksum(sequences[piece.sequence_id][piece.offset :][: piece.length]) == piece.ids_crc32
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert checksum(ids) == piece.ids_crc32
     assert sorted(map(len, sequences.values())) == sorted(sequence_lengths(placed))
 
 

@@ -43,9 +43,11 @@ def test_query_equals_brute_force(spark, medium_dir):
 
 def test_odd_urls_and_repeated_rows_equal_brute_force(spark):
     odd = [None, "", "a.net/", "://", "x://NET/", "http://b.net", "http://internet/", "h://É.NET/É"]
-    odd += ["http://a.net:80/x", "http://EXAMPLE.net/en/#/", "http://myexample.net/en/", "h://a\n.net/\n"]
+    odd += ["http://a.net:80/x", "http://EXAMPLE.net/en/#/", "http://myexample.net/en/"]
+    odd += ["h://a\n.net/\n"]
     odd += ["go?to=http://a.org/fr/x?y://z", "http://example.com/DE/", f"h://{'a.' * 50_000}net/"]
-    pages = [(n, url, None) for n, url in enumerate(odd)] + [(None, "http://c.net/", "<" * 100_000)] * 2
+    pages = [(n, url, None) for n, url in enumerate(odd)]
+    pages += [(None, "http://c.net/", "<" * 100_000)] * 2
     expected = [(page_id, *by_rules(url)) for page_id, url, _ in pages]
     assert_rows([row[:5] for row in judged(spark, pages).collect()], expected)
     assert judged(spark, []).isEmpty()
@@ -84,7 +86,8 @@ def test_of_equal_rules_the_one_that_allows_wins_and_unknown_verdicts_are_refuse
 
 def test_references_resolve_as_in_the_standard_library(spark):
     base = "http://a.com/b/c/d?q"
-    references = ["g", "./g", "g/", "/g", "//g.com", "?y", "#s", "", "..", "../../../g", "g/./h/../i"]
-    rows = frame(spark, "reference string, joined string", [(r, urljoin(base, r)) for r in references])
+    references = ["", *"g ./g g/ /g //g.com ?y #s .. ../../../g g/./h/../i".split()]
+    pairs = [(reference, urljoin(base, reference)) for reference in references]
+    rows = frame(spark, "reference string, joined string", pairs)
     resolved = urls.address(urls.resolve(F.lit(base), F.col("reference")))
     assert rows.select(resolved).collect() == rows.select(urls.address(F.col("joined"))).collect()

@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, so that a model is not trained on its own test.
 
 Windows of an item's size slide over each text. A Hamming index returns every item whose SimHash is
-within the radius of a window's, and the exact weighted Jaccard similarity of their shingles decides.
+within the radius of a window's, and the exact weighted Jaccard similarity of the shingles decides.
 The corpus is never shuffled: the benchmark comes to it, one bounded block at a time.
 """
 
@@ -84,7 +84,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, dealt by hash into as many blocks as their measured size calls for."""
     spelling = F.make_valid_utf8(text()).alias("text")
     items = benchmark.select(F.col("item_id").cast("long"), spelling).distinct()
-    size = F.sum(_INDEX_BYTES_PER_ITEM + _INDEX_BYTES_PER_BYTE * F.octet_length("text").cast("long"))
+    length = F.octet_length("text").cast("long")
+    size = F.sum(_INDEX_BYTES_PER_ITEM + _INDEX_BYTES_PER_BYTE * length)
     count = -(-(items.agg(size).first()[0] or 0) // block_bytes)
     for block in range(count):
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()

@@ -83,7 +83,8 @@ class PackedWriter:
     def _write_blocks(self, ids: np.ndarray) -> None:
         packed, size = pack_ids(ids, self._bits), BLOCK_IDS * self._bits // 8
         for offset in range(0, len(packed), size):
-            self._blocks.append((self._stream.tell() + offset, crc32(packed[offset : offset + size])))
+            checksum = crc32(packed[offset : offset + size])
+            self._blocks.append((self._stream.tell() + offset, checksum))
         self._stream.write(packed)
 
 

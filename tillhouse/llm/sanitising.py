@@ -13,6 +13,7 @@ term that says nothing about the entity, and 1 for a term that is found nowhere
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,5 +162,5 @@ def _edits(own: Column, limits: DisclosureLimits) -> Column:
     gravest_first = F.sort_array(let(own["entity"], applying), asc=False)
     return F.concat(
         F.transform(own, lambda m: edit(m, m["kind"], F.concat(F.lit("["), m["kind"], F.lit("]")))),
-        let(gravest_first, lambda risks: let(risks["term"], lambda terms: term_edits(risks, terms))),
+        let(gravest_first, lambda risks: let(risks["term"], partial(term_edits, risks))),
     )

@@ -85,7 +85,8 @@ def assign_shards(
     firsts = placed.groupBy("shard", "range").count()
     firsts = firsts.withColumn("first", F.sum("count").over(earlier) - F.col("count"))
     in_range = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order")) - 1
-    slotted = lookup(placed, firsts, ["shard", "range"]).withColumn("slot", F.col("first") + in_range)
+    slot = F.col("first") + in_range
+    slotted = lookup(placed, firsts, ["shard", "range"]).withColumn("slot", slot)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return slotted.select(row.alias("row")).select("row.*")
 
@@ -142,7 +143,7 @@ def _handicap(hashed: Column, subtree: _Subtree) -> Column:
 
 
 def _winning_child(hashed: Column, parents: Sequence[_Subtree], parent: Column) -> Column:
-    """Among all children of ``parents``, the number of the one that wins below number ``parent``."""
+    """The number, among all children of ``parents``, of the winner below number ``parent``."""
     children: list[_Subtree] = []
     families = []
     for own in (subtree.children for subtree in parents):
@@ -162,4 +163,5 @@ def _winning_child(hashed: Column, parents: Sequence[_Subtree], parent: Column)
         draw = _draw(hashed, child["salt"], child["weight"]) + handicap
         return F.struct(draw.alias("draw"), child["number"].alias("number"))
 
-    return F.array_min(F.transform(F.expr(f"array({', '.join(families)})")[parent], entry))["number"]
+    family = F.expr(f"array({', '.join(families)})")[parent]
+    return F.array_min(F.transform(family, entry))["number"]

@@ -78,7 +78,9 @@ class TokenCorpus:
         return numbers.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> TokenCorpus:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
+) -> TokenCorpus:
     """Encode each text, append ``end_id``, and write all ids in ascending order of ``doc_id``.
 
     A null or empty text is just the end id. Every row is written: those without an id come first,
@@ -114,7 +116,11 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
 
 
 def _write_file(
-    batches: Iterable[pa.RecordBatch], folder: str, tokenizer: Broadcast[str], end_id: int, bits: int
+    batches: Iterable[pa.RecordBatch],
+    folder: str,
+    tokenizer: Broadcast[str],
+    end_id: int,
+    bits: int,
 ) -> Iterator[pa.RecordBatch]:
     runs = encode_batches(batches, tokenizer.value, end_id)
     if (first := next(runs, None)) is None:
