@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-
 
 def doc_id() -> Column:
     """The document's id as a long."""
@@ -33,9 +31,15 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
 
     The document's own columns come back inside the struct ``row``, where they clash with nothing.
     """
-    return lookup(docs.select(doc_key(), F.struct("*").alias("row")), findings, "doc", how)
+    return _joined(docs.select(doc_key(), F.struct("*").alias("row")), findings, how)
 
 
 def texts_with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Like ``with_findings``, but of the document only ``doc`` and ``text`` are carried along."""
-    return lookup(docs.select(doc_key(), text()), findings, "doc", how)
+    return _joined(docs.select(doc_key(), text()), findings, how)
+
+
+def _joined(keyed: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Findings grow with the corpus, so they are never broadcast. They are far smaller than their
+    texts, so a task hashes its share of them and the texts stream past unsorted."""
+    return keyed.join(findings.hint("shuffle_hash"), "doc", how)
