@@ -1,10 +1,13 @@
-"""The data folders on which every corpus query is compared with brute force."""
+"""The data on which every corpus query is compared with brute force, and a watch on its plans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.llm.corpus import odd_documents, read_rows, write_documents
+from tillhouse.llm import steps
 
 
 @pytest.fixture(scope="session", params=["sample_and_odd", "empty"])
@@ -12,3 +15,20 @@ def corpus_dir(request, tmp_path_factory, small_dir) -> str:
     rows = [] if request.param == "empty" else read_rows(small_dir) + odd_documents()
     items = [text for (text,) in read_rows(small_dir, "benchmark", "text")]
     return write_documents(tmp_path_factory.mktemp("corpus"), rows, items)
+
+
+@pytest.fixture
+def built_ins_only(spark, monkeypatch) -> None:
+    """Fails the test if a stored or collected step runs Python or joins without a key."""
+
+    def watched(action):
+        def checked(rows):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)
+            return action(rows)
+
+        return checked
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(steps, "materialize", watched(steps.materialize))
+    monkeypatch.setattr(frames, "collect", watched(frames.collect))

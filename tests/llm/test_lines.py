@@ -60,7 +60,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return [results[row] for row in rows]
 
 
-def test_query_equals_brute_force(spark, corpus_dir):
+def test_query_equals_brute_force(spark, corpus_dir, built_ins_only):
     assert_rows(fuzzy_line_dedup(spark, corpus_dir), brute_force(read_rows(corpus_dir)))
 
 

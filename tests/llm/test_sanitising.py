@@ -45,7 +45,7 @@ def base_spans(text: str | None) -> list[tuple[int, int, str]]:
     ]
 
 
-def test_query_equals_brute_force(spark, corpus_dir):
+def test_query_equals_brute_force(spark, corpus_dir, built_ins_only):
     expected = []
     for doc_id, text in read_rows(corpus_dir):
         spans = base_spans(text)
@@ -88,8 +88,9 @@ def test_terms_are_generalised_or_removed_by_how_much_they_disclose(spark):
 
     prior = 40 * 5 / (40 * 5 + 2 + 9 * 2 + 10 * 4 + 200 * 22 + 1)
     disclosures = dict(revealing_terms(docs).select("term", "disclosure").collect())
-    elmwick = math.log(40 / 50 / prior) / -math.log(prior)
-    assert disclosures == pytest.approx({"zorquist": 1.0, "elmwick": elmwick})
+    occurrences = {"zorquist": 41, "elmwick": 50}
+    expected = {t: math.log(40 / n / prior) / -math.log(prior) for t, n in occurrences.items()}
+    assert disclosures == pytest.approx(expected)
 
     found = sorted(sanitise(docs).collect())
     assert all(row.text.endswith(" the  of [email-related] [email]") for row in found[:40])

@@ -23,7 +23,7 @@ def shards_under(spark, *layouts: list[Place]) -> list[tuple[int, ...]]:
     return list(zip(*spark.range(KEYS).select(*columns).collect(), strict=True))
 
 
-def test_query_describes_and_places_every_document(spark, corpus_dir):
+def test_query_describes_and_places_every_document(spark, corpus_dir, built_ins_only):
     found = hash_tree_shards(spark, corpus_dir).collect()
     texts = [(doc_id, (text or "").encode()) for doc_id, text in read_rows(corpus_dir)]
     assert_rows([row[:4] for row in found], [(n, len(t) + 1, crc32(t), "key") for n, t in texts])

@@ -36,7 +36,7 @@ def judged(spark, pages: list[tuple], rules: list[tuple] = URL_RULES, redirects:
     return judge_urls(rows, frame(spark, RULE_COLUMNS, rules), hops)
 
 
-def test_query_equals_brute_force(spark, medium_dir):
+def test_query_equals_brute_force(spark, medium_dir, built_ins_only):
     expected = [(n, *by_rules(url)) for n, url in read_rows(medium_dir, "pages", "page_id", "url")]
     assert_rows([row[:5] for row in url_verdicts(spark, medium_dir).collect()], expected)
 
