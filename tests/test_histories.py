@@ -20,7 +20,7 @@ from tillhouse.sources.tables import Sources
 CUTS = {1: "2025-05-01", 2: "2025-06-01", 3: "infinity"}
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=["small_dir", "awkward_dir"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 

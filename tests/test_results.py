@@ -15,7 +15,9 @@ from tillhouse.directory import all_queries
 from tillhouse.expected import expected_sql, stated_results
 
 STATED = [name for name in all_queries() if name in stated_results()]
-OPEN_ENDED = [name for name in all_queries() if name not in stated_results()]
+# These describe stored tables, and so have rows even when those are empty.
+INVENTORIES = ("column_catalog", "stored_results_expiry")
+OPEN_ENDED = [name for name in all_queries() if name not in (*stated_results(), *INVENTORIES)]
 
 # Cross joins, Python functions, and windows whose ordering or frame follows no partitioning.
 UNSCALABLE = re.compile(
