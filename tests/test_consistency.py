@@ -35,7 +35,7 @@ def test_statements_that_differ_only_in_their_numbers_share_a_pattern(spark, med
         patterns[text and re.sub(r"\b\d+(, \d+)*", "?", text)].append(facts)
 
     expected = []
-    for statements in patterns.values():
+    for statements in (own for text, own in patterns.items() if text and len(own) > 1):
         elapsed, cost, started, ids = zip(*statements, strict=True)
         expected.append((len(ids), sum(elapsed), sum(cost), max(started), min(ids)))
     assert_rows(queries.query_pattern_costs(spark, medium_dir).drop("signature"), expected)
