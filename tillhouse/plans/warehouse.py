@@ -116,15 +116,22 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {place}")
             if "rows" not in published:
                 self._replace_view(relation, relation.columns, published.progress["sql"])
-            elif isinstance(layout := published.layout("rows"), ByPeriod):
+            elif isinstance(published.layout("rows"), ByPeriod):
                 self._point_table(f"{name}_by_month", relation, published)
-                text = f"SELECT * EXCEPT ({PERIOD}) FROM {name}_by_month WHERE {_own_month(layout)}"
+                text = self._over_months(relation.name, published)
                 self._replace_view(relation, published.columns("rows"), text)
             elif relation.materialization == TABLE:
                 self._point_table(name, relation, published)
             else:
                 self._replace_view(relation, published.columns("rows"), published.sql("rows"))
 
+    def _over_months(self, name: str, published: Snapshot) -> str:
+        """SQL over the files, since a partitioned catalog table can't be switched in one step."""
+        if not published.periods("rows"):
+            return published.sql("rows")
+        folder, layout = self._home(name, published), published.layout("rows")
+        return f"SELECT * FROM parquet.`{folder}` WHERE {_own_month(layout)}"
+
     def _point_table(self, name: str, relation: Relation, published: Snapshot) -> None:
         kind, folder = self._kind_of(name), quoted(self._home(relation.name, published))
         is_partitioned = isinstance(published.layout("rows"), ByPeriod)
