@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.steps import stored
 from tillhouse.operators.joins import lookup
 
+_LINKS_PER_FILE = 100_000
+# Each step joins twice, so a table of links up to this size is broadcast rather than shuffled.
+_BROADCAST_BYTES = 4 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node that it can reach; roots are left out.
@@ -22,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = [edges[0], edges[1]]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = stored(links.where(F.col("node") != F.col("root")).distinct())
+    files = links.count() // _LINKS_PER_FILE + 1
     while not _are_stars(links):
-        links = stored(_small_star(_large_star(links)))
+        links = stored(_small_star(_large_star(links)).coalesce(files))
     return links
 
 
@@ -36,14 +41,15 @@ def with_root(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own smallest neighbour."""
     onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return lookup(links, onward, "root").select("node", F.least("smallest", "root").alias("root"))
+    moved = lookup(links, onward, "root", broadcast_bytes=_BROADCAST_BYTES)
+    return moved.select("node", F.least("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    relinked = lookup(links, smallest, "node", "inner")
+    relinked = lookup(links, smallest, "node", "inner", broadcast_bytes=_BROADCAST_BYTES)
     return relinked.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
