@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -21,7 +22,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 _SLICE_BYTES = 4 << 20
 _LIBRARY_BYTES = 1 << 18
-_REMEMBERED_WORDS = 1 << 21
+_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 200
 _SEPARATOR = "\x01"
 _SPACING_PROBE = " One two,  three\t4\n\nfive's\vsix.\f(seven)\r\neight "
@@ -36,16 +37,21 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 def encode_batches(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For runs of rows: their ``doc_id``, the ids of each ``text`` plus end id, and their bounds."""
-    encoder = None
+    """For runs of rows: their ``doc_id``, each ``text`` as ids plus end id, and their bounds."""
     for batch in batches:
-        encoder = encoder or Encoder(definition)
+        encoder = _encoder(definition)
         for part in slices(batch["text"], _SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"][part])
             ended = np.insert(ids, bounds[1:], end_id)
             yield batch["doc_id"][part], ended, bounds + np.arange(len(bounds))
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """A Python worker keeps its encoder, and the words that it remembers, from task to task."""
+    return Encoder(definition)
+
+
 class Encoder:
     """Gives the library's ids, without added special tokens.
 
