@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.steps import ship_library, stored
+from tillhouse.llm.steps import prepare_workers, stored
 from tillhouse.operators.joins import lookup
 
 BUCKET_LIMIT = 4096
@@ -47,7 +47,7 @@ def close_links(prints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT
     """
     if not 0 <= radius < bucket_limit.bit_length():
         raise ValueError("the radius must be at least 0, and bucket_limit at least 2**radius")
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
     members = prints.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
     in_small_buckets = []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import doc_id, text
-from tillhouse.llm.steps import ship_library, stored
+from tillhouse.llm.steps import prepare_workers, stored
 from tillhouse.llm.tokens import encode_batches, share_tokenizer
 from tillhouse.llm.words import ranges
 
@@ -50,7 +50,7 @@ def pack(
     partitioning. A task packs about ``group_size`` items at a time; levels are added until one
     group holds all underfull bins, or until no two bins of any group fit together.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     counted = stored(pieces.groupBy(*_PIECE).count())
     total, longest = counted.agg(F.sum("count"), F.max("length")).first()
     if total and longest > capacity:

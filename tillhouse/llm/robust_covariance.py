@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.steps import ship_library, stored
+from tillhouse.llm.steps import prepare_workers, stored
 from tillhouse.operators.joins import lookup
 
 # Coordinates are rounded to a power-of-two grid, so that their sums do not depend on the order.
@@ -38,7 +38,7 @@ def fit_mcd(vectors: DataFrame, dimensions: int, support: float = 0.75) -> DataF
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and less than 1")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     on_grid = F.array(*(F.rint(F.col("vector")[i] * _GRID) / _GRID for i in range(dimensions)))
     vectors = stored(vectors.select("group", on_grid.alias("vector")))
     fits = stored(_starts(vectors, dimensions))

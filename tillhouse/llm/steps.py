@@ -20,6 +20,7 @@ from tillhouse.session import configured, split_hot_join_keys
 from tillhouse.storage.files import Location
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -35,8 +36,14 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable by Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable by Python workers, and keep their batches small.
+
+    Spark's default batches of texts take hundreds of megabytes outside the heap, in the executor
+    and again in its workers. A session that has chosen a size of its own is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     context = spark.sparkContext
     if context in _supplied:
         return
@@ -54,7 +61,7 @@ def per_text(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function that hands texts to ``compute`` in slices that fit the CPU's cache."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import doc_key, text, texts_with_findings
-from tillhouse.llm.steps import ship_library, stored
+from tillhouse.llm.steps import prepare_workers, stored
 from tillhouse.llm.words import Words, bounds_of, covered, slices
 from tillhouse.operators.joins import splittable
 
@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, passes: int = 3) ->
     """
     if window_words < 1 or passes < 1:
         raise ValueError("window_words and passes must be at least 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(doc_key(), text())
     parts = [stored(_hits(texts, window_words, part, passes)) for part in range(passes)]
     all_hits = F.flatten(F.collect_list("hits")).alias("hits")

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.documents import doc_id, text, version
 from tillhouse.llm.packed_file import PackedReader, PackedWriter
-from tillhouse.llm.steps import ship_library
+from tillhouse.llm.steps import prepare_workers
 from tillhouse.llm.tokens import encode_batches, share_tokenizer
 from tillhouse.storage.files import Location
 
@@ -72,7 +72,7 @@ class TokenCorpus:
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and ``ids``, as little-endian 32-bit integers."""
-        ship_library(spark)
+        prepare_workers(spark)
         numbers = spark.range(0, len(self.files), numPartitions=max(len(self.files), 1))
         read = partial(_read_files, corpus=spark.sparkContext.broadcast(self))
         return numbers.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

@@ -15,13 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.steps import ship_library
+from tillhouse.llm.steps import prepare_workers
 from tillhouse.llm.words import bounds_of, slices
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
 _SLICE_BYTES = 4 << 20
-_LIBRARY_BYTES = 1 << 18
+_LIBRARY_BYTES = 1 << 16
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 200
 _SEPARATOR = "\x01"
@@ -30,7 +30,7 @@ _SPACING_PROBE = " One two,  three\t4\n\nfive's\vsix.\f(seven)\r\neight "
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     """Send the definition in a tokenizer file to the executors, which need not have the file."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
@@ -44,6 +44,7 @@ def encode_batches(
             ids, bounds = encoder.encode(batch["text"][part])
             ended = np.insert(ids, bounds[1:], end_id)
             yield batch["doc_id"][part], ended, bounds + np.arange(len(bounds))
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
