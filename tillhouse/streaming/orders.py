@@ -72,11 +72,13 @@ def update_daily_sales(run: Draft, batch: DataFrame) -> None:
     it has now. Only the batch is shuffled, and only the months that it touches are written.
     """
     arrived = run.upsert("orders", current_orders(batch), ["order_id"], ORDER_RANKING)
-    before = materialize(run.before.matching("orders", arrived, like=arrived))
-    after = latest(stack([arrived, before]), ["order_id"], ORDER_RANKING)
+    before, after = arrived.limit(0), arrived
+    if "orders" in run.before:
+        before = materialize(run.before.matching("orders", arrived))
+        after = latest(stack([arrived, before]), ["order_id"], ORDER_RANKING)
 
-    changes = materialize(_totals(stack([_as_sales(after, 1), _as_sales(before, -1)])))
-    days = days_in(changes, "order_date")
+    changes = _totals(stack([_as_sales(after, 1), _as_sales(before, -1)]))
+    days = days_in(stack([arrived, before]), "ordered_at")
     totals = _totals(stack([run.during("daily_sales", days, like=changes), changes]))
     run.overwrite("daily_sales", totals.where("orders > 0"), ByPeriod("order_date", "MONTH"), days)
 
