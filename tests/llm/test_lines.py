@@ -16,7 +16,7 @@ from tests.support.compare import assert_rows
 from tests.support.rows import frame
 from tillhouse.llm.lines import deduplicate_lines, drop_repeated_lines
 from tillhouse.llm.queries import fuzzy_line_dedup
-from tillhouse.llm.similar_lines import close_entries, pigeonhole_masks, similar_groups
+from tillhouse.llm.similar_lines import _similar, close_entries, pigeonhole_masks, similar_groups
 
 
 def normal_form(line: str) -> str | None:
@@ -103,6 +103,20 @@ def test_small_tiles_lose_no_link_where_neighbours_fail_verification(spark):
     assert dict(found.collect()) == {node: root for node, root in roots.items() if node != root}
 
 
+def test_the_quick_alignment_never_changes_a_verdict(spark):
+    random, pairs = Random(16), []
+    for _ in range(300):
+        one = other = prose(random, random.randint(1, 30)) * random.randint(1, 3)
+        for _ in range(random.randint(0, 4)):
+            start, source = random.randrange(len(other)), random.randrange(len(one))
+            inserted = one[source : source + random.randint(1, 20)]
+            other = other[:start] + inserted + other[start + random.randint(0, 9) :]
+        pairs.append((one, other))
+    rows = frame(spark, "one string, other string", pairs)
+    found = rows.withColumn("similar", _similar(F.col("one"), F.col("other"), 0.9).eqNullSafe(True))
+    assert_rows(found, [(*pair, bool(similar(*pair))) for pair in pairs])
+
+
 @pytest.mark.parametrize("key_bits", [10, 24, 30, 40])
 def test_some_mask_hides_any_three_bits(key_bits):
     masks = pigeonhole_masks(3, key_bits)
