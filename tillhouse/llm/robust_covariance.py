@@ -100,12 +100,15 @@ def _concentrate(vectors: DataFrame, fits: DataFrame, dimensions: int, support:
     pairs = zip(*np.tril_indices(len(terms)), strict=True)
     moments = F.expr(f"array({', '.join(f'sum({terms[i]} * {terms[j]})' for i, j in pairs)})")
     ring = F.floor(F.log1p(squared_distance(dimensions)) * _RINGS_PER_E_FOLD)
+    # Grouping by the join key itself would make Spark keep each group whole in one task.
+    attempt = F.struct("group", "start", F.col("fit.log_det").alias("before")).alias("attempt")
     rings = (
         lookup(vectors, fits, "group", "inner")
-        .groupBy("group", "start", F.col("fit.log_det").alias("before"), ring.alias("ring"))
+        .groupBy(attempt, ring.alias("ring"))
         .agg(moments.alias("moments"))
-        .groupBy("group", "start", "before")
+        .groupBy("attempt")
         .agg(F.sort_array(F.collect_list(F.struct("ring", "moments"))).alias("rings"))
+        .select("attempt.*", "rings")
     )
     # The nearest rows of a normal sample spread less than all of them, by a known factor.
     cut = chi_square_quantile(support, dimensions)
