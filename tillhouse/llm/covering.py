@@ -22,6 +22,7 @@ from tillhouse.operators.joins import lookup
 
 BUCKET_LIMIT = 4096
 
+_ENTRIES_PER_TASK = 1_000_000
 _BUCKET = ["mask", "masked"]
 
 
@@ -52,6 +53,9 @@ def close_links(prints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT
     members = prints.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
     in_small_buckets = []
     while True:
+        # A split of the stored members would grow into far too many entries for one task.
+        tasks = members.count() * len(covering_masks(radius)) // _ENTRIES_PER_TASK + 1
+        members = members.repartition(tasks, "fingerprint")
         entries = members.mapInArrow(partial(_cover, radius=radius), "mask long, fingerprint long")
         entries = entries.withColumn("masked", masked)
         sizes = entries.groupBy(*_BUCKET).count()
