@@ -159,7 +159,8 @@ class Draft(Snapshot):
         return {"progress": self.progress, "tables": self._tables}
 
     def _bucket_count(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        chosen = self.spark.conf.get("spark.sql.shuffle.partitions", None)
+        return int(chosen or self.spark.sparkContext.defaultParallelism)
 
     def _continued(self, name: str, rows: DataFrame, layout: Plain) -> list[str]:
         """The table's folders so far, once it is clear that the rows go with them."""
