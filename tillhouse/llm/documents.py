@@ -17,8 +17,11 @@ def text() -> Column:
 
 
 def version() -> Column:
-    """Tells apart different texts that came under one id, or under none."""
-    return F.hash(text()).alias("version")
+    """Tells apart different texts that came under one id, or under none.
+
+    It takes 64 bits, since 32 would confuse two of some 80,000 documents without an id.
+    """
+    return F.xxhash64(text()).alias("version")
 
 
 def doc_key() -> Column:

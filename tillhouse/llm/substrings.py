@@ -26,7 +26,7 @@ from tillhouse.llm.steps import prepare_workers, stored
 from tillhouse.llm.words import Words, bounds_of, covered, slices
 from tillhouse.operators.joins import splittable
 
-_PLACE = "doc_id long, version int, position int"
+_PLACE = "doc_id long, version long, position int"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
     " repeats array<struct<start: long, end: long>>"
