@@ -61,6 +61,21 @@ def test_written_shards_hold_all_rows_and_columns_whatever_the_partitioning(spar
     assert_rows(again.drop("shard", "slot"), docs)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_hot_key_is_numbered_by_many_tasks_without_gaps(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(6000).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("doc_id"))
+    assigned = assign_shards(rows, regular_layout(3), part_size=100)
+    found = assigned.withColumn("task", F.spark_partition_id()).collect()
+    for shard in range(3):
+        slots = sorted(row.slot for row in found if row.shard == shard)
+        assert slots == list(range(len(slots)))
+    hot = [row.slot for row in found if row.doc_id is None]
+    assert len(found) == 6000 and max(hot) - min(hot) + 1 == len(hot) == 4000
+    assert max(Counter(row.task for row in found).values()) < 2000
+
+
 @pytest.mark.parametrize(
     "layout", [[], [Place("a", "b", 0, weight=0)], [Place("a", "b", 0), Place("a", "c", 0)]]
 )

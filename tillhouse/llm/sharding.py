@@ -26,6 +26,9 @@ from tillhouse.operators.joins import lookup
 # Slots are numbered within 2**12 ranges of each shard, so that no task has to sort a whole shard.
 RANGE_BITS = 12
 
+# The rows of a shard that agree in these columns take a run of slots, numbered by one task.
+_RUN = ("range", "crowd", "part")
+
 
 @dataclass(frozen=True)
 class Place:
@@ -65,13 +68,17 @@ def shard_of(key: Column, layout: Sequence[Place]) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, layout: Sequence[Place], key: str = "doc_id", mixed_by: Sequence[str] = ()
+    rows: DataFrame,
+    layout: Sequence[Place],
+    key: str = "doc_id",
+    mixed_by: Sequence[str] = (),
+    part_size: int = 100_000,
 ) -> DataFrame:
     """All rows with their ``shard`` and ``slot``; columns that had these names are replaced.
 
     Slots run from 0 without gaps, in the order of a hash of the key and the ``mixed_by`` columns.
     A shard is thus shuffled for training, and in the same way on every run. Rows that agree in all
-    of these take neighbouring slots.
+    of these take neighbouring slots, and a task numbers about ``part_size`` of them at most.
     """
     order = F.xxhash64(F.lit("slot"), key, *mixed_by)
     placed = rows.select(
@@ -79,14 +86,15 @@ def assign_shards(
         shard_of(F.col(key), layout).alias("shard"),
         F.shiftright(order, 64 - RANGE_BITS).alias("range"),
         order.alias("order"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    placed = stored(placed)
-    earlier = Window.partitionBy("shard").orderBy("range")
-    firsts = placed.groupBy("shard", "range").count()
+    # Once stored, the serial numbers are the same for every attempt at a task.
+    placed = _in_parts(stored(placed), part_size)
+    earlier = Window.partitionBy("shard").orderBy(*_RUN)
+    firsts = placed.groupBy("shard", *_RUN).count()
     firsts = firsts.withColumn("first", F.sum("count").over(earlier) - F.col("count"))
-    in_range = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order")) - 1
-    slot = F.col("first") + in_range
-    slotted = lookup(placed, firsts, ["shard", "range"]).withColumn("slot", slot)
+    in_run = F.row_number().over(Window.partitionBy("shard", *_RUN).orderBy("order")) - 1
+    slotted = lookup(placed, firsts, ["shard", *_RUN]).withColumn("slot", F.col("first") + in_run)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return slotted.select(row.alias("row")).select("row.*")
 
@@ -97,6 +105,14 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
+def _in_parts(placed: DataFrame, part_size: int) -> DataFrame:
+    """Deal each large ``crowd`` of rows with one order into parts from 1; others get ``part`` 0."""
+    sizes = placed.groupBy("order").agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    crowds = stored(sizes.where("parts > 1").withColumn("crowd", F.col("order")))
+    part = F.pmod(F.xxhash64("serial"), "parts") + 1
+    return lookup(placed, crowds, "order").withColumn("part", part).fillna(0, ["crowd", "part"])
+
+
 @dataclass(frozen=True)
 class _Subtree:
     path: tuple
