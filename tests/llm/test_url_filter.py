@@ -18,12 +18,12 @@ from tillhouse.llm.url_filter import RULE_COLUMNS, judge_urls
 PAGES = "page_id long, url string, html string"
 
 
-def by_rules(url: str | None) -> tuple:
+def by_rules(url: str | None, rules: list[tuple] = URL_RULES) -> tuple:
     parts = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
     fitting = [
         (domain + prefix, verdict)
-        for domain, prefix, verdict in URL_RULES
+        for domain, prefix, verdict in rules
         if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
     ]
     return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
@@ -53,6 +53,15 @@ def test_odd_urls_and_repeated_rows_equal_brute_force(spark):
     assert judged(spark, []).isEmpty()
 
 
+def test_a_site_with_many_nested_rules_equals_brute_force_without_broadcasts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rules = [("a.com", f"/é😀{n}", "allow" if n % 3 else "block") for n in range(0, 1000, 2)]
+    rules += [("a.com", "", "block")]
+    pages = [(n, f"http://b.a.com/é😀{n}", None) for n in range(1500)]
+    expected = [(page_id, *by_rules(url, rules)) for page_id, url, _ in pages]
+    assert_rows([row[:5] for row in judged(spark, pages, rules).collect()], expected)
+
+
 def test_blocks_reach_aliases_unless_something_allows_them(spark):
     def canonical(target: str) -> str:
         return f"<head><LINK href='{target}' REL=canonical></head>"

@@ -62,7 +62,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 def _deciding_rules(seen: DataFrame, rules: DataFrame) -> DataFrame:
     """For each host and path that a rule fits, the deciding one as ``own``.
 
-    Hosts are joined with the rules by their suffixes, so a block list can be of any size.
+    Each suffix of a host looks up how long the paths in its rules are, and the URL's path, cut to
+    those lengths, looks up the rules. A URL thus never meets all the rules of its site, and a
+    block list can be of any size.
     """
     domain = urls.host(F.concat(F.lit("://"), "host"))
     spelled = F.concat(domain, "path")
@@ -72,11 +74,14 @@ def _deciding_rules(seen: DataFrame, rules: DataFrame) -> DataFrame:
         raise ValueError("a rule's verdict must be allow or block")
     own = F.struct(F.length(spelled).alias("length"), allows.alias("allows"), spelled.alias("rule"))
     rules = rules.select(domain.alias("domain"), F.col("path").alias("prefix"), own.alias("own"))
-    rules = stored(rules.distinct())
+    rules = stored(rules.groupBy("domain", "prefix").agg(F.max("own").alias("own")))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
 
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
     suffixes = seen.select("host", "path").distinct().select("*", F.explode(depths).alias("depth"))
     suffixes = suffixes.withColumn("domain", F.expr("substring_index(host, '.', -depth)"))
-    fitting = lookup(suffixes, rules, "domain", "inner").where(F.startswith("path", "prefix"))
+    cuts = lookup(suffixes, lengths, "domain", "inner").withColumn("cut", F.explode("lengths"))
+    prefixes = cuts.where("cut <= length(path)").withColumn("prefix", F.left("path", "cut"))
+    fitting = lookup(prefixes, rules, ["domain", "prefix"], "inner")
     return fitting.groupBy("host", "path").agg(F.max("own").alias("own"))
