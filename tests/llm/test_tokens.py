@@ -152,3 +152,19 @@ def test_token_files_allow_random_access_and_notice_damage(spark, tmp_path, conf
     largest.write_bytes(b"\xff\xff" + largest.read_bytes()[2:])
     with pytest.raises(ValueError, match="damaged"):
         corpus.ids(0, len(corpus))
+
+
+def test_more_copies_of_a_piece_than_a_group_holds_each_get_a_place(spark):
+    pieces = [(None, 0, 0, 1, 7)] * 1001 + [(1, 0, 0, 3, 8)] * 100 + [(2, 0, 0, 5, 9)]
+    placement = pack(frame(spark, PIECES, pieces), 16, group_size=100).collect()
+    assert_rows([row[:5] for row in placement], pieces)
+    assert max(sequence_lengths(placement)) == 16
+
+
+def test_copies_of_one_row_are_spread_over_several_files(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(800, numPartitions=8).selectExpr("least(id, 5) AS doc_id", "'a b' AS text")
+    corpus = write_token_files(docs, str(tmp_path / "tokens"), tokenizer_file(), 2)
+    assert max(file.n_tokens for file in corpus.files) < len(corpus) / 3
+    found = corpus.documents(spark).select("doc_id", "start")
+    assert_rows(found, [(min(n, 5), 3 * n) for n in range(800)])

@@ -55,8 +55,8 @@ def pack(
     total, longest = counted.agg(F.sum("count"), F.max("length")).first()
     if total and longest > capacity:
         raise ValueError(f"a piece of {longest} tokens does not fit a sequence of {capacity}")
-    items = counted.select(*_PIECE, F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
     groups = _group_count(total or 0, group_size)
+    items = _numbered_copies(counted, group_size, groups)
     placed = _pack_groups(items, groups, capacity, level=0)
     bins = placed.where("offset = 0")
     placed = placed.select(*_PIECE, "sequence_id", "offset")
@@ -112,6 +112,14 @@ def _group_count(items: int, group_size: int) -> int:
     return max(1, -(-items // group_size))
 
 
+def _numbered_copies(counted: DataFrame, run_size: int, tasks: int) -> DataFrame:
+    """A row for each ``copy`` of a piece. All but its first run are numbered by other tasks."""
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(run_size))))
+    later = runs.where("first > 1").repartition(tasks, *_PIECE, "first")
+    numbers = F.sequence("first", F.least(F.col("first") + run_size - 1, "count"))
+    return runs.where("first = 1").union(later).select(*_PIECE, F.explode(numbers).alias("copy"))
+
+
 def _pack_groups(items: DataFrame, groups: int, capacity: int, level: int) -> DataFrame:
     """Add each item's ``sequence_id`` and ``offset``, and how far that sequence is ``filled``."""
     dealt = items.withColumn("group", F.pmod(F.xxhash64(F.lit(level), *items.columns), groups))

@@ -97,7 +97,9 @@ def write_token_files(
     write = partial(_write_file, folder=folder, tokenizer=tokenizer, end_id=end_id, bits=bits)
     written = (
         docs.select(doc_id(), version(), F.make_valid_utf8(text()).alias("text"))
-        .repartitionByRange("doc_id", "version")
+        # Copies of one row can go in any order, so ranges may end between those of two splits.
+        .withColumn("split", F.spark_partition_id())
+        .repartitionByRange("doc_id", "version", "split")
         .sortWithinPartitions("doc_id", "version")
         .mapInArrow(write, "name string, n_tokens long")
     )
