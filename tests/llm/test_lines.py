@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -14,6 +15,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import CLASHING, documents, edited, prose, read_rows, roots_of
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
+from tillhouse.llm.line_segments import possible_pairs
 from tillhouse.llm.lines import deduplicate_lines, drop_repeated_lines
 from tillhouse.llm.queries import fuzzy_line_dedup
 from tillhouse.llm.similar_lines import _similar, close_entries, pigeonhole_masks, similar_groups
@@ -43,12 +45,22 @@ def similar(one: str, other: str) -> bool:
     return 10 * edit_distance(one, other) <= max(len(one), len(other))
 
 
+def similar_pairs(forms: set[str]) -> list[tuple[str, str]]:
+    """All of them: an edit changes the length by one and spoils three trigrams at most."""
+    trigrams = {form: Counter(form[n : n + 3] for n in range(len(form) - 2)) for form in forms}
+    return [
+        (short, long)
+        for short, long in combinations(sorted(forms, key=len), 2)
+        if len(long) - len(short) <= len(long) // 10
+        and (trigrams[long] - trigrams[short]).total() <= 3 * (len(long) // 10)
+        and similar(short, long)
+    ]
+
+
 def brute_force(rows: list[tuple]) -> list[tuple]:
     split = {row: (row[1] or "").split("\n") for row in rows}
     forms = {normal_form(line) for lines in split.values() for line in lines} - {None}
-    prints = {form: fingerprint(form) for form in forms}
-    close = [(a, b) for a, b in combinations(forms, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    roots = roots_of(forms, [pair for pair in close if similar(*pair)])
+    roots = roots_of(forms, similar_pairs(forms))
     seen, results = set(), {}
     for row in sorted(split, key=lambda row: (row[0] is not None, row[0] or 0)):
         kept = []
@@ -76,6 +88,38 @@ def test_families_of_edited_lines_equal_brute_force(spark):
     assert_rows(deduplicate_lines(documents(spark, rows)), expected)
 
 
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark):
+    # Made-up lines, each with a copy in which every tenth character is corrupted on purpose.
+    random = Random(17)
+    lines = [prose(random, words) for words in (3, 5, 10, 31, 80, 300)]
+    copies = [regex.sub("(.{9}).", r"\1é", line) for line in lines]
+    assert all((fingerprint(a) ^ fingerprint(b)).bit_count() > 3 for a, b in zip(lines, copies))
+    rows = [(1, "\n".join(lines)), (2, "\n".join(copies))]
+    assert_rows(deduplicate_lines(documents(spark, rows)), [(*rows[0], 6, 0), (2, "", 6, 6)])
+
+
+@pytest.mark.parametrize("percent", [70, 90, 95])
+def test_segments_miss_no_pair_at_the_limit_of_similarity(spark, percent):
+    # Made-up lines, each with a copy that is corrupted by as many edits as are allowed.
+    random, spellings = Random(percent), []
+    for _ in range(1500):
+        one = other = prose(random, random.randint(1, 40))
+        kinds = random.sample([("é", 0), ("é", 1), ("", 1)], random.randint(1, 3))
+        count = len(one) * (100 - percent) // 100
+        start = random.choice([0, random.randint(0, len(one) - count)])
+        end = random.choice([len(one), random.randint(start + count, len(one))])
+        for place in sorted(random.sample(range(start, end), count), reverse=True):
+            inserted, deleted = random.choice(kinds)
+            other = other[:place] + inserted + other[place + deleted :]
+        spellings += [one, other] * (one != other)
+    lines = frame(spark, "hash long, spelling string", enumerate(spellings))
+    line = F.struct(F.lit(0).alias("fingerprint"), "hash")
+    lines = lines.select(line.alias("line"), line.alias("root"), "spelling")
+    pairs = possible_pairs(lines, percent / 100, cell_segments=300).collect()
+    found = {frozenset((pair.line.hash, pair.other.hash)) for pair in pairs}
+    assert found >= {frozenset((n, n + 1)) for n in range(0, len(spellings), 2)}
+
+
 def test_case_numbers_and_punctuation_are_ignored_but_word_order_is_not(spark):
     notice = "Copyright 2021 Acme, all rights reserved"
     shouted = "COPYRIGHT 1999 -- acme; all rights reserved!"
