@@ -97,3 +97,20 @@ def test_terms_are_generalised_or_removed_by_how_much_they_disclose(spark):
     assert (found[40].text, found[40].spans) == ("ask ", [(4, 12, "term")])
     assert {row.text for row in found[41:50]} == {"copied by [email]"}
     assert [(row.text, row.spans) for row in found[50:]] == [(text, []) for text in texts[50:]]
+
+
+@pytest.mark.parametrize("fillers, revealing", [(30, 1), (50, 3)])
+def test_names_seen_in_few_surroundings_are_scored_with_caution(spark, fillers, revealing):
+    """Two surroundings suffice in either corpus, and a single one only in the larger."""
+    texts = ["ask zorquist zq@example.org", "call zorquist zq@example.org"]
+    texts += ["ask elmwick ew@example.org", *["call vandrel vd@example.org"] * 50]
+    docs = documents(spark, enumerate(texts + ["ask or call " * 1000] * fillers))
+
+    total = 53 * 2 + fillers * 3000 + 1
+    seen = [("zorquist", 2), ("elmwick", 1), ("vandrel", 1)][:revealing]
+    expected = {term: 1 - math.log(n / 3) / math.log(2 * n / total) for term, n in seen}
+    disclosures = dict(revealing_terms(docs).select("term", "disclosure").collect())
+    assert disclosures == pytest.approx(expected)
+
+    for row, (verb, name, _) in zip(sorted(sanitise(docs).collect()), map(str.split, texts)):
+        assert row.text == f"{verb} {'[email-related]' if name in expected else name} [email]"

@@ -36,8 +36,11 @@ class DisclosureLimits:
 
     From ``generalise`` on, a term is replaced by the kind of thing that it points to, in documents
     that mention the entity. From ``remove`` on it is an identifier in its own right, and is removed
-    wherever it occurs. A term is near a mention if it lies within ``reach`` characters. Nothing is
-    inferred from fewer than ``min_contexts`` different surroundings, so copies prove nothing.
+    wherever it occurs. A term is near a mention if it lies within ``reach`` characters.
+
+    Every term near an entity is scored. One seen in fewer than ``min_contexts`` different
+    surroundings may be there by chance, so it counts as found elsewhere in those that it lacks.
+    Copies of a surrounding count once.
     """
 
     generalise: float = 0.9
@@ -91,10 +94,11 @@ def revealing_terms(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits
     total = vocabulary.agg(F.sum("occurrences")).first()[0] or 0
 
     near = pairs.groupBy("entity").agg(F.sum("together").alias("near"))
-    supported = pairs.where(F.col("contexts") >= limits.min_contexts)
-    counted = lookup(lookup(supported, near, "entity"), vocabulary, "term", "inner")
+    counted = lookup(lookup(pairs, near, "entity"), vocabulary, "term", "inner")
     elsewhere = F.greatest(F.col("occurrences") - F.col("with_copies"), F.lit(0))
-    given_term = F.col("together") / (F.col("together") + elsewhere)
+    lacking = F.greatest(limits.min_contexts - F.col("contexts"), F.lit(0))
+    assumed_elsewhere = lacking * (F.col("together") / F.col("contexts"))
+    given_term = F.col("together") / (F.col("together") + elsewhere + assumed_elsewhere)
     # Surroundings can overlap, so the share is kept below 1, where the entity would be no secret.
     prior = F.col("near") / (F.greatest("near", F.lit(total)) + 1)
     disclosure = F.log(given_term / prior) / -F.log(prior)
