@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
@@ -46,3 +48,11 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, name)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir)
     assert name == "packing" or result.dtypes == docs.dtypes
     assert {None, -6, -7} <= {row.doc_id for row in result.collect()}
+
+
+def test_the_texts_of_a_stage_take_far_less_disk_than_their_length(spark):
+    random = Random(20)
+    rows = [(number, prose(random, 1000)) for number in range(200)]
+    files = stored(documents(spark, rows)).inputFiles()
+    on_disk = sum(Path(urlparse(file).path).stat().st_size for file in files)
+    assert on_disk < 0.75 * sum(len(text) for _, text in rows)
