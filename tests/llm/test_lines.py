@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -120,6 +121,29 @@ def test_segments_miss_no_pair_at_the_limit_of_similarity(spark, percent):
     assert found >= {frozenset((n, n + 1)) for n in range(0, len(spellings), 2)}
 
 
+def unlinked(spark, spellings: list[str]):
+    lines = frame(spark, "hash long, spelling string", enumerate(spellings))
+    line = F.struct(F.lit(0).alias("fingerprint"), "hash")
+    return lines.select(line.alias("line"), line.alias("root"), "spelling")
+
+
+def test_lines_that_share_only_their_ending_are_not_paired(spark):
+    random = Random(18)
+    spellings = [f"{''.join(random.choices(ascii_lowercase, k=20))} read more" for _ in range(300)]
+    assert possible_pairs(unlinked(spark, spellings), 0.9).count() == 0
+
+
+def test_many_lines_are_searched_in_passes_that_lose_no_pair(spark):
+    # Made-up lines of random letters, each with a copy that lacks its first tenth.
+    random, letters = Random(19), f"{ascii_lowercase}éж語𐐨"
+    lines = ["".join(random.choices(letters, k=size)) for size in range(95, 125)]
+    spellings = [spelling for line in lines for spelling in (line, line[len(line) // 10 :])]
+    pairs = possible_pairs(unlinked(spark, spellings), 0.9, pass_characters=3000)
+    assert len({file.rpartition("/")[0] for file in pairs.inputFiles()}) > 1
+    found = [(pair.line.hash, pair.other.hash) for pair in pairs.collect()]
+    assert_rows(found, [(n, n + 1) for n in range(0, len(spellings), 2)])
+
+
 def test_case_numbers_and_punctuation_are_ignored_but_word_order_is_not(spark):
     notice = "Copyright 2021 Acme, all rights reserved"
     shouted = "COPYRIGHT 1999 -- acme; all rights reserved!"
