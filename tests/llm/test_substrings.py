@@ -6,12 +6,14 @@ from collections import Counter
 from hashlib import sha256
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, read_rows, words_of
 from tests.support.compare import assert_rows
+from tillhouse.llm.documents import doc_key
 from tillhouse.llm.queries import substring_dedup
-from tillhouse.llm.substrings import remove_repeats
+from tillhouse.llm.substrings import _meet, _parcels, remove_repeats
 
 
 def brute_force(rows: list[tuple], size: int) -> list[tuple]:
@@ -64,3 +66,15 @@ def test_what_remains_keeps_its_spacing_and_repeats_are_maximal(spark):
     rows = [(1, "Title\n\na b c d\te  end\n"), (2, "a b c d e")]
     found = sorted(remove_repeats(documents(spark, rows), 3, passes=1).collect())
     assert [(r.text, r.repeats) for r in found] == [("Title\n\n  end\n", [(1, 6)]), ("", [(0, 5)])]
+
+
+def test_probes_travel_in_few_rows_and_meet_their_blocks_across_batches(spark):
+    passage = prose(Random(21), 1800)
+    docs = documents(spark, [(None, passage), (7, f"shifted {passage}")])
+    batches = docs.select(doc_key(), "text").toArrow().combine_chunks().to_batches()
+    parcels = pa.Table.from_batches(_parcels(batches, size=18, part=0, parts=1, buckets=4))
+    assert len(parcels) == 8
+
+    met = pa.Table.from_batches(_meet(parcels.sort_by("probing").to_batches(max_chunksize=3)))
+    hits = [(hit["doc_id"], hit["position"]) for hit in met.to_pylist()]
+    assert_rows(hits, [hit for n in range(0, 1800, 18) for hit in ((None, n), (7, n + 1))])

@@ -8,24 +8,34 @@
 
 Extensions meet by their content rather than pair by pair, so a passage in a million documents
 costs a million rows. Windows are compared by a 96-bit hash.
+
+There is a probe for every word, so probes and blocks are shuffled in parcels rather than one to a
+row. A task indexes the blocks of its bucket of anchors, and the bucket's probes stream past them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import doc_key, text, texts_with_findings
 from tillhouse.llm.steps import prepare_workers, stored
 from tillhouse.llm.words import Words, bounds_of, covered, slices
-from tillhouse.operators.joins import splittable
+from tillhouse.session import partitions_for, size_tasks_for
 
+# How many bytes of stored documents make one bucket of anchors, and one task of any other shuffle.
+_BUCKET_BYTES, _PARTITION_BYTES = 32 << 20, 16 << 20
+_RUN = np.dtype(
+    [("doc_id", "<i8"), ("version", "<i8"), ("no_id", "?"), ("position", "<i4"), ("anchor", "<u8")]
+)
 _PLACE = "doc_id long, version long, position int"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
@@ -46,6 +56,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, passes: int = 3) ->
     if window_words < 1 or passes < 1:
         raise ValueError("window_words and passes must be at least 1")
     prepare_workers(docs.sparkSession)
+    size_tasks_for(docs, _PARTITION_BYTES)
     texts = docs.select(doc_key(), text())
     parts = [stored(_hits(texts, window_words, part, passes)) for part in range(passes)]
     all_hits = F.flatten(F.collect_list("hits")).alias("hits")
@@ -60,16 +71,13 @@ def _block_size(window_words: int) -> int:
 
 def _hits(texts: DataFrame, window_words: int, part: int, parts: int) -> DataFrame:
     """Per document, the positions at which a probe met a block elsewhere, or a block a probe."""
-    size = _block_size(window_words)
-    runs = partial(_runs, size=size, part=part, parts=parts)
-    probes = texts.mapInArrow(partial(runs, stride=1), f"{_PLACE}, anchor long")
-    blocks = texts.mapInArrow(partial(runs, stride=size), f"{_PLACE}, anchor long")
-    index = _counted(blocks, "anchor").select("anchor", "copies", _place().alias("block"))
-    # Blocks are probes too. Equal blocks thus find each other, and only a lone one must be told.
-    met = probes.join(splittable(index), "anchor")
-    met = met.where((F.col("copies") > 1) | (F.col("position") % size != 0))
-    both = F.array_compact(F.array(_place(), F.when(F.col("copies") == 1, F.col("block"))))
-    return _per_document(met.select(F.inline(both)), "hits")
+    size, buckets = _block_size(window_words), partitions_for(texts, _BUCKET_BYTES)
+    parcels = texts.mapInArrow(
+        partial(_parcels, size=size, part=part, parts=parts, buckets=buckets),
+        "bucket int, probing boolean, runs binary",
+    )
+    blocks_first = parcels.repartitionById(buckets, "bucket").sortWithinPartitions("probing")
+    return _per_document(blocks_first.mapInArrow(_meet, _PLACE), "hits")
 
 
 def _dead_ends(docs: DataFrame, hits: DataFrame, window_words: int) -> DataFrame:
@@ -80,10 +88,6 @@ def _dead_ends(docs: DataFrame, hits: DataFrame, window_words: int) -> DataFrame
     return _per_document(_counted(windows, "hash", "check").where("copies = 1"), "dead_ends")
 
 
-def _place() -> Column:
-    return F.struct("doc_id", "version", "position")
-
-
 def _counted(places: DataFrame, *keys: str) -> DataFrame:
     """The ``copies`` of each key, and its place, which is meaningful where there is just one."""
     place = [F.min(name).alias(name) for name in ("doc_id", "version", "position")]
@@ -101,16 +105,62 @@ def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[part], Words.of(batch["text"][part])
 
 
-def _runs(
-    batches: Iterable[pa.RecordBatch], size: int, stride: int, part: int, parts: int
+def _parcels(
+    batches: Iterable[pa.RecordBatch], size: int, part: int, parts: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of ``size`` words at every ``stride``-th position that hash into one part."""
+    """The runs of ``size`` words that hash into one part: per bucket, its blocks and the others."""
     for rows, words in _split(batches):
         starts = words.window_starts(size)
-        starts = starts[(starts - words.bounds[words.text_of[starts]]) % stride == 0]
         anchors = words.window_hashes(size)[starts]
-        own = anchors % parts == part
-        yield _placed(rows, words, starts[own], anchor=anchors[own].view(np.int64))
+        own = np.flatnonzero(anchors % parts == part)
+        starts, anchors = starts[own], anchors[own]
+        owners = words.text_of[starts]
+        positions = starts - words.bounds[owners]
+        slots = 2 * ((anchors >> 32) % buckets).astype(np.int32) + (positions % size != 0)
+        order = np.argsort(slots.astype(np.min_scalar_type(2 * buckets)), kind="stable")
+
+        ids, per_text = rows["doc"].field("doc_id"), np.zeros(len(rows), _RUN)
+        per_text["doc_id"], per_text["version"] = ids.fill_null(0), rows["doc"].field("version")
+        per_text["no_id"] = ids.is_null()
+        runs = per_text.take(owners[order])
+        runs["position"], runs["anchor"] = positions[order], anchors[order]
+
+        counts = np.bincount(slots)
+        used = np.flatnonzero(counts).astype(np.int32)
+        buffers = map(pa.py_buffer, (bounds_of(counts[used]) * _RUN.itemsize, runs.view(np.uint8)))
+        packed = pa.Array.from_buffers(pa.large_binary(), len(used), [None, *buffers])
+        yield pa.record_batch(
+            {"bucket": used // 2, "probing": used % 2 == 1, "runs": packed.cast(pa.binary())}
+        )
+
+
+def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of runs that equal a block elsewhere, and of those blocks. Blocks come first."""
+    batches, parts = iter(batches), [np.empty(0, _RUN)]
+    for batch in batches:
+        parts.append(_unpacked(batch, probing=False))
+        if batch["probing"].true_count:
+            batches = chain([batch], batches)
+            break
+    blocks = np.concatenate(parts)
+    numbers, anchors = pd.factorize(blocks["anchor"].copy())
+    index, is_hit = pd.Index(anchors), np.bincount(numbers) > 1
+    for batch in batches:
+        probes = _unpacked(batch, probing=True)
+        met = index.get_indexer(probes["anchor"].copy())
+        is_hit[met[met >= 0]] = True
+        yield _places(probes[met >= 0])
+    yield _places(blocks[is_hit[numbers]])
+
+
+def _unpacked(parcels: pa.RecordBatch, probing: bool) -> np.ndarray:
+    chosen = parcels["runs"].filter(pc.equal(parcels["probing"], probing))
+    return np.frombuffer(b"".join(chosen.to_pylist()), _RUN)
+
+
+def _places(runs: np.ndarray) -> pa.RecordBatch:
+    ids = pa.array(runs["doc_id"].copy(), mask=runs["no_id"].copy())
+    return pa.record_batch({"doc_id": ids, **{c: runs[c].copy() for c in ("version", "position")}})
 
 
 def _extend(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
