@@ -7,12 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import ddl, require_columns
-from tillhouse.session import split_hot_join_keys
+from tillhouse.session import size_tasks_for, split_hot_join_keys
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.storage.files import Location
 
 # A backlog is worked off in batches of at most this size, so that a crash loses little work.
 MAX_BATCH_BYTES = 200 * 1024**3
+# So much of a raw table fills one task, once its rows are decoded and joined with their neighbours.
+PARTITION_BYTES = 2 << 20
 
 
 class Sources:
@@ -37,7 +39,9 @@ class Sources:
         return name in self._paths
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(self._paths[name])
+        rows = self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(self._paths[name])
+        size_tasks_for(rows, PARTITION_BYTES)
+        return rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that appear in it."""
