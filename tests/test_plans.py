@@ -16,6 +16,7 @@ from tillhouse.marts.states import current_orders
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.build import build_in_sandbox
 from tillhouse.plans.live import live
+from tillhouse.plans.relations import SALES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -61,6 +62,16 @@ def test_the_order_fact_shuffles_a_stored_item_fact_once(spark, small_dir):
     assert sum("customer_sk" in columns for columns in shuffled(orders)) == 1
 
 
+@pytest.mark.parametrize("name", ["fct_order_items", "fct_orders"])
+def test_a_fact_is_dealt_into_months_before_it_gets_its_keys(spark, small_dir, name):
+    mart, fact = live(spark, small_dir, reused=["dim_products"]), SALES[name]
+    rows = fact.to_publish(*(mart[upstream] for upstream in fact.inputs))
+    by_month = r"\) Exchange\nInput \[\d+\]: (.*)\n.*partitioning\(period_start"
+    (columns,) = re.findall(by_month, plan_of(rows))
+    assert "_sk" not in columns and "product_name" not in columns
+    assert_matches_sql(rows, small_dir, expected_sql(name))
+
+
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir):
     report = all_queries()["top_products_by_store"](spark, small_dir)
     assert not any("raw_customers" in file for file in report.inputFiles())

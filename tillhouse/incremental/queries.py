@@ -137,7 +137,7 @@ def stored_results_expiry(
         seen = {name: arrived(sources, name, until) for name in ("raw_orders", "raw_items")}
         mart, now = LiveRelations(ChainMap(seen, sources), published=warehouse), _in_utc(day)
         for fact in map(SALES.get, facts):
-            warehouse.publish(fact, fact.define(*(mart[name] for name in fact.inputs)), {}, now)
+            warehouse.publish(fact, fact.to_publish(*(mart[name] for name in fact.inputs)), {}, now)
         upsert_orders(stores["orders_upsert"], sources, until, now)
 
     def report(name: str) -> list[tuple]:

@@ -7,7 +7,7 @@ facts from one current row per order and item.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import MONEY_TOTAL, margin_percent
 from tillhouse.marts.staging import ORDER_AMOUNTS
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 
 ORDER_HEADER = ("order_id", "customer_id", "location_id", "order_date")
 
+# Shuffles a fact's rows the way they are to be stored. It is given the ids and the order date.
+Deal = Callable[[DataFrame], DataFrame]
+
+# Shuffling by product moves every item again, so products read from this much are broadcast.
+_PRODUCT_BYTES = 32 << 20
+
 # The dimensions that an order points to. A fact keeps the row of an id that they don't know.
 _ENTITIES = ("customer", "location")
 
@@ -37,20 +43,26 @@ def item_fact(
     locations: DataFrame,
     products: DataFrame,
     keep: Sequence[str] = (),
+    deal: Deal | None = None,
 ) -> DataFrame:
     """One row per staged item and staged row of its order, priced from the product dimension.
 
     Items of unknown orders or products drop out; an unknown customer or store leaves its key null.
     Those two are looked up per order rather than per item, and all figures come from the one join
     with the product dimension. ``keep`` names further columns of the orders to pass on.
+    ``deal`` is applied after the last shuffle, but before keys and prices have widened the rows.
     """
     headers = orders.select("order_id", "customer_id", "location_id", "ordered_at", *keep)
     headers = _flag_known(_flag_known(headers, customers, "customer"), locations, "location")
     # Items and orders both grow with the business, so neither is ever to be broadcast.
     headers = headers.hint("merge")
+    sold = items.join(headers, "order_id").withColumnRenamed("ordered_at", "order_date")
     # Products come last. The items are then shuffled narrow, and by the time that is done Spark
     # knows the real size of the product columns in use, and broadcasts them if they allow it.
-    sold = lookup(items.join(headers, "order_id"), products, "product_id", "inner")
+    if fits_broadcast(products, _PRODUCT_BYTES):
+        sold = _dealt(sold, deal).join(F.broadcast(products), "product_id")
+    else:
+        sold = _dealt(lookup(sold, products, "product_id", "inner"), deal)
     return sold.select(
         *map(_key_if_known, _ENTITIES),
         "product_sk",
@@ -59,7 +71,7 @@ def item_fact(
         "product_id",
         "customer_id",
         "location_id",
-        F.col("ordered_at").alias("order_date"),
+        "order_date",
         "product_name",
         "product_type",
         F.col("product_price").alias("unit_price"),
@@ -72,27 +84,31 @@ def item_fact(
     )
 
 
-def order_fact(item_rows: DataFrame, orders: DataFrame) -> DataFrame:
+def order_fact(item_rows: DataFrame, orders: DataFrame, deal: Deal | None = None) -> DataFrame:
     """Each order's own amounts beside the count, revenue, cost and margins of its items.
 
     An item row counts once for every staged row of its order. Copies of an order are counted before
     the join and multiply the sums after it, so they never multiply rows. The join is the only
-    shuffle of the items, unless Spark splits a hot order.
+    shuffle of the items, unless Spark splits a hot order. ``deal`` is as for ``item_fact``.
     """
     amounts = orders.groupBy("order_id", *ORDER_AMOUNTS).agg(F.count("*").alias("copies"))
-    with_amounts = item_rows.join(amounts.hint("merge"), "order_id")
-    return _per_order(with_amounts, F.count_distinct("order_item_id"))
+    # The keys are derived anew per order, so of each only its presence has to be shuffled.
+    marked = item_rows.withColumns(
+        {f"{e}_sk": F.when(F.isnotnull(f"{e}_sk"), True) for e in _ENTITIES}
+    )
+    with_amounts = marked.join(amounts.hint("merge"), "order_id")
+    return _per_order(with_amounts, F.count_distinct("order_item_id"), deal)
 
 
 def order_fact_without_repeats(
-    items: DataFrame, orders: DataFrame, *dimensions: DataFrame
+    items: DataFrame, orders: DataFrame, *dimensions: DataFrame, deal: Deal | None = None
 ) -> DataFrame:
     """The order fact from the inputs of ``item_fact``, where no item or order id occurs twice."""
     item_rows = item_fact(items, orders, *dimensions, keep=ORDER_AMOUNTS)
-    return _per_order(item_rows.withColumn("copies", F.lit(1)), F.count("order_item_id"))
+    return _per_order(item_rows.withColumn("copies", F.lit(1)), F.count("order_item_id"), deal)
 
 
-def _per_order(item_rows: DataFrame, item_count: Column) -> DataFrame:
+def _per_order(item_rows: DataFrame, item_count: Column, deal: Deal | None) -> DataFrame:
     """Add up item fact rows that carry their order's amounts and its number of ``copies``."""
     return (
         item_rows.groupBy(*ORDER_HEADER, *ORDER_AMOUNTS, "copies")
@@ -102,6 +118,7 @@ def _per_order(item_rows: DataFrame, item_count: Column) -> DataFrame:
             *[F.sum(column).alias(total) for total, column in _ITEM_TOTALS.items()],
             F.avg("profit_margin_percent").alias("item_margin"),
         )
+        .transform(_dealt, deal)
         .withColumns({t: (F.col(t) * F.col("copies")).cast(MONEY_TOTAL) for t in _ITEM_TOTALS})
         .select(
             *map(_key_if_known, _ENTITIES),
@@ -117,6 +134,10 @@ def _per_order(item_rows: DataFrame, item_count: Column) -> DataFrame:
     )
 
 
+def _dealt(rows: DataFrame, deal: Deal | None) -> DataFrame:
+    return deal(rows) if deal else rows
+
+
 def _flag_known(orders: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
     """Add ``has_<entity>``, which is true where the dimension knows the order's id.
 

@@ -209,7 +209,7 @@ class _Run:
         if self._can_reuse(relation, basis):
             self._warehouse.attach(relation)
             return REUSED
-        rows = relation.define(*[self[name] for name in relation.inputs])
+        rows = relation.to_publish(*[self[name] for name in relation.inputs])
         require_columns(relation.name, rows, relation.columns, exact=bool(relation.columns))
         record = {"basis": basis, "built_at": self.started_at.isoformat()}
         content = self._view_text(relation) or rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from tillhouse.plans.columns import COLUMNS
 from tillhouse.quality import audits, loads
 from tillhouse.quality.checks import Check, NotNull, Relationships, Unique
 from tillhouse.schema import Columns
+from tillhouse.storage.layouts import ByPeriod, DealtByPeriod, Plain
 
 BRONZE, SILVER, GOLD = "BRONZE", "SILVER", "GOLD"
 PLATFORM, REPORTING = "PLATFORM", "REPORTING"
@@ -30,7 +32,8 @@ class Relation:
     """A published view or table: ``define`` applied to its ``inputs``, raw tables or relations.
 
     If it declares ``columns``, nothing else is published under its name. A table can be
-    partitioned ``by_month_of`` a date column, by which its files are then sorted too.
+    partitioned ``by_month_of`` a date column, by which its files are then sorted too. A definition
+    that takes ``deal`` chooses where to shuffle for that, such as before it adds wide columns.
     """
 
     name: str
@@ -52,6 +55,20 @@ class Relation:
         """Everything that has to be in place to build and test the relation."""
         return {*self.inputs, *(name for check in self.checks for name in check.reads)}
 
+    @property
+    def layout(self) -> Plain:
+        """How the rows of ``to_publish`` are stored."""
+        if not self.by_month_of:
+            return Plain()
+        deals = "deal" in inspect.signature(self.define).parameters
+        return (DealtByPeriod if deals else ByPeriod)(self.by_month_of, "MONTH")
+
+    def to_publish(self, *inputs: DataFrame) -> DataFrame:
+        """The relation's rows over these inputs, ready for its ``layout``."""
+        if isinstance(layout := self.layout, DealtByPeriod):
+            return self.define(*inputs, deal=layout.deal)
+        return self.define(*inputs)
+
 
 Project = Mapping[str, Relation]
 

@@ -14,7 +14,7 @@ from tillhouse.plans.relations import TABLE, Relation
 from tillhouse.schema import Columns, ddl, quoted
 from tillhouse.scratch import new_folder
 from tillhouse.storage.files import Journal, Location
-from tillhouse.storage.layouts import PERIOD, ByPeriod, Plain
+from tillhouse.storage.layouts import PERIOD, ByPeriod
 from tillhouse.storage.store import MissingTable, Snapshot, Store
 
 DEV, PRD = "dev", "prd"
@@ -95,13 +95,12 @@ class Warehouse:
         Rows published as a view are stored too, and the view shows them unchanged. The record gets
         an ``id`` that tells this version from all others.
         """
-        layout = ByPeriod(relation.by_month_of, "MONTH") if relation.by_month_of else Plain()
         with self.store(relation.name).run(from_scratch=True, now=now) as run:
             run.progress.update(record, id=uuid.uuid4().hex)
             if isinstance(content, str):
                 run.progress["sql"] = content
             else:
-                run.replace("rows", content, layout)
+                run.replace("rows", content, relation.layout)
         self._register(relation, run)
 
     def attach(self, relation: Relation) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import first_day
 from tillhouse.operators.versions import latest
 from tillhouse.schema import Columns, ddl, quoted
+from tillhouse.scratch import COMPRESSION
 from tillhouse.storage.files import Location
 
 PERIOD, PRESENT = "period_start", "is_present"
@@ -32,7 +33,7 @@ class Plain:
 
     def write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write below a new folder, and return the folders that hold the rows."""
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=COMPRESSION)
         return [folder]
 
     def read(self, spark: SparkSession, columns: Columns, folders: Sequence[str]) -> DataFrame:
@@ -51,10 +52,16 @@ class ByPeriod(Plain):
     column: str
     grain: str = "DAY"
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each period few tasks, and so few files, yet split one that is too large."""
+        return rows.withColumn(PERIOD, self.period()).hint("rebalance", PERIOD).drop(PERIOD)
+
     def write(self, rows: DataFrame, folder: str) -> list[str]:
-        # The rebalance gives each period few files, yet splits a period that is too large for one.
-        dealt = rows.withColumn(PERIOD, self.period()).hint("rebalance", PERIOD)
-        dealt.sortWithinPartitions(PERIOD, self.column).write.partitionBy(PERIOD).parquet(folder)
+        return self._write_dealt(self.deal(rows), folder)
+
+    def _write_dealt(self, rows: DataFrame, folder: str) -> list[str]:
+        ordered = rows.withColumn(PERIOD, self.period()).sortWithinPartitions(PERIOD, self.column)
+        ordered.write.partitionBy(PERIOD).parquet(folder, compression=COMPRESSION)
         names = Location(rows.sparkSession, folder).names()
         return [f"{folder}/{name}" for name in names if name.startswith(f"{PERIOD}=")]
 
@@ -74,6 +81,17 @@ class ByPeriod(Plain):
         return None if written == _NULL_PERIOD else date.fromisoformat(written)
 
 
+@dataclass(frozen=True)
+class DealtByPeriod(ByPeriod):
+    """``ByPeriod`` for rows that have been through ``deal`` already."""
+
+    def write(self, rows: DataFrame, folder: str) -> list[str]:
+        return self._write_dealt(rows, folder)
+
+    def described(self) -> dict:
+        return ByPeriod(self.column, self.grain).described()
+
+
 @dataclass(frozen=True)
 class ByKey(Plain):
     """One row per ``key``. Writes add versions, in ``buckets`` by the key's first column.
@@ -86,12 +104,16 @@ class ByKey(Plain):
     ranking: Sequence[str]
     buckets: int
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket a task. Spark skips this shuffle for rows that are dealt already."""
+        return rows.repartition(self.buckets, self.key[0])
+
     def write(self, rows: DataFrame, folder: str) -> list[str]:
         """Rows may say in the column ``PRESENT`` that their key is gone."""
         rows = rows if PRESENT in rows.columns else rows.withColumn(PRESENT, F.lit(True))
         # Spark writes buckets only into a table. This one is external, so its files outlive it.
         name = _state_table(rows.sparkSession, folder, uuid.uuid4().hex)
-        writer = rows.repartition(self.buckets, self.key[0]).write.format("parquet")
+        writer = self.deal(rows).write.format("parquet").option("compression", COMPRESSION)
         writer.bucketBy(self.buckets, self.key[0]).saveAsTable(name, path=folder)
         rows.sparkSession.sql(f"DROP TABLE {name}")
         return [folder]
@@ -106,7 +128,7 @@ class ByKey(Plain):
         """The rows in force; with ``among``, those whose first key column has one of its values."""
         versions = self._versions(spark, columns, folders)
         if among is not None:
-            wanted = among.repartition(self.buckets, self.key[0]).hint("shuffle_hash")
+            wanted = self.deal(among).distinct().hint("shuffle_hash")
             versions = versions.join(wanted, self.key[0], "left_semi")
         in_force = latest(versions, self.key, [*self.ranking, "write_id"])
         return in_force.where(PRESENT).select(*columns)
