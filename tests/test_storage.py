@@ -78,6 +78,15 @@ def test_random_changes_read_back_right_in_every_version_and_after_compaction(sp
     assert_rows(compacted.select("key", "value"), states[-1].items())
 
 
+def test_the_buckets_of_a_new_table_grow_with_its_input(spark, store, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.store.BUCKET_BYTES", 400)
+    with store.run() as run:
+        run.upsert("large", spark.range(1000), ["id"])
+        run.upsert("derived", run["large"].where("id < 3"), ["id"])
+    assert run.layout("large").buckets == run.layout("derived").buckets == 20
+    assert_rows(store["derived"], [(0,), (1,), (2,)])
+
+
 def test_only_the_periods_asked_for_are_opened_or_replaced(spark, store):
     by_month = ByPeriod("day", "MONTH")
     with store.run() as run:

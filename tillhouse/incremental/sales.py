@@ -21,9 +21,9 @@ from tillhouse.marts.states import ITEM_RANKING, ORDER_RANKING, current_items, c
 from tillhouse.operators.changes import compare
 from tillhouse.operators.frames import Tables, stack
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.versions import latest
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
+from tillhouse.storage.layouts import ByKey
 from tillhouse.storage.store import Draft, Store
 
 _DIMENSIONS = ("dim_customers", "dim_locations", "dim_products")
@@ -32,13 +32,15 @@ _DIMENSIONS = ("dim_customers", "dim_locations", "dim_products")
 class _Changes(NamedTuple):
     """What a run has to recompute.
 
-    ``items`` are the current states of the items that were loaded or repriced, ``orders`` the
-    orders that were loaded, and ``moved`` the earlier states of the loaded items.
+    ``items`` are the current states of the items that were loaded, ``orders`` the orders that were
+    loaded, ``moved`` the earlier states of the loaded items, and ``repriced`` the earlier states of
+    the items whose product has changed.
     """
 
     orders: DataFrame
     items: DataFrame
     moved: DataFrame
+    repriced: DataFrame
 
 
 def upsert_orders(
@@ -111,35 +113,43 @@ def _merge_loads(run: Draft, tables: Tables, until: datetime | None) -> _Changes
         loaded = current_items(take_new(run, tables, "raw_items", until))
         loaded = run.upsert("items", loaded, ["order_item_id"], ITEM_RANKING)
         moved = materialize(run.before.matching("items", loaded, like=loaded))
-        items = materialize(latest(stack([loaded, moved]), ["order_item_id"], ITEM_RANKING))
+        items = loaded if moved.isEmpty() else materialize(run.matching("items", loaded))
         placed, displaced = (rows.where(F.isnotnull("order_id")) for rows in (items, moved))
         run.upsert("baskets", placed, ["order_id", "order_item_id"], remove=displaced)
-        return [items, moved]
+        return [items, moved, moved.limit(0)]
 
     orders, items = run_together(run.spark, lambda merge: merge(), [merge_orders, merge_items])
     return _Changes(*orders, *items)
 
 
 def _repriced(run: Draft, changes: _Changes, products: DataFrame | None) -> _Changes:
-    if products is None:
+    if products is None or "items" not in run.before:
         return changes
     skus = products.select("product_id")
-    sold = materialize(lookup(run["items"], skus, "product_id", "left_semi"))
-    return changes._replace(items=stack([changes.items, sold]))
+    sold = materialize(lookup(run.before["items"], skus, "product_id", "left_semi"))
+    return changes._replace(repriced=sold)
 
 
 def _recompute_items(run: Draft, tables: Tables, changes: _Changes) -> None:
-    items = materialize(stack([changes.items, run.matching("baskets", changes.orders)]).distinct())
-    rows = item_fact(items, _staged(run.matching("orders", items)), *_dimensions(tables))
-    run.upsert("fct_order_items", rows, ["order_item_id"], remove=items)
+    items = changes.items
+    if "baskets" in run.before:
+        # Only earlier items can be reached in several ways, so only they are searched for repeats.
+        earlier = stack([changes.repriced, run.before.matching("baskets", changes.orders)])
+        earlier = earlier.distinct().join(changes.moved, "order_item_id", "left_anti")
+        items = stack([items, materialize(earlier)])
+    layout = ByKey(["order_item_id"], [], run.buckets("fct_order_items", items))
+    orders = _staged(run.matching("orders", items))
+    rows = item_fact(items, orders, *_dimensions(tables), deal=layout.deal)
+    run.upsert("fct_order_items", rows, layout.key, remove=items, buckets=layout.buckets)
 
 
 def _recompute_orders(run: Draft, tables: Tables, changes: _Changes, **labels: int) -> None:
     touched = materialize(stack(rows.select("order_id") for rows in changes).dropna().distinct())
     items, orders = run.matching("baskets", touched), _staged(run.matching("orders", touched))
-    rows = order_fact_without_repeats(items, orders, *_dimensions(tables))
+    layout = ByKey(["order_id"], [], run.buckets("fct_orders", touched))
+    rows = order_fact_without_repeats(items, orders, *_dimensions(tables), deal=layout.deal)
     rows = rows.select("*", *(F.lit(value).alias(name) for name, value in labels.items()))
-    run.upsert("fct_orders", rows, ["order_id"], remove=touched)
+    run.upsert("fct_orders", rows, layout.key, remove=touched, buckets=layout.buckets)
 
 
 def _staged(orders: DataFrame) -> DataFrame:

@@ -19,11 +19,15 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.versions import latest
 from tillhouse.schema import Columns, require_columns
 from tillhouse.scratch import new_folder
+from tillhouse.session import partitions_for
 from tillhouse.storage.files import Journal, Location
 from tillhouse.storage.layouts import PRESENT, ByKey, ByPeriod, Plain, layout_from
 
 Days = Iterable[date | None]
 
+# A task sorts a bucket whole, so a new table gets one for every so many bytes of its input.
+BUCKET_BYTES = 4 << 20
+
 
 class MissingTable(LookupError):
     """A table was asked for that is not there."""
@@ -61,7 +65,7 @@ class Snapshot:
         if name not in self:
             return like.limit(0)
         layout = self.layout(name)
-        wanted = keys.select(layout.key[0]).distinct()
+        wanted = keys.select(layout.key[0]).dropna()
         return layout.read(self.spark, self.columns(name), self.folders(name), wanted)
 
     def during(self, name: str, days: Days, like: DataFrame | None = None) -> DataFrame:
@@ -133,34 +137,44 @@ class Draft(Snapshot):
         key: Sequence[str],
         ranking: Sequence[str] = (),
         remove: DataFrame | None = None,
+        buckets: int | None = None,
     ) -> DataFrame:
         """Merge in ``rows``, one per ``key``, without reading the stored ones.
 
         A row replaces the stored one of its key unless that is greater by ``ranking``. In a table
-        without a ranking, the keys in ``remove`` that have no new row are dropped.
+        without a ranking, the keys in ``remove`` that have no new row are dropped. Rows that are
+        dealt into the table's ``buckets`` already are not shuffled again.
         """
-        buckets = self.layout(name).buckets if name in self else self._bucket_count()
-        layout = ByKey(list(key), list(ranking), buckets)
+        layout = ByKey(list(key), list(ranking), buckets or self.buckets(name, rows))
         folders = self._continued(name, rows, layout)
         if folders and remove is not None:
             gone = remove.select(*key, F.lit(False).alias(PRESENT))
-            rows = latest(stack([rows.withColumn(PRESENT, F.lit(True)), gone]), key, [PRESENT])
+            both = map(layout.deal, [rows.withColumn(PRESENT, F.lit(True)), gone])
+            rows = latest(stack(both), key, [PRESENT])
         (added,) = self._write(name, rows, layout, folders)
         return layout.written(self.spark, self.columns(name), added)
 
     def compact(self, name: str) -> None:
-        """Rewrite the table in one go, without replaced rows and with the session's buckets."""
+        """Rewrite the table in one go, without replaced rows and with buckets for its size."""
         layout = self.layout(name)
         if isinstance(layout, ByKey):
-            layout = ByKey(layout.key, layout.ranking, self._bucket_count())
+            files = Plain().read(self.spark, self.columns(name), self.folders(name))
+            layout = ByKey(layout.key, layout.ranking, partitions_for(files, BUCKET_BYTES))
         self._write(name, self[name], layout, [])
 
     def entry(self) -> dict:
         return {"progress": self.progress, "tables": self._tables}
 
-    def _bucket_count(self) -> int:
-        chosen = self.spark.conf.get("spark.sql.shuffle.partitions", None)
-        return int(chosen or self.spark.sparkContext.defaultParallelism)
+    def buckets(self, name: str, source: DataFrame) -> int:
+        """The buckets of an upserted table, or those that a new one made from ``source`` needs.
+
+        It may be derived from the store's other tables, so it gets no fewer than any of them.
+        """
+        if name in self:
+            return self.layout(name).buckets
+        layouts = [self.layout(other) for other in self._tables.copy()]
+        others = [layout.buckets for layout in layouts if isinstance(layout, ByKey)]
+        return max([partitions_for(source, BUCKET_BYTES), *others])
 
     def _continued(self, name: str, rows: DataFrame, layout: Plain) -> list[str]:
         """The table's folders so far, once it is clear that the rows go with them."""
