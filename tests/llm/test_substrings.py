@@ -77,4 +77,5 @@ def test_probes_travel_in_few_rows_and_meet_their_blocks_across_batches(spark):
 
     met = pa.Table.from_batches(_meet(parcels.sort_by("probing").to_batches(max_chunksize=3)))
     hits = [(hit["doc_id"], hit["position"]) for hit in met.to_pylist()]
-    assert_rows(hits, [hit for n in range(0, 1800, 18) for hit in ((None, n), (7, n + 1))])
+    in_either_block = [*range(0, 1783, 18), *range(17, 1783, 18)]
+    assert_rows(hits, [hit for n in in_either_block for hit in ((None, n), (7, n + 1))])
