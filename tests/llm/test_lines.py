@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import CLASHING, documents, edited, prose, read_rows, roots_of
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.rows import frame
+from tillhouse.llm import steps
 from tillhouse.llm.line_segments import possible_pairs
 from tillhouse.llm.lines import deduplicate_lines, drop_repeated_lines
 from tillhouse.llm.queries import fuzzy_line_dedup
@@ -144,6 +145,20 @@ def test_many_lines_are_searched_in_passes_that_lose_no_pair(spark):
     assert_rows(found, [(n, n + 1) for n in range(0, len(spellings), 2)])
 
 
+def test_segments_meet_their_probes_in_a_join_that_can_spill(spark, monkeypatch):
+    plans, materialize = [], steps.materialize
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(steps, "materialize", watched)
+    line = prose(Random(20), 12)
+    assert possible_pairs(unlinked(spark, [line, line[1:]]), 0.9).count() == 1
+    assert regex.findall(r"\) (\w+Join).*\nLeft keys .*long_key", plans[-1]) == ["SortMergeJoin"]
+    assert not regex.search(r"partitioning\(.*long_key", plans[-1])
+
+
 def test_case_numbers_and_punctuation_are_ignored_but_word_order_is_not(spark):
     notice = "Copyright 2021 Acme, all rights reserved"
     shouted = "COPYRIGHT 1999 -- acme; all rights reserved!"
