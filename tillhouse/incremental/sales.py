@@ -131,23 +131,34 @@ def _repriced(run: Draft, changes: _Changes, products: DataFrame | None) -> _Cha
 
 
 def _recompute_items(run: Draft, tables: Tables, changes: _Changes) -> None:
-    items = changes.items
+    """The fact lies in the buckets of its orders, so rows are written where they were joined."""
     if "baskets" in run.before:
-        # Only earlier items can be reached in several ways, so only they are searched for repeats.
-        earlier = stack([changes.repriced, run.before.matching("baskets", changes.orders)])
-        earlier = earlier.distinct().join(changes.moved, "order_item_id", "left_anti")
-        items = stack([items, materialize(earlier)])
-    layout = ByKey(["order_item_id"], [], run.buckets("fct_order_items", items))
-    orders = _staged(run.matching("orders", items))
-    rows = item_fact(items, orders, *_dimensions(tables), deal=layout.deal)
-    run.upsert("fct_order_items", rows, layout.key, remove=items, buckets=layout.buckets)
+        of_orders = run.before.matching("baskets", changes.orders)
+        others = lookup(changes.repriced, changes.orders, "order_id", "left_anti")
+        earlier = stack([of_orders, others]).join(changes.moved, "order_item_id", "left_anti")
+        earlier = materialize(earlier)
+        items = stack([changes.items, earlier])
+        orders = run.matching("orders", items)
+        outdated = stack([changes.moved, earlier]).where(F.isnotnull("order_id"))
+        layout = run.layout("fct_order_items")
+    else:
+        items, orders, outdated = run["baskets"], run["orders"], None
+        layout = run.layout("baskets")
+    rows = item_fact(items, _staged(orders), *_dimensions(tables), deal=layout.deal, bucketed=True)
+    run.upsert("fct_order_items", rows, layout.key, remove=outdated, buckets=layout.buckets)
 
 
 def _recompute_orders(run: Draft, tables: Tables, changes: _Changes, **labels: int) -> None:
-    touched = materialize(stack(rows.select("order_id") for rows in changes).dropna().distinct())
-    items, orders = run.matching("baskets", touched), _staged(run.matching("orders", touched))
-    layout = ByKey(["order_id"], [], run.buckets("fct_orders", touched))
-    rows = order_fact_without_repeats(items, orders, *_dimensions(tables), deal=layout.deal)
+    if "baskets" in run.before:
+        touched = stack(rows.select("order_id") for rows in changes)
+        touched = materialize(touched.dropna().distinct())
+        items, orders = run.matching("baskets", touched), run.matching("orders", touched)
+    else:
+        items, orders, touched = run["baskets"], run["orders"], None
+    layout = ByKey(["order_id"], [], run.buckets("fct_orders", changes.orders))
+    rows = order_fact_without_repeats(
+        items, _staged(orders), *_dimensions(tables), deal=layout.deal, bucketed=True
+    )
     rows = rows.select("*", *(F.lit(value).alias(name) for name, value in labels.items()))
     run.upsert("fct_orders", rows, layout.key, remove=touched, buckets=layout.buckets)
 

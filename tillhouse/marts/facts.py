@@ -16,6 +16,7 @@ from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import MONEY_TOTAL, margin_percent
 from tillhouse.marts.staging import ORDER_AMOUNTS
 from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.scratch import materialize
 
 ORDER_HEADER = ("order_id", "customer_id", "location_id", "order_date")
 
@@ -44,6 +45,7 @@ def item_fact(
     products: DataFrame,
     keep: Sequence[str] = (),
     deal: Deal | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """One row per staged item and staged row of its order, priced from the product dimension.
 
@@ -51,9 +53,12 @@ def item_fact(
     Those two are looked up per order rather than per item, and all figures come from the one join
     with the product dimension. ``keep`` names further columns of the orders to pass on.
     ``deal`` is applied after the last shuffle, but before keys and prices have widened the rows.
+    Orders that are ``bucketed`` by their id are not moved to meet a large dimension; the ids that
+    it lacks are searched for at once instead.
     """
+    flag = _flag_in_place if bucketed else _flag_known
     headers = orders.select("order_id", "customer_id", "location_id", "ordered_at", *keep)
-    headers = _flag_known(_flag_known(headers, customers, "customer"), locations, "location")
+    headers = flag(flag(headers, customers, "customer"), locations, "location")
     # Items and orders both grow with the business, so neither is ever to be broadcast.
     headers = headers.hint("merge")
     sold = items.join(headers, "order_id").withColumnRenamed("ordered_at", "order_date")
@@ -101,10 +106,14 @@ def order_fact(item_rows: DataFrame, orders: DataFrame, deal: Deal | None = None
 
 
 def order_fact_without_repeats(
-    items: DataFrame, orders: DataFrame, *dimensions: DataFrame, deal: Deal | None = None
+    items: DataFrame,
+    orders: DataFrame,
+    *dimensions: DataFrame,
+    deal: Deal | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """The order fact from the inputs of ``item_fact``, where no item or order id occurs twice."""
-    item_rows = item_fact(items, orders, *dimensions, keep=ORDER_AMOUNTS)
+    item_rows = item_fact(items, orders, *dimensions, keep=ORDER_AMOUNTS, bucketed=bucketed)
     return _per_order(item_rows.withColumn("copies", F.lit(1)), F.count("order_item_id"), deal)
 
 
@@ -147,6 +156,17 @@ def _flag_known(orders: DataFrame, dimension: DataFrame, entity: str) -> DataFra
     return lookup(orders, known, f"{entity}_id")
 
 
+def _flag_in_place(orders: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
+    """``_flag_known`` by way of the unknown ids, which are mostly few enough to be broadcast."""
+    if fits_broadcast(dimension):
+        return _flag_known(orders, dimension, entity)
+    key = f"{entity}_id"
+    unknown = materialize(orders.select(key).distinct().join(dimension, key, "left_anti"))
+    marked = lookup(orders, unknown.withColumn("is_unknown", F.lit(True)), key)
+    is_known = F.isnotnull(key) & F.isnull("is_unknown")
+    return marked.withColumn(f"has_{entity}", is_known).drop("is_unknown")
+
+
 def _key_if_known(entity: str) -> Column:
     """A surrogate key depends on the id alone, so only a flag has to be shuffled and grouped."""
     return F.when(F.col(f"has_{entity}"), surrogate_key(f"{entity}_id")).alias(f"{entity}_sk")

@@ -149,8 +149,9 @@ class Draft(Snapshot):
         folders = self._continued(name, rows, layout)
         if folders and remove is not None:
             gone = remove.select(*key, F.lit(False).alias(PRESENT))
-            both = map(layout.deal, [rows.withColumn(PRESENT, F.lit(True)), gone])
-            rows = latest(stack(both), key, [PRESENT])
+            # Spark sees that a union is still in its buckets only if the shuffled part comes first.
+            both = map(layout.deal, [gone, rows.withColumn(PRESENT, F.lit(True))])
+            rows = latest(stack(both), key, [PRESENT]).select(*rows.columns, PRESENT)
         (added,) = self._write(name, rows, layout, folders)
         return layout.written(self.spark, self.columns(name), added)
 
