@@ -49,6 +49,14 @@ def test_restated_facts_are_written_where_they_were_joined(spark, store, tmp_pat
         assert_matches_sql(store[fact].drop("last_run"), data_dir, expected)
 
 
+def test_a_load_is_shuffled_once_in_a_session_sized_for_large_tables(
+    spark, store, tmp_path, configure, shuffles
+):
+    configure({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "11"})
+    sales.upsert_orders(store, live(spark, write_tables(tmp_path / "raw", **cafe.tables())))
+    assert len(shuffles["orders"]) == 1
+
+
 def test_orders_stay_in_their_buckets_when_customers_are_too_many_to_broadcast(
     spark, store, tmp_path, configure, shuffles
 ):
