@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import plan_of
 from tillhouse.directory import all_queries
@@ -35,6 +36,18 @@ def test_the_partitions_of_a_report_grow_with_its_tables(spark, small_dir, monke
     assert counts and min(map(int, counts)) >= 20
 
 
+def test_a_join_key_that_fills_a_few_tasks_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 400_000, 1, 16).selectExpr(
+        "if(id % 20 = 0, id, 0) AS key", "sha2(string(id), 512) AS text"
+    )
+    size_tasks_for(rows, tables.PARTITION_BYTES)
+    joined = rows.join(session.range(400_000).toDF("key"), "key")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")).alias("size"))
+    assert max(task.size for task in tasks.collect()) < 32 << 20
+
+
 def test_a_session_keeps_the_task_size_that_it_has_chosen(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
