@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import cafe
 from tests.support.compare import assert_matches_sql, assert_rows, plan_of
-from tests.support.rows import frame
+from tests.support.rows import frame, write_tables
 from tillhouse.directory import all_queries
 from tillhouse.expected import expected_sql
 from tillhouse.marts.facts import order_fact
@@ -72,6 +73,21 @@ def test_a_fact_is_dealt_into_months_before_it_gets_its_keys(spark, small_dir, n
     assert_matches_sql(rows, small_dir, expected_sql(name))
 
 
+def test_a_build_does_not_shuffle_orders_by_customer(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    buyers = {"o2": "stranger", "o3": None}
+    more = {
+        "raw_customers": [{"id": f"guest {number}"} for number in range(20_000)],
+        "raw_orders": [cafe.order(id=order, customer=buyer) for order, buyer in buyers.items()],
+        "raw_items": [cafe.item(f"of {order}", "tea", order_id=order) for order in buyers],
+    }
+    data_dir = write_tables(tmp_path, **cafe.tables(**more))
+    mart, fact = live(spark, data_dir), SALES["fct_order_items"]
+    rows = fact.to_publish(*(mart[upstream] for upstream in fact.inputs))
+    assert "partitioning(customer_id" not in plan_of(rows)
+    assert_matches_sql(rows, data_dir, expected_sql("fct_order_items"))
+
+
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir):
     report = all_queries()["top_products_by_store"](spark, small_dir)
     assert not any("raw_customers" in file for file in report.inputFiles())

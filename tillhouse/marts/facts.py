@@ -53,10 +53,10 @@ def item_fact(
     Those two are looked up per order rather than per item, and all figures come from the one join
     with the product dimension. ``keep`` names further columns of the orders to pass on.
     ``deal`` is applied after the last shuffle, but before keys and prices have widened the rows.
-    Orders that are ``bucketed`` by their id are not moved to meet a large dimension; the ids that
-    it lacks are searched for at once instead.
+    With it, or if orders are ``bucketed`` by their id, they are not moved to meet a large
+    dimension; the ids that it lacks are searched for at once instead.
     """
-    flag = _flag_in_place if bucketed else _flag_known
+    flag = _flag_in_place if deal or bucketed else _flag_known
     headers = orders.select("order_id", "customer_id", "location_id", "ordered_at", *keep)
     headers = flag(flag(headers, customers, "customer"), locations, "location")
     # Items and orders both grow with the business, so neither is ever to be broadcast.
