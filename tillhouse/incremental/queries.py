@@ -26,6 +26,7 @@ from tillhouse.plans.build import build
 from tillhouse.plans.live import LiveRelations, live
 from tillhouse.plans.relations import SALES
 from tillhouse.plans.warehouse import PRD, Warehouse
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Sources
 from tillhouse.storage.expiry import EXPIRED, expire
@@ -133,11 +134,14 @@ def stored_results_expiry(
     facts = ("fct_order_items", "fct_orders")
     stores = {name: warehouse.store(name) for name in facts}
     stores["orders_upsert"] = Store.scratch(spark, "orders")
+    unchanging = {"dim_products": materialize(LiveRelations(sources)["dim_products"])}
     for day, until in zip(runs, (*runs[:-1], None), strict=True):
         seen = {name: arrived(sources, name, until) for name in ("raw_orders", "raw_items")}
         mart, now = LiveRelations(ChainMap(seen, sources), published=warehouse), _in_utc(day)
         for fact in map(SALES.get, facts):
-            warehouse.publish(fact, fact.to_publish(*(mart[name] for name in fact.inputs)), {}, now)
+            inputs = [ChainMap(unchanging, mart)[name] for name in fact.inputs]
+            layout = warehouse.layout_for(fact, inputs)
+            warehouse.publish(fact, fact.to_publish(*inputs, layout=layout), {}, now, layout)
         upsert_orders(stores["orders_upsert"], sources, until, now)
 
     def report(name: str) -> list[tuple]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import surrogate_key
@@ -46,6 +46,7 @@ def item_fact(
     keep: Sequence[str] = (),
     deal: Deal | None = None,
     bucketed: bool = False,
+    align: Deal | None = None,
 ) -> DataFrame:
     """One row per staged item and staged row of its order, priced from the product dimension.
 
@@ -55,17 +56,24 @@ def item_fact(
     ``deal`` is applied after the last shuffle, but before keys and prices have widened the rows.
     With it, or if orders are ``bucketed`` by their id, they are not moved to meet a large
     dimension; the ids that it lacks are searched for at once instead.
+    ``align`` shuffles items and orders by the order's id for their join, in place of Spark's own
+    shuffle. If ``deal`` does the same, no row is moved after that.
     """
     flag = _flag_in_place if deal or bucketed else _flag_known
     headers = orders.select("order_id", "customer_id", "location_id", "ordered_at", *keep)
     headers = flag(flag(headers, customers, "customer"), locations, "location")
+    # With nothing between both shuffles and their join, Spark would choose their partitions anew.
+    headers = _dealt(headers, align).withColumnRenamed("ordered_at", "order_date")
     # Items and orders both grow with the business, so neither is ever to be broadcast.
     headers = headers.hint("merge")
-    sold = items.join(headers, "order_id").withColumnRenamed("ordered_at", "order_date")
+    sold = _dealt(items, align).join(headers, "order_id")
     # Products come last. The items are then shuffled narrow, and by the time that is done Spark
     # knows the real size of the product columns in use, and broadcasts them if they allow it.
     if fits_broadcast(products, _PRODUCT_BYTES):
         sold = _dealt(sold, deal).join(F.broadcast(products), "product_id")
+    elif align:
+        # These rows are to end up with their orders, so here the shuffle by product comes first.
+        sold = align(lookup(items, products, "product_id", "inner")).join(headers, "order_id")
     else:
         sold = _dealt(lookup(sold, products, "product_id", "inner"), deal)
     return sold.select(
@@ -89,20 +97,26 @@ def item_fact(
     )
 
 
-def order_fact(item_rows: DataFrame, orders: DataFrame, deal: Deal | None = None) -> DataFrame:
+def order_fact(
+    item_rows: DataFrame, orders: DataFrame, deal: Deal | None = None, align: Deal | None = None
+) -> DataFrame:
     """Each order's own amounts beside the count, revenue, cost and margins of its items.
 
     An item row counts once for every staged row of its order. Copies of an order are counted before
     the join and multiply the sums after it, so they never multiply rows. The join is the only
     shuffle of the items, unless Spark splits a hot order. ``deal`` is as for ``item_fact``.
+    Items that are stored in buckets are not shuffled at all if ``align`` brings the orders there.
     """
+    orders = _dealt(orders.select("order_id", *ORDER_AMOUNTS), align)
     amounts = orders.groupBy("order_id", *ORDER_AMOUNTS).agg(F.count("*").alias("copies"))
     # The keys are derived anew per order, so of each only its presence has to be shuffled.
     marked = item_rows.withColumns(
         {f"{e}_sk": F.when(F.isnotnull(f"{e}_sk"), True) for e in _ENTITIES}
     )
-    with_amounts = marked.join(amounts.hint("merge"), "order_id")
-    return _per_order(with_amounts, F.count_distinct("order_item_id"), deal)
+    item_count = F.count_distinct("order_item_id")
+    if align:
+        marked, item_count = _blank_repeated_ids(marked), F.count("order_item_id")
+    return _per_order(marked.join(amounts.hint("merge"), "order_id"), item_count, deal)
 
 
 def order_fact_without_repeats(
@@ -117,6 +131,16 @@ def order_fact_without_repeats(
     return _per_order(item_rows.withColumn("copies", F.lit(1)), F.count("order_item_id"), deal)
 
 
+def _blank_repeated_ids(item_rows: DataFrame) -> DataFrame:
+    """Leave each item id once per order header, so that counting them takes no hash table of ids.
+
+    In a bucket of orders, the sort for this also serves the join that follows.
+    """
+    item = F.col("order_item_id")
+    previous = F.lag(item).over(Window.partitionBy(*ORDER_HEADER).orderBy(item))
+    return item_rows.withColumn("order_item_id", F.when(~item.eqNullSafe(previous), item))
+
+
 def _per_order(item_rows: DataFrame, item_count: Column, deal: Deal | None) -> DataFrame:
     """Add up item fact rows that carry their order's amounts and its number of ``copies``."""
     return (

@@ -209,11 +209,13 @@ class _Run:
         if self._can_reuse(relation, basis):
             self._warehouse.attach(relation)
             return REUSED
-        rows = relation.to_publish(*[self[name] for name in relation.inputs])
+        inputs = [self[name] for name in relation.inputs]
+        layout = self._warehouse.layout_for(relation, inputs)
+        rows = relation.to_publish(*inputs, layout=layout)
         require_columns(relation.name, rows, relation.columns, exact=bool(relation.columns))
         record = {"basis": basis, "built_at": self.started_at.isoformat()}
         content = self._view_text(relation) or rows
-        self._warehouse.publish(relation, content, record, self.started_at)
+        self._warehouse.publish(relation, content, record, self.started_at, layout)
         return BUILT
 
     def _view_text(self, relation: Relation) -> str | None:

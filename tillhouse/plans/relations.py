@@ -18,7 +18,7 @@ from tillhouse.plans.columns import COLUMNS
 from tillhouse.quality import audits, loads
 from tillhouse.quality.checks import Check, NotNull, Relationships, Unique
 from tillhouse.schema import Columns
-from tillhouse.storage.layouts import ByPeriod, DealtByPeriod, Plain
+from tillhouse.storage.layouts import BucketedByPeriod, ByPeriod, DealtByPeriod, Plain
 
 BRONZE, SILVER, GOLD = "BRONZE", "SILVER", "GOLD"
 PLATFORM, REPORTING = "PLATFORM", "REPORTING"
@@ -34,6 +34,7 @@ class Relation:
     If it declares ``columns``, nothing else is published under its name. A table can be
     partitioned ``by_month_of`` a date column, by which its files are then sorted too. A definition
     that takes ``deal`` chooses where to shuffle for that, such as before it adds wide columns.
+    If it also takes ``align``, a large table can be ``bucketed_by`` the key that it joins on.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Relation:
     columns: Columns
     checks: tuple[Check, ...] = ()
     by_month_of: str | None = None
+    bucketed_by: str | None = None
 
     @property
     def description(self) -> str:
@@ -57,15 +59,21 @@ class Relation:
 
     @property
     def layout(self) -> Plain:
-        """How the rows of ``to_publish`` are stored."""
+        """How the rows of ``to_publish`` are stored, unless they go into buckets."""
         if not self.by_month_of:
             return Plain()
-        deals = "deal" in inspect.signature(self.define).parameters
-        return (DealtByPeriod if deals else ByPeriod)(self.by_month_of, "MONTH")
-
-    def to_publish(self, *inputs: DataFrame) -> DataFrame:
-        """The relation's rows over these inputs, ready for its ``layout``."""
-        if isinstance(layout := self.layout, DealtByPeriod):
+        return (DealtByPeriod if self.takes("deal") else ByPeriod)(self.by_month_of, "MONTH")
+
+    def takes(self, *parameters: str) -> bool:
+        """Whether the definition has all of these parameters."""
+        return inspect.signature(self.define).parameters.keys() >= set(parameters)
+
+    def to_publish(self, *inputs: DataFrame, layout: Plain | None = None) -> DataFrame:
+        """The relation's rows over these inputs, ready for a ``layout``, by default its own."""
+        layout = layout or self.layout
+        if isinstance(layout, BucketedByPeriod):
+            return self.define(*inputs, deal=layout.deal, align=layout.deal)
+        if isinstance(layout, DealtByPeriod):
             return self.define(*inputs, deal=layout.deal)
         return self.define(*inputs)
 
@@ -82,10 +90,12 @@ def _dimension(name: str, define: Definition, *inputs: str, key: str) -> Relatio
     return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], (Unique(key), NotNull(key)))
 
 
-def _fact(name: str, define: Definition, *inputs: str, keys: Mapping[str, str]) -> Relation:
+def _fact(
+    name: str, define: Definition, *inputs: str, keys: Mapping[str, str], by: str | None = None
+) -> Relation:
     """A table whose ``keys`` are each tested against the dimension that they point to."""
     checks = tuple(Relationships(key, dimension) for key, dimension in keys.items())
-    return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], checks, "order_date")
+    return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], checks, "order_date", by)
 
 
 def _cost_table(name: str, define: Definition, *inputs: str) -> Relation:
@@ -128,6 +138,7 @@ SALES = _project(
         "dim_locations",
         "dim_products",
         keys={**_CUSTOMER_AND_STORE, "product_sk": "dim_products"},
+        by="order_id",
     ),
     _fact(
         "fct_orders", facts.order_fact, "fct_order_items", "stg_orders", keys=_CUSTOMER_AND_STORE

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 from datetime import datetime
 from threading import Lock
 
@@ -13,12 +14,16 @@ from tillhouse.plans.glossary import description_of
 from tillhouse.plans.relations import TABLE, Relation
 from tillhouse.schema import Columns, ddl, quoted
 from tillhouse.scratch import new_folder
+from tillhouse.session import known_bytes
 from tillhouse.storage.files import Journal, Location
-from tillhouse.storage.layouts import PERIOD, ByPeriod
+from tillhouse.storage.layouts import PERIOD, BucketedByPeriod, ByPeriod, Plain
 from tillhouse.storage.store import MissingTable, Snapshot, Store
 
 DEV, PRD = "dev", "prd"
 
+# A task joins and sorts the rows of so much input in memory, and writes a file for each month.
+BUCKET_BYTES = 12 << 20
+
 # Production publishes under the bare layer names, as in SILVER.fct_orders.
 _SCHEMA_PREFIXES = {DEV: "dev_", PRD: ""}
 
@@ -64,8 +69,11 @@ class Warehouse:
         if "rows" not in published:
             return self.spark.sql(published.progress["sql"])
         if isinstance(layout := published.layout("rows"), ByPeriod) and published.folders("rows"):
-            reader = self.spark.read.schema(ddl({**published.columns("rows"), PERIOD: "date"}))
-            rows = reader.parquet(self._home(name, published))
+            columns, home = published.columns("rows"), self._home(name, published)
+            if isinstance(layout, BucketedByPeriod):
+                rows = layout.table(self.spark, columns, home)
+            else:
+                rows = self.spark.read.schema(ddl({**columns, PERIOD: "date"})).parquet(home)
             return rows.where(_own_month(layout)).drop(PERIOD)
         return published["rows"]
 
@@ -83,24 +91,46 @@ class Warehouse:
         """The name under which SQL finds the relation."""
         return f"{self._schema_prefix}{relation.layer.lower()}.{relation.name}"
 
+    def layout_for(self, relation: Relation, inputs: Sequence[DataFrame]) -> Plain:
+        """How to store a relation that is built from these inputs.
+
+        It stays in the buckets of its first input, or gets its own once its inputs fill one.
+        A smaller table is cheap to shuffle into months instead, which leaves fewer files.
+        """
+        if not (relation.by_month_of and relation.takes("deal", "align")):
+            return relation.layout
+        first = self.store(relation.inputs[0]).current()
+        if "rows" in first and isinstance(stored := first.layout("rows"), BucketedByPeriod):
+            key, buckets = stored.key, stored.buckets
+        elif relation.bucketed_by and (filled := sum(map(known_bytes, inputs)) // BUCKET_BYTES):
+            key = relation.bucketed_by
+            buckets = max(filled, self.spark.sparkContext.defaultParallelism)
+        else:
+            return relation.layout
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        if buckets > most:
+            return relation.layout
+        return BucketedByPeriod(relation.by_month_of, "MONTH", key=key, buckets=buckets)
+
     def publish(
         self,
         relation: Relation,
         content: DataFrame | str,
         record: dict,
         now: datetime | None = None,
+        layout: Plain | None = None,
     ) -> None:
         """Replace the relation with rows to store or with the text of a view, and note ``record``.
 
         Rows published as a view are stored too, and the view shows them unchanged. The record gets
-        an ``id`` that tells this version from all others.
+        an ``id`` that tells this version from all others. ``layout`` is as for ``to_publish``.
         """
         with self.store(relation.name).run(from_scratch=True, now=now) as run:
             run.progress.update(record, id=uuid.uuid4().hex)
             if isinstance(content, str):
                 run.progress["sql"] = content
             else:
-                run.replace("rows", content, relation.layout)
+                run.replace("rows", content, layout or relation.layout)
         self._register(relation, run)
 
     def attach(self, relation: Relation) -> None:

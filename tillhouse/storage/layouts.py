@@ -9,10 +9,11 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import first_day
@@ -25,6 +26,7 @@ PERIOD, PRESENT = "period_start", "is_present"
 
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _STATE_SCHEMA = "tillhouse_state"
+_LISTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,7 @@ class ByPeriod(Plain):
     def _write_dealt(self, rows: DataFrame, folder: str) -> list[str]:
         ordered = rows.withColumn(PERIOD, self.period()).sortWithinPartitions(PERIOD, self.column)
         ordered.write.partitionBy(PERIOD).parquet(folder, compression=COMPRESSION)
-        names = Location(rows.sparkSession, folder).names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{PERIOD}=")]
+        return _period_folders(rows.sparkSession, folder)
 
     def period(self) -> Column:
         """The first day of a row's period."""
@@ -92,6 +93,40 @@ class DealtByPeriod(ByPeriod):
         return ByPeriod(self.column, self.grain).described()
 
 
+@dataclass(frozen=True)
+class BucketedByPeriod(ByPeriod):
+    """``ByPeriod`` with a file for each of so many ``buckets`` of a ``key`` in every period.
+
+    Rows that were joined on the key are written where they are, and stay there for the next join.
+    """
+
+    key: str = field(kw_only=True)
+    buckets: int = field(kw_only=True)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket a task. Spark skips this shuffle for rows that are dealt already."""
+        return rows.repartition(self.buckets, self.key)
+
+    def write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Rows that have not been through ``deal`` are stored just as well, but in more files."""
+        writer = rows.withColumn(PERIOD, self.period()).write.partitionBy(PERIOD)
+        writer = writer.bucketBy(self.buckets, self.key).sortBy(self.column, self.key)
+        _save_buckets(rows.sparkSession, writer, folder)
+        return _period_folders(rows.sparkSession, folder)
+
+    def table(self, spark: SparkSession, columns: Columns, folder: str) -> DataFrame:
+        """One write with its periods as a catalog table, which is how Spark learns of buckets."""
+        name = _state_table(spark, folder, hashlib.md5(folder.encode()).hexdigest())
+        with _LISTING:
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet "
+                f"PARTITIONED BY ({PERIOD} date) CLUSTERED BY ({self.key}) "
+                f"INTO {self.buckets} BUCKETS LOCATION {quoted(folder)}"
+            )
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return spark.table(name)
+
+
 @dataclass(frozen=True)
 class ByKey(Plain):
     """One row per ``key``. Writes add versions, in ``buckets`` by the key's first column.
@@ -111,11 +146,8 @@ class ByKey(Plain):
     def write(self, rows: DataFrame, folder: str) -> list[str]:
         """Rows may say in the column ``PRESENT`` that their key is gone."""
         rows = rows if PRESENT in rows.columns else rows.withColumn(PRESENT, F.lit(True))
-        # Spark writes buckets only into a table. This one is external, so its files outlive it.
-        name = _state_table(rows.sparkSession, folder, uuid.uuid4().hex)
-        writer = self.deal(rows).write.format("parquet").option("compression", COMPRESSION)
-        writer.bucketBy(self.buckets, self.key[0]).saveAsTable(name, path=folder)
-        rows.sparkSession.sql(f"DROP TABLE {name}")
+        writer = self.deal(rows).write.bucketBy(self.buckets, self.key[0])
+        _save_buckets(rows.sparkSession, writer, folder)
         return [folder]
 
     def read(
@@ -154,10 +186,23 @@ class ByKey(Plain):
 
 def layout_from(described: dict) -> Plain:
     """The inverse of ``described``."""
-    kind = {layout.__name__: layout for layout in (Plain, ByPeriod, ByKey)}[described["kind"]]
+    kinds = (Plain, ByPeriod, BucketedByPeriod, ByKey)
+    kind = {layout.__name__: layout for layout in kinds}[described["kind"]]
     return kind(**{name: value for name, value in described.items() if name != "kind"})
 
 
+def _period_folders(spark: SparkSession, folder: str) -> list[str]:
+    names = Location(spark, folder).names()
+    return [f"{folder}/{name}" for name in names if name.startswith(f"{PERIOD}=")]
+
+
+def _save_buckets(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Spark writes buckets only into a table. This one is external, so its files outlive it."""
+    name = _state_table(spark, folder, uuid.uuid4().hex)
+    writer.format("parquet").option("compression", COMPRESSION).saveAsTable(name, path=folder)
+    spark.sql(f"DROP TABLE {name}")
+
+
 def _state_table(spark: SparkSession, folder: str, suffix: str) -> str:
     place = quoted(f"{folder.rpartition('/')[0]}/{_STATE_SCHEMA}")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_STATE_SCHEMA} LOCATION {place}")
