@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.rows import frame
 from tillhouse.quality.checks import Expression, NotNull, Relationships, Unique, summarize
 from tillhouse.quality.queries import dq_staging_tests
@@ -33,6 +35,28 @@ def test_a_check_counts_and_shows_its_failures(spark, check, failures, undecided
     assert_rows(check.failing_rows(tables["child"], tables), [ROWS[n - 1] for n in shown])
 
 
+def test_keys_that_a_small_parent_has_are_not_shuffled(spark):
+    child = spark.range(0, 900, 1, 2).selectExpr("md5(string(id)) AS key")
+    parent = spark.range(2, 900).selectExpr("md5(string(id)) AS key")
+    tables = {"child": child, "parent": parent}
+    summary = summarize("child", [Relationships("key", "parent")], tables)
+    assert summary.collect() == [("child", "key", "relationships", 900, 2, 0, "fail")]
+    plan = plan_of(summary)
+    profile = re.search(r"\((\d+)\) ShuffleQueryStage\nOutput \[3\]: \[subject.*count", plan)[1]
+    # The two orphans, and one row from each task for all of its other keys.
+    assert re.search(rf"ShuffleQueryStage \({profile}\), .*rowCount=(\d+)", plan)[1] == "4"
+
+
+def test_checks_that_share_a_column_all_see_its_values(spark):
+    tables = {
+        "child": frame(spark, "number int, key string, amount int", ROWS),
+        "parent": frame(spark, "key string", [("a",)]),
+    }
+    for other, failures in ((NotNull("key"), 2), (Expression("amount", "key = 'b'"), 3)):
+        results = summarize("child", [Relationships("key", "parent"), other], tables).collect()
+        assert [result.failures for result in results] == [1, failures]
+
+
 def test_the_rows_behind_each_staging_result_can_be_looked_at(spark, awkward_dir):
     for result in dq_staging_tests(spark, awkward_dir).collect():
         rows = spark.table(f"failing_{result.relation}_{result.column_name}_{result.test}")

@@ -26,6 +26,9 @@ VIEW, TABLE = "view", "table"
 
 Definition = Callable[..., DataFrame]
 
+# To test a fact, the keys of a dimension of up to this size are broadcast.
+_DIMENSION_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class Relation:
@@ -94,7 +97,7 @@ def _fact(
     name: str, define: Definition, *inputs: str, keys: Mapping[str, str], by: str | None = None
 ) -> Relation:
     """A table whose ``keys`` are each tested against the dimension that they point to."""
-    checks = tuple(Relationships(key, dimension) for key, dimension in keys.items())
+    checks = tuple(Relationships(key, parent, _DIMENSION_BYTES) for key, parent in keys.items())
     return Relation(name, SILVER, TABLE, define, inputs, COLUMNS[name], checks, "order_date", by)
 
 

@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import Tables, computed_once
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
+
+# However few bytes a parent takes in storage, no more of its keys than this are broadcast.
+_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,10 @@ class Check(ABC):
         """The other relations that the test needs."""
         return ()
 
+    def blank_passing(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        """Shrink the profile by turning values that pass into null, if null passes too."""
+        return rows
+
     def annotate(self, profile: DataFrame, subject: int, tables: Tables) -> DataFrame:
         """Add whatever ``failures`` needs to the profile rows with this ``subject`` number."""
         return profile
@@ -81,15 +88,29 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class Relationships(Check):
-    """Fails once for each row whose non-null value is missing from that column of ``parent``."""
+    """Fails once for each row whose non-null value is missing from that column of ``parent``.
+
+    If the parent can be broadcast, only the values that it lacks are shuffled. ``broadcast_bytes``
+    raises the session's limit for that, which pays where the relation is far larger than it.
+    """
 
     parent: str
+    broadcast_bytes: int = 0
     test: ClassVar[str] = "relationships"
 
     @property
     def reads(self) -> tuple[str, ...]:
         return (self.parent,)
 
+    def blank_passing(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        parent = tables[self.parent]
+        if not fits_broadcast(parent, self.broadcast_bytes) or parent.count() > _BROADCAST_KEYS:
+            return rows
+        value, match = F.col(self.column).cast("string"), f"{self.column}_of_{self.parent}"
+        known = F.broadcast(parent.select(value.alias(match)).distinct())
+        matched = rows.join(known, value == F.col(match), "left")
+        return matched.withColumn(self.column, F.when(F.isnull(match), value)).drop(match)
+
     def annotate(self, profile: DataFrame, subject: int, tables: Tables) -> DataFrame:
         # Unlike a constant, the exploded number stays a join key, so the profile is not reshuffled.
         known = self._known(tables).select(
@@ -135,13 +156,16 @@ class Expression(Check):
 def summarize(relation: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check: the rows checked, its failures and undecided rows, and its status.
 
-    The relation is scanned once for all of them.
+    The relation is scanned once for all of them. A check may blank a column that no other names.
     """
     subjects = list(dict.fromkeys(check.subject for check in checks))
     values = F.array(*(F.expr(subject).cast("string") for subject in subjects))
+    rows = tables[relation]
+    for check in checks:
+        if sum(check.column.lower() in other.subject.lower() for other in checks) == 1:
+            rows = check.blank_passing(rows, tables)
     profile = (
-        tables[relation]
-        .select(F.posexplode(values).alias("subject", "value"))
+        rows.select(F.posexplode(values).alias("subject", "value"))
         .groupBy("subject", "value")
         .agg(F.count("*").alias("rows"))
     )
