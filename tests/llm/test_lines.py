@@ -21,6 +21,7 @@ from tillhouse.llm.line_segments import possible_pairs
 from tillhouse.llm.lines import deduplicate_lines, drop_repeated_lines
 from tillhouse.llm.queries import fuzzy_line_dedup
 from tillhouse.llm.similar_lines import _similar, close_entries, pigeonhole_masks, similar_groups
+from tillhouse.operators.frames import computed_once
 
 
 def normal_form(line: str) -> str | None:
@@ -200,6 +201,17 @@ def test_the_quick_alignment_never_changes_a_verdict(spark):
     assert_rows(found, [(*pair, bool(similar(*pair))) for pair in pairs])
 
 
+def test_unrelated_stretches_are_retyped_rather_than_aligned(spark):
+    # Made-up lines that share only their start.
+    random = Random(22)
+    start = prose(random, 20)
+    pair = [f"{start} {prose(random, 400)}"[:1500] for _ in range(2)]
+    rows = spark.range(1).select(*(computed_once(F.lit(s)).alias(n) for n, s in zip("ab", pair)))
+    verdicts = rows.select(_similar(F.col("a"), F.col("b"), 0.9).alias("similar"))
+    assert not regex.search(r"levenshtein\([^()]*, None\)", plan_of(verdicts))
+    assert_rows(verdicts, [(False,)])
+
+
 @pytest.mark.parametrize("key_bits", [10, 24, 30, 40])
 def test_some_mask_hides_any_three_bits(key_bits):
     masks = pigeonhole_masks(3, key_bits)
