@@ -135,6 +135,12 @@ def test_lines_that_share_only_their_ending_are_not_paired(spark):
     assert possible_pairs(unlinked(spark, spellings), 0.9).count() == 0
 
 
+def test_lines_that_share_only_an_opening_phrase_are_not_paired(spark):
+    random, phrase = Random(21), "thank you for your message"
+    spellings = [f"{phrase} {''.join(random.choices(ascii_lowercase, k=170))}" for _ in range(20)]
+    assert possible_pairs(unlinked(spark, spellings), 0.9).count() == 0
+
+
 def test_many_lines_are_searched_in_passes_that_lose_no_pair(spark):
     # Made-up lines of random letters, each with a copy that lacks its first tenth.
     random, letters = Random(19), f"{ascii_lowercase}éж語𐐨"
