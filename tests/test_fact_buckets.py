@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from pathlib import Path
+from random import Random
 from threading import Lock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -37,6 +40,21 @@ def item_shuffles(monkeypatch, configure) -> dict[str, list[int]]:
     return found
 
 
+@pytest.fixture
+def wordy_dir(awkward_dir, tmp_path, monkeypatch, configure) -> str:
+    """The awkward tables, with made-up descriptions that make products too large to broadcast."""
+    for table in Path(awkward_dir).iterdir():
+        if table.stem != "raw_products":
+            (tmp_path / table.name).symlink_to(table)
+    products, random = pq.read_table(f"{awkward_dir}/raw_products.parquet"), Random(1)
+    texts = pa.array(random.randbytes(300_000 // len(products)).hex() for _ in products["sku"])
+    products = products.set_column(products.column_names.index("description"), "description", texts)
+    pq.write_table(products, tmp_path / "raw_products.parquet")
+    monkeypatch.setattr("tillhouse.marts.facts._PRODUCT_BYTES", 100_000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    return str(tmp_path)
+
+
 def test_each_version_of_the_facts_moves_the_items_once(spark, awkward_dir, item_shuffles):
     report = all_queries()["stored_results_expiry"](spark, awkward_dir)
     assert item_shuffles == {"fct_order_items": [1, 1, 1], "fct_orders": [0, 0, 0]}
@@ -62,3 +80,10 @@ def test_facts_in_buckets_keep_their_rows_and_months(
             assert_matches_sql(rows, awkward_dir, expected_sql(name))
             plan = plan_of(rows.where("order_date = DATE '2024-07-08'"))
             assert re.search("PartitionFilters: .*2024-07-01", plan)
+
+
+def test_a_wide_product_dimension_does_not_move_the_items_again(spark, wordy_dir, item_shuffles):
+    target = Warehouse.sandbox(spark)
+    build(Sources(spark, wordy_dir), target, select=("dim_products", "fct_order_items"))
+    assert item_shuffles == {"fct_order_items": [1]}
+    assert_matches_sql(target["fct_order_items"], wordy_dir, expected_sql("fct_order_items"))

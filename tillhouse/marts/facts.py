@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import MONEY_TOTAL, margin_percent
 from tillhouse.marts.staging import ORDER_AMOUNTS
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import BROADCAST_ROWS, broadcast_limit, fits_broadcast, lookup
 from tillhouse.scratch import materialize
 
 ORDER_HEADER = ("order_id", "customer_id", "location_id", "order_date")
@@ -26,6 +26,17 @@ Deal = Callable[[DataFrame], DataFrame]
 # Shuffling by product moves every item again, so products read from this much are broadcast.
 _PRODUCT_BYTES = 32 << 20
 
+# What an item takes from its product. The surrogate key is derived anew, after all shuffles.
+_PRICE_LIST = (
+    "product_id",
+    "product_name",
+    "product_type",
+    "product_price",
+    "supply_cost",
+    "profit_per_unit",
+    "profit_margin_percent",
+)
+
 # The dimensions that an order points to. A fact keeps the row of an id that they don't know.
 _ENTITIES = ("customer", "location")
 
@@ -69,16 +80,17 @@ def item_fact(
     sold = _dealt(items, align).join(headers, "order_id")
     # Products come last. The items are then shuffled narrow, and by the time that is done Spark
     # knows the real size of the product columns in use, and broadcasts them if they allow it.
-    if fits_broadcast(products, _PRODUCT_BYTES):
-        sold = _dealt(sold, deal).join(F.broadcast(products), "product_id")
+    prices, is_small = _price_list(products)
+    if is_small:
+        sold = _dealt(sold, deal).join(F.broadcast(prices), "product_id")
     elif align:
         # These rows are to end up with their orders, so here the shuffle by product comes first.
-        sold = align(lookup(items, products, "product_id", "inner")).join(headers, "order_id")
+        sold = align(lookup(items, prices, "product_id", "inner")).join(headers, "order_id")
     else:
-        sold = _dealt(lookup(sold, products, "product_id", "inner"), deal)
+        sold = _dealt(lookup(sold, prices, "product_id", "inner"), deal)
     return sold.select(
         *map(_key_if_known, _ENTITIES),
-        "product_sk",
+        surrogate_key("product_id").alias("product_sk"),
         "order_item_id",
         "order_id",
         "product_id",
@@ -131,6 +143,21 @@ def order_fact_without_repeats(
     return _per_order(item_rows.withColumn("copies", F.lit(1)), F.count("order_item_id"), deal)
 
 
+def _price_list(products: DataFrame) -> tuple[DataFrame, bool]:
+    """The product columns that items need, and whether they may be broadcast.
+
+    Most of what a dimension is read from are keys, descriptions or the history of supplies. If that
+    is too much, the needed columns are stored on their own and judged by their own size.
+    """
+    prices = products.select(*_PRICE_LIST)
+    if fits_broadcast(prices, _PRODUCT_BYTES):
+        return prices, True
+    if broadcast_limit(prices) <= 0:
+        return prices, False
+    prices = materialize(prices)
+    return prices, fits_broadcast(prices, _PRODUCT_BYTES) and prices.count() <= BROADCAST_ROWS
+
+
 def _blank_repeated_ids(item_rows: DataFrame) -> DataFrame:
     """Leave each item id once per order header, so that counting them takes no hash table of ids.
 
