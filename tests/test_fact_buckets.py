@@ -87,3 +87,9 @@ def test_a_wide_product_dimension_does_not_move_the_items_again(spark, wordy_dir
     build(Sources(spark, wordy_dir), target, select=("dim_products", "fct_order_items"))
     assert item_shuffles == {"fct_order_items": [1]}
     assert_matches_sql(target["fct_order_items"], wordy_dir, expected_sql("fct_order_items"))
+
+
+def test_the_order_fact_alone_is_shuffled_by_order_and_month_only(spark, wordy_dir, item_shuffles):
+    orders = all_queries()["fct_orders"](spark, wordy_dir)
+    assert item_shuffles == {"fct_orders": [2]}
+    assert_matches_sql(orders, wordy_dir, expected_sql("fct_orders"))
