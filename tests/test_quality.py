@@ -47,6 +47,20 @@ def test_keys_that_a_small_parent_has_are_not_shuffled(spark):
     assert re.search(rf"ShuffleQueryStage \({profile}\), .*rowCount=(\d+)", plan)[1] == "4"
 
 
+@pytest.mark.parametrize("orphans, shuffled", [(2, "4"), (500, "900")])
+def test_a_larger_parent_is_looked_up_in_slices(spark, configure, orphans, shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    child = spark.range(0, 900, 1, 2).selectExpr("md5(string(nullif(id, 899))) AS key")
+    parent = spark.range(2 * orphans, 3000).selectExpr("md5(string(id DIV 2)) AS key")
+    check = Relationships("key", "parent", broadcast_bytes=5000)
+    summary = summarize("child", [check], {"child": child, "parent": parent})
+    assert summary.collect() == [("child", "key", "relationships", 900, orphans, 0, "fail")]
+    plan = plan_of(summary)
+    profile = re.search(r"\((\d+)\) ShuffleQueryStage\nOutput \[3\]: \[subject.*count", plan)[1]
+    # Only where the orphans are too many to be broadcast themselves are all keys shuffled.
+    assert re.search(rf"ShuffleQueryStage \({profile}\), .*rowCount=(\d+)", plan)[1] == shuffled
+
+
 def test_checks_that_share_a_column_all_see_its_values(spark):
     tables = {
         "child": frame(spark, "number int, key string, amount int", ROWS),

@@ -6,6 +6,7 @@ relation share one profile, and a value that fills much of a table is a single r
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,11 +15,13 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import Tables, computed_once
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.frames import Tables, computed_once, stack
+from tillhouse.operators.joins import BROADCAST_ROWS, fits_broadcast, lookup
+from tillhouse.scratch import materialize
+from tillhouse.session import known_bytes
 
-# However few bytes a parent takes in storage, no more of its keys than this are broadcast.
-_BROADCAST_KEYS = 2_000_000
+# Each slice of a parent's keys takes a scan of the tested column. Beyond so many it is shuffled.
+_MOST_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -92,6 +95,7 @@ class Relationships(Check):
 
     If the parent can be broadcast, only the values that it lacks are shuffled. ``broadcast_bytes``
     raises the session's limit for that, which pays where the relation is far larger than it.
+    A parent of a few times that size is broadcast in slices, one after the other.
     """
 
     parent: str
@@ -104,12 +108,17 @@ class Relationships(Check):
 
     def blank_passing(self, rows: DataFrame, tables: Tables) -> DataFrame:
         parent = tables[self.parent]
-        if not fits_broadcast(parent, self.broadcast_bytes) or parent.count() > _BROADCAST_KEYS:
+        if (slices := self._slices(parent)) is None:
             return rows
         value, match = F.col(self.column).cast("string"), f"{self.column}_of_{self.parent}"
-        known = F.broadcast(parent.select(value.alias(match)).distinct())
-        matched = rows.join(known, value == F.col(match), "left")
-        return matched.withColumn(self.column, F.when(F.isnull(match), value)).drop(match)
+        listed, is_orphan = parent.select(value.alias(match)), F.isnull(match)
+        if slices > 1:
+            listed = _missing(rows.select(value.alias(match)), listed, slices)
+            is_orphan = F.isnotnull(match)
+            if self._slices(listed) != 1:
+                return rows
+        matched = rows.join(F.broadcast(listed.distinct()), value == F.col(match), "left")
+        return matched.withColumn(self.column, F.when(is_orphan, value)).drop(match)
 
     def annotate(self, profile: DataFrame, subject: int, tables: Tables) -> DataFrame:
         # Unlike a constant, the exploded number stays a join key, so the profile is not reshuffled.
@@ -131,6 +140,15 @@ class Relationships(Check):
     def _known(self, tables: Tables) -> DataFrame:
         return tables[self.parent].select(self.column).distinct()
 
+    def _slices(self, keys: DataFrame) -> int | None:
+        """In how many parts the keys can be broadcast; None if that takes too many."""
+        if not fits_broadcast(keys, _MOST_SLICES * self.broadcast_bytes):
+            return None
+        fits = fits_broadcast(keys, self.broadcast_bytes)
+        by_size = 1 if fits else known_bytes(keys) / self.broadcast_bytes
+        slices = math.ceil(max(by_size, keys.count() / BROADCAST_ROWS))
+        return slices if slices <= _MOST_SLICES else None
+
 
 @dataclass(frozen=True)
 class Expression(Check):
@@ -177,6 +195,18 @@ def summarize(relation: str, checks: Sequence[Check], tables: Tables) -> DataFra
     return listed.select(F.lit(relation).alias("relation"), "*", status.alias("status"))
 
 
+def _missing(values: DataFrame, known: DataFrame, slices: int) -> DataFrame:
+    """The distinct non-null ``values`` that ``known`` lacks. Both have the same single column."""
+    (column,) = values.columns
+
+    def in_slice(number: int) -> DataFrame:
+        within = F.isnotnull(column) & (F.pmod(F.xxhash64(column), F.lit(slices)) == number)
+        lacking = values.where(within).join(F.broadcast(known.where(within)), column, "left_anti")
+        return materialize(lacking.distinct())
+
+    return stack(map(in_slice, range(slices)))
+
+
 def _result(check: Check, subject: int) -> Column:
     def total(counts: Column) -> Column:
         return F.coalesce(F.sum(F.when(F.col("subject") == subject, counts)), F.lit(0))
