@@ -93,3 +93,12 @@ def test_the_order_fact_alone_is_shuffled_by_order_and_month_only(spark, wordy_d
     orders = all_queries()["fct_orders"](spark, wordy_dir)
     assert item_shuffles == {"fct_orders": [2]}
     assert_matches_sql(orders, wordy_dir, expected_sql("fct_orders"))
+
+
+def test_a_dictionary_over_wide_products_moves_the_items_once(spark, wordy_dir, item_shuffles):
+    entries = all_queries()["column_catalog"](spark, wordy_dir)
+    assert item_shuffles == {"fct_order_items": [1], "fct_orders": [0]}
+    key = entries.where("relation = 'fct_order_items' AND column_name = 'product_sk'")
+    counts = "count(*) AS row_count, count(*) - count(product_sk) AS null_count"
+    counted = f"SELECT {counts} FROM ({expected_sql('fct_order_items')})"
+    assert_matches_sql(key.select("row_count", "null_count"), wordy_dir, counted)
