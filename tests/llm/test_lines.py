@@ -152,6 +152,17 @@ def test_many_lines_are_searched_in_passes_that_lose_no_pair(spark):
     assert_rows(found, [(n, n + 1) for n in range(0, len(spellings), 2)])
 
 
+def test_a_pass_takes_fewer_characters_of_short_lines_than_of_long_ones(spark):
+    # Made-up lines of random letters, each with a copy that has one letter corrupted.
+    random = Random(23)
+    sizes = [size for size in (60, 100, 3000) for _ in range(3000 // size)]
+    lines = ["".join(random.choices(ascii_lowercase, k=size)) for size in sizes]
+    spellings = [spelling for line in lines for spelling in (line, f"0{line[1:]}")]
+    pairs = possible_pairs(unlinked(spark, spellings), 0.9, pass_characters=12_000)
+    folder = F.regexp_replace(F.input_file_name(), "[^/]*$", "")
+    assert sorted(Counter(pairs.select(folder).collect()).values()) == [31, 50]
+
+
 def test_segments_meet_their_probes_in_a_join_that_can_spill(spark, monkeypatch):
     plans, materialize = [], steps.materialize
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import tillhouse
 from tests.llm.corpus import documents, edited, prose, write_documents
@@ -38,3 +39,22 @@ def test_a_large_family_of_similar_lines_takes_few_comparisons_per_line(spark, m
     rows = [(number, edited(random, original)) for number in range(size)]
     survivors = deduplicate_lines(documents(spark, rows)).where("n_removed = 0").count()
     assert survivors < size / 100 and sum(compared) < 12 * size
+
+
+def test_copies_that_resemble_only_their_original_are_not_compared_in_pairs(spark, monkeypatch):
+    verify, compared = similar_lines._verified, []
+
+    def counting(pairs, *details):
+        compared.append(pairs.count())
+        return verify(pairs, *details)
+
+    # A made-up line of random letters, and copies in which some of them are corrupted on purpose.
+    monkeypatch.setattr(similar_lines, "_verified", counting)
+    random, size = Random(25), 100
+    original = "".join(random.choices(ascii_lowercase, k=600))
+    rows = [(0, original)]
+    for number in range(1, size):
+        spoilt = set(random.sample(range(len(original)), 45))
+        rows.append((number, "".join("é" if n in spoilt else c for n, c in enumerate(original))))
+    survivors = deduplicate_lines(documents(spark, rows)).where("n_removed = 0").count()
+    assert survivors == 1 and sum(compared) < 2 * size
