@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import documents, edited, prose, read_rows, roots_of, words_of
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.rows import frame
 from tillhouse.llm.covering import close_links, covering_masks
 from tillhouse.llm.near_duplicates import drop_near_duplicates
@@ -76,3 +77,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     found = drop_near_duplicates(documents(spark, kept + copies))
     assert found.columns == documents(spark, []).columns
     assert_rows(found, documents(spark, kept))
+
+
+def test_the_texts_are_shuffled_once(spark):
+    rows = [(1, "one text"), (2, "quite another text")]
+    kept = drop_near_duplicates(documents(spark, rows * 2))
+    assert len(re.findall(r"\) Exchange\nInput \[\d\]: \[doc#\d+, ", plan_of(kept))) == 1
+    assert_rows(kept, documents(spark, rows))

@@ -41,7 +41,10 @@ def drop_near_duplicates(
     """One row of each group: the smallest id, a null id only if there is no other, never twice."""
     preferred = F.min_by("doc", F.struct(F.isnull("doc.doc_id"), "doc")).alias("doc")
     keepers = _members(docs, shingle_words, max_distance).groupBy("root").agg(preferred)
-    kept = with_findings(docs, stored(keepers.select("doc")), "left_semi")
+    keepers = stored(keepers.select("doc"))
+    kept = with_findings(docs, keepers, "left_semi")
+    # The join casts the key to its stored type. Only with that key do the texts stay in place.
+    kept = kept.withColumn("doc", F.col("doc").cast(keepers.schema["doc"].dataType))
     return kept.dropDuplicates(["doc"]).select("row.*")
 
 
